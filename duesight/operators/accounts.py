@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from duesight.functions.ordering import first_by, highest, newest
+from duesight.functions.ordering import first_by, highest, newest, preferring
 from duesight.functions.terms import HAS_USABLE_MOBILE
 from duesight.functions.values import flag
 from duesight.operators.relational import aggregate, derive, lookup, project, stack
@@ -15,7 +15,7 @@ SNAPSHOT_COLUMNS = [
     column for column in LIVE_UPLOADS.columns if column not in ("disbursementid", "inserted_date")
 ]
 # The newest upload is an account's snapshot. At the same time, a live one beats an archived one.
-SNAPSHOT_ORDER = [newest("inserted_date"), "archived"]
+SNAPSHOT_ORDER = [newest("inserted_date"), preferring("NOT archived")]
 
 # An account's loan is the first by active flag (unknown, active, inactive), then the highest id.
 _LOAN_ORDER = ["CASE isactive WHEN true THEN 1 WHEN false THEN 2 ELSE 0 END", highest("loanmstid")]

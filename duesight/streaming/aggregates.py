@@ -37,27 +37,33 @@ class RunningAggregate:
             # A replayed batch is stored already, but Spark commits its state only if it is run.
             changed.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(changed, load_id)
+            self.table.upsert(self._rows_to_store(changed), load_id)
+
+    def _rows_to_store(self, changed: DataFrame) -> DataFrame:
+        return changed
 
 
 class BestOutcomes(RunningAggregate):
-    """Each cohort loan's best outcome of the period so far."""
+    """Each cohort loan's best outcome of the period so far.
+
+    The cohort and the vocabulary of ``scope`` are read once and then held fixed.
+    """
 
     KEYS = ("loanmstid",)
 
-    def start(
-        self, logs: Mapping[Channel, DataFrame], scope: Scope, every: str | None = None
-    ) -> StreamingQuery:
-        log = stack(classify_stream(rows, channel, scope) for channel, rows in logs.items())
-        cohort = checkpoint(scope.cohort.select("loanmstid"))
+    def __init__(self, scope: Scope, folder: str) -> None:
+        super().__init__(scope.sources.spark, folder)
+        self.scope = scope
+        self.cohort = checkpoint(scope.cohort.select("loanmstid"))
 
-        def store(changed: DataFrame, load_id: str) -> None:
-            # The cohort is applied to the aggregated rows, where no loan is hot any more.
-            if not self.table.has_load(load_id):
-                changed = checkpoint(changed).join(cohort, "loanmstid", "left_semi")
-            self._store(changed, load_id)
+    def start(self, logs: Mapping[Channel, DataFrame], every: str | None = None) -> StreamingQuery:
+        log = stack(classify_stream(rows, channel, self.scope) for channel, rows in logs.items())
+        return for_each_batch(summarise(log, BEST_OUTCOME), self._store, self.folder, every)
 
-        return for_each_batch(summarise(log, BEST_OUTCOME), store, self.folder, every)
+    def _rows_to_store(self, changed: DataFrame) -> DataFrame:
+        # The cohort meets the aggregated rows, where no loan is hot any more. A join may skip
+        # partitions, and with them their state commits, so the batch is computed in full first.
+        return checkpoint(changed).join(self.cohort, "loanmstid", "left_semi")
 
 
 class HourlyDiallerStats(RunningAggregate):

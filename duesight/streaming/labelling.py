@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from duesight.operators.attempts import VOICE, Channel, attempts
@@ -20,17 +20,19 @@ def classify_stream(log: DataFrame, channel: Channel, scope: Scope) -> DataFrame
 
 
 class LabelledCalls:
-    """A table of the cohort's classified voice calls, appended to exactly once per call."""
+    """A table of the cohort's classified voice calls, appended to exactly once per call.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+    The cohort and the vocabulary of ``scope`` are read once and then held fixed.
+    """
+
+    def __init__(self, scope: Scope, folder: str) -> None:
+        self.scope = scope
         self.folder = folder
+        self.cohort = checkpoint(scope.cohort.select("loanmstid"))
 
-    def start(self, voice_log: DataFrame, scope: Scope, every: str | None = None) -> StreamingQuery:
-        """The cohort and vocabulary of ``scope`` are read now, and hold until the next start."""
-        cohort = checkpoint(scope.cohort.select("loanmstid"))
-        calls = classify_stream(voice_log, VOICE, scope).join(cohort, "loanmstid", "left_semi")
-        labelled = calls.selectExpr(
+    def start(self, voice_log: DataFrame, every: str | None = None) -> StreamingQuery:
+        calls = classify_stream(voice_log, VOICE, self.scope)
+        labelled = calls.join(self.cohort, "loanmstid", "left_semi").selectExpr(
             "loanmstid",
             "queue_id AS voicebotqueueid",
             "createddate",
@@ -45,4 +47,4 @@ class LabelledCalls:
         return restartable(labelled, self.folder, every).start(f"{self.folder}/table", "parquet")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/table")
+        return self.scope.sources.spark.read.parquet(f"{self.folder}/table")
