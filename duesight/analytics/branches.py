@@ -11,9 +11,9 @@ from duesight.operators.relational import aggregate, derive, project, stack
 WORKLIST_LENGTH = 20
 
 
-def branch_scorecard(accounts: DataFrame, connections: DataFrame, payments: DataFrame) -> DataFrame:
-    """Coverage, reach and collections per branch and pool, per branch, and overall."""
-    rows = accounts.join(payments, "disbursementid", "left").join(connections, "loanmstid", "left")
+def branch_scorecard(accounts: DataFrame, connections: DataFrame) -> DataFrame:
+    """Accounts with their payments, rolled up per branch and pool, per branch, and overall."""
+    rows = accounts.join(connections, "loanmstid", "left")
     counts = {
         "accounts": "count(*)",
         "attempted_accounts": "count(attempted)",

@@ -18,12 +18,9 @@ def campaign_performance(attempts: DataFrame, responses: DataFrame) -> DataFrame
     per_loan = aggregate(
         attempts, [*campaign, "loanmstid"], attempts="count(*)", connected_rows="count_if(connected)"
     )
-    named = ", ".join(f"{channel.number}, {channel.queue_column}" for channel in CAMPAIGN_CHANNELS)
-    promised = responses.where(IS_PROMISE).selectExpr(
-        f"stack({len(CAMPAIGN_CHANNELS)}, {named}) AS (channel_no, queue_id)"
-    )
-    queued = attempts.where("queue_id IS NOT NULL")
-    won = lookup(queued, promised.distinct(), ["channel_no", "queue_id"], "left_semi")
+    queue = ["channel_no", "queue_id"]
+    promised = by_queue(responses.where(IS_PROMISE)).select(*queue).distinct()
+    won = lookup(attempts, promised, queue, "left_semi")
     totals = aggregate(
         stack([per_loan, won.select(*campaign, "queue_id").distinct()]),
         campaign,

@@ -14,8 +14,8 @@ from duesight.operators.sequences import TimeOrder, find_hot_keys
 MAX_TRANSITIONS = 1_000_000
 
 
-def call_transitions(calls: DataFrame) -> DataFrame:
-    """How often each label of classified calls is followed by each other one for the same loan.
+def call_transitions(calls: DataFrame, loans: DataFrame) -> DataFrame:
+    """How often each label is followed by each other one, in the classified calls to ``loans``.
 
     ``next_disposition`` and ``next_promises`` are null after a loan's last call.
     """
@@ -27,25 +27,24 @@ def call_transitions(calls: DataFrame) -> DataFrame:
     order = TimeOrder(["loanmstid"], "createddate", find_hot_keys(calls, ["loanmstid"]), ["step"])
     # Of identical calls, all but the last are followed by a copy of themselves.
     moves = order.after(steps, next=("min", "step")).selectExpr(
+        "loanmstid",
         "disposition",
         """stack(2, next.disposition, next.is_ptp_source = 1, 1L,
                     disposition, is_ptp_source = 1, copies - 1)
            AS (next_disposition, next_promises, calls)""",
     )
-    return aggregate(
-        moves.where("calls > 0"),
-        ["disposition", "next_disposition", "next_promises"],
-        calls="sum(calls)",
-    )
+    transition = ["disposition", "next_disposition", "next_promises"]
+    per_loan = aggregate(moves.where("calls > 0"), ["loanmstid", *transition], calls="sum(calls)")
+    return aggregate(per_loan.join(loans, "loanmstid", "left_semi"), transition, calls="sum(calls)")
 
 
-def promise_chances(calls: DataFrame) -> DataFrame:
+def promise_chances(calls: DataFrame, loans: DataFrame) -> DataFrame:
     """Per label, the chance that a promise follows before the calling ends.
 
     The calls form a Markov chain that is absorbed by a promise or by the loan's last call. Spark
     counts the transitions; what remains is one linear equation per label.
     """
-    moves = call_transitions(calls).limit(MAX_TRANSITIONS + 1).collect()
+    moves = call_transitions(calls, loans).limit(MAX_TRANSITIONS + 1).collect()
     if len(moves) > MAX_TRANSITIONS:
         raise DataCheckError(f"the labels form more than {MAX_TRANSITIONS} different transitions")
     labels = sorted({move.disposition for move in moves})

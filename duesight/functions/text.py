@@ -1,4 +1,4 @@
-"""Normalisation of free text."""
+"""Normalisation of free text. Pass a column or a cheap expression: it is read more than once."""
 
 from __future__ import annotations
 
@@ -14,14 +14,24 @@ WHITE_SPACE = "".join(
 )
 
 
+def _has_tidy_ends(text: str) -> str:
+    """Whether the text starts and ends with visible ASCII, a tenth as costly as trimming it."""
+    last_byte = f"substring(CAST({text} AS BINARY), -1)"
+    return f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7f'"
+
+
+def _strip(text: str) -> str:
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+
 def trimmed(text: str) -> str:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"if({_has_tidy_ends(text)}, {text}, {_strip(text)})"
 
 
 def is_blank(text: str) -> str:
     """Whether the text is null or only white space."""
-    return f"(coalesce({trimmed(text)}, '') = '')"
+    return f"if({text} >= '!' AND {text} < '~', false, coalesce({_strip(text)}, '') = '')"
 
 
 def folded(text: str) -> str:
@@ -31,12 +41,13 @@ def folded(text: str) -> str:
 
 def cleaned(text: str) -> str:
     """The text trimmed, then without trailing colons. White space before the colons stays."""
-    return f"trim(TRAILING ':' FROM {trimmed(text)})"
+    untouched = f"{_has_tidy_ends(text)} AND NOT endswith({text}, ':')"
+    return f"if({untouched}, {text}, trim(TRAILING ':' FROM {_strip(text)}))"
 
 
 def carrier_code(folded_text: str) -> str:
     """A carrier's message reduced to its code: '24-NO SIGNAL:' becomes 'NOSIGNAL'."""
-    return f"regexp_replace({folded_text}, '^[0-9]+|[^A-Z0-9]+', '')"
+    return f"regexp_replace({folded_text}, '^[0-9]+[^A-Z0-9]*|[^A-Z0-9]+', '')"
 
 
 def with_standard_busy(text: str) -> str:

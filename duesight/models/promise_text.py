@@ -45,7 +45,7 @@ def promise_scores(calls: DataFrame, responses: DataFrame, today: date) -> DataF
 
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Add ``features``: which words, and pairs of neighbouring words, the summary holds."""
-    worded = derive(rows, words=f"regexp_extract_all(lower(conclusion), {literal(_WORD)}, 0)")
+    worded = derive(rows, words=f"regexp_extract_all(lower(coalesce(conclusion, '')), {literal(_WORD)}, 0)")
     pairs = "transform(words, (word, n) -> concat_ws(' ', word, get(words, n + 1)))"
     hashing = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
     return hashing.transform(derive(worded, terms=f"concat(words, {pairs})"))

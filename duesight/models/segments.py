@@ -45,13 +45,14 @@ def segment_loans(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` to each of ``loan_profiles``. Numbers rise with how much it is contacted."""
     profiles = checkpoint(profiles)
     moments = ", ".join(f"struct(avg({axis}), stddev_pop({axis}))" for axis in _AXES)
-    summary = aggregate(profiles, [], loans="count(*)", moments=f"array({moments})").first()
-    if summary.loans == 0:
-        return derive(profiles, segment="0")
+    scales = aggregate(profiles, [], moments=f"array({moments})").first().moments
     point = [
-        f"({axis} - {literal(mean)}) / {literal(spread)}" if spread > 1e-12 else "0D"
-        for axis, (mean, spread) in zip(_AXES, summary.moments)
+        f"({axis} - {literal(mean)}) / {literal(spread)}"
+        for axis, (mean, spread) in zip(_AXES, scales)
+        if spread is not None and spread > 1e-12
     ]
+    if not point:
+        return derive(profiles, segment="0")
     cases = checkpoint(with_features(aggregate(profiles, _PROFILE, weight="count(*)"), *point))
 
     def fit(seed: int) -> KMeansModel:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duesight.functions.ordering import first_by
-from duesight.functions.text import folded
+from duesight.functions.text import cleaned, trimmed
 from duesight.functions.values import literal
 from duesight.operators.relational import aggregate, derive, lookup, project
 from duesight.quality.coverage import IS_UNRECOGNISED
@@ -23,14 +23,13 @@ _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 def suggest_labels(classified: DataFrame) -> DataFrame:
     """One row per channel and unrecognised text of classified attempts, with a suggested label."""
-    own_words = "trim(TRAILING ':' FROM match_folded)"
     ranked = "struct(entry.rank_val, entry.ranked_label, entry.category)"
     texts = checkpoint(
         aggregate(
-            classified,
+            derive(classified, own_words=cleaned("match_folded")),
             [
                 "channel",
-                f"{folded(own_words)} AS text_key",
+                f"{trimmed('own_words')} AS text_key",
                 f"{IS_UNRECOGNISED} AS unknown",
                 f"if(entry.rank_val IS NULL, NULL, {ranked}) AS label",
             ],

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
+from duesight.functions.ordering import newest
 from duesight.functions.terms import HAS_RECORDING
 from duesight.functions.values import literal
 from duesight.operators.relational import project, stack
@@ -100,6 +101,9 @@ BLAST = Channel(
     },
 )
 
+# Sort key: the newest attempt first. It is a column, so that all picks share its computation.
+NEWEST_ATTEMPT = "age"
+
 CHANNELS = (VOICE, CHAT, BLAST)
 CALL_CHANNELS = (VOICE, BLAST)
 
@@ -121,6 +125,7 @@ def contacts(log: DataFrame, channel: Channel) -> DataFrame:
         channel_no=literal(channel.number),
         queue_id=channel.queue_column,
         attempt_date=day_of("createddate"),
+        age=newest("createddate"),
         is_attempt=f"({channel.is_attempt})",
         **channel.columns,
     )

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from duesight.functions.ordering import first_by, highest, newest
+from duesight.functions.ordering import first_by, highest
 from duesight.functions.text import cleaned, with_standard_busy
 from duesight.functions.values import flag, literal
-from duesight.operators.attempts import BLAST, CHAT, VOICE, Channel
-from duesight.operators.relational import Measure, derive, lookup, project
+from duesight.operators.attempts import BLAST, CHAT, NEWEST_ATTEMPT, VOICE, Channel
+from duesight.operators.relational import Measure, derive, derive_apart, lookup, project
 from duesight.rules.matching import Rules, prepare_text
 
 # Words by which a text counts as a promise to pay.
 PROMISE_WORDS = ("PTP", "PROMISE", "PENDING")
 
-_NEWEST_CALL = [newest("createddate"), highest("queue_id")]
+_CODE_KINDS = ("code", "category")
+_NEWEST_CALL = [NEWEST_ATTEMPT, highest("queue_id")]
 # A one-byte recording is neither a connection nor this.
 _NO_RECORDING = "coalesce(recording, '') = ''"
 _NEWEST_VOICE_CALL = [*_NEWEST_CALL, "connected", f"{_NO_RECORDING} AS no_recording"]
@@ -38,22 +39,18 @@ def dial_totals(channel: Channel) -> Measure:
 
 def with_call_codes(calls: DataFrame, rules: Rules) -> DataFrame:
     """Add each voice call's code and category, as they read without and with a promised time."""
-    matched = derive(
-        prepare_text(calls, "outcome_text", "duration"),
-        code_rule=f"if(connected, {rules.winner('call_code')}, {rules.winner('carrier')})",
-        category_rule=f"if(connected, {rules.winner('call_category')}, {rules.winner('carrier')})",
-    )
-    text = with_standard_busy("coalesce(outcome_text, '')")
-    coded = derive(
-        matched,
-        plain_code=cleaned(f"coalesce(code_rule, {text})"),
-        plain_category=cleaned(f"coalesce(category_rule, {text})"),
-    )
-    return derive(
-        coded,
-        dated_code="if(connected AND code_rule = 'PTP', 'PTP - Date', plain_code)",
-        dated_category="if(connected AND category_rule = 'PTP', 'PTP - Date', plain_category)",
-    )
+    calls = prepare_text(calls, "outcome_text", "duration")
+    calls = derive_apart(calls, carrier_rule=f"if(connected, NULL, {rules.winner('carrier')})")
+    for kind in _CODE_KINDS:
+        winner = f"if(connected, {rules.winner(f'call_{kind}')}, carrier_rule)"
+        calls = derive_apart(calls, **{f"{kind}_rule": winner})
+    own_words = with_standard_busy("coalesce(outcome_text, '')")
+    calls = derive(calls, own_words=f"if(code_rule IS NULL OR category_rule IS NULL, {own_words}, NULL)")
+    codes = {}
+    for kind in _CODE_KINDS:
+        plain = codes[f"plain_{kind}"] = cleaned(f"coalesce({kind}_rule, own_words)")
+        codes[f"dated_{kind}"] = f"if(connected AND {kind}_rule = 'PTP', 'PTP - Date', {plain})"
+    return derive(calls, **codes)
 
 
 # Needs ``with_call_codes``. Calls that tie share a queue id, and so a promised time, which is only
@@ -119,7 +116,8 @@ def with_blast_codes(blasts: DataFrame, rules: Rules, brief_seconds: float) -> D
     code = f"""coalesce(
         if(connected, if({idle_settlement_talk}, 'Other', NULL), {rules.winner('carrier')}),
         if(match_folded = '', if(connected, 'No Response', 'No Communication'), outcome_text))"""
-    return derive(prepare_text(blasts, "outcome_text", "duration"), blast_code=cleaned(code))
+    coded = derive_apart(prepare_text(blasts, "outcome_text", "duration"), blast_code=code)
+    return derive(coded, blast_code=cleaned("blast_code"))
 
 
 # Needs ``with_blast_codes``.
@@ -147,7 +145,7 @@ CALL_DURATIONS = Measure(
     rows=f"connected AND NOT {CHAT.rows}",
     aggregates={
         "last_call": first_by(
-            [newest("createddate"), "channel_no", highest("queue_id")], ["duration"]
+            [NEWEST_ATTEMPT, "channel_no", highest("queue_id")], ["duration"]
         ),
         "max_call_duration": "max(coalesce(duration, 0))",
         "max_voice_duration": f"max(if({VOICE.rows}, coalesce(duration, 0), NULL))",

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
-from duesight.functions.ordering import first_by, highest, newest, preferring
+from duesight.functions.ordering import first_by, highest, preferring
 from duesight.functions.terms import IS_CUSTOMER_LINE
 from duesight.functions.text import cleaned, is_blank
 from duesight.functions.values import flag, literal
-from duesight.operators.attempts import CHAT
+from duesight.operators.attempts import CHAT, NEWEST_ATTEMPT
 from duesight.operators.dispositions import CHAT_PROMISE, chat_text_result, response_label
 from duesight.operators.relational import Measure, aggregate, all_present, derive, project
 from duesight.operators.sequences import first_after
@@ -47,7 +47,7 @@ def with_chat_labels(messages: DataFrame, labels: Labels) -> DataFrame:
 
 _MOST_TELLING_MESSAGE = [
     "CASE WHEN responded THEN 0 WHEN seen AND silent THEN 1 WHEN NOT silent THEN 2 ELSE 3 END",
-    newest("createddate"),
+    NEWEST_ATTEMPT,
     preferring("silent"),
     "seen",
     highest("queue_id"),

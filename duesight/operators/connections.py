@@ -4,7 +4,6 @@ Both measures need an attempt log whose chat rows carry their response flags.
 """
 
 from duesight.functions.dates import day_of
-from duesight.functions.ordering import first_by, latest_day
 from duesight.functions.values import flag
 from duesight.operators.attempts import BLAST, CHAT, VOICE, channel_name
 from duesight.operators.relational import Measure
@@ -24,13 +23,12 @@ CONNECTION_FLAGS = Measure(
 # A response to a message is a connection on the day it came, which may be after the period.
 _REACHED_ON = f"greatest(if(connected, attempt_date, NULL), {day_of('latest_response_time')})"
 
+# The day and the channel are packed into one number, whose maximum is the first channel's latest day.
 LAST_CONNECTION = Measure(
     rows=f"{_REACHED_ON} IS NOT NULL",
-    aggregates={
-        "connection": first_by([latest_day(_REACHED_ON), "channel_no", f"{_REACHED_ON} AS day"], [])
-    },
+    aggregates={"connection": f"max(shiftleft(unix_date({_REACHED_ON}), 2) + 3 - channel_no)"},
     outputs={
-        "last_connected_date": "connection.day",
-        "last_connected_channel": channel_name("connection.channel_no"),
+        "last_connected_date": "date_from_unix_date(shiftright(connection, 2))",
+        "last_connected_channel": channel_name("3 - (connection & 3)"),
     },
 )

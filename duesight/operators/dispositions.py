@@ -13,10 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
-from duesight.functions.text import cleaned, is_blank
+from duesight.functions.text import cleaned
 from duesight.functions.values import flag, literal, one_of
 from duesight.operators.attempts import CHANNELS, CHAT, VOICE, Channel, read_attempts
-from duesight.operators.relational import derive, lookup, stack
+from duesight.operators.relational import derive, derive_apart, lookup, stack
 from duesight.rules.labels import Labels
 from duesight.rules.matching import Rules, prepare_text
 from duesight.rules.vocabulary import Vocabulary
@@ -64,7 +64,7 @@ def match_rules(attempts: DataFrame, channel: Channel, rules: Rules) -> DataFram
     duration = "NULL" if channel is CHAT else rule_duration("duration")
     connected, unconnected = (rules.winner(rule_set) for rule_set in channel.rule_sets)
     winner = connected if connected == unconnected else f"if(connected, {connected}, {unconnected})"
-    return derive(prepare_text(attempts, "outcome_text", duration), rule_label=winner)
+    return derive_apart(prepare_text(attempts, "outcome_text", duration), rule_label=winner)
 
 
 def classify(attempts: DataFrame, channel: Channel, vocabulary: Vocabulary) -> DataFrame:
@@ -93,11 +93,16 @@ def read_classified(
 def chat_text_result(answered: str) -> str:
     """What a message's text says: the rule's label, else the text, else whether it was answered."""
     silent = f"if({answered}, 'Not Categorized', 'No Answer')"
-    return f"coalesce(rule_label, if({is_blank('outcome_text')}, {silent}, outcome_text))"
+    return f"coalesce(rule_label, if(match_folded = '', {silent}, outcome_text))"
+
+
+def look_up_result(outcomes: DataFrame, labels: Labels) -> DataFrame:
+    """Add ``result``, which is ``raw_result`` cleaned, and its ``entry`` in the label lists."""
+    return labels.look_up(derive(outcomes, result=cleaned("raw_result")), "result")
 
 
 def _label_calls(matched: DataFrame, channel: Channel, labels: Labels) -> DataFrame:
-    results = derive(matched, result=cleaned("coalesce(rule_label, outcome_text, '')"))
+    outcomes = derive(matched, raw_result="coalesce(rule_label, outcome_text, '')")
     label = "coalesce(entry.alias_label, entry.ranked_label, if(connected, 'Other', 'No Answer'))"
     if channel is VOICE:
         is_ptp_source = flag(one_of("result", VOICE_PROMISE_RESULTS))
@@ -106,7 +111,7 @@ def _label_calls(matched: DataFrame, channel: Channel, labels: Labels) -> DataFr
         is_promise = f"startswith(result, 'PTP - ') AND result <> {literal(CHAT_PROMISE)}"
         label = f"if({is_promise}, 'PTP', {label})"
     return derive(
-        labels.look_up(results, "result"),
+        look_up_result(outcomes, labels),
         connected_flag=flag("connected"),
         disposition=label,
         rank_val=f"coalesce(entry.rank_val, {literal(UNRANKED)})",
@@ -119,7 +124,7 @@ def _label_calls(matched: DataFrame, channel: Channel, labels: Labels) -> DataFr
 def _label_messages(outcomes: DataFrame, labels: Labels) -> DataFrame:
     promised = one_of("result", CHAT_PROMISE_RESULTS)
     return derive(
-        labels.look_up(derive(outcomes, result=cleaned("raw_result")), "result"),
+        look_up_result(outcomes, labels),
         disposition=f"""CASE WHEN {RANKED_AS_DENIED} THEN 'Refused to Pay'
                              WHEN {promised} THEN result
                              ELSE coalesce(entry.alias_label, raw_result) END""",

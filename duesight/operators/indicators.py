@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
 from duesight.functions.values import flag, total
-from duesight.operators.relational import project
+from duesight.operators.relational import derive
 from duesight.rules.matching import Rules, prepare_text
 
 # Calls count by their dial tries, connections by their rows.
@@ -30,9 +30,8 @@ def with_engagement(accounts: DataFrame, rules: Rules) -> DataFrame:
     blast_label = f"""CASE WHEN blast_date IS NULL THEN ''
                            WHEN match_folded <> '' THEN coalesce({rules.winner('blast_display')}, blast_code)
                            ELSE if(blast_connected_latest, 'No Response', 'No Answer') END"""
-    return project(
+    return derive(
         prepare_text(accounts, "blast_code"),
-        "* EXCEPT (match_text, match_folded, match_duration, match_code)",
         voice_cn_nc="if(voice_connected_latest, 'CN', if(voice_not_connected_latest, 'NC', ''))",
         voice_cn_flag=flag("voice_connected_latest"),
         voice_latest_dp="coalesce(voice_latest_disposition, '')",

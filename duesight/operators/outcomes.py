@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from duesight.functions.ordering import first_by, highest, latest_day, newest
+from duesight.functions.ordering import first_by, highest, latest_day
 from duesight.functions.text import is_blank
 from duesight.functions.values import flag, literal
-from duesight.operators.attempts import CHANNELS, CHAT, VOICE, Channel, channel_name
+from duesight.operators.attempts import CHANNELS, CHAT, NEWEST_ATTEMPT, VOICE, Channel, channel_name
 from duesight.operators.dispositions import CHAT_PROMISE, SOURCE_PRIORITY, SOURCE_QUEUE_ID
 from duesight.operators.relational import Measure, aggregate
 
@@ -20,7 +20,7 @@ _BEST_ORDER = [
     highest(SOURCE_QUEUE_ID),
     f"{SOURCE_QUEUE_ID} AS source_queue_id",
     "channel_no",
-    newest("createddate"),
+    NEWEST_ATTEMPT,
 ]
 _BEST_COLUMNS = ["disposition", "category", "source_text", "is_ptp_source"]
 
@@ -44,7 +44,7 @@ BEST_OUTCOME = Measure(
 LATEST_OUTCOME = Measure(
     aggregates={
         "latest": first_by(
-            [latest_day("attempt_date"), "channel_no", newest("createddate"), highest("queue_id")],
+            [latest_day("attempt_date"), "channel_no", NEWEST_ATTEMPT, highest("queue_id")],
             ["disposition", "category", "attempt_date"],
             where=f"NOT {is_blank('disposition')}",
         )
@@ -101,7 +101,7 @@ def channel_activity(channel: Channel | None = None) -> Measure:
     last_order = [
         latest_day("attempt_date"),
         highest("queue_id", nulls_first=True),
-        newest("createddate"),
+        NEWEST_ATTEMPT,
     ]
     return Measure(
         rows=f"{IS_ACTIVITY} AND {channel.rows}" if channel else IS_ACTIVITY,

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duesight.functions.terms import HAS_RECORDING
-from duesight.functions.text import cleaned, trimmed
+from duesight.functions.text import trimmed
 from duesight.functions.values import literal, one_of
 from duesight.operators.attempts import CHAT, VOICE, Channel
 from duesight.operators.dispositions import (
     CHAT_PROMISE,
     RANKED_AS_DENIED,
     UNRANKED,
+    look_up_result,
     response_label,
     rule_duration,
 )
-from duesight.operators.relational import derive, first_per_key, lookup, project, stack
-from duesight.operators.responses import response_flags
+from duesight.operators.relational import derive, derive_apart, first_per_key, lookup, project, stack
+from duesight.operators.responses import RESPONSE_FLAGS, by_queue
 from duesight.request import Policy
 from duesight.rules.matching import Rules, prepare_text
 from duesight.rules.vocabulary import Vocabulary
@@ -34,22 +35,20 @@ def prior_messages(log: DataFrame, policy: Policy) -> DataFrame:
     return log.where(f"{CHAT.is_attempt} AND {allowed}")
 
 
-def _with_flags(log: DataFrame, channel: Channel, responses: DataFrame) -> DataFrame:
-    queued = derive(log, queue_id=channel.queue_column)
-    return lookup(queued, response_flags(responses, channel), ["queue_id"])
-
-
-def _call_results(calls: DataFrame, rules: Rules, policy: Policy) -> DataFrame:
-    text = trimmed("coalesce(extracolumn1, deposition)")
-    trusted = f"callduration > {literal(policy.trusted_call_seconds)}"
+def _call_outcomes(calls: DataFrame, rules: Rules, policy: Policy) -> DataFrame:
+    texts = derive(calls, text=trimmed("coalesce(extracolumn1, deposition)"))
+    silence = f"if({HAS_RECORDING}, 'No Response', 'No Communication')"
+    results = derive_apart(
+        prepare_text(texts, "text", rule_duration("callduration")),
+        by_text=f"if(match_folded = '', {silence}, coalesce({rules.winner('prior_voice')}, text))",
+    )
     return project(
-        prepare_text(calls, text, rule_duration("callduration")),
+        results,
         "loanmstid",
-        raw_result=f"""coalesce(
-            if({trusted}, {response_label('PTP')}, NULL),
-            if(match_folded = '', if({HAS_RECORDING}, 'No Response', 'No Communication'), NULL),
-            {rules.winner('prior_voice')},
-            match_text)""",
+        "by_text",
+        channel_no=str(VOICE.number),
+        queue_id=VOICE.queue_column,
+        trusted=f"callduration > {literal(policy.trusted_call_seconds)}",
     )
 
 
@@ -61,18 +60,23 @@ def prior_best_outcomes(
     policy: Policy,
 ) -> DataFrame:
     """One row per loan in ``prior_calls`` or ``prior_messages``, with its best-ranked outcome."""
-    results = stack(
-        [
-            _call_results(_with_flags(calls, VOICE, responses), vocabulary.rules, policy),
-            project(
-                _with_flags(messages, CHAT, responses),
-                "loanmstid",
-                raw_result=f"coalesce({response_label(CHAT_PROMISE)}, 'No Answer')",
-            ),
-        ]
+    sent = project(
+        messages,
+        "loanmstid",
+        by_text="'No Answer'",
+        channel_no=str(CHAT.number),
+        queue_id=CHAT.queue_column,
+        trusted="true",
+    )
+    queue = ["channel_no", "queue_id"]
+    flags = aggregate(by_queue(responses), queue, **RESPONSE_FLAGS)
+    by_response = f"if({CHAT.rows}, {response_label(CHAT_PROMISE)}, {response_label('PTP')})"
+    results = derive(
+        lookup(stack([_call_outcomes(calls, vocabulary.rules, policy), sent]), flags, queue),
+        raw_result=f"coalesce(if(trusted, {by_response}, NULL), by_text)",
     )
     ranked = project(
-        vocabulary.labels.look_up(derive(results, result=cleaned("raw_result")), "result"),
+        look_up_result(results, vocabulary.labels),
         "loanmstid",
         prior_rank=f"coalesce(entry.rank_val, {literal(UNRANKED)})",
         prior_disposition=(

@@ -27,6 +27,15 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def derive_apart(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """``derive`` for long expressions, which start a generated method of their own.
+
+    Spark fuses a chain of projections into one method, and the JVM interprets any method above
+    8,000 bytes instead of compiling it. A generator, here of exactly one row, opens a new method.
+    """
+    return derive(rows, _once="explode(array(0))", **expressions).drop("_once")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per value of ``keys``, which are columns or ``expression AS name``."""
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _named(aggregates)))
@@ -54,10 +63,21 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     is an aggregate or the result is grouped again. Null keys still match nothing.
     """
     keyed = table.where(all_present(*keys)).withColumnsRenamed({k: f"_{k}" for k in keys})
+    if how in ("inner", "left_semi"):
+        facts = facts.where(all_present(*keys))
     same_key = " AND ".join(f"{key} <=> _{key}" for key in keys)
     return facts.join(keyed, F.expr(same_key), how).drop(*(f"_{key}" for key in keys))
 
 
+def shared(aggregated: DataFrame) -> DataFrame:
+    """An aggregate that several parts of one plan read, kept whole so that it is computed once.
+
+    Spark reuses a shuffle only between identical plans, and pruning each reader's unused columns
+    would make them differ. A condition that reads every column and always holds prevents that.
+    """
+    return aggregated.where(f"(hash({', '.join(aggregated.columns)}) | 1) <> 0")
+
+
 def all_present(*columns: str) -> str:
     """The condition that none of ``columns`` is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
@@ -78,7 +98,10 @@ def enrich(base: DataFrame, key: str, features: Iterable[DataFrame]) -> DataFram
 
     Left joins lose no row, so the count changes exactly if an input has one of the keys twice.
     """
-    joined = reduce(lambda rows, feature: rows.join(feature, key, "left"), features, base)
+    joined = base
+    for feature in features:
+        # A feature leaves its aggregation partitioned by the key, so merging needs no new shuffle.
+        joined = joined.join(feature.hint("merge"), key, "left")
     return one_row_per(joined, key, "enrichment changed the row count, as an input repeats a key")
 
 

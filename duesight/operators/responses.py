@@ -7,19 +7,32 @@ from pyspark.sql import DataFrame
 from duesight.functions.ordering import first_by, highest, newest
 from duesight.functions.terms import IS_DENIED, IS_PAID, IS_PROMISE
 from duesight.functions.values import flag, literal
-from duesight.operators.attempts import Channel
-from duesight.operators.relational import Measure, aggregate, derive, lookup, project
+from duesight.operators.attempts import CHAT, VOICE
+from duesight.operators.relational import Measure, aggregate, derive, lookup, project, shared, stack
 
 
-def response_flags(responses: DataFrame, channel: Channel) -> DataFrame:
-    """What the valid ``responses`` to each of a channel's queue ids say, taken together."""
+# Aggregates: what several valid responses to one queue id say, taken together.
+RESPONSE_FLAGS = {
+    "has_paid": f"max({flag(IS_PAID)})",
+    "has_denied": f"max({flag(IS_DENIED)})",
+    "has_ptp": f"max({flag(IS_PROMISE)})",
+    "promise_time": f"max(if({IS_PROMISE}, promisedatetime, NULL))",
+}
+
+
+def by_queue(responses: DataFrame) -> DataFrame:
+    """Each response once for every ``channel_no`` and ``queue_id`` that it names."""
+    named = ", ".join(f"{channel.number}, {channel.queue_column}" for channel in (VOICE, CHAT))
+    rows = responses.selectExpr("*", f"stack(2, {named}) AS (channel_no, queue_id)")
+    return rows.where("queue_id IS NOT NULL")
+
+
+def message_flags(responses: DataFrame) -> DataFrame:
+    """The flags of each chat queue id with valid ``responses``, and when the last one came."""
     return aggregate(
-        responses.where(f"{channel.queue_column} IS NOT NULL"),
-        [f"{channel.queue_column} AS queue_id"],
-        has_paid=f"max({flag(IS_PAID)})",
-        has_denied=f"max({flag(IS_DENIED)})",
-        has_ptp=f"max({flag(IS_PROMISE)})",
-        promise_time=f"max(if({IS_PROMISE}, promisedatetime, NULL))",
+        responses.where("whatsappqueueid IS NOT NULL"),
+        ["whatsappqueueid AS queue_id"],
+        **RESPONSE_FLAGS,
         latest_response_time="max(responsedatetime)",
     )
 
@@ -29,20 +42,27 @@ def with_response_flags(attempts: DataFrame, flags: DataFrame) -> DataFrame:
     return derive(lookup(attempts, flags, ["queue_id"]), responded="has_paid IS NOT NULL")
 
 
-def longest_calls(calls: DataFrame) -> DataFrame:
-    """The ``longest_call`` of each queue id, in seconds; an unknown length counts as 0."""
-    queued = calls.where("queue_id IS NOT NULL")
-    return aggregate(queued, ["queue_id"], longest_call="max(coalesce(duration, 0))")
-
-
-def confirmed_flags(flags: DataFrame, longest: DataFrame, seconds: float) -> DataFrame:
-    """The flags of queue ids that are known to have a call longer than ``seconds``."""
-    return flags.join(longest.where(f"longest_call > {literal(seconds)}"), "queue_id", "left_semi")
+def call_flags(responses: DataFrame, calls: DataFrame, trusted_seconds: float) -> DataFrame:
+    """The flags of each voice queue id with valid ``responses``, and whether they are ``trusted``.
+
+    They are if one of its ``calls`` lasted longer than ``trusted_seconds``, an unknown length
+    counting as 0. Without any call, ``trusted`` is null.
+    """
+    rows = stack([derive(responses, queue_id="voicebotqueueid"), calls.select("queue_id", "duration")])
+    long_enough = f"coalesce(duration, 0) > {literal(trusted_seconds)}"
+    queues = aggregate(
+        rows.where("queue_id IS NOT NULL"),
+        ["queue_id"],
+        **RESPONSE_FLAGS,
+        trusted=f"bool_or({long_enough}) FILTER (WHERE status IS NULL)",
+        responses="count(status)",
+    )
+    return shared(queues).where("responses > 0").drop("responses")
 
 
-def without_short_calls(responses: DataFrame, longest: DataFrame, seconds: float) -> DataFrame:
-    """Drop the responses whose calls all lasted ``seconds`` or less. Those without a call stay."""
-    short = project(longest.where(f"longest_call <= {literal(seconds)}"), voicebotqueueid="queue_id")
+def without_short_calls(responses: DataFrame, flags: DataFrame) -> DataFrame:
+    """Drop the responses that ``call_flags`` distrusts. Those without a known call stay."""
+    short = project(flags.where("NOT trusted"), voicebotqueueid="queue_id")
     return lookup(responses, short, ["voicebotqueueid"], "left_anti")
 
 

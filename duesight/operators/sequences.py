@@ -20,7 +20,7 @@ from duesight.operators.relational import aggregate, all_present, derive, lookup
 HOT_KEY_ROWS = 20_000
 # Up to this many hot keys are named in the plan. If there are more, every key is sliced.
 MAX_NAMED_HOT_KEYS = 1_000
-SLICE_MINUTES = 1
+SLICE_MINUTES = 5
 
 # How the part of an aggregate from a row's own slice combines with the part from other slices.
 _COMBINE = {
@@ -34,10 +34,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A condition that holds for all rows of hot keys, or None if no key is hot."""
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = aggregate(rows, [f"{key_hash} AS key_hash"], size="count(*)")
-    hot = sizes.where(f"size > {HOT_KEY_ROWS}").limit(MAX_NAMED_HOT_KEYS + 1).collect()
+    oversized = sizes.where(f"size > {HOT_KEY_ROWS}").orderBy("key_hash")
+    hot = oversized.limit(MAX_NAMED_HOT_KEYS + 1).collect()
     if len(hot) > MAX_NAMED_HOT_KEYS:
         return "true"
-    return one_of(key_hash, sorted(row.key_hash for row in hot)) if hot else None
+    return one_of(key_hash, (row.key_hash for row in hot)) if hot else None
 
 
 @dataclass(frozen=True)

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from duesight.functions.ordering import first_by, newest
+from duesight.functions.ordering import first_by
 from duesight.functions.values import literal
-from duesight.operators.attempts import channel_name
+from duesight.operators.attempts import NEWEST_ATTEMPT, channel_name
 from duesight.operators.calls import mentions_promise
 from duesight.operators.dispositions import RANKED_AS_DENIED
 from duesight.operators.relational import Measure, derive
@@ -25,7 +25,7 @@ _AGREES = f"""connected_flag = 1 AND NOT {RANKED_AS_DENIED}
 # and withdrawn if they refuse to pay afterwards. A later agreement starts a new deal.
 LATEST_DEAL = Measure(
     aggregates={
-        "deal": first_by([newest("createddate"), "channel_no", "createddate"], [], where=_AGREES),
+        "deal": first_by([NEWEST_ATTEMPT, "channel_no", "createddate"], [], where=_AGREES),
         "last_refusal": f"max(if({RANKED_AS_DENIED}, createddate, NULL))",
     },
     outputs={

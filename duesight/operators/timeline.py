@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
-from duesight.functions.ordering import first_by, highest, newest, preferring
+from duesight.functions.ordering import first_by, highest, preferring
 from duesight.functions.text import is_blank
 from duesight.functions.values import MONEY_TOTAL, literal, money_sum
-from duesight.operators.attempts import CHANNELS
+from duesight.operators.attempts import CHANNELS, NEWEST_ATTEMPT
 from duesight.operators.relational import aggregate, derive, lookup, project, stack
 from duesight.request import Period
 
@@ -39,7 +39,7 @@ def queue_labels(classified_calls: DataFrame) -> DataFrame:
 
 def daily_outcomes(calls: DataFrame, labels: DataFrame) -> DataFrame:
     """One outcome per loan and calling day: the label of the last call's queue id."""
-    order = [newest("createddate"), highest("queue_id", nulls_first=True), preferring("connected")]
+    order = [NEWEST_ATTEMPT, highest("queue_id", nulls_first=True), preferring("connected")]
     days = aggregate(
         calls,
         ["loanmstid", "attempt_date AS call_date"],

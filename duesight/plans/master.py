@@ -81,8 +81,6 @@ def account_master(scope: Scope, *extra_features: DataFrame) -> DataFrame:
     A feature that the account lacks is null, counts too. ``extra_features`` are further tables
     with one row per loan. The job fails if any input has one of the loans twice.
     """
-    # Payments join first: both sides are still partitioned by account, and all else is by loan.
-    accounts = scope.report_accounts.join(scope.account_payments, "disbursementid", "left")
     features = [
         attempt_features(scope),
         summarise(scope.period_responses, LATEST_RESPONSES, PROMISE_COUNTS),
@@ -92,7 +90,7 @@ def account_master(scope: Scope, *extra_features: DataFrame) -> DataFrame:
     ]
     never_rang = "contains(lower(call_code), 'failed') OR contains(lower(call_code), 'congestion')"
     return derive(
-        enrich(accounts, "loanmstid", features).drop(*_OMITTED),
+        enrich(scope.accounts_with_payments, "loanmstid", features).drop(*_OMITTED),
         calling_date="greatest(voice_date, blast_date)",
         call_code=f"if({never_rang}, 'NO ANSWER', call_code)",
         last_call_duration=f"if(last_connected_channel <> '{CHAT.name}', last_call_duration, NULL)",

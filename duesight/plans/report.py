@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesight.errors import DataCheckError
 from duesight.functions.text import in_single_quotes
+from duesight.functions.values import identifier
 from duesight.operators.indicators import CONTACT_TOTALS, with_engagement
 from duesight.operators.payments import RESOLUTION
-from duesight.operators.relational import project
+from duesight.operators.relational import derive, derive_apart
 from duesight.operators.timeline import day_heading, outcome_on, outcomes_by_day
 from duesight.plans.layout import report_columns, report_schema
 from duesight.plans.master import account_master
@@ -73,13 +74,12 @@ def build_report(scope: Scope) -> DataFrame:
         **{name: f"coalesce({name}, '')" for name in _EMPTY_IF_NULL},
         **{name: f"coalesce({name}, 0)" for name in _ZERO_IF_NULL},
         **(_WITH_PROMISE_DATES if scope.policy.response_aware else _WITHOUT_PROMISE_DATES),
-        **{day_heading(day): outcome_on(day) for day in scope.period.days},
         **RESOLUTION,
     }
-    return project(
-        with_engagement(master, scope.vocabulary.rules),
-        **{name: shown.get(name, name) for name, _, _ in report_columns(scope.period)},
-    )
+    accounts = derive(with_engagement(master, scope.vocabulary.rules), **shown)
+    days = {day_heading(day): outcome_on(day) for day in scope.period.days}
+    names = (identifier(column.name) for column in report_columns(scope.period))
+    return derive_apart(accounts, **days).selectExpr(*names)
 
 
 def checked_report(scope: Scope) -> DataFrame:

@@ -49,9 +49,13 @@ class Scope:
     def cohort(self) -> DataFrame:
         return accounts.cohort(self.rows(schemas.LIVE_UPLOADS), self.rows(schemas.LOANS))
 
-    def in_cohort(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``loanmstid`` is a cohort loan."""
-        return rows.join(self.cohort, "loanmstid", "left_semi")
+    def in_cohort(self, loans: DataFrame) -> DataFrame:
+        """The cohort's part of a table that has a bounded number of rows per loan."""
+        return loans.join(self.cohort, "loanmstid", "left_semi")
+
+    def cohort_events(self, events: DataFrame) -> DataFrame:
+        """The cohort's part of a log, in which a loan may have any share of the rows."""
+        return lookup(events, self.cohort, ["loanmstid"], "left_semi")
 
     @cached_property
     def reconciled_accounts(self) -> DataFrame:
@@ -108,18 +112,18 @@ class Scope:
             return empty_table(self.sources.spark, schemas.RESPONSES)
 
     @cached_property
-    def longest_calls(self) -> DataFrame:
-        return responses.longest_calls(self.in_cohort(self.attempts(VOICE)))
+    def _call_flags(self) -> DataFrame:
+        calls = self.cohort_events(self.attempts(VOICE))
+        return responses.call_flags(self.responses, calls, self.policy.trusted_call_seconds)
 
     @cached_property
     def voice_flags(self) -> DataFrame:
         """The response flags of the voice queue ids whose call was long enough to trust them."""
-        flags = responses.response_flags(self.responses, VOICE)
-        return responses.confirmed_flags(flags, self.longest_calls, self.policy.trusted_call_seconds)
+        return self._call_flags.where("trusted").drop("trusted")
 
     @cached_property
     def chat_flags(self) -> DataFrame:
-        return responses.response_flags(self.responses, CHAT)
+        return responses.message_flags(self.responses)
 
     def with_chat_flags(self, messages: DataFrame) -> DataFrame:
         """``messages`` with their response flags, unless they carry them already."""
@@ -131,8 +135,7 @@ class Scope:
     def period_responses(self) -> DataFrame:
         """The trustworthy responses that are dated in the period."""
         dated = self.responses.where(self.period.holds("responsedatetime"))
-        seconds = self.policy.trusted_call_seconds
-        return responses.without_short_calls(dated, self.longest_calls, seconds)
+        return responses.without_short_calls(dated, self._call_flags)
 
     @cached_property
     def customer_lines(self) -> DataFrame:
@@ -140,7 +143,12 @@ class Scope:
 
     @cached_property
     def account_payments(self) -> DataFrame:
-        return account_payments(self.in_cohort(self.rows(schemas.PAYMENTS)))
+        return account_payments(self.cohort_events(self.rows(schemas.PAYMENTS)))
+
+    @cached_property
+    def accounts_with_payments(self) -> DataFrame:
+        """Joined while both sides are still partitioned by account; all else joins by loan."""
+        return self.report_accounts.join(self.account_payments.hint("merge"), "disbursementid", "left")
 
     @cached_property
     def prior_calls(self) -> DataFrame:
@@ -158,5 +166,5 @@ class Scope:
 
     @cached_property
     def daily_outcomes(self) -> DataFrame:
-        labels = timeline.queue_labels(self.in_cohort(self.classified(VOICE)))
+        labels = timeline.queue_labels(self.cohort_events(self.classified(VOICE)))
         return timeline.daily_outcomes(self.attempts(VOICE), labels)

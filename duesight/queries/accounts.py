@@ -59,7 +59,7 @@ def branch_scorecard(
     """Coverage, reach and collections per branch and overdue pool, with subtotals."""
     scope = open_scope(spark, data, request)
     connections = summarise(reach_log(scope), CONNECTION_FLAGS)
-    return branches.branch_scorecard(scope.report_accounts, connections, scope.account_payments)
+    return branches.branch_scorecard(scope.accounts_with_payments, connections)
 
 
 def branch_worklist(

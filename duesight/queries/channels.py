@@ -118,4 +118,4 @@ def replied_after_send(
     """For every sent message, whether and when the customer wrote back afterwards."""
     scope = open_scope(spark, data, request)
     sent = scope.attempts(CHAT).selectExpr("loanmstid", "queue_id AS whatsappqueueid", "createddate")
-    return scope.in_cohort(chats.with_first_replies(sent, scope.customer_lines))
+    return scope.cohort_events(chats.with_first_replies(sent, scope.customer_lines))

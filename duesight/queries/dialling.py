@@ -44,7 +44,7 @@ def outcome_promise_chance(
 ) -> DataFrame:
     """For each voice outcome of the cohort, the chance that further calling ends in a promise."""
     scope = open_scope(spark, data, request)
-    return transitions.promise_chances(scope.in_cohort(scope.classified(VOICE)))
+    return transitions.promise_chances(scope.classified(VOICE), scope.cohort)
 
 
 def approx_reach(spark: SparkSession, data: Data) -> DataFrame:

@@ -21,7 +21,7 @@ def voice_dispositions(
 ) -> DataFrame:
     """Every voice attempt with the standard label, rank and category of its free text."""
     scope = open_scope(spark, data, request)
-    return scope.in_cohort(scope.classified(VOICE)).selectExpr(
+    return scope.cohort_events(scope.classified(VOICE)).selectExpr(
         "loanmstid", "queue_id AS voicebotqueueid", "createddate", "source_text", *_OUTCOME,
         "is_ptp_source",
     )
@@ -32,7 +32,7 @@ def chat_dispositions(
 ) -> DataFrame:
     """Every sent message with the standard label, rank and category of its outcome text."""
     scope = open_scope(spark, data, request)
-    return scope.in_cohort(scope.classified(CHAT)).selectExpr(
+    return scope.cohort_events(scope.classified(CHAT)).selectExpr(
         "loanmstid", "queue_id AS whatsappqueueid", "createddate", *_OUTCOME
     )
 
@@ -42,7 +42,7 @@ def blast_dispositions(
 ) -> DataFrame:
     """Every broadcast attempt with the standard label, rank and category of its outcome text."""
     scope = open_scope(spark, data, request)
-    return scope.in_cohort(scope.classified(BLAST)).selectExpr(
+    return scope.cohort_events(scope.classified(BLAST)).selectExpr(
         "loanmstid", "queue_id AS blasterqueueid", "createddate", "source_text", *_OUTCOME
     )
 
@@ -52,7 +52,7 @@ def attempt_log(
 ) -> DataFrame:
     """The classified attempts of all three channels in one log."""
     scope = open_scope(spark, data, request)
-    return scope.in_cohort(scope.attempt_log()).selectExpr(
+    return scope.cohort_events(scope.attempt_log()).selectExpr(
         "loanmstid", "channel", f"{SOURCE_QUEUE_ID} AS source_queue_id", "createddate",
         "attempt_date", "disposition", "rank_val", "category", "connected_flag",
         f"{SOURCE_PRIORITY} AS source_priority", "is_ptp_source", "source_text",
@@ -65,7 +65,7 @@ def response_aware_dispositions(
     """Voice and chat attempts relabelled by the customer's responses, with promise dates."""
     policy = replace(request.policy, response_aware=True)
     scope = open_scope(spark, data, replace(request, policy=policy))
-    return scope.in_cohort(scope.attempt_log([VOICE, CHAT])).selectExpr(
+    return scope.cohort_events(scope.attempt_log([VOICE, CHAT])).selectExpr(
         "loanmstid", "channel", "queue_id", "createddate", *_OUTCOME, "ptp_date"
     )
 

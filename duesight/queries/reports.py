@@ -175,8 +175,7 @@ def payment_resolution(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """Whether each report account's collections in the period cover one instalment."""
-    scope = open_scope(spark, data, request)
-    accounts = scope.report_accounts.join(scope.account_payments, "disbursementid", "left")
+    accounts = open_scope(spark, data, request).accounts_with_payments
     return project(accounts, "disbursementid", "emiamount", "total_collected", **RESOLUTION)
 
 
@@ -194,9 +193,9 @@ def daily_timeline(
 def _headline(scope: Scope) -> DataFrame:
     """The report's columns that runs are compared by, without the work for all the others."""
     tries = Measure({"total_attempts": "sum(tries)"})
-    accounts = scope.report_accounts.join(scope.account_payments, "disbursementid", "left")
+    loans = summarise(scope.attempt_log(), BEST_OUTCOME, tries)
     return project(
-        accounts.join(summarise(scope.attempt_log(), BEST_OUTCOME, tries), "loanmstid", "left"),
+        enrich(scope.accounts_with_payments, "loanmstid", [loans]),
         "disbursementid",
         "loanclassification",
         "total_collected",

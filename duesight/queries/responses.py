@@ -16,7 +16,7 @@ def voice_response_flags(
 ) -> DataFrame:
     """What the responses to each voice queue id say, if its call was long enough to trust them."""
     flags = open_scope(spark, data, request).voice_flags
-    return flags.withColumnRenamed("queue_id", VOICE.queue_column).drop("latest_response_time")
+    return flags.withColumnRenamed("queue_id", VOICE.queue_column)
 
 
 def chat_response_flags(
@@ -24,7 +24,7 @@ def chat_response_flags(
 ) -> DataFrame:
     """What the responses to each sent message say, and when the last one came."""
     scope = open_scope(spark, data, request)
-    sent = scope.in_cohort(scope.attempts(CHAT)).select("queue_id").distinct()
+    sent = scope.cohort_events(scope.attempts(CHAT)).select("queue_id").distinct()
     flags = scope.chat_flags.join(sent, "queue_id", "left_semi")
     return flags.withColumnRenamed("queue_id", CHAT.queue_column)
 
@@ -34,7 +34,7 @@ def period_responses(
 ) -> DataFrame:
     """The period's trustworthy responses: all but those to calls that were too short."""
     scope = open_scope(spark, data, request)
-    return scope.in_cohort(scope.period_responses).drop("bankmstid")
+    return scope.cohort_events(scope.period_responses).drop("bankmstid")
 
 
 def promise_counts(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from duesight.functions.ordering import first_by
 from duesight.functions.text import folded
 from duesight.functions.values import literal
-from duesight.operators.relational import aggregate, derive, lookup, project, stack
+from duesight.operators.relational import aggregate, derive, derive_apart, lookup, project, stack
 
 # Lists up to this many rows travel inside the query plan. Longer ones are joined.
 MAX_INLINE_LABELS = 500
@@ -113,7 +113,7 @@ class Labels:
         self, aliases: DataFrame, ranking: DataFrame, max_inline: int = MAX_INLINE_LABELS
     ) -> None:
         self._aliases, self._ranking = aliases, ranking
-        rows = _keyed_lists(aliases, ranking).limit(max_inline + 1).collect()
+        rows = _keyed_lists(aliases, ranking).coalesce(1).limit(max_inline + 1).collect()
         self._inline = _entry_map(rows) if len(rows) <= max_inline else None
 
     def look_up(self, rows: DataFrame, label: str, into: str = "entry") -> DataFrame:
@@ -123,7 +123,7 @@ class Labels:
     def look_up_key(self, rows: DataFrame, key: str, into: str = "entry") -> DataFrame:
         """Add the entry whose folded label is exactly ``key``."""
         if self._inline is not None:
-            return derive(rows, **{into: f"try_element_at({self._inline}, {key})"})
+            return derive_apart(rows, **{into: f"try_element_at({self._inline}, {key})"})
         entries = project(label_entries(self._aliases, self._ranking), "label_key", **{into: "entry"})
         keyed = derive(rows, label_key=key).drop(into)
         return lookup(keyed, entries, ["label_key"]).drop("label_key")

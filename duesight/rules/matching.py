@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,13 @@ from duesight.operators.relational import derive
 # Rules are hand-written configuration and become part of the query plan, so their number is checked.
 MAX_RULES = 5_000
 
+# The kinds of rule that test for equality, and the form of the text that each compares.
+_COMPARED_FORMS = {
+    "equals": "match_folded",
+    "code": carrier_code("match_folded"),
+    "exact": "match_text",
+}
+
 
 class Rule(NamedTuple):
     """One row of the rule table. Within a rule set, the matching rule numbered lowest wins."""
@@ -30,30 +38,33 @@ class Rule(NamedTuple):
     @property
     def condition(self) -> str:
         """When the rule matches, in terms of the columns that ``prepare_text`` adds."""
-        keyword = literal(self.keyword)
-        by_kind = {
-            "contains": f"contains(match_folded, {keyword})",
-            "equals": f"match_folded = {keyword}",
-            "code": f"match_code = {keyword}",
-            "exact": f"match_text = {keyword}",
-        }
-        tests = [by_kind.get(self.match_kind, "false")]
+        if self.match_kind == "contains":
+            tests = [f"contains(match_folded, {literal(self.keyword)})"]
+        elif self.match_kind in _COMPARED_FORMS:
+            tests = [f"{_COMPARED_FORMS[self.match_kind]} = {literal(self.keyword)}"]
+        else:
+            return "false"
         if self.also_keyword is not None:
             tests.append(f"contains(match_folded, {literal(self.also_keyword)})")
         if self.shorter_than is not None:
             tests.append(f"match_duration < {literal(self.shorter_than)}")
         return " AND ".join(tests)
 
+    @property
+    def compared_form(self) -> str | None:
+        """The form of the text that must equal the keyword, if that is all the rule asks."""
+        is_plain = self.also_keyword is None and self.shorter_than is None
+        return _COMPARED_FORMS.get(self.match_kind) if is_plain else None
+
 
 def prepare_text(rows: DataFrame, text: str, duration: str = "NULL") -> DataFrame:
     """Add the forms of ``text`` that rules test, so each is computed once per row."""
-    rows = derive(
+    return derive(
         rows,
         match_text=text,
         match_folded=folded(text),
         match_duration=f"CAST({duration} AS DOUBLE)",
     )
-    return derive(rows, match_code=carrier_code("match_folded"))
 
 
 class Rules:
@@ -74,11 +85,9 @@ class Rules:
 
     def winner(self, rule_set: str) -> str:
         """The disposition of the set's winning rule, null if no rule matches."""
-        branches = " ".join(
-            f"WHEN {rule.condition} THEN {literal(rule.disposition)}"
-            for rule in self.of_set(rule_set)
-        )
-        return f"CASE {branches} END" if branches else "CAST(NULL AS STRING)"
+        runs = groupby(self.of_set(rule_set), key=lambda rule: rule.compared_form)
+        winners = [_winner_of_run(form, list(run)) for form, run in runs]
+        return f"coalesce({', '.join(winners)})" if winners else "CAST(NULL AS STRING)"
 
     def matches(self, rule_set: str) -> str:
         """The numbers of all the set's matching rules, the winner first."""
@@ -95,3 +104,13 @@ class Rules:
             for limit in (float("-inf"), *sorted(limits))
         ]
         return f"greatest(NULL, {', '.join(reached)})"
+
+
+def _winner_of_run(form: str | None, rules: list[Rule]) -> str:
+    """Successive rules that compare the same form become one lookup; others are tried in turn."""
+    if form is None or len(rules) == 1:
+        branches = (f"WHEN {rule.condition} THEN {literal(rule.disposition)}" for rule in rules)
+        return f"CASE {' '.join(branches)} END"
+    labels = {rule.keyword: rule.disposition for rule in reversed(rules)}
+    entries = ", ".join(f"{literal(keyword)}, {literal(label)}" for keyword, label in labels.items())
+    return f"try_element_at(map({entries}), {form})"

@@ -41,7 +41,8 @@ def read_options(file_format: str, line_end: str = "\n") -> dict[str, str]:
     if file_format == "csv":
         # Spark reads any text equal to the null marker as null, so the marker must never occur.
         options.update(nullValue=uuid.uuid4().hex, multiLine="true", lineSep=line_end)
-        options.update(enforceSchema="false")
+        # The header must match the schema, and a NUL character is data rather than an escape.
+        options.update(enforceSchema="false", charToEscapeQuoteEscaping='"')
     return options
 
 

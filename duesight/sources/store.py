@@ -160,7 +160,7 @@ class KeyedTable(StoredTable):
         commits = self.commits()
         if any(commit.load_id == load_id for commit in commits):
             return
-        self._write(derive(rows, _removed=removed), load_id)
+        self._write(derive(rows, _removed=f"({removed}) IS TRUE"), load_id)
         if len(self._live(commits)) >= self.compact_after:
             self.compact()
 

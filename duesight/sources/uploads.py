@@ -13,7 +13,10 @@ from duesight.sources.store import AppendTable
 from duesight.streaming.runner import for_each_batch
 
 # Files are read as text under the declared names, so that one bad value never costs a whole row.
-FILE_SCHEMA = StructType([StructField(name, StringType()) for name in LIVE_UPLOADS.columns])
+# A record with too many or too few fields is marked by its raw text in the last column.
+FILE_SCHEMA = StructType(
+    [StructField(name, StringType()) for name in (*LIVE_UPLOADS.columns, "malformed")]
+)
 JUDGED_SCHEMA = LIVE_UPLOADS.schema.add("verdict", StringType())
 
 
@@ -21,6 +24,7 @@ def judge_uploads(records: DataFrame) -> DataFrame:
     """Give text records the upload table's types and a ``verdict``. Unreadable values are null."""
     typed = project(
         records,
+        "malformed",
         **{
             name: f"try_cast({name} AS {kind.simpleString()})"
             for name, kind in LIVE_UPLOADS.columns.items()
@@ -32,8 +36,9 @@ def judge_uploads(records: DataFrame) -> DataFrame:
                          WHEN bankmstid IS NULL THEN 'no_bank'
                          WHEN inserted_date IS NULL THEN 'no_time'
                          WHEN emiamount IS NULL THEN 'bad_amount'
+                         WHEN malformed IS NOT NULL THEN 'malformed'
                          ELSE 'accepted' END""",
-    )
+    ).drop("malformed")
 
 
 class UploadIngest:
@@ -52,7 +57,8 @@ class UploadIngest:
     def load(self, inbox: str, line_end: str = "\n") -> None:
         """Load the CSV files in ``inbox`` that have not been loaded yet."""
         reader = self.spark.readStream.schema(FILE_SCHEMA).options(**read_options("csv", line_end))
-        for_each_batch(judge_uploads(reader.csv(inbox)), self._store, self.folder).awaitTermination()
+        records = reader.csv(inbox, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed")
+        for_each_batch(judge_uploads(records), self._store, self.folder).awaitTermination()
 
     def verdicts(self) -> DataFrame:
         """Every record loaded so far, with its verdict."""

@@ -137,10 +137,18 @@ def awkward_tables(seed: int, loans: int = 120) -> dict[str, list[tuple]]:
         return with_copies([row(loan()) for _ in range(loans * per_loan)])
 
     ranks, categories = [1.0, 1.0, 5.9, 9.0, 999.0, 1000.0], ["Positive", "Negative", ""]
+    # Accounts of one branch that no log mentions.
+    untouched = [(10**6 + n, f"U{n}") for n in range(25)]
+    quiet_uploads = [
+        (name, None, None, name, None, "007", 53, None, Decimal(n % 7), None, None, times[30])
+        for n, name in untouched
+    ]
+    quiet_loans = [(n, name, 53, True, None) for n, name in untouched]
+    busy_loans = [(n, pick(accounts), bank(), pick(_FLAGS), pick(_FLAGS)) for n in loan_ids]
     return {
-        "rawfile": with_copies([upload() for _ in range(loans * 4)]),
+        "rawfile": with_copies([upload() for _ in range(loans * 4)] + quiet_uploads),
         "rawfile_backup": with_copies([upload() for _ in range(loans * 2)]),
-        "loanmst": [(n, pick(accounts), bank(), pick(_FLAGS), pick(_FLAGS)) for n in loan_ids],
+        "loanmst": busy_loans + quiet_loans,
         "voicebot_history": log(call, 40),
         "whatsapp_history": log(send, 20),
         "blaster_history": log(blast, 20),
