@@ -8,6 +8,7 @@ from duesight.functions.dates import month_of
 from duesight.functions.terms import IS_PROMISE
 from duesight.operators.attempts import CHANNELS, CHAT, VOICE
 from duesight.operators.relational import aggregate, all_present, derive, lookup, project, stack
+from duesight.operators.responses import by_queue
 
 CAMPAIGN_CHANNELS = (VOICE, CHAT)
 

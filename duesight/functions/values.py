@@ -6,7 +6,6 @@ import re
 from collections.abc import Iterable
 from datetime import date, datetime
 
-MONEY = "DECIMAL(18,2)"
 MONEY_TOTAL = "DECIMAL(28,2)"
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _()/.,:|+-]*")

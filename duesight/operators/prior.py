@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from duesight.functions.terms import HAS_RECORDING
 from duesight.functions.text import trimmed
 from duesight.functions.values import literal, one_of
-from duesight.operators.attempts import CHAT, VOICE, Channel
+from duesight.operators.attempts import CHAT, VOICE
 from duesight.operators.dispositions import (
     CHAT_PROMISE,
     RANKED_AS_DENIED,
@@ -16,7 +16,15 @@ from duesight.operators.dispositions import (
     response_label,
     rule_duration,
 )
-from duesight.operators.relational import derive, derive_apart, first_per_key, lookup, project, stack
+from duesight.operators.relational import (
+    aggregate,
+    derive,
+    derive_apart,
+    first_per_key,
+    lookup,
+    project,
+    stack,
+)
 from duesight.operators.responses import RESPONSE_FLAGS, by_queue
 from duesight.request import Policy
 from duesight.rules.matching import Rules, prepare_text
