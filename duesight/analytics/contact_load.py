@@ -16,8 +16,9 @@ _SLICES_PER_DAY = 24 * 60 // SLICE_MINUTES
 
 def _trailing_tries(partition: str, order: str, length: str) -> str:
     """Tries less than ``length`` back. Two growing frames take linear time; a sliding one does not."""
-    up_to = f"sum(tries) OVER (PARTITION BY {partition} ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    return f"({up_to} CURRENT ROW) - coalesce({up_to} {length} PRECEDING), 0))"
+    running = f"sum(tries) OVER (PARTITION BY {partition} ORDER BY {order}"
+    outside = f"{running} RANGE BETWEEN UNBOUNDED PRECEDING AND {length} PRECEDING)"
+    return f"({running}) - coalesce({outside}, 0))"
 
 
 def rolling_contact_load(attempts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from duesight.functions.values import flag, literal
-from duesight.models.logistic import fit_logistic, with_features, with_score
+from duesight.models.logistic import fit_logistic, score, with_features
 from duesight.operators.relational import aggregate, all_present, derive, lookup, project
 from duesight.session import checkpoint
 
@@ -40,7 +40,8 @@ def connect_scores(calls: DataFrame, today: date) -> DataFrame:
     prior = aggregate(loans, [], rate=overall).first().rate * PRIOR_CALLS
 
     def log_odds(answered: str, dialled: str) -> str:
-        return f"ln(({answered} + {literal(prior)}) / ({dialled} - ({answered}) + {literal(PRIOR_CALLS - prior)}))"
+        hits = f"{answered} + {literal(prior)}"
+        return f"ln(({hits}) / ({dialled} + {PRIOR_CALLS} - ({hits})))"
 
     # A call is learned from the loan's other calls only, as its own outcome is not known in advance.
     outcomes = loans.selectExpr("answered", "dialled", "inline(hours)").selectExpr(
@@ -57,10 +58,10 @@ def connect_scores(calls: DataFrame, today: date) -> DataFrame:
     coming = lookup(placed.where(f"attempt_date >= {literal(today)}"), loans, ["loanmstid"])
     history = log_odds("coalesce(answered, 0)", "coalesce(dialled, 0)")
     return project(
-        with_score(with_features(coming, history, *_HOURS), model),
+        coming,
         "loanmstid",
         voicebotqueueid="queue_id",
         createddate="createddate",
         connected_flag=flag("connected"),
-        score="score",
+        score=score(model, history, *_HOURS),
     )

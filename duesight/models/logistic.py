@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesight.functions.values import literal
 from duesight.operators.relational import derive, project, stack
 from duesight.session import checkpoint
 
@@ -40,7 +41,17 @@ def fit_logistic(cases: DataFrame, size: int, penalty: float) -> LogisticRegress
     return learner.fit(checkpoint(examples.where("weight > 0")))
 
 
+def score(model: LogisticRegressionModel, *values: str) -> str:
+    """The probability of the positive class as a native expression over a few feature values."""
+    terms = (f"{literal(float(weight))} * ({value})" for weight, value in zip(model.coefficients, values))
+    return _bounded(f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))")
+
+
 def with_score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add ``score``, the probability of the positive class, to rows with ``features``."""
+    """Add the same probability as ``score`` to rows with a long ``features`` vector."""
     scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
-    return derive(scored, score=f"least(greatest(score, {_MARGIN}), 1 - {_MARGIN})")
+    return derive(scored, score=_bounded("score"))
+
+
+def _bounded(probability: str) -> str:
+    return f"least(greatest({probability}, {_MARGIN}), 1 - {_MARGIN})"

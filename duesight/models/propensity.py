@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from duesight.functions.dates import day_of
 from duesight.functions.terms import IS_DENIED, IS_PROMISE, IS_VALID_RESPONSE
 from duesight.functions.values import flag, literal
-from duesight.models.logistic import fit_logistic, with_features, with_score
+from duesight.models.logistic import fit_logistic, score, with_features
 from duesight.operators.relational import aggregate, project, stack
 from duesight.session import checkpoint
 
@@ -60,10 +60,10 @@ def payment_propensity(
     )
     means = aggregate(table, [], **{name: f"avg({name})" for name in counts}).first()
 
-    def features(rows: DataFrame, view: str) -> DataFrame:
+    def features(view: str) -> list[str]:
         # Counts grow as history accumulates, so each is taken relative to its mean at the time.
         names = [f"{view}_{name}" for name in _COUNTED]
-        return with_features(rows, *_FLAGS, *(f"log1p({n} / {literal(means[n] or 1.0)})" for n in names))
+        return [*_FLAGS, *(f"log1p({name} / {literal(means[name] or 1.0)})" for name in names)]
 
     cases = aggregate(
         table,
@@ -71,9 +71,13 @@ def payment_propensity(
         positives="sum(past_paid)",
         negatives="sum(1 - past_paid)",
     )
-    model = fit_logistic(features(cases, "past"), len(_FLAGS) + len(_COUNTED), PENALTY)
-    return with_score(features(table, "now"), model).selectExpr(
-        "loanmstid", "now_payments AS earlier_payments", "now_paid AS paid_later", "score"
+    model = fit_logistic(with_features(cases, *features("past")), len(features("past")), PENALTY)
+    return project(
+        table,
+        "loanmstid",
+        earlier_payments="now_payments",
+        paid_later="now_paid",
+        score=score(model, *features("now")),
     )
 
 

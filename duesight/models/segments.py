@@ -65,5 +65,5 @@ def segment_loans(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         " + ".join(f"pow({value} - {literal(float(at))}, 2)" for value, at in zip(point, centre))
         for centre in sorted(map(tuple, best.clusterCenters()))
     ]
-    choices = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
-    return derive(profiles, segment=f"array_min(array({choices})).segment")
+    choices = (f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
+    return derive(profiles, segment=f"array_min(array({', '.join(choices)})).segment")

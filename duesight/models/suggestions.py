@@ -57,7 +57,7 @@ def predict_labels(known: DataFrame, unknown: DataFrame) -> DataFrame:
     A text that shares no letters with a known one gets its context's usual label, at confidence 0.
     """
     # Frequent texts count for more, but not so much that they drown out the rare ones.
-    evidence = aggregate(_with_grams(known), ["gram", "label"], weight="sum(log1p(attempts))")
+    evidence = aggregate(_with_grams(known), ["gram", "label"], weight="log1p(sum(attempts))")
     ballots = aggregate(
         evidence, ["gram"], total="sum(weight)", votes="collect_list(struct(label, weight))"
     )

@@ -62,11 +62,21 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     is partitioned unlike any grouping by the same keys, so both always hold, also where ``table``
     is an aggregate or the result is grouped again. Null keys still match nothing.
     """
-    keyed = table.where(all_present(*keys)).withColumnsRenamed({k: f"_{k}" for k in keys})
     if how in ("inner", "left_semi"):
         facts = facts.where(all_present(*keys))
-    same_key = " AND ".join(f"{key} <=> _{key}" for key in keys)
-    return facts.join(keyed, F.expr(same_key), how).drop(*(f"_{key}" for key in keys))
+    return _null_safe_join(facts, table.where(all_present(*keys)), keys, how)
+
+
+def same_rows(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``others``, in which null equals null."""
+    return _null_safe_join(rows, others, others.columns, how)
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_{key}" for key in keys}
+    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
 def shared(aggregated: DataFrame) -> DataFrame:

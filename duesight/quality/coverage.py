@@ -31,7 +31,8 @@ def rule_hits(attempts: DataFrame, rule_table: DataFrame) -> DataFrame:
         attempts="count(*)",
     )
     matching = " ".join(f"WHEN {literal(name)} THEN {rules.matches(name)}" for name in rule_sets)
-    matched = derive(prepare_text(cases, "outcome_text", "duration"), rule_nos=f"CASE rule_set {matching} END")
+    prepared = prepare_text(cases, "outcome_text", "duration")
+    matched = derive(prepared, rule_nos=f"CASE rule_set {matching} END")
     hits = aggregate(
         matched.selectExpr("posexplode_outer(rule_nos) AS (place, rule_no)", "attempts"),
         ["rule_no"],

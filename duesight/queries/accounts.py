@@ -28,6 +28,14 @@ def base_accounts(
     return open_scope(spark, data, request).base_accounts
 
 
+def allocated_loans(
+    spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
+) -> DataFrame:
+    """Every loan record of the allocated accounts, also those that do not stand for their account."""
+    scope = open_scope(spark, data, request)
+    return accounts.allocated_loans(scope.rows(LOANS), scope.rows(LIVE_UPLOADS))
+
+
 def excluded_accounts(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:

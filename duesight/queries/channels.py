@@ -103,13 +103,19 @@ def chat_transcript(
     return scope.in_cohort(chats.transcripts(scope.customer_lines))
 
 
+def daily_chat_transcripts(
+    spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
+) -> DataFrame:
+    """Each loan's transcript in one piece per day, for chats that are too long for one value."""
+    scope = open_scope(spark, data, request)
+    return scope.in_cohort(chats.daily_transcripts(scope.customer_lines))
+
+
 def chat_reply_days(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """The days on which each loan's customer wrote in the chat."""
-    scope = open_scope(spark, data, request)
-    days = chats.daily_transcripts(scope.customer_lines).select("loanmstid", "reply_date")
-    return scope.in_cohort(days)
+    return daily_chat_transcripts(spark, data, request).select("loanmstid", "reply_date")
 
 
 def replied_after_send(

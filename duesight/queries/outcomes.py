@@ -10,12 +10,18 @@ from duesight.operators import outcomes, settlements
 from duesight.operators.attempts import BLAST, CHAT, VOICE
 from duesight.operators.dispositions import SOURCE_PRIORITY, SOURCE_QUEUE_ID
 from duesight.operators.relational import summarise
-from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope
+from duesight.plans.scope import Scope
+from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
 from duesight.request import ReportRequest
+from duesight.rules.standard import standard_vocabulary
 
 _OUTCOME = ("connected_flag", "disposition", "rank_val", "category")
 
 
+def _heeding_responses(request: ReportRequest) -> ReportRequest:
+    return replace(request, policy=replace(request.policy, response_aware=True))
+
+
 def voice_dispositions(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
@@ -63,8 +69,7 @@ def response_aware_dispositions(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """Voice and chat attempts relabelled by the customer's responses, with promise dates."""
-    policy = replace(request.policy, response_aware=True)
-    scope = open_scope(spark, data, replace(request, policy=policy))
+    scope = open_scope(spark, data, _heeding_responses(request))
     return scope.cohort_events(scope.attempt_log([VOICE, CHAT])).selectExpr(
         "loanmstid", "channel", "queue_id", "createddate", *_OUTCOME, "ptp_date"
     )
@@ -78,6 +83,25 @@ def best_disposition(
     return scope.in_cohort(summarise(scope.attempt_log(), outcomes.BEST_OUTCOME))
 
 
+def standard_best_disposition(
+    spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
+) -> DataFrame:
+    """Each loan's best outcome by the built-in vocabulary, which needs no rule tables."""
+    scope = Scope(open_sources(spark, data), request, standard_vocabulary(spark))
+    return scope.in_cohort(summarise(scope.attempt_log(), outcomes.BEST_OUTCOME))
+
+
+def promise_dates(
+    spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
+) -> DataFrame:
+    """Each loan's best outcome once responses are heeded, and the days that were promised."""
+    scope = open_scope(spark, data, _heeding_responses(request))
+    loans = summarise(scope.attempt_log(), outcomes.BEST_OUTCOME, outcomes.PROMISE_DATES)
+    return scope.in_cohort(loans).selectExpr(
+        "loanmstid", "best_disposition", "best_channel", "best_ptp_date", "chat_ptp_date"
+    )
+
+
 def latest_disposition(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:

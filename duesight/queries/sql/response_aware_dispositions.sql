@@ -1,18 +1,5 @@
--- uses: classified_calls classified_messages voice_response_flags rank_entries
-WITH calls AS (
-    SELECT c.*, CASE WHEN result = 'PTP' THEN promise_time::DATE END AS ptp_date
-    FROM classified_calls c LEFT JOIN voice_response_flags ON voicebotqueueid = queue_id
-    WHERE channel = 'VoiceBot'
-)
+-- uses: heeded_calls classified_messages
 SELECT loanmstid, channel, queue_id, createddate, connected_flag, disposition, rank_val, category,
        ptp_date
-FROM calls WHERE ptp_date IS NULL
-UNION ALL
-SELECT loanmstid, channel, queue_id, createddate, connected_flag, 'PTP - Date',
-       coalesce(r.rank_val, 999),
-       coalesce(r.category, if(connected, 'Not Categorized', 'Not Contactable')), ptp_date
-FROM calls LEFT JOIN rank_entries r ON label_key = 'PTP DATE' WHERE ptp_date IS NOT NULL
-UNION ALL
-SELECT loanmstid, channel, queue_id, createddate, connected_flag, disposition, rank_val, category,
-       ptp_date
-FROM classified_messages WHERE heeds_responses
+FROM (SELECT * FROM heeded_calls
+      UNION ALL BY NAME SELECT * FROM classified_messages WHERE heeds_responses)

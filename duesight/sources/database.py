@@ -9,6 +9,7 @@ from datetime import datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampNTZType
 
 from duesight.errors import MissingTableError, SourceError
 from duesight.request import Period
@@ -35,7 +36,7 @@ _UNKNOWN_TABLE_STATES = ("42P01", "42X05", "42S02")
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    url: str
+    url: str = field(repr=False)
     # Passed on to JDBC: ``user``, ``password`` and any of Spark's JDBC options.
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     # How many ranges a table is read in, each by its own task and connection.
@@ -89,7 +90,10 @@ class DatabaseSources(Sources):
         # Time spreads rows more evenly than the loan id, of which one value may be hot.
         ranges = _ranges(columns[table.time or table.key], *extent, self.settings.partitions)
         predicates = [f"{scope} AND ({within})" for within in ranges]
-        return conform(self._load(table, self._name(table), predicates), table)
+        # Times are fetched as text, as some connectors would shift them by the JVM's time zone.
+        times = (columns[name] for name, kind in table.columns.items() if kind == TimestampNTZType())
+        as_text = ", ".join(f"{name[1:-1]} STRING" for name in times)
+        return conform(self._load(table, self._name(table), predicates, customSchema=as_text), table)
 
     def _extent(self, table: Table, columns: Mapping[str, str], scope: str) -> tuple:
         column = columns[table.time or table.key]
@@ -104,8 +108,11 @@ class DatabaseSources(Sources):
         found = self._load(table, self._name(table)).columns
         return {column: _quoted(name) for column, name in resolve_columns(table, found).items()}
 
-    def _load(self, table: Table, relation: str, predicates: list[str] | None = None) -> DataFrame:
-        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.settings.properties}
+    def _load(
+        self, table: Table, relation: str, predicates: list[str] | None = None, **options: str
+    ) -> DataFrame:
+        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **options}
+        properties.update(self.settings.properties)
         try:
             return self.spark.read.jdbc(
                 self.settings.url, relation, predicates=predicates, properties=properties

@@ -14,12 +14,12 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from duesight.errors import MissingTableError
 from duesight.functions.values import literal, one_of
-from duesight.operators.relational import aggregate, derive, stack
+from duesight.operators.relational import aggregate, derive, same_rows, stack
+from duesight.session import checkpoint
 
 _MARKER = "_committed-"
 
@@ -143,15 +143,24 @@ class KeyedTable(StoredTable):
 
     A load writes only the rows that it changes, and reading takes each key's newest row. Once
     ``compact_after`` loads have piled up, they are folded into a full copy.
+
+    ``dated_by`` may name a date or time column that never decreases for a key. Files are then
+    sorted by it, so that a load about recent rows skips the older ones.
     """
 
     _FULL_COPY = "(full copy)"
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        compact_after: int = 16,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
+        self.dated_by = dated_by
         self.compact_after = compact_after
         self._written_schema: StructType | None = None
 
@@ -160,7 +169,7 @@ class KeyedTable(StoredTable):
         commits = self.commits()
         if any(commit.load_id == load_id for commit in commits):
             return
-        self._write(derive(rows, _removed=f"({removed}) IS TRUE"), load_id)
+        self._write(rows, load_id, removed)
         if len(self._live(commits)) >= self.compact_after:
             self.compact()
 
@@ -173,30 +182,40 @@ class KeyedTable(StoredTable):
             return
         changed = fold(load)
         if self.commits():
-            changed = fold(stack([changed, self.read(matching=changed.select(*self.keys))]))
+            changed = checkpoint(changed)
+            since = None
+            if self.dated_by in self.keys:
+                since = aggregate(changed, [], since=f"min({self.dated_by})").first().since
+            changed = fold(stack([changed, self.read(changed.select(*self.keys), since)]))
         self.upsert(changed, load_id)
 
     def compact(self) -> None:
-        self._write(derive(self.read(), _removed="false"), self._FULL_COPY)
+        self._write(self.read(), self._FULL_COPY, removed="false")
+
+    def read(self, matching: DataFrame | None = None, since: date | None = None) -> DataFrame:
+        """The current rows, or only those that share key values with ``matching``.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that share its key columns' values."""
+        ``since`` leaves out the rows that are dated before it.
+        """
         commits = self._live_commits()
         rows = self._scan(commits, self._written_schema)
         columns = [column for column in rows.columns if column not in ("commit", "_removed")]
+        if since is not None:
+            rows = rows.where(f"{self.dated_by} >= {literal(since)} OR {self.dated_by} IS NULL OR _removed")
         if matching is not None:
-            wanted = matching.toDF(*(f"_{key}" for key in matching.columns))
-            same_key = " AND ".join(f"{key} <=> _{key}" for key in matching.columns)
-            rows = rows.join(wanted, F.expr(same_key), "left_semi")
+            rows = same_rows(rows, matching, "left_semi")
         if len(commits) > 1:
             values = ", ".join(column for column in [*columns, "_removed"] if column not in self.keys)
             newest = aggregate(rows, self.keys, newest=f"max_by(struct({values}), commit)")
             rows = newest.select(*self.keys, "newest.*")
         return rows.where("NOT _removed").select(*columns)
 
-    def _write(self, rows: DataFrame, load_id: str) -> None:
-        self._commit(load_id, rows.write.parquet)
-        self._written_schema = rows.schema
+    def _write(self, rows: DataFrame, load_id: str, removed: str) -> None:
+        marked = derive(rows, _removed=f"({removed}) IS TRUE")
+        if self.dated_by:
+            marked = marked.sortWithinPartitions(self.dated_by)
+        self._commit(load_id, marked.write.parquet)
+        self._written_schema = marked.schema
 
     def _live(self, commits: list[Commit]) -> list[Commit]:
         return _since_last(commits, self._FULL_COPY)

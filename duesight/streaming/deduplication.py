@@ -8,7 +8,8 @@ from pyspark.sql.types import DateType
 
 from duesight.functions.dates import month_of
 from duesight.functions.values import one_of
-from duesight.operators.relational import aggregate, derive, stack
+from duesight.operators.relational import derive, same_rows
+from duesight.session import checkpoint
 from duesight.sources.schemas import CHAT_SENDS
 from duesight.sources.store import AppendTable
 from duesight.streaming.runner import for_each_batch
@@ -34,8 +35,9 @@ class DistinctSends:
         return self.table.read().drop("month_start")
 
     def _store(self, batch: DataFrame, load_id: str) -> None:
-        months = aggregate(batch, [], months="collect_set(month_start)").first().months
-        seen = self.table.read().where(f"month_start IS NULL OR {one_of('month_start', months)}")
-        both = stack([derive(batch, stored="false"), derive(seen, stored="true")])
-        records = aggregate(both, batch.columns, stored="bool_or(stored)")
-        self.table.append(records.where("NOT stored"), load_id)
+        records = checkpoint(batch.distinct())
+        months = records.selectExpr("collect_set(month_start)").first()[0]
+        stored = self.table.read().where(f"month_start IS NULL OR {one_of('month_start', months)}")
+        # Narrowing the table to the batch first spares it a shuffle whenever the batch is small.
+        seen = same_rows(stored, records, "left_semi")
+        self.table.append(same_rows(records, seen, "left_anti"), load_id)

@@ -40,7 +40,7 @@ class ContactTotals:
     KEYS = ("bankmstid", "loanmstid", "month_start", "channel")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, folder, self.KEYS)
+        self.table = KeyedTable(spark, folder, self.KEYS, dated_by="month_start")
 
     def apply(self, attempts: DataFrame, load_id: str) -> None:
         """Add a load of attempts, each to its own month. A ``load_id`` is applied only once."""

@@ -9,8 +9,9 @@ from pyspark.sql.types import StringType, StructType
 from duesight.functions.terms import IS_VALID_RESPONSE
 from duesight.functions.values import literal
 from duesight.operators.attempts import VOICE
-from duesight.operators.relational import aggregate, all_present, derive, lookup, project, stack
+from duesight.operators.relational import aggregate, all_present, derive, lookup, project, shared, stack
 from duesight.request import Policy
+from duesight.session import checkpoint
 from duesight.sources.schemas import RESPONSES
 from duesight.sources.store import AppendTable
 from duesight.streaming.runner import for_each_batch
@@ -50,8 +51,10 @@ class ResponseGate:
 
     def _store(self, arrivals: DataFrame, load_id: str) -> None:
         ledger = self.ledger.read()
-        calls = stack([arrivals.where("is_call"), ledger.where("kind = 'confirmed'")])
-        confirmed = aggregate(calls, _CALL, is_new="count(kind) = 0")
+        touched = shared(aggregate(arrivals, _CALL, is_call="bool_or(is_call)"))
+        known = ledger.where("kind = 'confirmed'").join(touched, _CALL, "left_semi")
+        calls = stack([touched.where("is_call"), known])
+        confirmed = checkpoint(aggregate(calls, _CALL, is_new="count(kind) = 0"))
         newly_confirmed = confirmed.where("is_new").select(*_CALL)
 
         arrived = lookup(arrivals.where("NOT is_call"), confirmed, _CALL)

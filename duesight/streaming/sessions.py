@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +27,8 @@ class ChatSessions:
     ) -> None:
         self.folder = folder
         self.gap_minutes = gap_minutes
-        self.table = KeyedTable(spark, f"{folder}/table", ["loanmstid", "session_start"])
+        keys = ["loanmstid", "session_start"]
+        self.table = KeyedTable(spark, f"{folder}/table", keys, dated_by="session_end")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(customer_lines(lines), self._store, self.folder, every)
@@ -43,8 +46,9 @@ class ChatSessions:
             session_end="max(messagedate)",
             line_count="count(*)",
         )
-        if self.table.commits():
-            spans = stack([spans, self.table.read(matching=lines.select("loanmstid").distinct())])
+        if self.table.commits() and (earliest := lines.selectExpr("min(messagedate)").first()[0]):
+            within_reach = earliest - timedelta(minutes=self.gap_minutes)
+            spans = stack([spans, self.table.read(lines.select("loanmstid").distinct(), within_reach)])
         self.table.upsert(self._changes(spans), load_id, removed="line_count IS NULL")
 
     def _changes(self, spans: DataFrame) -> DataFrame:

@@ -101,7 +101,9 @@ def test_promise_chances_solve_their_equations(spark, awkward, hot_keys):
     assert any(row.promise_chance > row.promised_next / row.calls for row in found.values())
     for label, rows in followers.items():
         promises = Counter(promised for _, promised in rows)
-        chances = [0 if after is None else promised or found[after].promise_chance for after, promised in rows]
+        chances = [
+            0 if after is None else promised or found[after].promise_chance for after, promised in rows
+        ]
         assert found[label][1:] == (len(rows), promises[1], promises[None], pytest.approx(np.mean(chances)))
 
 
@@ -199,7 +201,8 @@ def test_the_text_model_never_learns_from_a_scored_label(spark):
 
     def score(*promised_queues: int) -> float:
         answers = [response(1, "Pending", voicebotqueueid=queue) for queue in promised_queues]
-        return models.promise_text_model(spark, sources(spark, voicebot_history=calls, responses=answers)).first().score
+        tables = sources(spark, voicebot_history=calls, responses=answers)
+        return models.promise_text_model(spark, tables).first().score
 
     assert math.isclose(score(1), score(1, 3))
 
@@ -221,7 +224,8 @@ def test_suggestions_follow_similar_recognised_texts(spark):
     texts = ["customer refused", "wrong number", "wrong number", "custmer refusd", "wrng numbr 7", "404"]
     calls = [call(1, queue, text) for queue, text in enumerate(texts)]
     found = models.unranked_text_suggestions(spark, sources(spark, voicebot_history=calls))
-    assert values(found.selectExpr("*", "confidence > 0.3 AS sure"), "text_key", "suggested_label", "sure") == [
+    judged = found.selectExpr("*", "confidence > 0.3 AS sure")
+    assert values(judged, "text_key", "suggested_label", "sure") == [
         ("404", "Wrong Contact", False),
         ("CUSTMER REFUSD", "Denied", True),
         ("WRNG NUMBR 7", "Wrong Contact", True),

@@ -14,7 +14,8 @@ from duesight.functions.values import literal, one_of
 from duesight.operators.timeline import day_column, day_heading
 from duesight.request import Period
 
-ODD_TEXT = st.text(st.sampled_from([*text.WHITE_SPACE, *"aZ09:_-~!'\"\\${}é😀\x00\x1c\x7f\N{ZERO WIDTH SPACE}"]), max_size=6)
+ODD_CHARACTERS = text.WHITE_SPACE + "aZ09:_-~!'\"\\${}é😀\x00\x1c\x7f\N{ZERO WIDTH SPACE}"
+ODD_TEXT = st.text(st.sampled_from(ODD_CHARACTERS), max_size=6)
 
 
 def test_white_space_is_the_unicode_property():

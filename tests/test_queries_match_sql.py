@@ -22,7 +22,8 @@ from duesight.queries import (
 )
 from duesight.queries.definitions import definition
 from duesight.queries.inputs import DEFAULT_REQUEST, open_scope
-from tests.awkward_data import write_tables
+from duesight.rules.standard import standard_tables
+from tests.awkward_data import awkward_tables, write_tables
 from tests.comparison import assert_matches_sql, connect, data_folder
 
 QUERIES = {
@@ -61,6 +62,13 @@ def test_ordered_queries_however_keys_are_spread(spark, awkward, hot_keys, name)
     assert_matches_sql(QUERIES[name](spark, awkward), definition(name), awkward)
 
 
+def test_the_standard_vocabulary_acts_like_stored_rule_tables(spark, awkward, tmp_path):
+    vocabulary = {name: map(tuple, rows.collect()) for name, rows in standard_tables(spark).items()}
+    folder = write_tables(tmp_path, {**awkward_tables(seed=1), **vocabulary})
+    best = outcomes.standard_best_disposition(spark, awkward)
+    assert_matches_sql(best, definition("best_disposition"), folder)
+
+
 def test_all_columns_of_the_master(spark, awkward):
     master = account_master(open_scope(spark, awkward, DEFAULT_REQUEST))
     sql = definition("full_master")

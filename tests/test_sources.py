@@ -16,6 +16,7 @@ from duesight import (
     ParquetSources,
     SourceError,
 )
+from duesight.operators.relational import derive
 from duesight.queries.accounts import base_accounts
 from duesight.queries.inputs import DEFAULT_REQUEST
 from duesight.session import new_work_folder, shared_folder
@@ -114,8 +115,12 @@ def database(spark, awkward) -> str:
     """The address of a database inside this JVM, which holds the payments and the loans."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
+    zone = spark._jvm.java.util.TimeZone.getDefault().getID()
     for table in (schemas.PAYMENTS, schemas.LOANS):
         rows = ParquetSources(spark, awkward).read(table)
+        if table.time:
+            # Spark writes a local time as if it were UTC, which Derby stores in the JVM's zone.
+            rows = derive(rows, **{table.time: f"convert_timezone('{zone}', 'UTC', {table.time})"})
         rows = rows.toDF(*(name.title() for name in rows.columns))
         rows.write.jdbc(f"{url};create=true", f'"{DATABASE_NAMES[table.name]}"')
     return url
@@ -124,7 +129,8 @@ def database(spark, awkward) -> str:
 @pytest.mark.parametrize("partitions", [1, 7])
 @pytest.mark.parametrize("table", [schemas.PAYMENTS, schemas.LOANS], ids=lambda table: table.name)
 def test_database_reads_are_complete_however_divided(spark, awkward, database, table, partitions):
-    files, tables = ParquetSources(spark, awkward), DatabaseSources(spark, DatabaseSettings(database, {}, partitions))
+    files = ParquetSources(spark, awkward)
+    tables = DatabaseSources(spark, DatabaseSettings(database, {}, partitions))
     scoped = tables.read_scope(table, 53, JUNE)
     assert scoped.rdd.getNumPartitions() == partitions
     assert_same_rows(scoped.collect(), files.read_scope(table, 53, JUNE).collect())

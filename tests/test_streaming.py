@@ -96,7 +96,8 @@ def test_a_batch_that_is_replayed_after_being_stored_counts_once(spark, tmp_path
 
 def test_copies_are_dropped_and_resends_kept(spark, tmp_path, feed):
     job = DistinctSends(spark, f"{tmp_path}/job")
-    sends = [message(1, 1), message(1, 1), message(None, None, createddate=None), message(1, 2, createddate=MAY)]
+    unplaced = message(None, None, createddate=None)
+    sends = [message(1, 1), message(1, 1), unplaced, message(1, 2, createddate=MAY)]
     job.start(feed(schemas.CHAT_SENDS, [], sends)).awaitTermination()
     job.start(feed(schemas.CHAT_SENDS, sends, [message(1, 1, isread=True)])).awaitTermination()
     assert values(job.read(), "whatsappqueueid", "isread") == [(None, None), (1, None), (1, True), (2, None)]
