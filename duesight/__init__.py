@@ -7,9 +7,11 @@ from duesight.errors import (
     MissingTableError,
     SourceError,
 )
+from duesight.plans.extracts import ExtractSources
 from duesight.plans.report import WrittenReport, build_report, generate_report
 from duesight.plans.scope import Scope
 from duesight.request import Period, Policy, ReportRequest
+from duesight.rules.standard import standard_vocabulary
 from duesight.rules.vocabulary import Vocabulary
 from duesight.session import build_session
 from duesight.sources.database import DatabaseSettings, DatabaseSources
@@ -21,6 +23,7 @@ __all__ = [
     "DatabaseSettings",
     "DatabaseSources",
     "DuesightError",
+    "ExtractSources",
     "FrameSources",
     "InvalidRequestError",
     "MissingTableError",
@@ -36,4 +39,5 @@ __all__ = [
     "build_report",
     "build_session",
     "generate_report",
+    "standard_vocabulary",
 ]

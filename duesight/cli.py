@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from duesight.errors import DuesightError, InvalidRequestError
 from duesight.operators.paging import DEFAULT_PAGE_SIZE, page_of
-from duesight.plans.extracts import land_extracts
+from duesight.plans.extracts import ExtractSources, land_extracts
 from duesight.plans.monthly import MonthlyReport
 from duesight.plans.report import build_report, generate_report
 from duesight.plans.scope import Scope
@@ -28,6 +28,8 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--data", help="a folder with one <table>.parquet per source")
     where.add_argument("--namespace", help="a catalog namespace that holds the source tables")
     where.add_argument("--jdbc", action="store_true", help=f"the database of {SETTINGS_PREFIX}url")
+    where.add_argument("--extracts", help="a folder that the extract command wrote")
+    source.add_argument("--day-partition", help="the column by which tables are partitioned by day")
 
     request = argparse.ArgumentParser(add_help=False, parents=[source])
     request.add_argument("--start", required=True, help="the first day, as YYYY-MM-DD")
@@ -70,9 +72,11 @@ def _sources(options: argparse.Namespace) -> Sources:
     spark = SparkSession.getActiveSession() or build_session()
     if options.jdbc:
         return DatabaseSources(spark)
+    if options.extracts:
+        return ExtractSources(spark, options.extracts)
     if options.namespace:
-        return CatalogSources(spark, options.namespace)
-    return ParquetSources(spark, options.data, drifted=True)
+        return CatalogSources(spark, options.namespace, day_partition=options.day_partition)
+    return ParquetSources(spark, options.data, drifted=True, day_partition=options.day_partition)
 
 
 def _scope(options: argparse.Namespace) -> Scope:

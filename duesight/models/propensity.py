@@ -40,7 +40,7 @@ def payment_propensity(
 
     The model learns how histories as they stood one horizon ago led to payments since, and is
     applied to the histories as they stand now. Nothing dated from ``today`` on reaches a score;
-    such payments only fill ``paid_later``, by which scores can be judged in hindsight.
+    such payments only fill ``paid_later``, by which scores can be assessed in hindsight.
     """
     horizon = timedelta(days=horizon_days)
     views = {"past": literal(today - horizon), "now": literal(today)}

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duesight.functions.values import literal
 from duesight.operators.accounts import allocated_loans
+from duesight.operators.attempts import CHANNELS
 from duesight.operators.relational import aggregate, project, stack
 from duesight.plans.scope import Scope
 from duesight.session import run_concurrently
 from duesight.sources import schemas
 from duesight.sources.store import VersionedOutput
+from duesight.sources.tables import Sources
+
+# The extracts that hold a table's rows of the prior period.
+PRIOR_EXTRACTS = {schemas.VOICE_CALLS.name: "voice_prior", schemas.CHAT_SENDS.name: "chat_prior"}
 
 
 class Extract(NamedTuple):
@@ -23,17 +28,20 @@ class Extract(NamedTuple):
 
 def scoped_extracts(scope: Scope) -> list[Extract]:
     """The nine sources in scope, and the prior period's voice calls and messages."""
-    narrowed = {
-        schemas.LOANS: allocated_loans(scope.rows(schemas.LOANS), scope.rows(schemas.LIVE_UPLOADS)),
-        schemas.RESPONSES: scope.responses,
-    }
+    live = scope.rows(schemas.LIVE_UPLOADS)
+    as_scoped = (
+        schemas.LIVE_UPLOADS,
+        schemas.ARCHIVED_UPLOADS,
+        *(channel.table for channel in CHANNELS),
+        schemas.CHAT_LINES,
+        schemas.PAYMENTS,
+    )
     return [
-        *(
-            Extract(table.name, table, narrowed[table] if table in narrowed else scope.rows(table))
-            for table in schemas.SOURCE_TABLES
-        ),
-        Extract("voice_prior", schemas.VOICE_CALLS, scope.prior_calls),
-        Extract("chat_prior", schemas.CHAT_SENDS, scope.prior_messages),
+        *(Extract(table.name, table, scope.rows(table)) for table in as_scoped),
+        Extract(schemas.LOANS.name, schemas.LOANS, allocated_loans(scope.rows(schemas.LOANS), live)),
+        Extract(schemas.RESPONSES.name, schemas.RESPONSES, scope.responses),
+        Extract(PRIOR_EXTRACTS[schemas.VOICE_CALLS.name], schemas.VOICE_CALLS, scope.prior_calls),
+        Extract(PRIOR_EXTRACTS[schemas.CHAT_SENDS.name], schemas.CHAT_SENDS, scope.prior_messages),
     ]
 
 
@@ -73,3 +81,16 @@ def land_extracts(scope: Scope, folder: str) -> DataFrame:
         first_time="min(first_time)",
         last_time="max(last_time)",
     )
+
+
+class ExtractSources(Sources):
+    """Landed extracts, from which the report of the same request can be run any number of times."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark)
+        self.folder = folder
+
+    def read(self, table: schemas.Table) -> DataFrame:
+        names = filter(None, [table.name, PRIOR_EXTRACTS.get(table.name)])
+        paths = [VersionedOutput(self.spark, f"{self.folder}/{name}").current() for name in names]
+        return self.spark.read.schema(table.schema).parquet(*paths)

@@ -15,6 +15,7 @@ from duesight.operators.payments import account_payments
 from duesight.operators.relational import aggregate, derive, lookup, stack
 from duesight.request import Period, ReportRequest
 from duesight.rules.vocabulary import Vocabulary
+from duesight.session import checkpoint
 from duesight.sources import schemas
 from duesight.sources.tables import Sources, empty_table
 
@@ -42,7 +43,8 @@ class Scope:
         """A table's rows for the request's bank and period, or for another ``period``."""
         period = period or self.period
         if (table, period) not in self._rows:
-            self._rows[table, period] = self.sources.read_scope(table, self.request.bank, period)
+            rows = self.sources.read_scope(table, self.request.bank, period)
+            self._rows[table, period] = checkpoint(rows) if self.sources.read_once else rows
         return self._rows[table, period]
 
     @cached_property

@@ -35,6 +35,8 @@ def resolve_columns(table: Table, found: Iterable[str]) -> dict[str, str]:
 
 def conform(feed: DataFrame, table: Table) -> DataFrame:
     """``feed`` with exactly the table's columns, in its order and with its types."""
+    if feed.schema == table.schema:
+        return feed
     names = {column: identifier(name) for column, name in resolve_columns(table, feed.columns).items()}
     return feed.selectExpr(
         *(

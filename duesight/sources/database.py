@@ -66,6 +66,8 @@ class DatabaseSettings:
 class DatabaseSources(Sources):
     """Source tables in a database, read in parallel with the scope applied by the database."""
 
+    read_once = True
+
     def __init__(self, spark: SparkSession, settings: DatabaseSettings | None = None) -> None:
         super().__init__(spark)
         self.settings = settings or DatabaseSettings.from_session(spark)

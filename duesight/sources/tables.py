@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.errors import MissingTableError
-from duesight.functions.values import literal
+from duesight.functions.values import identifier, literal
 from duesight.request import Period
 from duesight.sources.conform import conform
 from duesight.sources.schemas import Table
@@ -28,6 +28,9 @@ def scope_condition(table: Table, bank: int, period: Period) -> str:
 class Sources(ABC):
     """A place that holds the input tables and serves them under their declared schemas."""
 
+    # Whether a run should fetch each table only once, because reads are costly or see new rows.
+    read_once = False
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
@@ -40,7 +43,33 @@ class Sources(ABC):
         return self.read(table).where(scope_condition(table, bank, period))
 
 
-class ParquetSources(Sources):
+class LakeSources(Sources):
+    """Tables that Spark scans itself.
+
+    Where they are partitioned by the day of each row's time, ``day_partition`` names that column,
+    and a request then opens only the partitions of its period.
+    """
+
+    def __init__(self, spark: SparkSession, day_partition: str | None = None) -> None:
+        super().__init__(spark)
+        self.day_partition = day_partition
+
+    @abstractmethod
+    def _stored(self, table: Table) -> DataFrame:
+        """The table as it is stored, with any partition columns."""
+
+    def read(self, table: Table) -> DataFrame:
+        return conform(self._stored(table), table)
+
+    def read_scope(self, table: Table, bank: int, period: Period) -> DataFrame:
+        stored = self._stored(table)
+        if table.limited_by_period and self.day_partition in stored.columns:
+            days = f"BETWEEN {literal(period.start)} AND {literal(period.end)}"
+            stored = stored.where(f"{identifier(self.day_partition)} {days}")
+        return conform(stored, table).where(scope_condition(table, bank, period))
+
+
+class ParquetSources(LakeSources):
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
     Files are read with the declared schemas, matching names in any case. Set ``drifted`` for files
@@ -48,35 +77,38 @@ class ParquetSources(Sources):
     read first and conformed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, drifted: bool = False) -> None:
-        super().__init__(spark)
+    def __init__(
+        self, spark: SparkSession, folder: str, *, drifted: bool = False, day_partition: str | None = None
+    ) -> None:
+        super().__init__(spark, day_partition)
         self.folder = str(folder).rstrip("/")
         self.drifted = drifted
 
-    def read(self, table: Table) -> DataFrame:
+    def _stored(self, table: Table) -> DataFrame:
         path = f"{self.folder}/{table.name}.parquet"
+        reader = self.spark.read if self.drifted else self.spark.read.schema(table.schema)
         try:
-            if self.drifted:
-                return conform(self.spark.read.parquet(path), table)
-            return self.spark.read.schema(table.schema).parquet(path)
+            return reader.parquet(path)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise MissingTableError(f"{table.name} is not at {path}") from error
             raise
 
 
-class CatalogSources(Sources):
+class CatalogSources(LakeSources):
     """Tables of the session's catalog, in ``namespace`` or else the current one."""
 
-    def __init__(self, spark: SparkSession, namespace: str | None = None) -> None:
-        super().__init__(spark)
+    def __init__(
+        self, spark: SparkSession, namespace: str | None = None, *, day_partition: str | None = None
+    ) -> None:
+        super().__init__(spark, day_partition)
         self.namespace = namespace
 
-    def read(self, table: Table) -> DataFrame:
+    def _stored(self, table: Table) -> DataFrame:
         name = f"{self.namespace}.{table.name}" if self.namespace else table.name
         if not self.spark.catalog.tableExists(name):
             raise MissingTableError(f"the catalog has no table {name}")
-        return conform(self.spark.table(name), table)
+        return self.spark.table(name)
 
 
 class FrameSources(Sources):

@@ -17,10 +17,10 @@ from duesight.streaming.runner import for_each_batch
 FILE_SCHEMA = StructType(
     [StructField(name, StringType()) for name in (*LIVE_UPLOADS.columns, "malformed")]
 )
-JUDGED_SCHEMA = LIVE_UPLOADS.schema.add("verdict", StringType())
+ASSESSED_SCHEMA = LIVE_UPLOADS.schema.add("verdict", StringType())
 
 
-def judge_uploads(records: DataFrame) -> DataFrame:
+def assess_uploads(records: DataFrame) -> DataFrame:
     """Give text records the upload table's types and a ``verdict``. Unreadable values are null."""
     typed = project(
         records,
@@ -52,22 +52,22 @@ class UploadIngest:
         self.spark = spark
         self.folder = folder
         self.accepted = AppendTable(spark, f"{folder}/accepted", LIVE_UPLOADS.schema)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", JUDGED_SCHEMA)
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", ASSESSED_SCHEMA)
 
     def load(self, inbox: str, line_end: str = "\n") -> None:
         """Load the CSV files in ``inbox`` that have not been loaded yet."""
         reader = self.spark.readStream.schema(FILE_SCHEMA).options(**read_options("csv", line_end))
         records = reader.csv(inbox, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed")
-        for_each_batch(judge_uploads(records), self._store, self.folder).awaitTermination()
+        for_each_batch(assess_uploads(records), self._store, self.folder).awaitTermination()
 
     def verdicts(self) -> DataFrame:
         """Every record loaded so far, with its verdict."""
         return stack([derive(self.accepted.read(), verdict="'accepted'"), self.quarantine.read()])
 
-    def _store(self, judged: DataFrame, load_id: str) -> None:
-        judged.persist()
+    def _store(self, assessed: DataFrame, load_id: str) -> None:
+        assessed.persist()
         try:
-            self.accepted.append(judged.where("verdict = 'accepted'"), load_id)
-            self.quarantine.append(judged.where("verdict <> 'accepted'"), load_id)
+            self.accepted.append(assessed.where("verdict = 'accepted'"), load_id)
+            self.quarantine.append(assessed.where("verdict <> 'accepted'"), load_id)
         finally:
-            judged.unpersist()
+            assessed.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from duesight.streaming.runner import for_each_batch
 
 
 class RunningAggregate:
-    """A streaming aggregation whose changed rows are upserted after every batch."""
+    """An aggregation in Spark's state store, whose changed rows are upserted after every batch."""
 
     KEYS: Sequence[str]
 
@@ -85,19 +86,35 @@ class HourlyDiallerStats(RunningAggregate):
         return for_each_batch(rated, self._store, self.folder, every)
 
 
-class PaymentTotals(RunningAggregate):
-    """Each account's collected total and newest payment per month."""
+class PaymentTotals:
+    """Each account's collected total and newest payment per month.
+
+    Its keys grow with every month, so each batch is merged into the table instead of into state.
+    """
 
     KEYS = ("bankmstid", "disbursementid", "month_start")
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
+        self.table = KeyedTable(spark, f"{folder}/table", self.KEYS, dated_by="month_start")
+
     def start(self, payments: DataFrame, every: str | None = None) -> StreamingQuery:
         placed = payments.where(all_present("bankmstid", "disbursementid", "collecteddate"))
-        totals = aggregate(
-            derive(placed, month_start=month_of("collecteddate")),
+        increments = derive(
+            placed, month_start=month_of("collecteddate"), payment_rows="1", total_collected="collectedamt"
+        )
+        return for_each_batch(increments, partial(self.table.merge, fold=self._added_up), self.folder, every)
+
+    def read(self) -> DataFrame:
+        newest = {"collecteddate": "last_payment_time", "collectedamt": "last_collected_amount"}
+        return self.table.read().withColumnsRenamed(newest)
+
+    def _added_up(self, totals: DataFrame) -> DataFrame:
+        return aggregate(
+            totals,
             self.KEYS,
-            payment_rows="count(*)",
-            total_collected=money_sum("collectedamt"),
-            last_payment_time="max(collecteddate)",
-            last_collected_amount=LAST_AMOUNT,
+            payment_rows="sum(payment_rows)",
+            total_collected=money_sum("total_collected"),
+            collecteddate="max(collecteddate)",
+            collectedamt=LAST_AMOUNT,
         )
-        return for_each_batch(totals, self._store, self.folder, every)

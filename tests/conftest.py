@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 
 from duesight.session import build_session
+from duesight.sources import store
 from tests.awkward_data import awkward_tables, write_tables
 
 
@@ -54,16 +55,19 @@ def settings(spark):
 
 
 @pytest.fixture
-def stop_before_commit(monkeypatch):
-    """Expects a job to die after it has written its files, but before they are committed."""
-
-    def die(*_) -> None:
-        raise InterruptedError("stopped by the test")
+def crash(monkeypatch):
+    """Expects a job to die once it has written its files: just before or just after committing."""
+    commit = store._touch
 
     @contextmanager
-    def stopped():
+    def crashing(committed: bool):
+        def die(*marker) -> None:
+            if committed:
+                commit(*marker)
+            raise InterruptedError("stopped by the test")
+
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr("duesight.sources.store._touch", die)
+            patch.setattr(store, "_touch", die)
             yield
 
-    return stopped
+    return crashing

@@ -224,8 +224,8 @@ def test_suggestions_follow_similar_recognised_texts(spark):
     texts = ["customer refused", "wrong number", "wrong number", "custmer refusd", "wrng numbr 7", "404"]
     calls = [call(1, queue, text) for queue, text in enumerate(texts)]
     found = models.unranked_text_suggestions(spark, sources(spark, voicebot_history=calls))
-    judged = found.selectExpr("*", "confidence > 0.3 AS sure")
-    assert values(judged, "text_key", "suggested_label", "sure") == [
+    assessed = found.selectExpr("*", "confidence > 0.3 AS sure")
+    assert values(assessed, "text_key", "suggested_label", "sure") == [
         ("404", "Wrong Contact", False),
         ("CUSTMER REFUSD", "Denied", True),
         ("WRNG NUMBR 7", "Wrong Contact", True),

@@ -12,11 +12,15 @@ from duesight import (
     DatabaseSettings,
     DatabaseSources,
     DuesightError,
+    ExtractSources,
     MissingTableError,
     ParquetSources,
+    Scope,
     SourceError,
+    build_report,
 )
 from duesight.operators.relational import derive
+from duesight.plans.extracts import land_extracts
 from duesight.queries.accounts import base_accounts
 from duesight.queries.inputs import DEFAULT_REQUEST
 from duesight.session import new_work_folder, shared_folder
@@ -25,7 +29,7 @@ from duesight.sources.conform import conform, stack_feeds
 from duesight.sources.database import DATABASE_NAMES
 from duesight.sources.formats import FORMATS, read_files, write_files
 from duesight.sources.uploads import UploadIngest
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, data_folder
 from tests.rows import call, frame, values
 
 JUNE = DEFAULT_REQUEST.period
@@ -52,6 +56,16 @@ def test_a_feed_must_have_each_required_column_once(spark):
         conform(calls.selectExpr("*", "callid AS CALLID"), schemas.VOICE_CALLS)
 
 
+def test_only_the_partitions_of_the_period_are_opened(spark, awkward, tmp_path):
+    files = ParquetSources(spark, awkward)
+    by_day = derive(files.read(schemas.PAYMENTS), day="CAST(collecteddate AS DATE)")
+    by_day.write.partitionBy("bankmstid", "day").parquet(f"{tmp_path}/payments.parquet")
+    # This file is corrupt on purpose for the test: reading it would fail.
+    (tmp_path / "payments.parquet/bankmstid=53/day=2026-05-31/part-x.parquet").write_text("not Parquet")
+    scoped = ParquetSources(spark, str(tmp_path), day_partition="day").read_scope(schemas.PAYMENTS, 53, JUNE)
+    assert_same_rows(scoped.collect(), files.read_scope(schemas.PAYMENTS, 53, JUNE).collect())
+
+
 def test_catalog_tables(spark, awkward):
     files = ParquetSources(spark, awkward)
     for table in (schemas.LIVE_UPLOADS, schemas.ARCHIVED_UPLOADS, schemas.LOANS):
@@ -74,7 +88,7 @@ def test_any_text_reads_back(spark, tmp_path, file_format):
     assert_same_rows(found.collect(), rows.collect())
 
 
-def test_upload_files_are_judged_and_loaded_once(spark, tmp_path):
+def test_upload_files_are_assessed_and_loaded_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -110,22 +124,37 @@ def test_upload_files_are_judged_and_loaded_once(spark, tmp_path):
     assert ingest.verdicts().count() == 8
 
 
-@pytest.fixture(scope="module")
-def database(spark, awkward) -> str:
-    """The address of a database inside this JVM, which holds the payments and the loans."""
+def copy_to_database(spark, folder: str, tables) -> str:
+    """The address of a new database inside this JVM that holds ``tables``."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
     zone = spark._jvm.java.util.TimeZone.getDefault().getID()
-    for table in (schemas.PAYMENTS, schemas.LOANS):
-        rows = ParquetSources(spark, awkward).read(table)
-        if table.time:
-            # Spark writes a local time as if it were UTC, which Derby stores in the JVM's zone.
-            rows = derive(rows, **{table.time: f"convert_timezone('{zone}', 'UTC', {table.time})"})
+    for table in tables:
+        rows = ParquetSources(spark, folder).read(table)
+        # Spark writes a local time as if it were UTC, which Derby stores in the JVM's zone.
+        times = (name for name, kind in rows.dtypes if kind == "timestamp_ntz")
+        rows = derive(rows, **{time: f"convert_timezone('{zone}', 'UTC', {time})" for time in times})
         rows = rows.toDF(*(name.title() for name in rows.columns))
-        rows.write.jdbc(f"{url};create=true", f'"{DATABASE_NAMES[table.name]}"')
+        rows.write.jdbc(f"{url};create=true", f'"{DATABASE_NAMES.get(table.name, table.name)}"')
     return url
 
 
+@pytest.fixture(scope="module")
+def database(spark, awkward) -> str:
+    return copy_to_database(spark, awkward, [schemas.PAYMENTS, schemas.LOANS])
+
+
+def test_the_report_is_the_same_from_files_a_database_and_extracts(spark, tmp_path):
+    files = Scope(ParquetSources(spark, data_folder("sf0.001")), DEFAULT_REQUEST)
+    url = copy_to_database(spark, data_folder("sf0.001"), schemas.SOURCE_TABLES)
+    from_database = Scope(DatabaseSources(spark, DatabaseSettings(url)), DEFAULT_REQUEST, files.vocabulary)
+    land_extracts(from_database, str(tmp_path))
+    from_extracts = Scope(ExtractSources(spark, str(tmp_path)), DEFAULT_REQUEST, files.vocabulary)
+    expected = build_report(files).collect()
+    assert_same_rows(build_report(from_database).collect(), expected)
+    assert_same_rows(build_report(from_extracts).collect(), expected)
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 @pytest.mark.parametrize("table", [schemas.PAYMENTS, schemas.LOANS], ids=lambda table: table.name)
 def test_database_reads_are_complete_however_divided(spark, awkward, database, table, partitions):

@@ -42,10 +42,10 @@ def test_compaction_keeps_the_rows_and_the_memory_of_loads(spark, tmp_path, pair
     assert len(table.superseded()) == 3
 
 
-def test_an_unfinished_write_is_ignored(spark, tmp_path, pairs, stop_before_commit):
+def test_an_unfinished_write_is_ignored(spark, tmp_path, pairs, crash):
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.upsert(pairs((1, 1)), "a")
-    with stop_before_commit():
+    with crash(committed=False):
         table.upsert(pairs((1, 2), (2, 2)), "b")
     assert values(table.read(), "k", "v") == [(1, 1)]
     table.upsert(pairs((1, 3)), "b")

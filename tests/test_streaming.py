@@ -12,7 +12,7 @@ from duesight.operators.accounts import all_uploads
 from duesight.operators.attempts import CHAT, VOICE, attempts
 from duesight.plans.scope import Scope
 from duesight.queries.inputs import DEFAULT_REQUEST
-from duesight.sources import schemas, store
+from duesight.sources import schemas
 from duesight.streaming.aggregates import BestOutcomes, HourlyDiallerStats, PaymentTotals
 from duesight.streaming.deduplication import DistinctSends
 from duesight.streaming.labelling import LabelledCalls
@@ -62,32 +62,27 @@ def test_the_best_outcome_never_worsens(spark, tmp_path, feed):
     assert ranks == [7, 1, 1]
 
 
-def test_a_late_call_updates_its_own_hour_across_a_crash(spark, tmp_path, feed, stop_before_commit):
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_late_call_updates_its_own_hour_across_a_crash(spark, tmp_path, feed, crash, committed):
     job = HourlyDiallerStats(spark, f"{tmp_path}/job")
-    job.start(feed(schemas.VOICE_CALLS, [call(1, 1), call(1, 2, createddate=june(30))])).awaitTermination()
+    job.start(feed(schemas.VOICE_CALLS, [call(1, 2, createddate=june(30))])).awaitTermination()
+    with crash(committed):
+        job.start(feed(schemas.VOICE_CALLS, [call(1, 1)])).awaitTermination()
     late = call(2, 3, createddate=june(10, 10, 59), recording=None, calltried=4)
-    with stop_before_commit():
-        job.start(feed(schemas.VOICE_CALLS, [late])).awaitTermination()
-    job.start(feed(schemas.VOICE_CALLS)).awaitTermination()
+    job.start(feed(schemas.VOICE_CALLS, [late])).awaitTermination()
     assert values(job.read(), "hour_start", "attempts", "tries", "talk_seconds", "connect_rate") == [
         (june(10), 2, 5, 90, 0.5),
         (june(30), 1, 1, 90, 1.0),
     ]
 
 
-def test_a_batch_that_is_replayed_after_being_stored_counts_once(spark, tmp_path, feed, monkeypatch):
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_late_payment_counts_in_its_own_month_across_a_crash(spark, tmp_path, feed, crash, committed):
     job = PaymentTotals(spark, f"{tmp_path}/job")
-    touch = store._touch
-
-    def commit_then_die(*arguments) -> None:
-        touch(*arguments)
-        raise InterruptedError("stopped by the test")
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(store, "_touch", commit_then_die)
+    with crash(committed):
         job.start(feed(schemas.PAYMENTS, [payment(1, "A1", "600")])).awaitTermination()
     late = [payment(1, "A1", "400", collecteddate=june(2)), payment(1, "A1", "5", collecteddate=MAY)]
-    job.start(feed(schemas.PAYMENTS, late)).awaitTermination()
+    job.start(feed(schemas.PAYMENTS, late, [])).awaitTermination()
     assert values(job.read(), "month_start", "total_collected", "last_collected_amount") == [
         (date(2026, 5, 1), 5, 5),
         (date(2026, 6, 1), 1000, 600),
@@ -103,7 +98,7 @@ def test_copies_are_dropped_and_resends_kept(spark, tmp_path, feed):
     assert values(job.read(), "whatsappqueueid", "isread") == [(None, None), (1, None), (1, True), (2, None)]
 
 
-def test_a_response_is_released_once_whichever_comes_first(spark, tmp_path, feed, stop_before_commit):
+def test_a_response_is_released_once_whichever_comes_first(spark, tmp_path, feed, crash):
     job = ResponseGate(spark, f"{tmp_path}/job")
 
     def run(answered: list[int], calls: list[dict]) -> list[int]:
@@ -112,7 +107,7 @@ def test_a_response_is_released_once_whichever_comes_first(spark, tmp_path, feed
         return values(job.read(), "voicebotqueueid")
 
     assert run([1, 1, 3, 4], [call(1, 2), call(1, 3, callduration=15.0), call(1, 4, bankmstid=7)]) == []
-    with stop_before_commit():
+    with crash(committed=False):
         run([2], [call(1, 1), call(1, 1)])
     assert run([5], [call(1, 1), call(1, 2), call(1, 5)]) == [1, 1, 2, 5]
 
@@ -148,7 +143,7 @@ def test_the_newest_upload_wins_in_any_order_of_loads(spark, tmp_path, order):
     ]
 
 
-def test_contact_totals_count_each_load_once(spark, tmp_path, stop_before_commit):
+def test_contact_totals_count_each_load_once(spark, tmp_path, crash):
     def apply(load_id: str, *calls: dict) -> ContactTotals:
         totals = ContactTotals(spark, str(tmp_path))
         totals.apply(attempts(frame(spark, schemas.VOICE_CALLS, calls), VOICE), load_id)
@@ -156,7 +151,7 @@ def test_contact_totals_count_each_load_once(spark, tmp_path, stop_before_commit
 
     late = (call(1, 2, createddate=june(1), calltried=3), call(1, 3, createddate=MAY))
     apply("monday", call(1, 1), call(1, 1))
-    with stop_before_commit():
+    with crash(committed=False):
         apply("tuesday", *late)
     apply("tuesday", *late)
     totals = apply("monday", call(1, 1), call(1, 1))
