@@ -7,6 +7,8 @@ aliases the first listed wins; of repeated ranking entries the lowest rank, then
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 
@@ -32,22 +34,18 @@ _ENTRY_FIELDS = {
 _ENTRY_TYPE = "STRUCT<" + ", ".join(f"{n}: {kind}" for n, kind in _ENTRY_FIELDS.items()) + ">"
 
 
-def _keyed_lists(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Both lists in one table, keyed by folded label. Only alias rows have an ``alias_no``."""
-    return stack(
-        [
-            derive(
-                aliases, label_key=folded("raw_disposition"), rank_key=folded("ranking_disposition")
-            ),
-            derive(ranking, label_key=folded("disposition")),
-        ]
+def _keyed_lists(aliases: DataFrame, ranking: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both lists with their folded ``label_key``, and each alias with the key that it ranks as."""
+    return (
+        derive(aliases, label_key=folded("raw_disposition"), rank_key=folded("ranking_disposition")),
+        derive(ranking, label_key=folded("disposition")),
     )
 
 
 def label_entries(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
     """One row per folded label of either list: its ``entry``, and its rows in each list."""
     per_key = aggregate(
-        _keyed_lists(aliases, ranking),
+        stack(_keyed_lists(aliases, ranking)),
         ["label_key"],
         alias_rows="count(alias_no)",
         ranking_rows="count(entry_no)",
@@ -84,26 +82,31 @@ def label_overview(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
     )
 
 
-def _entry_map(rows: list[Row]) -> str:
+def _first_per_label(rows: list[Row], order: Callable[[Row], tuple]) -> dict[str, Row]:
+    return {row.label_key: row for row in sorted(rows, key=order, reverse=True)}
+
+
+def _entry_map(aliases: list[Row], ranking: list[Row]) -> str:
     """``label_entries`` of a short vocabulary, as a constant map from folded label to entry."""
-    aliases = sorted((row for row in rows if row.alias_no is not None), key=lambda r: r.alias_no)
-    listed = sorted((row for row in rows if row.entry_no is not None), key=lambda r: r.entry_no)
-    ranked = sorted(listed, key=lambda r: (r.rank_val != r.rank_val, r.rank_val, r.category))
-    first_alias, first_listed, best = (
-        {row.label_key: row for row in reversed(ordered)} for ordered in (aliases, listed, ranked)
-    )
-    entries: dict[str, dict] = {row.label_key: {} for row in rows}
+
+    def by_rank(row: Row) -> tuple:
+        rank = (True, 0) if math.isnan(row.rank_val) else (False, row.rank_val)
+        return (*rank, row.category, row.entry_no)
+
+    first_alias = _first_per_label(aliases, lambda row: (row.alias_no,))
+    first_listed = _first_per_label(ranking, lambda row: (row.entry_no,))
+    best_ranked = _first_per_label(ranking, by_rank)
+
+    entries: dict[str, dict] = {key: {} for key in sorted({*first_alias, *best_ranked})}
     for key, entry in entries.items():
         if alias := first_alias.get(key):
             entry.update(alias_label=alias.normalized_disposition, rank_name=alias.ranking_disposition)
-        if target := best.get(alias.rank_key if alias else key):
-            entry.update(ranked_label=target.disposition)
-            entry.update(rank_val=target.rank_val, category=target.category)
-        if own := best.get(key):
-            entry.update(listed_label=first_listed[key].disposition)
+        if target := best_ranked.get(alias.rank_key if alias else key):
+            entry.update(ranked_label=target.disposition, rank_val=target.rank_val, category=target.category)
+        if own := best_ranked.get(key):
             entry.update(own_rank=own.rank_val, own_category=own.category)
-    text = json.dumps(entries, sort_keys=True)
-    return f"from_json({literal(text)}, 'MAP<STRING, {_ENTRY_TYPE}>')"
+            entry.update(listed_label=first_listed[key].disposition)
+    return f"from_json({literal(json.dumps(entries))}, 'MAP<STRING, {_ENTRY_TYPE}>')"
 
 
 class Labels:
@@ -113,8 +116,8 @@ class Labels:
         self, aliases: DataFrame, ranking: DataFrame, max_inline: int = MAX_INLINE_LABELS
     ) -> None:
         self._aliases, self._ranking = aliases, ranking
-        rows = _keyed_lists(aliases, ranking).coalesce(1).limit(max_inline + 1).collect()
-        self._inline = _entry_map(rows) if len(rows) <= max_inline else None
+        lists = [rows.limit(max_inline + 1).collect() for rows in _keyed_lists(aliases, ranking)]
+        self._inline = _entry_map(*lists) if sum(map(len, lists)) <= max_inline else None
 
     def look_up(self, rows: DataFrame, label: str, into: str = "entry") -> DataFrame:
         """Add the entry of ``label``, null if neither list has it."""

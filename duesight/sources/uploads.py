@@ -10,7 +10,7 @@ from duesight.operators.relational import derive, project, stack
 from duesight.sources.formats import read_options
 from duesight.sources.schemas import LIVE_UPLOADS
 from duesight.sources.store import AppendTable
-from duesight.streaming.runner import for_each_batch
+from duesight.streaming.runner import file_stream_reader, for_each_batch
 
 # Files are read as text under the declared names, so that one bad value never costs a whole row.
 # A record with too many or too few fields is marked by its raw text in the last column.
@@ -56,7 +56,7 @@ class UploadIngest:
 
     def load(self, inbox: str, line_end: str = "\n") -> None:
         """Load the CSV files in ``inbox`` that have not been loaded yet."""
-        reader = self.spark.readStream.schema(FILE_SCHEMA).options(**read_options("csv", line_end))
+        reader = file_stream_reader(self.spark, FILE_SCHEMA).options(**read_options("csv", line_end))
         records = reader.csv(inbox, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed")
         for_each_batch(assess_uploads(records), self._store, self.folder).awaitTermination()
 

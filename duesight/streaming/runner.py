@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from duesight.sources.schemas import Table
 
 
+def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would skip those over a week old."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def read_stream(
     spark: SparkSession, table: Table, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    reader = file_stream_reader(spark, table.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

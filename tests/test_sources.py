@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 import uuid
 from decimal import Decimal
@@ -114,6 +115,7 @@ def test_upload_files_are_assessed_and_loaded_once(spark, tmp_path):
     assert rejected == [(" ", "no_account"), ("B", "no_bank"), ("C", "no_time"), ("D", "bad_amount")]
 
     deliver("second.csv", "E,,,,,,53,,1,2,3,2026-06-02", "F,cut", "G,,,,,,53,,1,2,3,2026-06-02,x")
+    os.utime(inbox / "second.csv", (10**9, 10**9))
     UploadIngest(spark, str(tmp_path)).load(str(inbox))
     assert values(ingest.accepted.read(), "disbursementid") == ["007", "E"]
     assert values(ingest.verdicts(), "disbursementid", "verdict")[-3:] == [
