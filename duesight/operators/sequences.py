@@ -7,6 +7,7 @@ the state from slice to slice. Ordinary keys form a single slice and need no sum
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,8 @@ from duesight.functions.dates import time_slice
 from duesight.functions.values import one_of, total
 from duesight.operators.relational import aggregate, all_present, derive, lookup, project, stack
 
+logger = logging.getLogger(__name__)
+
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 20_000
 # Up to this many hot keys are named in the plan. If there are more, every key is sliced.
@@ -36,6 +39,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
     sizes = aggregate(rows, [f"{key_hash} AS key_hash"], size="count(*)")
     oversized = sizes.where(f"size > {HOT_KEY_ROWS}").orderBy("key_hash")
     hot = oversized.limit(MAX_NAMED_HOT_KEYS + 1).collect()
+    logger.info("found %d hot value(s) of %s", len(hot), ", ".join(keys))
     if len(hot) > MAX_NAMED_HOT_KEYS:
         return "true"
     return one_of(key_hash, (row.key_hash for row in hot)) if hot else None

@@ -8,6 +8,7 @@ retention policy may expire. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from duesight.functions.values import literal, one_of
 from duesight.operators.relational import aggregate, derive, same_rows, stack
 from duesight.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_committed-"
 
 
@@ -88,6 +91,7 @@ class StoredTable:
         folder = f"{self.path}/{self._prefix}{max(taken, default=0) + 1:06d}"
         write(folder)
         _touch(self.spark, f"{folder}/{_MARKER}{quote(load_id, safe='')}")
+        logger.info("committed %s %s", folder, load_id)
         return folder
 
     def _scan(self, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
