@@ -21,7 +21,7 @@ from duesight.plans.scope import Scope
 from duesight.quality.checks import check_row_count, check_unique
 from duesight.request import DEFAULT_BANK, Period, Policy, ReportRequest
 from duesight.rules.vocabulary import Vocabulary
-from duesight.session import checkpoint, run_concurrently
+from duesight.session import checkpoint, run_together
 from duesight.sources.formats import check_format, read_files, write_files
 from duesight.sources.store import VersionedOutput
 from duesight.sources.tables import Sources
@@ -84,8 +84,8 @@ def build_report(scope: Scope) -> DataFrame:
 
 def checked_report(scope: Scope) -> DataFrame:
     """The report, computed once and checked: not empty, and each report account exactly once."""
-    steps = (lambda: checkpoint(build_report(scope)), scope.report_accounts.count)
-    report, accounts = run_concurrently(scope.sources.spark, lambda step: step(), steps)
+    plan = build_report(scope)
+    report, accounts = run_together(plan.sparkSession, lambda: checkpoint(plan), scope.report_accounts.count)
     rows = check_unique(report, "disbursementid", "the report")
     check_row_count(rows, accounts, "the report")
     if rows == 0:

@@ -43,6 +43,20 @@ def test_the_report_has_its_declared_schema(report):
     assert len(report_schema(Period.of("2026-06-15", "2026-06-17"))) == 71
 
 
+@pytest.mark.parametrize(
+    "invariant",
+    [
+        "chat_read_count <= chat_delivered_count AND chat_delivered_count <= chat_attempts",
+        "chat_read_flag <= chat_delivered_flag AND chat_delivered_flag <= chat_sent_flag",
+        "total_calls_connected <= total_connected AND total_connected <= total_attempts",
+        "(attempted IS NULL) = (total_attempts = 0) AND (best_date IS NULL) = (total_attempts = 0)",
+        "(any_connected <=> 1) = (total_connected > 0)",
+    ],
+)
+def test_the_columns_of_a_row_agree(report, invariant):
+    assert report.where(f"({invariant}) IS NOT TRUE").collect() == []
+
+
 @pytest.mark.parametrize("headings", [False, True])
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_value_reads_back_from_every_format(spark, report, tmp_path, file_format, headings):

@@ -7,6 +7,7 @@ import pytest
 
 from duesight.errors import SourceError
 from duesight.functions.text import WHITE_SPACE
+from duesight.functions.values import literal
 from duesight.queries import outcomes
 from duesight.rules import standard
 from duesight.rules.labels import Labels
@@ -53,6 +54,29 @@ def test_every_standard_rule_on_a_text_of_its_own(spark):
         assert_rules_agree_with_brute_force(spark, rules, [rule_set], texts)
 
 
+@pytest.mark.parametrize(
+    ("rule_set", "text", "label"),
+    [
+        ("voice_connected", "refused to promise", "Refused to pay"),
+        ("voice_connected", "already paid, so denied", "Already Paid"),
+        ("voice_connected", "insurance payment dispute", "Payment Dispute"),
+        ("voice_connected", "greeting/confirmation", "Greeting/Confirmation"),
+        ("voice_connected", "not confirmed", "PTP"),
+        ("voice_connected", "token for settlement pending", "PTP - Token Amount"),
+        ("call_code", "token for settlement pending", "PTP - Settlement"),
+        ("voice_unconnected", "04_NetworkCongestion", "Network Congestion"),
+        ("voice_unconnected", "heavy network congestion", "No Answer"),
+        ("voice_unconnected", "busy or switched off", "Not Reachable / Out of Network"),
+        ("chat", "busy or switched off", "Busy"),
+        ("chat", "dispute pending", "PTP Whatsapp - Free Text"),
+        ("blast_connected", "dispute pending", "Dispute"),
+    ],
+)
+def test_order_decides_between_standard_rules(spark, rule_set, text, label):
+    winner = standard.standard_vocabulary(spark).rules.winner(rule_set)
+    assert prepare_text(spark.range(1), literal(text)).selectExpr(winner).first()[0] == label
+
+
 def test_every_standard_alias_leads_to_a_rank():
     ranked = {label.upper() for _, _, labels in standard.LADDER for label in labels}
     assert {label.upper() for label in standard.SPELLINGS} <= ranked
