@@ -22,6 +22,7 @@ _NEWEST_VOICE_CALL = [*_NEWEST_CALL, "connected", f"{_NO_RECORDING} AS no_record
 
 
 def mentions_promise(folded_text: str) -> str:
+    """Whether the text holds one of the ``PROMISE_WORDS``."""
     return "(" + " OR ".join(f"contains({folded_text}, '{word}')" for word in PROMISE_WORDS) + ")"
 
 

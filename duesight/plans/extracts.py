@@ -21,6 +21,8 @@ PRIOR_EXTRACTS = {schemas.VOICE_CALLS.name: "voice_prior", schemas.CHAT_SENDS.na
 
 
 class Extract(NamedTuple):
+    """The rows of a table that a run needs, and the folder name that they are landed under."""
+
     name: str
     table: schemas.Table
     rows: DataFrame

@@ -95,6 +95,7 @@ def checked_report(scope: Scope) -> DataFrame:
 
 
 def report_name(period: Period) -> str:
+    """The name of an output for which the caller gives no path."""
     return f"collections_report_{period.start}_to_{period.end}"
 
 
@@ -108,6 +109,7 @@ class WrittenReport:
     headings: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The written rows, with their types restored."""
         schema = report_schema(self.period, self.headings)
         return read_files(spark, self.path, self.file_format, schema)
 

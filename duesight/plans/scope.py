@@ -49,6 +49,7 @@ class Scope:
 
     @cached_property
     def cohort(self) -> DataFrame:
+        """The one loan of each account that has a live upload in the period."""
         return accounts.cohort(self.rows(schemas.LIVE_UPLOADS), self.rows(schemas.LOANS))
 
     def in_cohort(self, loans: DataFrame) -> DataFrame:
@@ -61,15 +62,18 @@ class Scope:
 
     @cached_property
     def reconciled_accounts(self) -> DataFrame:
+        """Every uploaded account with its newest snapshot and its loan, in the cohort or not."""
         tables = (schemas.LIVE_UPLOADS, schemas.ARCHIVED_UPLOADS, schemas.LOANS)
         return accounts.reconcile_accounts(*map(self.rows, tables))
 
     @cached_property
     def base_accounts(self) -> DataFrame:
+        """One current row per cohort account."""
         return accounts.base_accounts(self.reconciled_accounts)
 
     @cached_property
     def report_accounts(self) -> DataFrame:
+        """The base accounts with a usable mobile number."""
         return accounts.contactable(self.base_accounts)
 
     def log(self, channel: Channel) -> DataFrame:
@@ -84,9 +88,11 @@ class Scope:
         )
 
     def attempts(self, *channels: Channel) -> DataFrame:
+        """The attempts on ``channels`` in one log, not yet classified."""
         return stack(attempts(self.log(channel), channel) for channel in channels)
 
     def classified_by_text(self, channel: Channel) -> DataFrame:
+        """A channel's attempts, classified without regard to responses."""
         if channel not in self._classified:
             rows = self.attempts(channel)
             self._classified[channel] = dispositions.classify(rows, channel, self.vocabulary)
@@ -103,6 +109,7 @@ class Scope:
         return self.classified_by_text(channel)
 
     def attempt_log(self, channels: Iterable[Channel] = CHANNELS) -> DataFrame:
+        """The classified attempts on ``channels`` in one log."""
         return stack(self.classified(channel) for channel in channels)
 
     @cached_property
@@ -125,6 +132,7 @@ class Scope:
 
     @cached_property
     def chat_flags(self) -> DataFrame:
+        """The response flags of the chat queue ids."""
         return responses.message_flags(self.responses)
 
     def with_chat_flags(self, messages: DataFrame) -> DataFrame:
@@ -141,10 +149,12 @@ class Scope:
 
     @cached_property
     def customer_lines(self) -> DataFrame:
+        """The chat lines that customers wrote in the period."""
         return chats.customer_lines(self.rows(schemas.CHAT_LINES))
 
     @cached_property
     def account_payments(self) -> DataFrame:
+        """What the cohort's loans paid, per account number."""
         return account_payments(self.cohort_events(self.rows(schemas.PAYMENTS)))
 
     @cached_property
@@ -154,19 +164,23 @@ class Scope:
 
     @cached_property
     def prior_calls(self) -> DataFrame:
+        """The prior period's voice calls of the allowed campaigns."""
         return prior.prior_calls(self.rows(schemas.VOICE_CALLS, self.period.prior), self.policy)
 
     @cached_property
     def prior_messages(self) -> DataFrame:
+        """The prior period's sent messages of the allowed campaigns."""
         return prior.prior_messages(self.rows(schemas.CHAT_SENDS, self.period.prior), self.policy)
 
     @cached_property
     def prior_outcomes(self) -> DataFrame:
+        """Each loan's best outcome of the prior period."""
         return prior.prior_best_outcomes(
             self.prior_calls, self.prior_messages, self.responses, self.vocabulary, self.policy
         )
 
     @cached_property
     def daily_outcomes(self) -> DataFrame:
+        """One voice outcome per loan and calling day."""
         labels = timeline.queue_labels(self.cohort_events(self.classified(VOICE)))
         return timeline.daily_outcomes(self.attempts(VOICE), labels)

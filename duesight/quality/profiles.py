@@ -47,6 +47,7 @@ def profile_table(rows: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def profile_sources(sources: Sources, tables: Iterable[Table] = schemas.SOURCE_TABLES) -> DataFrame:
+    """The profiles of whole tables, each keyed by its first column."""
     return stack(profile_table(sources.read(table), table.name, table.key) for table in tables)
 
 

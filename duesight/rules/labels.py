@@ -17,8 +17,9 @@ from duesight.functions.text import folded
 from duesight.functions.values import literal
 from duesight.operators.relational import aggregate, derive, derive_apart, lookup, project, stack
 
-# Lists up to this many rows travel inside the query plan. Longer ones are joined.
+# Lists up to this many labels, each up to this long, travel inside the query plan. Others are joined.
 MAX_INLINE_LABELS = 500
+MAX_INLINE_LABEL_LENGTH = 1_000
 
 # What is known about a label; a field that does not apply is null.
 _ENTRY_FIELDS = {
@@ -106,7 +107,8 @@ def _entry_map(aliases: list[Row], ranking: list[Row]) -> str:
         if own := best_ranked.get(key):
             entry.update(own_rank=own.rank_val, own_category=own.category)
             entry.update(listed_label=first_listed[key].disposition)
-    return f"from_json({literal(json.dumps(entries))}, 'MAP<STRING, {_ENTRY_TYPE}>')"
+    text = literal(json.dumps(entries))
+    return f"from_json({text}, 'MAP<STRING, {_ENTRY_TYPE}>', map('mode', 'FAILFAST'))"
 
 
 class Labels:
@@ -117,7 +119,9 @@ class Labels:
     ) -> None:
         self._aliases, self._ranking = aliases, ranking
         lists = [rows.limit(max_inline + 1).collect() for rows in _keyed_lists(aliases, ranking)]
-        self._inline = _entry_map(*lists) if sum(map(len, lists)) <= max_inline else None
+        lengths = [len(row.label_key) for rows in lists for row in rows]
+        is_small = len(lengths) <= max_inline and max(lengths, default=0) <= MAX_INLINE_LABEL_LENGTH
+        self._inline = _entry_map(*lists) if is_small else None
 
     def look_up(self, rows: DataFrame, label: str, into: str = "entry") -> DataFrame:
         """Add the entry of ``label``, null if neither list has it."""

@@ -75,12 +75,14 @@ class Rules:
 
     @classmethod
     def load(cls, table: DataFrame) -> Rules:
+        """Read the rule table, failing if it holds more than ``MAX_RULES``."""
         rows = table.limit(MAX_RULES + 1).collect()
         if len(rows) > MAX_RULES:
             raise SourceError(f"the rule table has more than {MAX_RULES} rules")
         return cls(Rule(*(row[field] for field in Rule._fields)) for row in rows)
 
     def of_set(self, rule_set: str) -> list[Rule]:
+        """The rules of one set, in the order in which they are tried."""
         return [rule for rule in self._rules if rule.rule_set == rule_set]
 
     def winner(self, rule_set: str) -> str:

@@ -288,4 +288,5 @@ def standard_tables(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def standard_vocabulary(spark: SparkSession) -> Vocabulary:
+    """The standard vocabulary, to pass to a ``Scope`` or to ``generate_report``."""
     return Vocabulary(FrameSources(spark, standard_tables(spark)))

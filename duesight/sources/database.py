@@ -36,6 +36,8 @@ _UNKNOWN_TABLE_STATES = ("42P01", "42X05", "42S02")
 
 @dataclass(frozen=True)
 class DatabaseSettings:
+    """How to reach the database. Whatever may hold a password is left out of the repr."""
+
     url: str = field(repr=False)
     # Passed on to JDBC: ``user``, ``password`` and any of Spark's JDBC options.
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -47,5 +47,6 @@ def read_options(file_format: str, line_end: str = "\n") -> dict[str, str]:
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+    """Read what ``write_files`` wrote."""
     reader = spark.read.format(file_format).schema(schema)
     return reader.options(**read_options(file_format)).load(path)

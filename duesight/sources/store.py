@@ -28,6 +28,8 @@ _MARKER = "_committed-"
 
 
 class Commit(NamedTuple):
+    """One complete write."""
+
     number: int
     load_id: str
     path: str
@@ -130,6 +132,7 @@ class AppendTable(StoredTable):
         self.partition_by = list(partition_by)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add the rows, unless a load with this id was added before."""
         if not self.has_load(load_id):
             writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
             self._commit(load_id, writer.parquet)
@@ -194,6 +197,7 @@ class KeyedTable(StoredTable):
         self.upsert(changed, load_id)
 
     def compact(self) -> None:
+        """Write the current rows as a full copy, which supersedes all earlier commits."""
         self._write(self.read(), self._FULL_COPY, removed="false")
 
     def read(self, matching: DataFrame | None = None, since: date | None = None) -> DataFrame:
@@ -238,6 +242,7 @@ class PartitionedTable(StoredTable):
         self.partition_by = list(partition_by)
 
     def replace_all(self, rows: DataFrame) -> None:
+        """Replace every partition."""
         self._commit(self._WHOLE, rows.write.partitionBy(*self.partition_by).parquet)
 
     def replace_partition(self, rows: DataFrame, values: Sequence[int | str | date]) -> None:

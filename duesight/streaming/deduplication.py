@@ -28,6 +28,7 @@ class DistinctSends:
         self.table = AppendTable(spark, f"{folder}/table", schema, partition_by=["month_start"])
 
     def start(self, chat_log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start, or resume, the job on a stream of the message feed."""
         records = derive(chat_log.select(*CHAT_SENDS.columns), month_start=month_of("createddate"))
         return for_each_batch(records, self._store, self.folder, every)
 

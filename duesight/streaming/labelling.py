@@ -31,6 +31,7 @@ class LabelledCalls:
         self.cohort = checkpoint(scope.cohort.select("loanmstid"))
 
     def start(self, voice_log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start, or resume, the job on a stream of the call log."""
         calls = classify_stream(voice_log, VOICE, self.scope)
         labelled = calls.join(self.cohort, "loanmstid", "left_semi").selectExpr(
             "loanmstid",

@@ -36,6 +36,7 @@ class ResponseGate:
     def start(
         self, responses: DataFrame, voice_log: DataFrame, every: str | None = None
     ) -> StreamingQuery:
+        """Start, or resume, the job on streams of the responses and of the call log."""
         long_enough = f"callduration > {literal(self.policy.trusted_call_seconds)}"
         arrivals = stack(
             [

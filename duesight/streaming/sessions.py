@@ -31,6 +31,7 @@ class ChatSessions:
         self.table = KeyedTable(spark, f"{folder}/table", keys, dated_by="session_end")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start, or resume, the job on a stream of chat lines."""
         return for_each_batch(customer_lines(lines), self._store, self.folder, every)
 
     def read(self) -> DataFrame:

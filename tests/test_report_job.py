@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from duesight import (
     DataCheckError,
@@ -22,6 +23,7 @@ from duesight.cli import main
 from duesight.plans import report as report_plan
 from duesight.plans.extracts import land_extracts
 from duesight.plans.layout import report_schema
+from duesight.plans.master import account_master
 from duesight.plans.monthly import MonthlyReport
 from duesight.queries.inputs import DEFAULT_REQUEST, open_scope
 from duesight.sources.formats import FORMATS
@@ -107,6 +109,13 @@ def test_a_damaged_report_is_not_written(spark, awkward, report, tmp_path, monke
     assert list(tmp_path.iterdir()) == []
 
 
+def test_the_master_fails_if_an_input_has_a_loan_twice(spark):
+    twice = spark.createDataFrame([(1, "a"), (1, "b")], "loanmstid BIGINT, note STRING")
+    master = account_master(Scope(sources(spark, 2), DEFAULT_REQUEST), twice)
+    with pytest.raises(PySparkException, match="changed the row count.*loanmstid 1 has 2 rows"):
+        master.collect()
+
+
 def test_an_empty_report_is_refused(spark, awkward, tmp_path):
     with pytest.raises(DataCheckError, match="is empty"):
         generate_report(ParquetSources(spark, awkward), JUNE.start, JUNE.end, str(tmp_path), bank=99)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import re
 from itertools import product
 
@@ -16,7 +17,7 @@ from duesight.sources.schemas import ALIASES, RANKING, RULES
 from duesight.sources.tables import ParquetSources
 from tests.awkward_data import TEXTS, awkward_tables
 from tests.comparison import assert_same_rows
-from tests.rows import blast, call, message, sources, values
+from tests.rows import blast, call, frame, message, sources, values
 
 
 def matches(rule: Rule, text: str | None, duration: float | None) -> bool:
@@ -99,6 +100,15 @@ def test_long_label_lists_are_joined_with_the_same_result(spark, awkward):
     assert_same_rows(joined, inline)
 
 
+@pytest.mark.parametrize("label", ["x", "x" * 60_000], ids=["short", "very long"])
+def test_extreme_ranks_and_labels_are_looked_up(spark, label):
+    ranks = [(1, label, math.nan, "a"), (2, label, math.inf, "b"), (3, "y", math.nan, "c")]
+    ranking = frame(spark, RANKING, ranks)
+    found = Labels(frame(spark, ALIASES, []), ranking).look_up(ranking, "disposition")
+    expected = [(math.inf, "b"), (math.inf, "b"), (math.nan, "c")]
+    assert_same_rows(found.select("entry.rank_val", "entry.category").collect(), expected)
+
+
 def test_standard_labels_of_voice_calls(spark):
     unconnected = {"recording": None}
     cases = [
