@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from duesight.operators.relational import aggregate, derive, lookup, project
-from duesight.session import checkpoint
+from duesight.session import checkpoint, work_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a <> b").select("a", "b")
     merges = []
     for seed in count():
-        stars = checkpoint(_local_stars(edges, seed))
+        stars = work_table(_local_stars(edges, seed), "edges")
         if merges and stars.isEmpty():
             break
         merges.append(checkpoint(_lowest_neighbours(stars, seed)))

@@ -70,7 +70,10 @@ class StoredTable:
         return any(commit.load_id == load_id for commit in self.commits())
 
     def superseded(self) -> list[str]:
-        """The folders of commits that no reader needs any more."""
+        """The folders of commits that no reader needs any more.
+
+        A folder's marker is also the memory of its load, so keep it while that may come again.
+        """
         commits = self.commits()
         live = self._live(commits)
         return [commit.path for commit in commits if commit not in live]

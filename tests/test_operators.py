@@ -124,7 +124,11 @@ def test_connected_components(spark, settings, graph):
             merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
             groups.update(dict.fromkeys(merged, merged))
 
-    found = connected_components(spark.createDataFrame(GRAPHS[graph], "a INT, b INT")).collect()
+    components = connected_components(spark.createDataFrame(GRAPHS[graph], "a INT, b INT"))
+    # An estimate that compounded from pass to pass would have thousands of bits by now.
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 200
+
+    found = components.collect()
     members = {name: frozenset(n for n, other in found if other == name) for _, name in found}
     assert len(found) == len(groups)
     assert set(members.values()) == set(groups.values())
