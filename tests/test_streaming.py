@@ -35,7 +35,9 @@ def feed(spark, tmp_path):
         inbox = tmp_path / table.name
         inbox.mkdir(exist_ok=True)
         for rows in files:
-            pq.write_table(arrow_table(table, rows), inbox / f"{next(numbers)}.parquet")
+            # A running stream ignores the underscore name, and so never sees half a file.
+            pq.write_table(arrow_table(table, rows), inbox / "_arriving")
+            (inbox / "_arriving").rename(inbox / f"{next(numbers)}.parquet")
         return read_stream(spark, table, str(inbox), files_per_batch=1)
 
     return deliver
@@ -89,6 +91,20 @@ def test_a_late_payment_counts_in_its_own_month_across_a_crash(spark, tmp_path,
     ]
 
 
+def test_a_stream_can_keep_running(spark, tmp_path, feed):
+    job = PaymentTotals(spark, f"{tmp_path}/job")
+    query = job.start(feed(schemas.PAYMENTS), every="100 milliseconds")
+    try:
+        for total in (5, 10):
+            feed(schemas.PAYMENTS, [payment(1, "A1", "5")])
+            # The first wait may end on a listing that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(job.read(), "total_collected") == [total]
+    finally:
+        query.stop()
+
+
 def test_copies_are_dropped_and_resends_kept(spark, tmp_path, feed):
     job = DistinctSends(spark, f"{tmp_path}/job")
     unplaced = message(None, None, createddate=None)
