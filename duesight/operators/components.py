@@ -10,11 +10,14 @@ place, so hubs and giant components spread over the cluster like any other rows.
 from __future__ import annotations
 
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from duesight.operators.relational import aggregate, derive, lookup, project
-from duesight.session import checkpoint, work_table
+from duesight.session import work_table
+
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,14 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a <> b").select("a", "b")
     merges = []
     for seed in count():
-        stars = work_table(_local_stars(edges, seed), "edges")
-        if merges and stars.isEmpty():
+        edges = work_table(edges, "edges")
+        tasks = max(ceil(edges.count() / EDGES_PER_TASK), 1)
+        stars = work_table(_local_stars(edges.repartition(tasks), seed), "stars")
+        if tasks == 1:
             break
-        merges.append(checkpoint(_lowest_neighbours(stars, seed)))
+        merges.append(work_table(_lowest_neighbours(stars, seed), "merges"))
         edges = _contract(stars, merges[-1])
 
     # Each pass merged the survivors of the one before, so the names resolve from last to first.
-    components = merges.pop()
+    components = stars.selectExpr("stack(2, a, b, b, b) AS (node, component)").distinct()
     for merged in reversed(merges):
         later = project(components, component="node", renamed="component")
         renamed = lookup(merged, later, ["component"])
@@ -41,27 +46,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Rewire each batch of edges into stars around their lowest hashes, which one pass collapses."""
+    """Rewire each partition of edges into stars around their lowest hashes, which one pass collapses."""
 
     def rewire(batches):
         import numpy as np
         import pyarrow as pa
 
-        for batch in batches:
-            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-            hashes = np.empty(len(ends.dictionary), dtype=np.int64)
-            hashes[ends.indices] = np.concatenate([batch["a_hash"], batch["b_hash"]])
-            by_hash = np.argsort(hashes)
-            a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
-            centre = np.arange(len(by_hash))
-            while (centre[a] != centre[b]).any():
-                low, high = np.sort([centre[a], centre[b]], axis=0)
-                np.minimum.at(centre, high, low)
-                while (centre != centre[centre]).any():
-                    centre = centre[centre]
-            leaves = np.flatnonzero(centre != np.arange(len(centre)))
-            nodes = ends.dictionary.take(by_hash)
-            yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(centre[leaves])})
+        if not (held := list(batches)):
+            return
+        batch = pa.concat_batches(held)
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), dtype=np.int64)
+        hashes[ends.indices] = np.concatenate([batch["a_hash"], batch["b_hash"]])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[ends.indices], 2)
+        centre = np.arange(len(by_hash))
+        while (centre[a] != centre[b]).any():
+            low, high = np.sort([centre[a], centre[b]], axis=0)
+            np.minimum.at(centre, high, low)
+            while (centre != centre[centre]).any():
+                centre = centre[centre]
+        leaves = np.flatnonzero(centre != np.arange(len(centre)))
+        nodes = ends.dictionary.take(by_hash)
+        yield pa.record_batch({"a": nodes.take(leaves), "b": nodes.take(centre[leaves])})
 
     hashed = derive(edges, a_hash=_hash("a", seed), b_hash=_hash("b", seed))
     return hashed.mapInArrow(rewire, edges.schema.toNullable())
