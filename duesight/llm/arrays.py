@@ -75,6 +75,11 @@ class Ragged:
         lengths = column.value_lengths().fill_null(0).to_numpy()
         return cls(column.flatten().to_numpy(), bounds_of(lengths))
 
+    @classmethod
+    def of_arrays(cls, rows: list[np.ndarray]) -> Ragged:
+        """One or more arrays, end to end."""
+        return cls(np.concatenate(rows), bounds_of([len(row) for row in rows]))
+
     @classmethod
     def of_rows(cls, values: np.ndarray, rows: np.ndarray, row_count: int) -> Ragged:
         """Group ``values`` by their ascending ``rows``."""
@@ -159,15 +164,20 @@ def eight_byte_view(values: np.ndarray) -> np.ndarray:
 
 def fingerprints(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the content of each span of ``values``."""
-    sizes = lengths * values.itemsize
-    counts = (sizes + 7) >> 3
-    offsets = ranges(0, counts) << 3
-    chunks = eight_byte_view(values)[np.repeat(starts * values.itemsize, counts) + offsets]
-    remaining = np.repeat(sizes, counts) - offsets
-    chunks &= _LOW_BYTES[np.minimum(remaining, 8)]
-    sums = np.zeros(len(chunks) + 1, dtype=np.uint64)
-    np.cumsum(mix(chunks + remaining.view(np.uint64) * GOLDEN), out=sums[1:])
-    return np.diff(sums[bounds_of(counts)])
+    content = eight_byte_view(values)
+
+    def hash_chunks(offsets: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        chunks = content[offsets] & _LOW_BYTES.take(remaining, mode="clip")
+        return mix(mix(chunks) + remaining.view(np.uint64))
+
+    offsets, sizes = starts * values.itemsize, lengths * values.itemsize
+    hashes = hash_chunks(offsets, sizes)
+    long = np.flatnonzero(sizes > 8)
+    counts = (sizes[long] - 1) >> 3
+    skipped = ranges(1, counts) << 3
+    later = hash_chunks(offsets[long].repeat(counts) + skipped, sizes[long].repeat(counts) - skipped)
+    hashes[long] += np.add.reduceat(later, bounds_of(counts)[:-1])
+    return hashes
 
 
 def window_fingerprints(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -191,6 +201,15 @@ def gram_fingerprints(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def word_spans(texts: Ragged, word_bytes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``word_bytes`` within one of ``texts`` starts and ends."""
+    inside = in_class(texts.values, word_bytes)
+    joined = np.zeros(len(inside) + 1, dtype=bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[texts.bounds] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
 @dataclass(frozen=True)
 class Words(Ragged):
     """A fingerprint for each word of each text. Word ``i`` is ``data[starts[i]:ends[i]]``."""
@@ -204,12 +223,7 @@ class Words(Ragged):
         """Split texts into runs of ``word_bytes``, after lower-casing A-Z if ``lower``."""
         texts = Ragged.of_bytes(column)
         data = np.frombuffer(texts.values.tobytes().lower(), np.uint8) if lower else texts.values
-        inside = in_class(data, word_bytes)
-        joined = np.zeros(len(data) + 1, dtype=bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[texts.bounds] = False
-        starts = np.flatnonzero(inside & ~joined[:-1])
-        ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        starts, ends = word_spans(texts, word_bytes)
         hashes = fingerprints(data, starts, ends - starts)
         return cls(hashes, np.searchsorted(starts, texts.bounds), data, starts, ends)
 

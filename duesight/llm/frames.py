@@ -9,8 +9,9 @@ from duesight.errors import InvalidRequestError
 from duesight.functions.values import identifier
 from duesight.operators.relational import aggregate, derive, project
 
-# Documents are ordered by this value, which puts those without an id last.
-ID_ORDER = f"coalesce(cast(doc_id AS bigint), {2**63 - 1})"
+# Documents are ordered by id, and those without one come last.
+NO_ID = 2**63 - 1
+ID_ORDER = f"coalesce(cast(doc_id AS bigint), {NO_ID})"
 
 # Rows that agree in these two values are the same document.
 DOCUMENT_KEY = {"id_order": ID_ORDER, "text_hash": "xxhash64(coalesce(text, ''))"}

@@ -8,13 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duesight.llm.decontamination import find_contamination
+from duesight.llm.identifiers import KINDS
+from duesight.llm.near_dedup import group_near_duplicates
 from duesight.llm.packing import pack_documents
+from duesight.llm.page_differencing import extract_main_text
+from duesight.llm.quality import judge_quality
+from duesight.llm.sanitisation import sanitise
 from duesight.llm.suffix_array_dedup import remove_repeated_bytes
 from duesight.llm.suffix_tree_dedup import remove_repeated_words
+from duesight.llm.token_store import TokenStore
 from duesight.llm.tokenization import vocabulary_path
 from duesight.operators.relational import project
+from duesight.session import new_work_folder
 
 PACKED_END_ID = 2
+STORED_END_ID = 0
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +62,64 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
         n_removed=_total_length("removed"),
         kept_sha256="sha2(kept_text, 256)",
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies (five-word shingles, similarity 0.75), and who stays."""
+    grouped = group_near_duplicates(read_table(spark, folder, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
+    tables = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return project(
+        find_contamination(*tables),
+        "doc_id",
+        "n_words",
+        n_hit="cast(size(hit_words) AS bigint)",
+        n_items="cast(size(item_ids) AS bigint)",
+        items_sha256="sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256)",
+        contaminated="contaminated",
+    )
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a new token store, and report each as it is read back."""
+    store = TokenStore(new_work_folder(spark, "tokens"))
+    store.write(read_table(spark, folder, "documents"), vocabulary_path(), STORED_END_ID)
+    return store.read(spark).drop("ids")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, its posterior quality, and whether it is kept."""
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return project(extracted, "page_id", "url", "text", n_chars="cast(length(text) AS bigint)")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers by kind, and the spans of those and of the terms that reveal them."""
+
+    def listed(spans: str) -> str:
+        described = "span -> concat_ws(':', span.kind, span.start, span.end)"
+        return f"array_join(transform({spans}, {described}), ',')"
+
+    counts = {
+        f"n_{kind.name}": f"cast(size(filter(spans, span -> span.kind = '{kind.name}')) AS bigint)"
+        for kind in KINDS
+    }
+    identifiers = "filter(spans, span -> span.kind <> 'term')"
+    return project(
+        sanitise(read_table(spark, folder, "documents")),
+        "doc_id",
+        **counts,
+        base_sha256=f"sha2({listed(identifiers)}, 256)",
+        spans=listed("spans"),
+    )

@@ -41,6 +41,13 @@ class Scratch:
         self._paths[table] = path
         return table
 
+    def conclude(self, rows: DataFrame, name: str) -> DataFrame:
+        """Save ``rows``, and release every table that was saved before."""
+        earlier = list(self._paths)
+        table = self.save(rows, name)
+        self.release(*earlier)
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Delete tables that ``save`` returned and that no later step reads."""
         for table in tables:

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
-from itertools import chain, islice
+from functools import cached_property, lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -61,9 +61,9 @@ class Encoder:
         self._by_piece = _encodes_piece_by_piece(json.loads(vocabulary))
         self._memo: dict[bytes, bytes] = {}
 
-    @property
-    def id_count(self) -> int:
-        return self._tokenizer.get_vocab_size()
+    @cached_property
+    def highest_id(self) -> int:
+        return max(self._tokenizer.get_vocab().values())
 
     def encode(self, column: pa.Array, end_id: int) -> Ragged:
         """Each text's ids, followed by ``end_id``."""
@@ -71,11 +71,9 @@ class Encoder:
         return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
 
     def _encode_whole(self, column: pa.Array) -> Ragged:
-        rows = [
-            self._tokenizer.encode(text or "", add_special_tokens=False).ids
-            for text in column.to_pylist()
-        ]
-        return Ragged(np.fromiter(chain(*rows), np.int32), bounds_of([len(row) for row in rows]))
+        texts = column.fill_null("").to_pylist()
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        return Ragged.of_arrays([np.array(each.ids, dtype=np.int32) for each in encoded])
 
     def _encode_pieces(self, column: pa.Array) -> Ragged:
         texts = Ragged.of_bytes(column)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import struct
+import zlib
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
+from duesight.llm.tokenization import DEFAULT_VOCABULARY, vocabulary_path
 from tests.comparison import data_folder
 
 Row = tuple[int | None, str | None]
@@ -68,3 +73,20 @@ def supplied_rows(table: str, *columns: str, scale: str = "sf0.01") -> list[tupl
 def maximal_runs(flags: list[bool]) -> list[tuple[int, int]]:
     """The half-open spans in which ``flags`` hold."""
     return [found.span() for found in re.finditer(b"\x01+", bytes(flags))]
+
+
+def executed_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@cache
+def library(name: str = DEFAULT_VOCABULARY) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(name))
+
+
+def library_ids(text: str | None, end_id: int, name: str = DEFAULT_VOCABULARY) -> list[int]:
+    return [*library(name).encode(text or "", add_special_tokens=False).ids, end_id]
+
+
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import random
-import struct
-import zlib
 from collections import defaultdict
 from functools import cache
 from pathlib import Path
@@ -14,36 +12,22 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from duesight.llm import queries
 from duesight.llm.bin_packing import DualFeasibleFunction, best_fit_decreasing
 from duesight.llm.packing import assemble_sequences, pack_documents, place_pieces
 from duesight.llm.tokenization import DEFAULT_VOCABULARY, Encoder, vocabulary_path
 from tests.comparison import assert_same_rows, data_folder
-from tests.llm.samples import documents, odd_rows, prose, supplied_rows
+from tests.llm.samples import checksum, documents, library_ids, odd_rows, prose, supplied_rows
 
 FRAGMENTS = [*"aZ7.,'!é \n\t\r\x0b\x1c\x85\u00a0\u2003\U0001f600", " ", "\n", "'s", "the", "<|endoftext|>"]
 
 
-@cache
-def library(name: str = DEFAULT_VOCABULARY) -> Tokenizer:
-    return Tokenizer.from_file(vocabulary_path(name))
-
-
 @cache
 def encoder(name: str) -> Encoder:
     return Encoder(Path(vocabulary_path(name)).read_text(encoding="utf-8"))
 
 
-def library_ids(text: str | None, end_id: int, name: str = DEFAULT_VOCABULARY) -> list[int]:
-    return [*library(name).encode(text or "", add_special_tokens=False).ids, end_id]
-
-
-def checksum(ids: list[int]) -> int:
-    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
-
-
 def lower_bound(sizes: list[int], capacity: int) -> int:
     values, counts = np.unique(sizes, return_counts=True)
     return DualFeasibleFunction.strongest(values, counts, capacity).bound(values, counts)
