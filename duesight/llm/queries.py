@@ -88,7 +88,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a new token store, and report each as it is read back."""
     store = TokenStore(new_work_folder(spark, "tokens"))
     store.write(read_table(spark, folder, "documents"), vocabulary_path(), STORED_END_ID)
-    return store.read(spark).drop("ids")
+    return project(store.read(spark), "doc_id", "start", "n_tokens", ids_crc32="crc32(ids)")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

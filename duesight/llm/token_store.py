@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import struct
 import uuid
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -109,13 +108,13 @@ class TokenStore:
     def read(self, spark: SparkSession, where: str = "true") -> DataFrame:
         """The documents whose index rows meet ``where``; only their frames are fetched.
 
-        Returns ``doc_id``, ``start``, ``n_tokens``, ``ids``, and ``ids_crc32``, the checksum of the ids
-        as little-endian 32-bit integers. A damaged frame or another dictionary fails the job.
+        Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids``, the bytes of little-endian 32-bit
+        integers. A damaged frame or another dictionary fails the job.
         """
         return map_partitions(
             self.index(spark).where(where),
             self._read_frames,
-            "doc_id long, start long, n_tokens long, ids array<int>, ids_crc32 long",
+            "doc_id long, start long, n_tokens long, ids binary",
         )
 
     def _dictionary(self) -> bytes:
@@ -168,7 +167,7 @@ class TokenStore:
             if (magic, digest) != expected:
                 raise DataCheckError(f"shard {shard} was not written with this store's dictionary")
             rows = [
-                np.frombuffer(decompressor.decompress(frame), f"<u{id_bytes}").astype("<i4")
+                np.frombuffer(decompressor.decompress(frame), f"<u{id_bytes}").astype("<u4")
                 for frame in Ragged(np.frombuffer(data, np.uint8), bounds)
             ]
             ids = Ragged.of_arrays(rows)
@@ -177,8 +176,7 @@ class TokenStore:
                     "doc_id": entries["doc_id"],
                     "start": entries["start"],
                     "n_tokens": ids.lengths,
-                    "ids": ids.to_lists(),
-                    "ids_crc32": pa.array(map(zlib.crc32, rows), pa.int64()),
+                    "ids": ids.to_binary(),
                 }
             )
 

@@ -19,6 +19,10 @@ from tests.llm.samples import checksum, documents, library_ids, odd_rows, prose,
 SHORT_ROWS = [(number, prose(number, 30)) for number in range(600)]
 
 
+def ids_of(row) -> list[int]:
+    return np.frombuffer(row.ids, "<u4").tolist()
+
+
 def new_store(spark, folder: Path, rows: list, end_id: int = 0) -> TokenStore:
     store = TokenStore(str(folder / "store"))
     store.write(documents(spark, rows), vocabulary_path(), end_id, dictionary_bytes=16 << 10)
@@ -31,8 +35,8 @@ def test_every_row_comes_back_in_id_order_from_several_shards(spark, tmp_path, s
     found = sorted(new_store(spark, tmp_path, rows).read(spark).collect(), key=lambda row: row.start)
     assert len(list(tmp_path.glob("store/shards/*.bin"))) > 1
     assert_same_rows(
-        [(row.doc_id, tuple(row.ids), row.ids_crc32) for row in found],
-        [(doc_id, tuple(ids := library_ids(text, 0)), checksum(ids)) for doc_id, text in rows],
+        [(row.doc_id, *ids_of(row)) for row in found],
+        [(doc_id, *library_ids(text, 0)) for doc_id, text in rows],
     )
     ids = [row.doc_id for row in found]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
@@ -41,7 +45,7 @@ def test_every_row_comes_back_in_id_order_from_several_shards(spark, tmp_path, s
 
 def test_single_documents_are_fetched_and_the_dictionary_pays(spark, tmp_path):
     store = new_store(spark, tmp_path, SHORT_ROWS)
-    found = {row.doc_id: row.ids for row in store.read(spark, "doc_id IN (3, 4, 500)").collect()}
+    found = {row.doc_id: ids_of(row) for row in store.read(spark, "doc_id IN (3, 4, 500)").collect()}
     assert found == {number: library_ids(SHORT_ROWS[number][1], 0) for number in (3, 4, 500)}
 
     arrays = (np.array(library_ids(text, 0), "<u2").tobytes() for _, text in SHORT_ROWS)
@@ -51,7 +55,7 @@ def test_single_documents_are_fetched_and_the_dictionary_pays(spark, tmp_path):
 
 def test_wide_ids_and_a_corpus_too_small_to_train_on(spark, tmp_path):
     store = new_store(spark, tmp_path, [(1, "one line")], end_id=70_000)
-    assert store.read(spark).first().ids == library_ids("one line", 70_000)
+    assert ids_of(store.read(spark).first()) == library_ids("one line", 70_000)
     with pytest.raises(InvalidRequestError, match="already exists"):
         new_store(spark, tmp_path, [])
 
