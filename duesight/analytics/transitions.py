@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from duesight.errors import DataCheckError
 from duesight.operators.relational import aggregate, derive
 from duesight.operators.sequences import TimeOrder, find_hot_keys
 
-# Labels come from the vocabulary, so the matrix of their transitions is small. This is checked.
-MAX_TRANSITIONS = 1_000_000
+_TOLERANCE = 1e-13
 
 
 def call_transitions(calls: DataFrame, loans: DataFrame) -> DataFrame:
@@ -42,30 +43,48 @@ def promise_chances(calls: DataFrame, loans: DataFrame) -> DataFrame:
     """Per label, the chance that a promise follows before the calling ends.
 
     The calls form a Markov chain that is absorbed by a promise or by the loan's last call. Spark
-    counts the transitions; what remains is one linear equation per label.
+    counts the transitions. What remains is one sparse linear equation per label, and labels come
+    from the vocabulary, so its size does not depend on the number of calls.
     """
-    moves = call_transitions(calls, loans).limit(MAX_TRANSITIONS + 1).collect()
-    if len(moves) > MAX_TRANSITIONS:
-        raise DataCheckError(f"the labels form more than {MAX_TRANSITIONS} different transitions")
-    labels = sorted({move.disposition for move in moves})
-    index = {label: n for n, label in enumerate(labels)}
-    onward = np.zeros((len(labels), len(labels)), dtype=np.int64)
-    promised, ended = np.zeros((2, len(labels)), dtype=np.int64)
-    for move in moves:
-        if move.next_disposition is None:
-            ended[index[move.disposition]] += move.calls
-        elif move.next_promises:
-            promised[index[move.disposition]] += move.calls
-        else:
-            onward[index[move.disposition], index[move.next_disposition]] += move.calls
-
-    totals = onward.sum(axis=1) + promised + ended
-    chances = np.linalg.solve(np.diag(totals) - onward, promised)
+    moves = call_transitions(calls, loans).toArrow()
+    labels = pc.unique(moves["disposition"]).sort()
+    source, target = (
+        pc.index_in(moves[end], labels).fill_null(-1).to_numpy()
+        for end in ("disposition", "next_disposition")
+    )
+    counts, promises = moves["calls"].to_numpy(), moves["next_promises"].fill_null(False).to_numpy()
+
+    def per_label(shares: np.ndarray | int) -> np.ndarray:
+        return np.bincount(source, counts * shares, len(labels))
+
+    totals, promised, ended = (per_label(rows).astype(np.int64) for rows in (1, promises, target < 0))
+    onward = (target >= 0) & ~promises
+    chances = solve_sparse(lambda x: x - per_label(onward * x[target]) / totals, promised / totals)
     result = {
-        "disposition": pa.array(labels, pa.string()),
+        "disposition": labels,
         "calls": totals,
         "promised_next": promised,
         "ended": ended,
         "promise_chance": np.clip(chances, promised / totals, 1.0),
     }
     return calls.sparkSession.createDataFrame(pa.table(result))
+
+
+def solve_sparse(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The ``x`` with ``multiply(x) = wanted``, for an invertible linear map.
+
+    This is GMRES (Saad and Schultz, 1986). Repeated substitution would need as many passes as a loan
+    has calls, which for one that is stuck in the dialler is millions.
+    """
+    basis, images = np.empty((2, 0, len(wanted)))
+    weights, direction = np.empty(0), wanted
+    while len(basis) < len(wanted) and np.linalg.norm(wanted - weights @ images) > _TOLERANCE:
+        for _ in range(2):
+            direction = direction - (basis @ direction) @ basis
+        if not (length := np.linalg.norm(direction)):
+            break
+        basis = np.vstack([basis, direction / length])
+        direction = multiply(basis[-1])
+        images = np.vstack([images, direction])
+        weights = np.linalg.lstsq(images.T, wanted)[0]
+    return weights @ basis

@@ -8,7 +8,7 @@ from duesight.functions.ordering import first_by, highest
 from duesight.functions.text import cleaned, with_standard_busy
 from duesight.functions.values import flag, literal
 from duesight.operators.attempts import BLAST, CHAT, NEWEST_ATTEMPT, VOICE, Channel
-from duesight.operators.relational import Measure, derive, derive_apart, lookup, project
+from duesight.operators.relational import Measure, derive, lookup, project
 from duesight.rules.matching import Rules, prepare_text
 
 # Words by which a text counts as a promise to pay.
@@ -41,10 +41,8 @@ def dial_totals(channel: Channel) -> Measure:
 def with_call_codes(calls: DataFrame, rules: Rules) -> DataFrame:
     """Add each voice call's code and category, as they read without and with a promised time."""
     calls = prepare_text(calls, "outcome_text", "duration")
-    calls = derive_apart(calls, carrier_rule=f"if(connected, NULL, {rules.winner('carrier')})")
     for kind in _CODE_KINDS:
-        winner = f"if(connected, {rules.winner(f'call_{kind}')}, carrier_rule)"
-        calls = derive_apart(calls, **{f"{kind}_rule": winner})
+        calls = rules.with_winner(calls, f"{kind}_rule", f"call_{kind}", unconnected="carrier")
     own_words = with_standard_busy("coalesce(outcome_text, '')")
     calls = derive(calls, own_words=f"if(code_rule IS NULL OR category_rule IS NULL, {own_words}, NULL)")
     codes = {}
@@ -115,9 +113,10 @@ def with_blast_codes(blasts: DataFrame, rules: Rules, brief_seconds: float) -> D
         f"AND duration < {literal(brief_seconds)}"
     )
     code = f"""coalesce(
-        if(connected, if({idle_settlement_talk}, 'Other', NULL), {rules.winner('carrier')}),
+        if(connected, if({idle_settlement_talk}, 'Other', NULL), carrier_rule),
         if(match_folded = '', if(connected, 'No Response', 'No Communication'), outcome_text))"""
-    coded = derive_apart(prepare_text(blasts, "outcome_text", "duration"), blast_code=code)
+    prepared = prepare_text(blasts, "outcome_text", "duration")
+    coded = derive(rules.with_winner(prepared, "carrier_rule", "carrier"), blast_code=code)
     return derive(coded, blast_code=cleaned("blast_code"))
 
 

@@ -16,7 +16,7 @@ from duesight.functions.dates import day_of
 from duesight.functions.text import cleaned
 from duesight.functions.values import flag, literal, one_of
 from duesight.operators.attempts import CHANNELS, CHAT, VOICE, Channel, read_attempts
-from duesight.operators.relational import derive, derive_apart, lookup, stack
+from duesight.operators.relational import derive, lookup, stack
 from duesight.rules.labels import Labels
 from duesight.rules.matching import Rules, prepare_text
 from duesight.rules.vocabulary import Vocabulary
@@ -62,9 +62,8 @@ def response_label(promise_label: str) -> str:
 def match_rules(attempts: DataFrame, channel: Channel, rules: Rules) -> DataFrame:
     """Add ``rule_label``: the disposition of the rule that wins each attempt, or null."""
     duration = "NULL" if channel is CHAT else rule_duration("duration")
-    connected, unconnected = (rules.winner(rule_set) for rule_set in channel.rule_sets)
-    winner = connected if connected == unconnected else f"if(connected, {connected}, {unconnected})"
-    return derive_apart(prepare_text(attempts, "outcome_text", duration), rule_label=winner)
+    prepared = prepare_text(attempts, "outcome_text", duration)
+    return rules.with_winner(prepared, "rule_label", *channel.rule_sets)
 
 
 def classify(attempts: DataFrame, channel: Channel, vocabulary: Vocabulary) -> DataFrame:

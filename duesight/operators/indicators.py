@@ -27,11 +27,11 @@ _CHAT_READ = """chat_date IS NOT NULL
 
 def with_engagement(accounts: DataFrame, rules: Rules) -> DataFrame:
     """Add each channel's displayed state: connected (CN) or not (NC), and its latest label (DP)."""
-    blast_label = f"""CASE WHEN blast_date IS NULL THEN ''
-                           WHEN match_folded <> '' THEN coalesce({rules.winner('blast_display')}, blast_code)
-                           ELSE if(blast_connected_latest, 'No Response', 'No Answer') END"""
+    blast_label = """CASE WHEN blast_date IS NULL THEN ''
+                          WHEN match_folded <> '' THEN coalesce(display_rule, blast_code)
+                          ELSE if(blast_connected_latest, 'No Response', 'No Answer') END"""
     return derive(
-        prepare_text(accounts, "blast_code"),
+        rules.with_winner(prepare_text(accounts, "blast_code"), "display_rule", "blast_display"),
         voice_cn_nc="if(voice_connected_latest, 'CN', if(voice_not_connected_latest, 'NC', ''))",
         voice_cn_flag=flag("voice_connected_latest"),
         voice_latest_dp="coalesce(voice_latest_disposition, '')",

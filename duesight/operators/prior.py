@@ -19,7 +19,6 @@ from duesight.operators.dispositions import (
 from duesight.operators.relational import (
     aggregate,
     derive,
-    derive_apart,
     first_per_key,
     lookup,
     project,
@@ -46,14 +45,11 @@ def prior_messages(log: DataFrame, policy: Policy) -> DataFrame:
 def _call_outcomes(calls: DataFrame, rules: Rules, policy: Policy) -> DataFrame:
     texts = derive(calls, text=trimmed("coalesce(extracolumn1, deposition)"))
     silence = f"if({HAS_RECORDING}, 'No Response', 'No Communication')"
-    results = derive_apart(
-        prepare_text(texts, "text", rule_duration("callduration")),
-        by_text=f"if(match_folded = '', {silence}, coalesce({rules.winner('prior_voice')}, text))",
-    )
+    prepared = prepare_text(texts, "text", rule_duration("callduration"))
     return project(
-        results,
+        rules.with_winner(prepared, "rule_label", "prior_voice"),
         "loanmstid",
-        "by_text",
+        by_text=f"if(match_folded = '', {silence}, coalesce(rule_label, text))",
         channel_no=str(VOICE.number),
         queue_id=VOICE.queue_column,
         trusted=f"callduration > {literal(policy.trusted_call_seconds)}",

@@ -9,7 +9,7 @@ from duesight.functions.values import literal
 from duesight.operators.attempts import CHANNELS, CHAT
 from duesight.operators.dispositions import rule_duration
 from duesight.operators.relational import aggregate, derive, project
-from duesight.rules.matching import Rules, prepare_text
+from duesight.rules.matching import JoinedRules, prepare_text
 
 # Over a classified attempt: neither a rule nor the ranking list knows its text.
 IS_UNRECOGNISED = "(rule_label IS NULL AND entry.rank_val IS NULL)"
@@ -17,24 +17,22 @@ IS_UNRECOGNISED = "(rule_label IS NULL AND entry.rank_val IS NULL)"
 
 def rule_hits(attempts: DataFrame, rule_table: DataFrame) -> DataFrame:
     """How many attempts each rule matches and wins. No match means dead; no win means shadowed."""
-    rules = Rules.load(rule_table)
     rule_sets = sorted({rule_set for channel in CHANNELS for rule_set in channel.rule_sets})
     own_set = " ".join(
         f"WHEN {channel.rows} THEN if(connected, {', '.join(map(literal, channel.rule_sets))})"
         for channel in CHANNELS
     )
-    duration = rules.duration_band(f"if({CHAT.rows}, NULL, {rule_duration('duration')})")
+    duration = f"if({CHAT.rows}, NULL, {rule_duration('duration')})"
     # Texts repeat heavily, so every rule is tested once per distinct case, not per attempt.
     cases = aggregate(
         attempts,
         [f"CASE {own_set} END AS rule_set", "outcome_text", f"{duration} AS duration"],
         attempts="count(*)",
     )
-    matching = " ".join(f"WHEN {literal(name)} THEN {rules.matches(name)}" for name in rule_sets)
     prepared = prepare_text(cases, "outcome_text", "duration")
-    matched = derive(prepared, rule_nos=f"CASE rule_set {matching} END")
+    matched = JoinedRules(rule_table).with_matches(prepared, "rule_set")
     hits = aggregate(
-        matched.selectExpr("posexplode_outer(rule_nos) AS (place, rule_no)", "attempts"),
+        matched.selectExpr("posexplode_outer(matches.rule_no) AS (place, rule_no)", "attempts"),
         ["rule_no"],
         matched_rows="sum(attempts)",
         won_rows="sum(attempts) FILTER (WHERE place = 0)",
@@ -74,7 +72,7 @@ def unrecognised_texts(classified: DataFrame) -> DataFrame:
     )
 
 
-def carrier_failures(calls: DataFrame, rules: Rules) -> DataFrame:
+def carrier_failures(calls: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Why calls fail: unconnected attempts and their loans per channel and carrier code."""
     codes = aggregate(
         calls.where("NOT connected"),
@@ -82,10 +80,10 @@ def carrier_failures(calls: DataFrame, rules: Rules) -> DataFrame:
         attempts="count(*)",
         loans="count(DISTINCT loanmstid)",
     )
-    labels = " ".join(
-        f"WHEN {literal(rule.keyword)} THEN {literal(rule.disposition)}"
-        for rule in rules.of_set("carrier")
-        if rule.match_kind == "code"
+    labels = aggregate(
+        rule_table.where("rule_set = 'carrier' AND match_kind = 'code'"),
+        ["keyword AS carrier_code"],
+        carrier_label="min_by(disposition, rule_no)",
     )
-    label = f"CASE carrier_code {labels} END" if labels else "CAST(NULL AS STRING)"
-    return codes.selectExpr("channel", "carrier_code", f"{label} AS carrier_label", "attempts", "loans")
+    labelled = codes.join(labels, "carrier_code", "left")
+    return labelled.select("channel", "carrier_code", "carrier_label", "attempts", "loans")

@@ -60,4 +60,4 @@ def carrier_failure_codes(spark: SparkSession, data: Data) -> DataFrame:
     """Why calls fail, counted by the code in the carrier's text."""
     sources = open_sources(spark, data)
     calls = read_attempts(sources, CALL_CHANNELS)
-    return coverage.carrier_failures(calls, Vocabulary(sources).rules)
+    return coverage.carrier_failures(calls, sources.read(RULES))

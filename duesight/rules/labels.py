@@ -6,11 +6,7 @@ aliases the first listed wins; of repeated ranking entries the lowest rank, then
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from duesight.functions.ordering import first_by
 from duesight.functions.text import folded
@@ -83,45 +79,19 @@ def label_overview(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
     )
 
 
-def _first_per_label(rows: list[Row], order: Callable[[Row], tuple]) -> dict[str, Row]:
-    return {row.label_key: row for row in sorted(rows, key=order, reverse=True)}
-
-
-def _entry_map(aliases: list[Row], ranking: list[Row]) -> str:
-    """``label_entries`` of a short vocabulary, as a constant map from folded label to entry."""
-
-    def by_rank(row: Row) -> tuple:
-        rank = (True, 0) if math.isnan(row.rank_val) else (False, row.rank_val)
-        return (*rank, row.category, row.entry_no)
-
-    first_alias = _first_per_label(aliases, lambda row: (row.alias_no,))
-    first_listed = _first_per_label(ranking, lambda row: (row.entry_no,))
-    best_ranked = _first_per_label(ranking, by_rank)
-
-    entries: dict[str, dict] = {key: {} for key in sorted({*first_alias, *best_ranked})}
-    for key, entry in entries.items():
-        if alias := first_alias.get(key):
-            entry.update(alias_label=alias.normalized_disposition, rank_name=alias.ranking_disposition)
-        if target := best_ranked.get(alias.rank_key if alias else key):
-            entry.update(ranked_label=target.disposition, rank_val=target.rank_val, category=target.category)
-        if own := best_ranked.get(key):
-            entry.update(own_rank=own.rank_val, own_category=own.category)
-            entry.update(listed_label=first_listed[key].disposition)
-    text = literal(json.dumps(entries))
-    return f"from_json({text}, 'MAP<STRING, {_ENTRY_TYPE}>', map('mode', 'FAILFAST'))"
-
-
 class Labels:
     """The alias and ranking lists, ready to be applied to any table."""
 
     def __init__(
         self, aliases: DataFrame, ranking: DataFrame, max_inline: int = MAX_INLINE_LABELS
     ) -> None:
-        self._aliases, self._ranking = aliases, ranking
-        lists = [rows.limit(max_inline + 1).collect() for rows in _keyed_lists(aliases, ranking)]
-        lengths = [len(row.label_key) for rows in lists for row in rows]
-        is_small = len(lengths) <= max_inline and max(lengths, default=0) <= MAX_INLINE_LABEL_LENGTH
-        self._inline = _entry_map(*lists) if is_small else None
+        self._entries = label_entries(aliases, ranking).select("label_key", "entry")
+        as_json = project(self._entries, "label_key", json="to_json(map(label_key, entry))")
+        rows = as_json.limit(max_inline + 1).collect()
+        self._inline = None
+        if len(rows) <= max_inline and all(len(row.label_key) <= MAX_INLINE_LABEL_LENGTH for row in rows):
+            text = literal("{" + ",".join(row.json[1:-1] for row in sorted(rows)) + "}")
+            self._inline = f"from_json({text}, 'MAP<STRING, {_ENTRY_TYPE}>', map('mode', 'FAILFAST'))"
 
     def look_up(self, rows: DataFrame, label: str, into: str = "entry") -> DataFrame:
         """Add the entry of ``label``, null if neither list has it."""
@@ -131,6 +101,6 @@ class Labels:
         """Add the entry whose folded label is exactly ``key``."""
         if self._inline is not None:
             return derive_apart(rows, **{into: f"try_element_at({self._inline}, {key})"})
-        entries = project(label_entries(self._aliases, self._ranking), "label_key", **{into: "entry"})
+        entries = project(self._entries, "label_key", **{into: "entry"})
         keyed = derive(rows, label_key=key).drop(into)
         return lookup(keyed, entries, ["label_key"]).drop("label_key")

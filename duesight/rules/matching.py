@@ -1,20 +1,23 @@
-"""Ordered keyword rules, applied to free text as native expressions."""
+"""Ordered keyword rules, applied to free text as native expressions or, if there are many, by a join."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from duesight.errors import SourceError
 from duesight.functions.text import carrier_code, folded
 from duesight.functions.values import literal
-from duesight.operators.relational import derive
+from duesight.operators.relational import aggregate, derive, derive_apart, lookup, project
 
-# Rules are hand-written configuration and become part of the query plan, so their number is checked.
-MAX_RULES = 5_000
+# Up to this many rules become part of the query plan. A longer rule table is joined.
+MAX_COMPILED_RULES = 1_000
+
+# A text is tested against a 'contains' rule only if it has the keyword's first letters.
+_OPENING_LETTERS = 4
 
 # The kinds of rule that test for equality, and the form of the text that each compares.
 _COMPARED_FORMS = {
@@ -22,6 +25,14 @@ _COMPARED_FORMS = {
     "code": carrier_code("match_folded"),
     "exact": "match_text",
 }
+_EQUALITY_TESTS = " ".join(
+    f"WHEN '{kind}' THEN {form} = rule.keyword" for kind, form in _COMPARED_FORMS.items()
+)
+# ``Rule.condition`` for a ``rule`` that is a column.
+_RULE_MATCHES = f"""
+    CASE rule.match_kind WHEN 'contains' THEN contains(match_folded, rule.keyword) {_EQUALITY_TESTS} END
+    AND (rule.also_keyword IS NULL OR contains(match_folded, rule.also_keyword))
+    AND (rule.shorter_than IS NULL OR match_duration < rule.shorter_than)"""
 
 
 class Rule(NamedTuple):
@@ -67,45 +78,90 @@ def prepare_text(rows: DataFrame, text: str, duration: str = "NULL") -> DataFram
     )
 
 
-class Rules:
-    """All rule sets. Their expressions apply to rows that went through ``prepare_text``."""
+class Rules(ABC):
+    """All rule sets. They apply to rows that went through ``prepare_text``."""
+
+    @staticmethod
+    def load(table: DataFrame) -> Rules:
+        """The rules of a rule table of any size."""
+        rows = table.limit(MAX_COMPILED_RULES + 1).collect()
+        if len(rows) > MAX_COMPILED_RULES:
+            return JoinedRules(table)
+        return CompiledRules(Rule(*(row[field] for field in Rule._fields)) for row in rows)
+
+    @abstractmethod
+    def with_winner(
+        self, rows: DataFrame, into: str, rule_set: str, unconnected: str | None = None
+    ) -> DataFrame:
+        """Add the disposition of the set's winning rule, null if no rule matches.
+
+        Rows that are not ``connected`` use the set ``unconnected`` instead, if one is named.
+        """
+
+
+class CompiledRules(Rules):
+    """Rules as expressions, which run in the scan stage and need no shuffle."""
 
     def __init__(self, rules: Iterable[Rule]) -> None:
         self._rules = sorted(rules, key=lambda rule: rule.rule_no)
 
-    @classmethod
-    def load(cls, table: DataFrame) -> Rules:
-        """Read the rule table, failing if it holds more than ``MAX_RULES``."""
-        rows = table.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise SourceError(f"the rule table has more than {MAX_RULES} rules")
-        return cls(Rule(*(row[field] for field in Rule._fields)) for row in rows)
-
-    def of_set(self, rule_set: str) -> list[Rule]:
-        """The rules of one set, in the order in which they are tried."""
-        return [rule for rule in self._rules if rule.rule_set == rule_set]
-
-    def winner(self, rule_set: str) -> str:
-        """The disposition of the set's winning rule, null if no rule matches."""
-        runs = groupby(self.of_set(rule_set), key=lambda rule: rule.compared_form)
+    def with_winner(
+        self, rows: DataFrame, into: str, rule_set: str, unconnected: str | None = None
+    ) -> DataFrame:
+        winner = _by_connection(self._winner(rule_set), self._winner(unconnected or rule_set))
+        return derive_apart(rows, **{into: winner})
+
+    def _winner(self, rule_set: str) -> str:
+        rules = (rule for rule in self._rules if rule.rule_set == rule_set)
+        runs = groupby(rules, key=lambda rule: rule.compared_form)
         winners = [_winner_of_run(form, list(run)) for form, run in runs]
         return f"coalesce({', '.join(winners)})" if winners else "CAST(NULL AS STRING)"
 
-    def matches(self, rule_set: str) -> str:
-        """The numbers of all the set's matching rules, the winner first."""
-        numbers = ", ".join(
-            f"if({rule.condition}, {rule.rule_no}, NULL)" for rule in self.of_set(rule_set)
+
+class JoinedRules(Rules):
+    """Rules that stay in their table. Each distinct text is joined with those that may match it."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self._rules = project(table, match_set="rule_set", rule=f"struct({', '.join(Rule._fields)})")
+
+    def with_winner(
+        self, rows: DataFrame, into: str, rule_set: str, unconnected: str | None = None
+    ) -> DataFrame:
+        own_set = _by_connection(literal(rule_set), literal(unconnected or rule_set))
+        matched = self.with_matches(rows, own_set)
+        return derive(matched, **{into: "get(matches, 0).disposition"}).drop("matches")
+
+    def with_matches(self, rows: DataFrame, rule_set: str) -> DataFrame:
+        """Add ``matches``: the matching rules, winner first, of the set that the expression names."""
+        rows = derive(rows, match_set=rule_set)
+        if rows.isStreaming:
+            # A stream cannot be joined with its own distinct texts, so it meets whole sets.
+            keys, candidates = ["match_set"], self._rules
+        else:
+            keys, candidates = ["match_set", "match_folded"], self._candidates(rows)
+        listed = aggregate(candidates, keys, matches="sort_array(collect_list(rule))")
+        matches = f"coalesce(filter(matches, rule -> {_RULE_MATCHES}), array())"
+        return derive(lookup(rows, listed, keys), matches=matches).drop("match_set")
+
+    def _candidates(self, rows: DataFrame) -> DataFrame:
+        """Pairs of a folded text and a ``rule`` that share a clue, as every match does."""
+        stretches = ", ".join(
+            f"regexp_extract_all(match_folded, {literal(f'(?s)(?=(.{{{length}}}))')}, 1)"
+            for length in range(1, _OPENING_LETTERS + 1)
         )
-        return f"array_compact(CAST(array({numbers}) AS ARRAY<BIGINT>))"
-
-    def duration_band(self, duration: str) -> str:
-        """One stand-in for all durations that no rule tells apart, to group rows by."""
-        limits = {rule.shorter_than for rule in self._rules} - {None}
-        reached = [
-            f"if({duration} >= {literal(limit)}, {literal(limit)}, NULL)"
-            for limit in (float("-inf"), *sorted(limits))
-        ]
-        return f"greatest(NULL, {', '.join(reached)})"
+        clues = f"concat(array('', match_folded, {_COMPARED_FORMS['code']}), {stretches})"
+        texts = rows.select("match_set", "match_folded").distinct()
+        rule_clue = f"""CASE rule.match_kind WHEN 'contains' THEN left(rule.keyword, {_OPENING_LETTERS})
+                                             WHEN 'exact' THEN {folded('rule.keyword')}
+                                             ELSE rule.keyword END"""
+        pairs = derive(texts, clue=f"explode(array_distinct({clues}))").join(
+            derive(self._rules, clue=rule_clue), ["match_set", "clue"]
+        )
+        return pairs.where("rule.match_kind <> 'contains' OR contains(match_folded, rule.keyword)")
+
+
+def _by_connection(connected: str, unconnected: str) -> str:
+    return connected if connected == unconnected else f"if(connected, {connected}, {unconnected})"
 
 
 def _winner_of_run(form: str | None, rules: list[Rule]) -> str:

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from duesight.analytics.transitions import solve_sparse
 from duesight.models.suggestions import predict_labels
 from duesight.queries import dialling, models
 from duesight.queries.definitions import definition, statement
@@ -107,6 +108,16 @@ def test_promise_chances_solve_their_equations(spark, awkward, hot_keys):
         assert found[label][1:] == (len(rows), promises[1], promises[None], pytest.approx(np.mean(chances)))
 
 
+@pytest.mark.parametrize(("labels", "stay"), [(50_000, 0.5), (40, 1 - 1e-7)])
+def test_equations_with_many_labels_or_endless_calling_are_solved(labels, stay):
+    chances = np.random.default_rng(0).random(labels)
+
+    def multiply(x):
+        return x - stay * np.roll(x, 1)
+
+    assert np.abs(solve_sparse(multiply, multiply(chances)) - chances).max() < 1e-6
+
+
 MODEL_INPUTS = {
     "payment_propensity": """
         SELECT loanmstid,

@@ -115,9 +115,9 @@ GRAPHS = {
 
 
 @pytest.mark.parametrize("graph", GRAPHS)
-def test_connected_components(spark, settings, graph):
-    # Small batches leave most of the work to the passes between tasks.
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+def test_connected_components(spark, monkeypatch, graph):
+    # Small tasks leave most of the work to the passes between them.
+    monkeypatch.setattr("duesight.operators.components.EDGES_PER_TASK", 16)
     groups: dict[int, frozenset] = {}
     for a, b in GRAPHS[graph]:
         if a != b:

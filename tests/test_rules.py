@@ -6,17 +6,17 @@ from itertools import product
 
 import pytest
 
-from duesight.errors import SourceError
 from duesight.functions.text import WHITE_SPACE
 from duesight.functions.values import literal
-from duesight.queries import outcomes
+from duesight.queries import channels, outcomes
+from duesight.queries.definitions import definition
 from duesight.rules import standard
 from duesight.rules.labels import Labels
-from duesight.rules.matching import Rule, Rules, prepare_text
+from duesight.rules.matching import JoinedRules, Rule, Rules, prepare_text
 from duesight.sources.schemas import ALIASES, RANKING, RULES
 from duesight.sources.tables import ParquetSources
-from tests.awkward_data import TEXTS, awkward_tables
-from tests.comparison import assert_same_rows
+from tests.awkward_data import TEXTS, awkward_tables, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import blast, call, frame, message, sources, values
 
 
@@ -32,27 +32,33 @@ def matches(rule: Rule, text: str | None, duration: float | None) -> bool:
     return by_kind.get(rule.match_kind, False) and (rule.also_keyword or "") in folded and short_enough
 
 
-def assert_rules_agree_with_brute_force(spark, rules, rule_sets, texts):
+def assert_rules_agree_with_brute_force(spark, table, rule_sets, texts):
+    listed, rules = sorted(Rule(*row) for row in table.collect()), Rules.load(table)
     cases = spark.createDataFrame(list(product(texts, [None, 59.0, 60.0])), "t STRING, d DOUBLE")
+    cases = prepare_text(cases.coalesce(1), "t", "d")
     for rule_set in rule_sets:
-        results = ("t", "d", rules.winner(rule_set), rules.matches(rule_set))
-        for text, duration, winner, numbers in prepare_text(cases, "t", "d").selectExpr(*results).collect():
-            matching = [rule for rule in rules.of_set(rule_set) if matches(rule, text, duration)]
+        found = JoinedRules(table).with_matches(rules.with_winner(cases, "winner", rule_set), literal(rule_set))
+        rows = found.select("t", "d", "winner", "matches.rule_no").collect()
+        assert len(rows) == 3 * len(texts)
+        for text, duration, winner, numbers in rows:
+            matching = [rule for rule in listed if rule.rule_set == rule_set and matches(rule, text, duration)]
             assert numbers == [rule.rule_no for rule in matching]
             assert winner == (matching[0].disposition if matching else None)
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_the_first_matching_rule_wins(spark, seed):
-    rules = Rules(Rule(*row) for row in awkward_tables(seed)["disposition_rules"])
-    assert_rules_agree_with_brute_force(spark, rules, ["chat", "carrier", "no such set"], TEXTS)
+    table = frame(spark, RULES, awkward_tables(seed)["disposition_rules"])
+    assert_rules_agree_with_brute_force(spark, table, ["chat", "carrier", "no such set"], TEXTS)
 
 
 def test_every_standard_rule_on_a_text_of_its_own(spark):
-    rules = standard.standard_vocabulary(spark).rules
+    table = standard.standard_tables(spark)[RULES.name]
+    listed = table.collect()
     for rule_set in standard.RULE_SETS:
-        texts = {f"{rule.keyword} {rule.also_keyword or ''}".strip() for rule in rules.of_set(rule_set)}
-        assert_rules_agree_with_brute_force(spark, rules, [rule_set], texts)
+        own = (rule for rule in listed if rule.rule_set == rule_set)
+        texts = {f"{rule.keyword} {rule.also_keyword or ''}".strip() for rule in own}
+        assert_rules_agree_with_brute_force(spark, table, [rule_set], texts)
 
 
 @pytest.mark.parametrize(
@@ -74,8 +80,8 @@ def test_every_standard_rule_on_a_text_of_its_own(spark):
     ],
 )
 def test_order_decides_between_standard_rules(spark, rule_set, text, label):
-    winner = standard.standard_vocabulary(spark).rules.winner(rule_set)
-    assert prepare_text(spark.range(1), literal(text)).selectExpr(winner).first()[0] == label
+    rules, case = standard.standard_vocabulary(spark).rules, prepare_text(spark.range(1), literal(text))
+    assert rules.with_winner(case, "winner", rule_set).first().winner == label
 
 
 def test_every_standard_alias_leads_to_a_rank():
@@ -84,10 +90,26 @@ def test_every_standard_alias_leads_to_a_rank():
     assert set(" ".join(standard.RULE_SETS.values()).split()) == set(standard.TOPICS)
 
 
-def test_an_oversized_rule_table_is_refused(spark, awkward, monkeypatch):
-    monkeypatch.setattr("duesight.rules.matching.MAX_RULES", 10)
-    with pytest.raises(SourceError, match="more than 10 rules"):
-        Rules.load(ParquetSources(spark, awkward).read(RULES))
+def many_rules() -> list[tuple]:
+    kinds, sets = ["contains", "equals", "code", "exact"], ["chat", "carrier", "voice_connected"]
+    added = [
+        (10_000 + n, sets[n % 3], kinds[n % 4], f"K{n}", None, 60.0 if n % 5 == 0 else None, f"L{n}")
+        for n in range(6000)
+    ]
+    return [*awkward_tables(seed=1)["disposition_rules"], *added]
+
+
+def test_thousands_of_rules_are_joined(spark):
+    table = frame(spark, RULES, many_rules())
+    assert isinstance(Rules.load(table), JoinedRules)
+    texts = [*TEXTS, "ok k5400, k12", "k5997", "K5991", "k5991", "07_k-5998"]
+    assert_rules_agree_with_brute_force(spark, table, ["chat", "carrier"], texts)
+
+
+@pytest.mark.parametrize("query", [outcomes.best_disposition, channels.latest_call])
+def test_queries_take_thousands_of_rules(spark, tmp_path, query):
+    folder = write_tables(tmp_path, {**awkward_tables(seed=1), "disposition_rules": many_rules()})
+    assert assert_matches_sql(query(spark, folder), definition(query.__name__), folder) > 0
 
 
 def test_long_label_lists_are_joined_with_the_same_result(spark, awkward):
