@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -149,10 +150,13 @@ def settlement_override(
 ) -> DataFrame:
     """Each cohort account's best outcome, replaced if a settlement deal is active at period end.
 
-    The sources have no register of deals, so these are read from what customers agreed to.
+    Deals are read from what customers agreed to, in the period or early enough before it to hold.
     """
     scope = open_scope(spark, data, request)
-    loans = summarise(scope.attempt_log(), outcomes.BEST_OUTCOME, settlements.LATEST_DEAL)
+    first_day = min(scope.period.start, scope.period.end - timedelta(settlements.DEAL_DAYS))
+    log = Scope(scope.sources, request.over(first_day, scope.period.end), scope.vocabulary).attempt_log()
+    best = outcomes.BEST_OUTCOME.only(scope.period.holds("createddate"))
+    loans = summarise(log, best, settlements.LATEST_DEAL)
     accounts = scope.cohort.join(loans, "loanmstid", "left")
     return settlements.override_outcomes(accounts, as_of=scope.period.end).selectExpr(
         "disbursementid", "loanmstid", "best_disposition", "best_category", "deal_date",
