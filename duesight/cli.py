@@ -12,13 +12,14 @@ from duesight.errors import DuesightError, InvalidRequestError
 from duesight.operators.paging import DEFAULT_PAGE_SIZE, page_of
 from duesight.plans.extracts import ExtractSources, land_extracts
 from duesight.plans.monthly import MonthlyReport
-from duesight.plans.report import build_report, generate_report
+from duesight.plans.report import generate_report
 from duesight.plans.scope import Scope
 from duesight.request import DEFAULT_BANK, Period, Policy, ReportRequest
 from duesight.rules.standard import standard_vocabulary
 from duesight.session import build_session
 from duesight.sources.database import SETTINGS_PREFIX, DatabaseSources
 from duesight.sources.formats import FORMATS
+from duesight.sources.publication import Publication
 from duesight.sources.tables import CatalogSources, ParquetSources, Sources
 
 
@@ -51,7 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--headings", action="store_true", help="use the business headings")
     report.set_defaults(run=_write_report)
 
-    page = commands.add_parser("page", parents=[request], help="print one page of the report")
+    page = commands.add_parser("page", help="print one page of a written Parquet report")
+    page.add_argument("--report", required=True, help="the --output of the report command")
     page.add_argument("--page", type=int, default=1)
     page.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
     page.set_defaults(run=_print_page)
@@ -68,8 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _sources(options: argparse.Namespace) -> Sources:
-    spark = SparkSession.getActiveSession() or build_session()
+    spark = _session()
     if options.jdbc:
         return DatabaseSources(spark)
     if options.extracts:
@@ -104,7 +110,9 @@ def _write_report(options: argparse.Namespace) -> None:
 
 
 def _print_page(options: argparse.Namespace) -> None:
-    page = page_of(build_report(_scope(options)), "disbursementid", options.page, options.page_size)
+    spark = _session()
+    report = spark.read.parquet(Publication(spark, options.report).current())
+    page = page_of(report, report.columns[0], options.page, options.page_size)
     for row in page.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect():
         print(row[0])
 
@@ -121,7 +129,7 @@ def _maintain_monthly(options: argparse.Namespace) -> None:
         report.backfill()
     else:
         report.refresh(options.bank, options.month)
-    print(options.output)
+    print(report.location)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duesight.errors import InvalidRequestError
+from duesight.functions.values import identifier
 from duesight.operators.relational import aggregate, derive
 from duesight.session import checkpoint
 
@@ -43,7 +44,12 @@ def number_pages(rows: DataFrame, key: str, page_size: int = DEFAULT_PAGE_SIZE)
 def page_of(
     rows: DataFrame, key: str, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """One page, counted from 1, in order. A page beyond the last is empty."""
-    if page < 1:
-        raise InvalidRequestError(f"pages count from 1, not {page}")
-    return number_pages(rows, key, page_size).where(f"page_no = {page}").orderBy("row_no")
+    """One page, counted from 1, in the order of a unique key. A page beyond the last is empty.
+
+    Only the keys are ranked. The page is then read by their range, which sorted files can skip to.
+    """
+    if page < 1 or page_size < 1:
+        raise InvalidRequestError(f"there is no page {page} of {page_size} rows; both count from 1")
+    column = rows[identifier(key)]
+    keys = rows.select(column).orderBy(column).offset((page - 1) * page_size).limit(page_size).collect()
+    return rows.where(column.between(keys[0][0], keys[-1][0])).orderBy(column) if keys else rows.limit(0)

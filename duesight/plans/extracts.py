@@ -13,7 +13,7 @@ from duesight.operators.relational import aggregate, project, stack
 from duesight.plans.scope import Scope
 from duesight.session import run_concurrently
 from duesight.sources import schemas
-from duesight.sources.store import VersionedOutput
+from duesight.sources.publication import Publication
 from duesight.sources.tables import Sources
 
 # The extracts that hold a table's rows of the prior period.
@@ -39,7 +39,7 @@ def scoped_extracts(scope: Scope) -> list[Extract]:
         schemas.PAYMENTS,
     )
     return [
-        *(Extract(table.name, table, scope.rows(table)) for table in as_scoped),
+        *(Extract(table.name, table, _as_supplied(scope.rows(table))) for table in as_scoped),
         Extract(schemas.LOANS.name, schemas.LOANS, allocated_loans(scope.rows(schemas.LOANS), live)),
         Extract(schemas.RESPONSES.name, schemas.RESPONSES, scope.responses),
         Extract(PRIOR_EXTRACTS[schemas.VOICE_CALLS.name], schemas.VOICE_CALLS, scope.prior_calls),
@@ -47,6 +47,12 @@ def scoped_extracts(scope: Scope) -> list[Extract]:
     ]
 
 
+def _as_supplied(rows: DataFrame) -> DataFrame:
+    """``rows`` without the reply flag that only some feeds have, unless this one fills it."""
+    flag = "received_after_send"
+    return rows.drop(flag) if flag in rows.columns and rows.dropna(subset=flag).isEmpty() else rows
+
+
 def land_extracts(scope: Scope, folder: str) -> DataFrame:
     """Write each extract to its own folder, replacing an earlier run's, and return a manifest.
 
@@ -55,7 +61,7 @@ def land_extracts(scope: Scope, folder: str) -> DataFrame:
     spark = scope.sources.spark
 
     def land(extract: Extract) -> DataFrame:
-        path = VersionedOutput(spark, f"{folder}/{extract.name}").replace(extract.rows.write.parquet)
+        path = Publication(spark, f"{folder}/{extract.name}").replace(extract.rows.write.parquet)
         return project(
             spark.read.schema(extract.table.schema).parquet(path),
             extract_name=literal(extract.name),
@@ -94,5 +100,5 @@ class ExtractSources(Sources):
 
     def read(self, table: schemas.Table) -> DataFrame:
         names = filter(None, [table.name, PRIOR_EXTRACTS.get(table.name)])
-        paths = [VersionedOutput(self.spark, f"{self.folder}/{name}").current() for name in names]
+        paths = [Publication(self.spark, f"{self.folder}/{name}").current() for name in names]
         return self.spark.read.schema(table.schema).parquet(*paths)

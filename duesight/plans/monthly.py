@@ -14,15 +14,16 @@ from duesight.operators.accounts import current_loans
 from duesight.operators.attempts import CHANNELS, CHAT, attempts
 from duesight.operators.relational import aggregate, all_present, derive, project, stack
 from duesight.request import Period
+from duesight.sources.publication import Publication
 from duesight.sources.schemas import LIVE_UPLOADS, LOANS, PAYMENTS, Table
-from duesight.sources.store import PartitionedTable
 from duesight.sources.tables import Sources
 
 MONTHLY_COLUMNS = """bankmstid BIGINT, month_start DATE, loanmstid BIGINT, disbursementid STRING,
                      total_calls BIGINT, total_calls_connected BIGINT, chat_attempts BIGINT,
                      last_attempt_date DATE, collected DECIMAL(28,2)"""
 
-_LOAN_MONTH = ["bankmstid", "month_start", "loanmstid"]
+_PARTITION = ["bankmstid", "month_start"]
+_LOAN_MONTH = [*_PARTITION, "loanmstid"]
 
 
 def monthly_figures(read: Callable[[Table], DataFrame]) -> DataFrame:
@@ -66,22 +67,24 @@ def monthly_figures(read: Callable[[Table], DataFrame]) -> DataFrame:
 
 
 class MonthlyReport:
-    """The stored ``monthly_figures``, divided by bank and month. Each write is all or nothing."""
+    """The ``monthly_figures`` as a plain Parquet table at ``location``, divided by bank and month."""
 
     def __init__(self, sources: Sources, path: str) -> None:
         self.sources = sources
-        schema = StructType.fromDDL(MONTHLY_COLUMNS)
-        self.table = PartitionedTable(sources.spark, path, schema, ["bankmstid", "month_start"])
+        self._output = Publication(sources.spark, path)
+        self.location = self._output.location
 
     def backfill(self) -> None:
         """Compute every bank and month."""
-        self.table.replace_all(monthly_figures(self.sources.read))
+        self._output.replace(monthly_figures(self.sources.read).write.partitionBy(*_PARTITION).parquet)
 
     def refresh(self, bank: int, month: date | str) -> None:
         """Recompute the month that holds the given day for one bank, reading only its rows."""
         period = Period.month_of(month)
         rows = monthly_figures(lambda table: self.sources.read_scope(table, bank, period))
-        self.table.replace_partition(rows, [bank, period.start])
+        partition = f"bankmstid={bank}/month_start={period.start}"
+        self._output.replace(rows.drop(*_PARTITION).write.parquet, partition)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        schema = StructType.fromDDL(MONTHLY_COLUMNS)
+        return self.sources.spark.read.schema(schema).parquet(self._output.current()).select(*schema.names)

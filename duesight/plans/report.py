@@ -23,7 +23,7 @@ from duesight.request import DEFAULT_BANK, Period, Policy, ReportRequest
 from duesight.rules.vocabulary import Vocabulary
 from duesight.session import checkpoint, run_together
 from duesight.sources.formats import check_format, read_files, write_files
-from duesight.sources.store import VersionedOutput
+from duesight.sources.publication import Publication
 from duesight.sources.tables import Sources
 
 logger = logging.getLogger(__name__)
@@ -123,12 +123,13 @@ def write_report(
 ) -> WrittenReport:
     """Write a ``checked_report`` in account order, replacing any earlier one at ``output_path``.
 
-    Without a path, the output is named after the period's two dates.
+    The files are always in the subfolder ``current``. Without a path, the output is named after the
+    period's two dates.
     """
     rows = report.orderBy("disbursementid")
     if headings:
         rows = rows.toDF(*report_schema(period, headings).names)
-    output = VersionedOutput(report.sparkSession, output_path or report_name(period))
+    output = Publication(report.sparkSession, output_path or report_name(period))
     path = output.replace(lambda folder: write_files(rows, folder, file_format))
     logger.info("wrote the report for %s to %s to %s", period.start, period.end, path)
     return WrittenReport(path, period, file_format, headings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -19,6 +20,8 @@ from duesight.session import checkpoint
 from duesight.sources import schemas
 from duesight.sources.tables import Sources, empty_table
 
+logger = logging.getLogger(__name__)
+
 
 class Scope:
     """One request's view of the sources. Every table is a lazy DataFrame.
@@ -117,7 +120,8 @@ class Scope:
         """The bank's valid responses of any date. A missing table has none."""
         try:
             return self.rows(schemas.RESPONSES).where(IS_VALID_RESPONSE)
-        except MissingTableError:
+        except MissingTableError as error:
+            logger.warning("going on without responses, so no promise is counted: %s", error)
             return empty_table(self.sources.spark, schemas.RESPONSES)
 
     @cached_property

@@ -34,13 +34,16 @@ def write_files(rows: DataFrame, path: str, file_format: str) -> None:
     rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
-def read_options(file_format: str, line_end: str = "\n") -> dict[str, str]:
-    """Reader options for files as ``write_files`` makes them. A malformed record is an error."""
+def read_options(file_format: str) -> dict[str, str]:
+    """Reader options for files as ``write_files`` makes them. A malformed record is an error.
+
+    Each CSV file's line end, LF or CRLF, is taken from its header.
+    """
     check_format(file_format)
     options = {**_WRITE_OPTIONS[file_format], "mode": "FAILFAST"}
     if file_format == "csv":
         # Spark reads any text equal to the null marker as null, so the marker must never occur.
-        options.update(nullValue=uuid.uuid4().hex, multiLine="true", lineSep=line_end)
+        options.update(nullValue=uuid.uuid4().hex, multiLine="true")
         # The header must match the schema, and a NUL character is data rather than an escape.
         options.update(enforceSchema="false", charToEscapeQuoteEscaping='"')
     return options

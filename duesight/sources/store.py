@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from duesight.errors import MissingTableError
-from duesight.functions.values import literal, one_of
+from duesight.functions.values import literal
 from duesight.operators.relational import aggregate, derive, same_rows, stack
 from duesight.session import checkpoint
+from duesight.sources.files import list_folder, touch
 
 logger = logging.getLogger(__name__)
 
@@ -35,19 +36,6 @@ class Commit(NamedTuple):
     path: str
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The paths under ``folder`` that match a glob, on any file system that Spark can reach."""
-    escaped = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in found or []]
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file.getFileSystem(spark._jsc.hadoopConfiguration()).create(file, False).close()
-
-
 class StoredTable:
     """A folder of numbered commits. Subclasses say how commits add up to the table's rows."""
 
@@ -67,7 +55,8 @@ class StoredTable:
         return sorted(found)
 
     def has_load(self, load_id: str) -> bool:
-        return any(commit.load_id == load_id for commit in self.commits())
+        marker = f"{self._prefix}*/{_MARKER}{quote(load_id, safe='')}"
+        return bool(list_folder(self.spark, self.path, marker))
 
     def superseded(self) -> list[str]:
         """The folders of commits that no reader needs any more.
@@ -95,7 +84,7 @@ class StoredTable:
         taken = map(self._number, list_folder(self.spark, self.path, f"{self._prefix}*"))
         folder = f"{self.path}/{self._prefix}{max(taken, default=0) + 1:06d}"
         write(folder)
-        _touch(self.spark, f"{folder}/{_MARKER}{quote(load_id, safe='')}")
+        touch(self.spark, f"{folder}/{_MARKER}{quote(load_id, safe='')}")
         logger.info("committed %s %s", folder, load_id)
         return folder
 
@@ -107,38 +96,17 @@ class StoredTable:
         return reader.parquet(*(commit.path for commit in commits))
 
 
-class VersionedOutput(StoredTable):
-    """An output that each run replaces as a whole."""
-
-    _prefix = "v"
-
-    def replace(self, write: Callable[[str], None]) -> str:
-        """Call ``write`` with a new folder, make that the current version, and return it."""
-        return self._commit("", write)
-
-    def current(self) -> str:
-        """The folder of the newest complete version."""
-        return self._live_commits()[0].path
-
-    def _live(self, commits: list[Commit]) -> list[Commit]:
-        return commits[-1:]
-
-
 class AppendTable(StoredTable):
     """A table that grows by loads, each added at most once."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         super().__init__(spark, path)
         self.schema = schema
-        self.partition_by = list(partition_by)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add the rows, unless a load with this id was added before."""
         if not self.has_load(load_id):
-            writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-            self._commit(load_id, writer.parquet)
+            self._commit(load_id, rows.select(*self.schema.names).write.parquet)
 
     def read(self) -> DataFrame:
         """All rows; none before the first load."""
@@ -229,46 +197,5 @@ class KeyedTable(StoredTable):
         self._written_schema = marked.schema
 
     def _live(self, commits: list[Commit]) -> list[Commit]:
-        return _since_last(commits, self._FULL_COPY)
-
-
-class PartitionedTable(StoredTable):
-    """A partitioned table that is written whole, or one partition at a time."""
-
-    _WHOLE = "(whole table)"
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
-    ) -> None:
-        super().__init__(spark, path)
-        self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace every partition."""
-        self._commit(self._WHOLE, rows.write.partitionBy(*self.partition_by).parquet)
-
-    def replace_partition(self, rows: DataFrame, values: Sequence[int | str | date]) -> None:
-        """Replace one partition by those of ``rows`` that belong to it, even if there are none."""
-        own = " AND ".join(f"{c} = {literal(v)}" for c, v in zip(self.partition_by, values, strict=True))
-        writer = rows.where(own).write.partitionBy(*self.partition_by)
-        self._commit("/".join(map(str, values)), writer.parquet)
-
-    def read(self) -> DataFrame:
-        commits = self._live_commits()
-        replaced = [commit for commit in commits if commit.load_id != self._WHOLE]
-        partition = f"concat_ws('/', {', '.join(self.partition_by)})"
-        is_replacement = one_of("commit", (commit.number for commit in replaced))
-        was_replaced = one_of(partition, (commit.load_id for commit in replaced))
-        rows = self._scan(commits, self.schema).where(f"{is_replacement} OR NOT {was_replaced}")
-        return rows.select(*self.schema.names)
-
-    def _live(self, commits: list[Commit]) -> list[Commit]:
-        newest = {commit.load_id: commit for commit in _since_last(commits, self._WHOLE)}
-        return sorted(newest.values())
-
-
-def _since_last(commits: list[Commit], load_id: str) -> list[Commit]:
-    """The commits from the last one with ``load_id`` on; all of them if there is none."""
-    start = max((n for n, commit in enumerate(commits) if commit.load_id == load_id), default=0)
-    return commits[start:]
+        copies = (n for n, commit in enumerate(commits) if commit.load_id == self._FULL_COPY)
+        return commits[max(copies, default=0) :]

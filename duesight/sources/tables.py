@@ -12,6 +12,7 @@ from duesight.errors import MissingTableError
 from duesight.functions.values import identifier, literal
 from duesight.request import Period
 from duesight.sources.conform import conform
+from duesight.sources.files import parquet_columns
 from duesight.sources.schemas import Table
 
 
@@ -72,9 +73,8 @@ class LakeSources(Sources):
 class ParquetSources(LakeSources):
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
 
-    Files are read with the declared schemas, matching names in any case. Set ``drifted`` for files
-    that may use other types or spellings or lack a required column: their own schemas are then
-    read first and conformed.
+    Stored names are checked against the declared ones in any case or second spelling, and a missing
+    required column is an error. Set ``drifted`` for files whose types may differ too.
     """
 
     def __init__(
@@ -86,13 +86,18 @@ class ParquetSources(LakeSources):
 
     def _stored(self, table: Table) -> DataFrame:
         path = f"{self.folder}/{table.name}.parquet"
-        reader = self.spark.read if self.drifted else self.spark.read.schema(table.schema)
         try:
-            return reader.parquet(path)
+            declared = self.spark.read.schema(table.schema).parquet(path)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise MissingTableError(f"{table.name} is not at {path}") from error
             raise
+        # The declared schema spares a job to infer one, but would read an absent column as nulls.
+        expected = {name for name in table.columns if name not in table.optional} | {*table.spellings}
+        samples = (parquet_columns(self.spark, file) for file in declared.inputFiles()[:1])
+        if self.drifted or any(expected - {*map(str.lower, names)} for names in samples):
+            return self.spark.read.parquet(path)
+        return declared
 
 
 class CatalogSources(LakeSources):

@@ -54,9 +54,9 @@ class UploadIngest:
         self.accepted = AppendTable(spark, f"{folder}/accepted", LIVE_UPLOADS.schema)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", ASSESSED_SCHEMA)
 
-    def load(self, inbox: str, line_end: str = "\n") -> None:
+    def load(self, inbox: str) -> None:
         """Load the CSV files in ``inbox`` that have not been loaded yet."""
-        reader = file_stream_reader(self.spark, FILE_SCHEMA).options(**read_options("csv", line_end))
+        reader = file_stream_reader(self.spark, FILE_SCHEMA).options(**read_options("csv"))
         records = reader.csv(inbox, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed")
         for_each_batch(assess_uploads(records), self._store, self.folder).awaitTermination()
 

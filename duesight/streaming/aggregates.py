@@ -18,7 +18,7 @@ from duesight.plans.scope import Scope
 from duesight.session import checkpoint
 from duesight.sources.store import KeyedTable
 from duesight.streaming.labelling import classify_stream
-from duesight.streaming.runner import for_each_batch
+from duesight.streaming.runner import for_each_batch, replay
 
 
 class RunningAggregate:
@@ -35,8 +35,7 @@ class RunningAggregate:
 
     def _store(self, changed: DataFrame, load_id: str) -> None:
         if self.table.has_load(load_id):
-            # A replayed batch is stored already, but Spark commits its state only if it is run.
-            changed.write.format("noop").mode("append").save()
+            replay(changed)
         else:
             self.table.upsert(self._rows_to_store(changed), load_id)
 

@@ -4,41 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
-from duesight.functions.dates import month_of
-from duesight.functions.values import one_of
-from duesight.operators.relational import derive, same_rows
-from duesight.session import checkpoint
 from duesight.sources.schemas import CHAT_SENDS
 from duesight.sources.store import AppendTable
-from duesight.streaming.runner import for_each_batch
+from duesight.streaming.runner import append_each_batch
 
 
 class DistinctSends:
     """The first occurrence of every record. A resend that differs in any column is kept.
 
-    The table itself remembers what was seen, so a copy is recognised however late it comes. A copy
-    has its original's send time, so a batch is compared only with the months that it touches.
+    Spark's keyed state remembers what was seen, so a copy is recognised however late it comes, and
+    a batch costs one lookup per record however long the history is.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        schema = CHAT_SENDS.schema.add("month_start", DateType())
-        self.table = AppendTable(spark, f"{folder}/table", schema, partition_by=["month_start"])
+        self.table = AppendTable(spark, f"{folder}/table", CHAT_SENDS.schema)
 
     def start(self, chat_log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, the job on a stream of the message feed."""
-        records = derive(chat_log.select(*CHAT_SENDS.columns), month_start=month_of("createddate"))
-        return for_each_batch(records, self._store, self.folder, every)
+        records = chat_log.select(*CHAT_SENDS.columns).dropDuplicates()
+        return append_each_batch(records, self.table, self.folder, every)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month_start")
-
-    def _store(self, batch: DataFrame, load_id: str) -> None:
-        records = checkpoint(batch.distinct())
-        months = records.selectExpr("collect_set(month_start)").first()[0]
-        stored = self.table.read().where(f"month_start IS NULL OR {one_of('month_start', months)}")
-        # Narrowing the table to the batch first spares it a shuffle whenever the batch is small.
-        seen = same_rows(stored, records, "left_semi")
-        self.table.append(same_rows(records, seen, "left_anti"), load_id)
+        return self.table.read()

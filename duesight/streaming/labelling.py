@@ -10,7 +10,7 @@ from duesight.operators.dispositions import classify
 from duesight.plans.scope import Scope
 from duesight.session import checkpoint
 from duesight.sources.tables import scope_condition
-from duesight.streaming.runner import restartable
+from duesight.streaming.runner import start_restartable
 
 
 def classify_stream(log: DataFrame, channel: Channel, scope: Scope) -> DataFrame:
@@ -45,7 +45,8 @@ class LabelledCalls:
             "category",
             "is_ptp_source",
         )
-        return restartable(labelled, self.folder, every).start(f"{self.folder}/table", "parquet")
+        writer = labelled.writeStream.format("parquet").option("path", f"{self.folder}/table")
+        return start_restartable(voice_log.sparkSession, writer, self.folder, every)
 
     def read(self) -> DataFrame:
         return self.scope.sources.spark.read.parquet(f"{self.folder}/table")

@@ -4,65 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from duesight.functions.terms import IS_VALID_RESPONSE
 from duesight.functions.values import literal
 from duesight.operators.attempts import VOICE
-from duesight.operators.relational import aggregate, all_present, derive, lookup, project, shared, stack
 from duesight.request import Policy
-from duesight.session import checkpoint
 from duesight.sources.schemas import RESPONSES
 from duesight.sources.store import AppendTable
-from duesight.streaming.runner import for_each_batch
+from duesight.streaming.runner import append_each_batch
 
 _CALL = ["bankmstid", "voicebotqueueid"]
 _RESPONSE = StructType([field for field in RESPONSES.schema if field.name != "whatsappqueueid"])
 
 
 class ResponseGate:
-    """A ledger with three kinds of entry: confirmed calls, held responses and released responses.
+    """The valid responses whose call lasted long enough to trust them.
 
-    Entries are only ever appended, all kinds in one commit per batch. A held response is released
-    by the one batch in which its call is first confirmed, so it cannot be released twice.
+    Responses and confirmed calls wait for each other in Spark's keyed state, so a batch costs one
+    lookup per row however long the history is. Each call is confirmed once, and so releases each of
+    its responses once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy | None = None) -> None:
         self.folder = folder
         self.policy = policy or Policy()
-        schema = StructType([*_RESPONSE]).add("kind", StringType())
-        self.ledger = AppendTable(spark, f"{folder}/table", schema, partition_by=["kind"])
+        self.table = AppendTable(spark, f"{folder}/table", _RESPONSE)
 
     def start(
         self, responses: DataFrame, voice_log: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start, or resume, the job on streams of the responses and of the call log."""
         long_enough = f"callduration > {literal(self.policy.trusted_call_seconds)}"
-        arrivals = stack(
-            [
-                project(responses.where(IS_VALID_RESPONSE), *_RESPONSE.names, is_call="false"),
-                project(voice_log.where(f"{VOICE.is_attempt} AND {long_enough}"), *_CALL, is_call="true"),
-            ]
-        )
-        return for_each_batch(arrivals.where(all_present(*_CALL)), self._store, self.folder, every)
+        confirmed = voice_log.where(f"{VOICE.is_attempt} AND {long_enough}").select(*_CALL).dropna()
+        answers = responses.where(IS_VALID_RESPONSE).select(*_RESPONSE.names).dropna(subset=_CALL)
+        released = answers.join(confirmed.dropDuplicates(), _CALL)
+        return append_each_batch(released, self.table, self.folder, every)
 
     def read(self) -> DataFrame:
         """The released responses."""
-        return self.ledger.read().where("kind = 'released'").drop("kind")
-
-    def _store(self, arrivals: DataFrame, load_id: str) -> None:
-        ledger = self.ledger.read()
-        touched = shared(aggregate(arrivals, _CALL, is_call="bool_or(is_call)"))
-        known = ledger.where("kind = 'confirmed'").join(touched, _CALL, "left_semi")
-        calls = stack([touched.where("is_call"), known])
-        confirmed = checkpoint(aggregate(calls, _CALL, is_new="count(kind) = 0"))
-        newly_confirmed = confirmed.where("is_new").select(*_CALL)
-
-        arrived = lookup(arrivals.where("NOT is_call"), confirmed, _CALL)
-        freed = lookup(ledger.where("kind = 'held'"), newly_confirmed, _CALL, "left_semi")
-        entries = [
-            derive(newly_confirmed, kind="'confirmed'"),
-            derive(arrived, kind="if(is_new IS NULL, 'held', 'released')"),
-            derive(freed, kind="'released'"),
-        ]
-        self.ledger.append(stack(entries), load_id)
+        return self.table.read()

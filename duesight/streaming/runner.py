@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from duesight.errors import DataCheckError
+from duesight.sources.files import list_folder, touch
 from duesight.sources.schemas import Table
+from duesight.sources.store import AppendTable
+
+_ID_MARKER = "_stream-"
 
 
 def file_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
@@ -26,14 +31,29 @@ def read_stream(
     return reader.parquet(inbox)
 
 
-def restartable(stream: DataFrame, folder: str, every: str | None = None) -> DataStreamWriter:
-    """A writer that keeps its progress under ``folder``.
+def start_restartable(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Start a stream that keeps its progress under ``folder``.
 
     It runs a batch ``every`` interval, such as '1 minute'; without one it takes what has arrived
-    and stops.
+    and stops. The folder remembers the stream's id. If the progress is lost, batches would be
+    numbered anew and taken for replays, so the stream refuses to start.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    progress = f"{folder}/progress"
+    known = [path.rpartition(_ID_MARKER)[2] for path in list_folder(spark, folder, f"{_ID_MARKER}*")]
+    if known and known != _stream_ids(spark, progress):
+        raise DataCheckError(f"the progress of the stream that filled {folder} is not at {progress}")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.option("checkpointLocation", progress).start()
+    if not known:
+        touch(spark, f"{folder}/{_ID_MARKER}{query.id}")
+    return query
+
+
+def _stream_ids(spark: SparkSession, progress: str) -> list[str]:
+    metadata = list_folder(spark, progress, "metadata")
+    return [row.id for row in spark.read.schema("id STRING").json(metadata).collect()]
 
 
 def for_each_batch(
@@ -41,7 +61,27 @@ def for_each_batch(
     store: Callable[[DataFrame, str], None],
     folder: str,
     every: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Pass each batch's new or changed rows to ``store``, with an id that a replay repeats."""
-    writer = restartable(stream, folder, every).outputMode("update")
-    return writer.foreachBatch(lambda rows, number: store(rows, f"batch-{number}")).start()
+    writer = stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
+    return start_restartable(stream.sparkSession, writer.outputMode(mode), folder, every)
+
+
+def append_each_batch(
+    stream: DataFrame, table: AppendTable, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Add each batch of a stream, which may have state, to ``table`` exactly once."""
+
+    def store(rows: DataFrame, load_id: str) -> None:
+        if table.has_load(load_id):
+            replay(rows)
+        else:
+            table.append(rows, load_id)
+
+    return for_each_batch(stream, store, folder, every, "append")
+
+
+def replay(batch: DataFrame) -> None:
+    """Run a batch that is stored already, because only then does Spark commit its state."""
+    batch.write.format("noop").mode("append").save()

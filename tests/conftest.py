@@ -57,7 +57,7 @@ def settings(spark):
 @pytest.fixture
 def crash(monkeypatch):
     """Expects a job to die once it has written its files: just before or just after committing."""
-    commit = store._touch
+    commit = store.touch
 
     @contextmanager
     def crashing(committed: bool):
@@ -67,7 +67,7 @@ def crash(monkeypatch):
             raise InterruptedError("stopped by the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(store, "_touch", die)
+            patch.setattr(store, "touch", die)
             yield
 
     return crashing

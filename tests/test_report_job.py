@@ -27,7 +27,8 @@ from duesight.plans.master import account_master
 from duesight.plans.monthly import MonthlyReport
 from duesight.queries.inputs import DEFAULT_REQUEST, open_scope
 from duesight.sources.formats import FORMATS
-from duesight.sources.store import VersionedOutput
+from duesight.sources.publication import Publication
+from duesight.sources.schemas import CHAT_SENDS
 from tests.awkward_data import awkward_tables, write_tables
 from tests.comparison import assert_same_rows
 from tests.rows import call, june, loan, sources, upload, values
@@ -74,7 +75,7 @@ def test_files_hold_the_accounts_in_order(report, tmp_path):
 
 
 def test_a_rerun_after_a_stop_replaces_the_output(spark, report, tmp_path):
-    output = VersionedOutput(spark, str(tmp_path))
+    output = Publication(spark, str(tmp_path))
     first = report_plan.write_report(report, JUNE, str(tmp_path))
 
     def stop_half_way(folder: str) -> None:
@@ -83,10 +84,11 @@ def test_a_rerun_after_a_stop_replaces_the_output(spark, report, tmp_path):
 
     with pytest.raises(InterruptedError):
         output.replace(stop_half_way)
-    assert output.current() == first.path
-    second = report_plan.write_report(report, JUNE, str(tmp_path))
-    assert (output.current(), output.superseded()) == (second.path, [first.path])
-    assert_same_rows(second.read(spark).collect(), report.collect())
+    assert_same_rows(spark.read.parquet(first.path).collect(), report.collect())
+    fewer = report.where("total_attempts > 0")
+    assert report_plan.write_report(fewer, JUNE, str(tmp_path)).path == first.path
+    assert_same_rows(spark.read.parquet(first.path).collect(), fewer.collect())
+    assert len(output.superseded()) == 1
 
 
 def test_input_order_and_other_banks_change_nothing(spark, report, tmp_path):
@@ -138,7 +140,8 @@ def test_a_rerun_replaces_the_extracts(spark, tmp_path):
     for accounts in (3, 2):
         manifest = land_extracts(Scope(sources(spark, accounts), DEFAULT_REQUEST), str(tmp_path))
     assert dict(values(manifest, "extract_name", "row_count"))["loanmst"] == 2
-    assert spark.read.parquet(VersionedOutput(spark, f"{tmp_path}/loanmst").current()).count() == 2
+    assert spark.read.parquet(f"{tmp_path}/loanmst/current").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/whatsapp_history/current").columns == list(CHAT_SENDS.columns)
     assert len(list(tmp_path.iterdir())) == 11
 
 
@@ -154,7 +157,8 @@ def test_refreshing_one_bank_and_month_leaves_the_others(spark, tmp_path):
         return MonthlyReport(tables, str(tmp_path))
 
     def stored() -> list[tuple]:
-        rows = values(monthly(0, []).read(), "bankmstid", "month_start", "total_calls")
+        table = spark.read.parquet(monthly(0, []).location)
+        rows = values(table, "bankmstid", "month_start", "total_calls")
         return [(bank, month.month, tries) for bank, month, tries in rows]
 
     monthly(1, uploads).backfill()
@@ -176,9 +180,9 @@ def test_the_command_line_writes_the_report_and_prints_its_path(spark, awkward,
     assert header.endswith("15-Jun-26,16-Jun-26,17-Jun-26,Collection >=1 EMI,Resolve POS")
 
 
-def test_the_command_line_prints_one_page(spark, awkward, report, capsys):
-    request = ["--data", awkward, "--start", "2026-06-01", "--end", "2026-06-30"]
-    assert main(["page", *request, "--page", "2", "--page-size", "3"]) == 0
+def test_the_command_line_prints_one_page_of_the_written_report(report, tmp_path, capsys):
+    report_plan.write_report(report, JUNE, str(tmp_path))
+    assert main(["page", "--report", str(tmp_path), "--page", "2", "--page-size", "3"]) == 0
     printed = [json.loads(row)["disbursementid"] for row in capsys.readouterr().out.split("\n") if row]
     assert printed == values(report, "disbursementid")[3:6]
 

@@ -57,6 +57,20 @@ def test_a_feed_must_have_each_required_column_once(spark):
         conform(calls.selectExpr("*", "callid AS CALLID"), schemas.VOICE_CALLS)
 
 
+def test_the_default_reader_checks_the_stored_columns(spark, tmp_path):
+    calls = frame(spark, schemas.VOICE_CALLS, [call(1, 2, deposition="ptp")])
+    calls.withColumnRenamed("deposition", "Disposition").write.parquet(f"{tmp_path}/a b/voicebot_history.parquet")
+    calls.drop("recording").write.parquet(f"{tmp_path}/c/voicebot_history.parquet")
+    assert ParquetSources(spark, f"{tmp_path}/a b").read(schemas.VOICE_CALLS).collect() == calls.collect()
+    with pytest.raises(SourceError, match=r"lacks the required columns \['recording'\]"):
+        ParquetSources(spark, f"{tmp_path}/c").read(schemas.VOICE_CALLS)
+
+
+def test_a_missing_responses_table_is_logged(spark, tmp_path, caplog):
+    assert Scope(ParquetSources(spark, str(tmp_path)), DEFAULT_REQUEST).responses.isEmpty()
+    assert "going on without responses" in caplog.text
+
+
 def test_only_the_partitions_of_the_period_are_opened(spark, awkward, tmp_path):
     files = ParquetSources(spark, awkward)
     by_day = derive(files.read(schemas.PAYMENTS), day="CAST(collecteddate AS DATE)")
@@ -126,6 +140,16 @@ def test_upload_files_are_assessed_and_loaded_once(spark, tmp_path):
     assert ingest.verdicts().count() == 8
 
 
+def test_an_inbox_may_mix_line_ends(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for account, end in {"LF": "\n", "CRLF": "\r\n"}.items():
+        records = [",".join(schemas.LIVE_UPLOADS.columns), f"{account},,,,,,53,,1,2,3,2026-06-02", ""]
+        (inbox / f"{account}.csv").write_bytes(end.join(records).encode())
+    ingest = UploadIngest(spark, str(tmp_path))
+    ingest.load(str(inbox))
+    assert values(ingest.accepted.read(), "disbursementid") == ["CRLF", "LF"]
+
+
 def copy_to_database(spark, folder: str, tables) -> str:
     """The address of a new database inside this JVM that holds ``tables``."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

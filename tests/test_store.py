@@ -2,9 +2,10 @@ from __future__ import annotations
 
 import pytest
 
-from duesight.errors import MissingTableError
+from duesight.errors import InvalidRequestError, MissingTableError
 from duesight.operators.relational import aggregate
-from duesight.sources.store import AppendTable, KeyedTable, VersionedOutput
+from duesight.sources.publication import Publication
+from duesight.sources.store import AppendTable, KeyedTable
 from tests.rows import values
 
 
@@ -54,10 +55,24 @@ def test_an_unfinished_write_is_ignored(spark, tmp_path, pairs, crash):
 
 def test_other_files_in_the_folder_are_left_alone(spark, tmp_path, pairs):
     (tmp_path / "values.txt").write_text("mine")
-    output = VersionedOutput(spark, str(tmp_path))
+    output = Publication(spark, str(tmp_path))
     with pytest.raises(MissingTableError):
         output.current()
-    for number in (1, 2):
-        output.replace(pairs((number, number)).write.parquet)
+    output.replace(pairs((1, 1)).write.parquet)
+    (tmp_path / "current/_notes.txt").write_text("mine")
+    output.replace(pairs((2, 2)).write.parquet)
     assert values(spark.read.parquet(output.current()), "k") == [2]
-    assert (tmp_path / "values.txt").read_text() == "mine"
+    assert {(tmp_path / name).read_text() for name in ("values.txt", "current/_notes.txt")} == {"mine"}
+
+
+def test_a_folder_that_no_run_wrote_is_not_replaced(spark, tmp_path, pairs):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(InvalidRequestError, match="not an earlier output"):
+        Publication(spark, str(tmp_path)).replace(pairs((1, 1)).write.parquet)
+
+
+def test_the_first_publication_may_be_one_partition(spark, tmp_path, pairs):
+    output = Publication(spark, str(tmp_path))
+    for bank in (1, 2, 1):
+        location = output.replace(pairs((bank, bank)).write.parquet, f"bank={bank}/day=3")
+    assert values(spark.read.parquet(location), "bank", "day", "v") == [(1, 3, 1), (2, 3, 2)]

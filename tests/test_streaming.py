@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, timedelta
 from itertools import count, permutations
 
 import pyarrow.parquet as pq
 import pytest
 
+from duesight.errors import DataCheckError
 from duesight.operators.accounts import all_uploads
 from duesight.operators.attempts import CHAT, VOICE, attempts
 from duesight.plans.scope import Scope
@@ -43,7 +45,9 @@ def feed(spark, tmp_path):
     return deliver
 
 
-def test_calls_are_labelled_once_each(spark, tmp_path, feed):
+@pytest.mark.parametrize("compiled_rules", [1000, 0])
+def test_calls_are_labelled_once_each(spark, tmp_path, feed, monkeypatch, compiled_rules):
+    monkeypatch.setattr("duesight.rules.matching.MAX_COMPILED_RULES", compiled_rules)
     job = LabelledCalls(Scope(sources(spark, 1), DEFAULT_REQUEST), f"{tmp_path}/job")
     first = [call(1, 1, "refused"), call(1, 1, "refused"), call(2, 2), call(1, 3, createddate=MAY)]
     for files in ([first], [], [[call(1, 4, "ptp", createddate=june(1))]]):
@@ -114,7 +118,8 @@ def test_copies_are_dropped_and_resends_kept(spark, tmp_path, feed):
     assert values(job.read(), "whatsappqueueid", "isread") == [(None, None), (1, None), (1, True), (2, None)]
 
 
-def test_a_response_is_released_once_whichever_comes_first(spark, tmp_path, feed, crash):
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_response_is_released_once_whichever_comes_first(spark, tmp_path, feed, crash, committed):
     job = ResponseGate(spark, f"{tmp_path}/job")
 
     def run(answered: list[int], calls: list[dict]) -> list[int]:
@@ -123,11 +128,43 @@ def test_a_response_is_released_once_whichever_comes_first(spark, tmp_path, feed
         return values(job.read(), "voicebotqueueid")
 
     assert run([1, 1, 3, 4], [call(1, 2), call(1, 3, callduration=15.0), call(1, 4, bankmstid=7)]) == []
-    with crash(committed=False):
+    with crash(committed):
         run([2], [call(1, 1), call(1, 1)])
     assert run([5], [call(1, 1), call(1, 2), call(1, 5)]) == [1, 1, 2, 5]
 
 
+def test_a_batch_reads_none_of_the_stored_history(spark, tmp_path, feed):
+    sends, gate = DistinctSends(spark, f"{tmp_path}/sends"), ResponseGate(spark, f"{tmp_path}/gate")
+
+    def run(queues: range) -> list[int]:
+        answers = feed(schemas.RESPONSES, [response(1, "Pending", voicebotqueueid=n) for n in queues])
+        queries = [
+            sends.start(feed(schemas.CHAT_SENDS, [message(1, n) for n in queues])),
+            gate.start(answers, feed(schemas.VOICE_CALLS, [call(1, n) for n in queues])),
+        ]
+        for query in queries:
+            query.awaitTermination()
+        return [sum(state.numRowsUpdated for state in query.lastProgress.stateOperators) for query in queries]
+
+    run(range(500))
+    # The stored files are made unreadable on purpose, for as long as the next batch runs.
+    stored = {path: path.read_bytes() for path in tmp_path.glob("*/table/*/part-*")}
+    for path in stored:
+        path.write_text("not Parquet")
+    assert run(range(499, 501)) == [1, 4]
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert (sends.read().count(), gate.read().count()) == (501, 502)
+
+
+def test_a_stream_that_lost_its_progress_refuses_to_start(spark, tmp_path, feed):
+    job = PaymentTotals(spark, f"{tmp_path}/job")
+    job.start(feed(schemas.PAYMENTS, [payment(1, "A1", "5")])).awaitTermination()
+    shutil.copytree(tmp_path / "job", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(DataCheckError, match="progress of the stream"):
+        PaymentTotals(spark, f"{tmp_path}/restored").start(feed(schemas.PAYMENTS, [payment(1, "A1", "6")]))
+
+
 def test_a_late_line_merges_two_sessions(spark, tmp_path, feed):
     job = ChatSessions(spark, f"{tmp_path}/job")
 
