@@ -16,13 +16,18 @@ from duesight.operators.relational import aggregate, derive, lookup, project
 from duesight.quality.coverage import IS_UNRECOGNISED
 from duesight.session import checkpoint
 
+MIN_CONFIDENCE = 0.3
+
 # The weight of a text's channel and connection state: too small to matter unless its letters are new.
 _CONTEXT_WEIGHT = 1e-6
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 
-def suggest_labels(classified: DataFrame) -> DataFrame:
-    """One row per channel and unrecognised text of classified attempts, with a suggested label."""
+def suggest_labels(classified: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """One row per channel and unrecognised text of classified attempts, with a suggested label.
+
+    Below ``min_confidence`` the label is null: a guess would mislead whoever keeps the vocabulary.
+    """
     ranked = "struct(entry.rank_val, entry.ranked_label, entry.category)"
     texts = checkpoint(
         aggregate(
@@ -38,8 +43,9 @@ def suggest_labels(classified: DataFrame) -> DataFrame:
         )
     )
     unknown = texts.where("unknown").drop("label")
+    guesses = predict_labels(texts.where("label IS NOT NULL"), unknown)
     return project(
-        predict_labels(texts.where("label IS NOT NULL"), unknown),
+        derive(guesses, label=f"if(confidence >= {literal(min_confidence)}, label, NULL)"),
         "channel",
         "text_key",
         "attempts",

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from duesight.analytics.transitions import solve_sparse
-from duesight.models.suggestions import predict_labels
+from duesight.models.suggestions import MIN_CONFIDENCE, predict_labels
 from duesight.queries import dialling, models
 from duesight.queries.definitions import definition, statement
 from duesight.sources.schemas import SOURCE_TABLES
@@ -237,21 +237,37 @@ def test_suggestions_follow_similar_recognised_texts(spark):
     found = models.unranked_text_suggestions(spark, sources(spark, voicebot_history=calls))
     assessed = found.selectExpr("*", "confidence > 0.3 AS sure")
     assert values(assessed, "text_key", "suggested_label", "sure") == [
-        ("404", "Wrong Contact", False),
+        ("404", None, False),
         ("CUSTMER REFUSD", "Denied", True),
         ("WRNG NUMBR 7", "Wrong Contact", True),
     ]
 
 
-def test_suggestions_recover_the_labels_of_unseen_misspellings(spark):
+@pytest.fixture
+def known(spark):
     recognised = connect(data_folder("sf0.01")).execute(
         f"""SELECT upper(source_text), mode(disposition), count(*), ''
             FROM ({definition('voice_dispositions')})
             WHERE rank_val < 999 AND length(source_text) BETWEEN 8 AND 80 GROUP BY 1"""
     )
-    known = spark.createDataFrame(
+    return spark.createDataFrame(
         recognised.fetchall(), "text_key STRING, label STRING, attempts BIGINT, context STRING"
     )
+
+
+def test_confident_suggestions_are_mostly_right_for_held_out_texts(known):
+    # Texts that differ only in marks and digits fall on the same side.
+    held_out = "xxhash64(regexp_replace(text_key, '[^A-Z]', '')) % 4 = 0"
+    unseen = known.where(held_out).selectExpr("text_key", "context", "label AS truth")
+    guesses = predict_labels(known.where(f"NOT ({held_out})"), unseen).collect()
+    sure, unsure = (
+        [row.label == row.truth for row in guesses if (row.confidence >= MIN_CONFIDENCE) == confident]
+        for confident in (True, False)
+    )
+    assert len(sure) > 10 and np.mean(sure) > max(0.6, np.mean(unsure))
+
+
+def test_suggestions_recover_the_labels_of_unseen_misspellings(known):
     # The test damages each text on purpose, by dropping its fifth character.
     misspelt = known.selectExpr("overlay(text_key, '', 5, 1) AS text_key", "context", "label AS truth")
     guesses = predict_labels(known, misspelt.dropDuplicates(["text_key"]))
