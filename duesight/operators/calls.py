@@ -8,7 +8,7 @@ from duesight.functions.ordering import first_by, highest
 from duesight.functions.text import cleaned, with_standard_busy
 from duesight.functions.values import flag, literal
 from duesight.operators.attempts import BLAST, CHAT, NEWEST_ATTEMPT, VOICE, Channel
-from duesight.operators.relational import Measure, derive, lookup, project
+from duesight.operators.relational import Measure, derive
 from duesight.rules.matching import Rules, prepare_text
 
 # Words by which a text counts as a promise to pay.
@@ -72,27 +72,26 @@ LATEST_CALL = Measure(
 )
 
 
-def with_call_responses(loans: DataFrame, flags: DataFrame) -> DataFrame:
-    """Complete ``LATEST_CALL`` with the response flags of each loan's newest call."""
-    by_queue = project(
-        flags,
-        voice_queue_id="queue_id",
-        call_has_paid="has_paid",
-        call_has_denied="has_denied",
-        call_has_ptp="has_ptp",
-        call_promise_time="promise_time",
-    )
-    undated = "call_promise_time IS NULL"
+_FLAGS = ("has_paid", "has_denied", "has_ptp")
+
+# Over a loan's calling days with their ``queue_facts``: the trusted flags of its newest call.
+NEWEST_CALL_FLAGS = Measure(
+    rows="call_date IS NOT NULL",
+    aggregates={name: f"max_by(if(trusted, {name}, NULL), call_date)" for name in (*_FLAGS, "promise_time")},
+)
+
+
+def with_call_responses(loans: DataFrame) -> DataFrame:
+    """Complete ``LATEST_CALL``, given the trusted response flags of each loan's newest call."""
+    undated = "promise_time IS NULL"
     return derive(
-        lookup(loans, by_queue, ["voice_queue_id"]),
-        **{
-            name: f"if(voice_date IS NULL, NULL, coalesce({name}, 0))"
-            for name in ("call_has_paid", "call_has_denied", "call_has_ptp")
-        },
+        loans,
+        **{f"call_{name}": f"if(voice_date IS NULL, NULL, coalesce({name}, 0))" for name in _FLAGS},
+        call_promise_time="promise_time",
         call_code=f"if({undated}, plain_codes.plain_code, dated_codes.dated_code)",
         call_category=f"if({undated}, plain_codes.plain_category, dated_codes.dated_category)",
         call_reason=f"if({undated}, plain_codes.reason, dated_codes.reason)",
-    ).drop("plain_codes", "dated_codes")
+    ).drop("plain_codes", "dated_codes", "promise_time", *_FLAGS)
 
 
 LATEST_CONNECTED_CALL = Measure(

@@ -11,11 +11,11 @@ from duesight.functions.text import cleaned, is_blank
 from duesight.functions.values import flag, literal
 from duesight.operators.attempts import CHAT, NEWEST_ATTEMPT
 from duesight.operators.dispositions import CHAT_PROMISE, chat_text_result, response_label
-from duesight.operators.relational import Measure, aggregate, all_present, derive, project
+from duesight.operators.relational import Measure, all_present, derive, project, summarise
 from duesight.operators.sequences import first_after
 from duesight.rules.labels import Labels
 
-TRANSCRIPT_SEPARATOR = " | "
+_SEPARATOR = literal(" | ")
 
 # Needs response flags. A response proves that the message was read, and reading that it arrived.
 CHAT_FUNNEL = Measure(
@@ -80,33 +80,26 @@ def customer_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"{IS_CUSTOMER_LINE} AND {all_present('loanmstid', 'messagedate')}")
 
 
-def _joined_in_order(order: str, text: str) -> str:
-    items = f"sort_array(collect_list(struct({order}, {text} AS item)))"
-    return f"array_join({items}.item, {literal(TRANSCRIPT_SEPARATOR)})"
+# Over ``customer_lines``: one text, in time order and then by content. It is assembled by one task,
+# so limit the lines to the loans whose transcript is wanted first.
+TRANSCRIPT = Measure(
+    rows="messagedate IS NOT NULL",
+    aggregates={
+        "lines": "collect_list(struct(messagedate, coalesce(content, '') AS text))",
+        "line_count": "sum(1)",
+    },
+    outputs={
+        "all_messages": f"if(line_count > 0, array_join(sort_array(lines).text, {_SEPARATOR}), NULL)",
+        "line_count": "line_count",
+    },
+)
 
 
 def daily_transcripts(lines: DataFrame) -> DataFrame:
-    """Each loan's ``customer_lines`` of each day, joined in time order, then by content."""
-    return aggregate(
-        lines,
-        ["loanmstid", f"{day_of('messagedate')} AS reply_date"],
-        messages=_joined_in_order("messagedate", "coalesce(content, '')"),
-        line_count="count(*)",
-    )
-
-
-def transcripts(lines: DataFrame) -> DataFrame:
-    """Each loan's ``customer_lines`` as one text.
-
-    The days of a talkative loan are sorted and joined by separate tasks. Only the finished pieces,
-    one per day, meet to form the value.
-    """
-    return aggregate(
-        daily_transcripts(lines),
-        ["loanmstid"],
-        all_messages=_joined_in_order("reply_date", "messages"),
-        line_count="sum(line_count)",
-    )
+    """The ``TRANSCRIPT`` of each loan and day."""
+    days = derive(lines, reply_date=day_of("messagedate"))
+    transcripts = summarise(days, TRANSCRIPT, keys=["loanmstid", "reply_date"])
+    return transcripts.withColumnRenamed("all_messages", "messages")
 
 
 def with_first_replies(messages: DataFrame, lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ CONTACT_TOTALS = {
 
 # A customer who wrote in the chat, or responded to any message, has evidently read it.
 _CHAT_READ = """chat_date IS NOT NULL
-                AND (chat_isread OR all_messages IS NOT NULL OR chat_response_queue_id IS NOT NULL)"""
+                AND (chat_isread OR line_count IS NOT NULL OR chat_response_queue_id IS NOT NULL)"""
 
 
 def with_engagement(accounts: DataFrame, rules: Rules) -> DataFrame:

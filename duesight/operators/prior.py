@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from duesight.functions.ordering import first_by
 from duesight.functions.terms import HAS_RECORDING
 from duesight.functions.text import trimmed
 from duesight.functions.values import literal, one_of
@@ -16,19 +17,21 @@ from duesight.operators.dispositions import (
     response_label,
     rule_duration,
 )
-from duesight.operators.relational import (
-    aggregate,
-    derive,
-    first_per_key,
-    lookup,
-    project,
-    stack,
-)
-from duesight.operators.responses import RESPONSE_FLAGS, by_queue
+from duesight.operators.relational import Measure, derive, lookup, project, stack
+from duesight.operators.responses import QUEUE
 from duesight.request import Policy
 from duesight.rules.matching import Rules, prepare_text
 from duesight.rules.vocabulary import Vocabulary
 
+_OUTCOME = ["prior_rank", "prior_disposition", "prior_category"]
+
+# Over ``ranked_attempts``: a loan's best-ranked outcome.
+PRIOR_BEST_OUTCOME = Measure(
+    rows="prior_rank IS NOT NULL",
+    aggregates={"prior_best": first_by([], _OUTCOME)},
+    outputs={column: f"prior_best.{column}" for column in _OUTCOME},
+)
+
 
 def prior_calls(log: DataFrame, policy: Policy) -> DataFrame:
     """The dialled voice calls of the allowed campaigns. Here an empty call id is accepted."""
@@ -56,14 +59,14 @@ def _call_outcomes(calls: DataFrame, rules: Rules, policy: Policy) -> DataFrame:
     )
 
 
-def prior_best_outcomes(
+def ranked_attempts(
     calls: DataFrame,
     messages: DataFrame,
-    responses: DataFrame,
+    flags: DataFrame,
     vocabulary: Vocabulary,
     policy: Policy,
 ) -> DataFrame:
-    """One row per loan in ``prior_calls`` or ``prior_messages``, with its best-ranked outcome."""
+    """The outcome of each of ``prior_calls`` and ``prior_messages``, given ``response_flags``."""
     sent = project(
         messages,
         "loanmstid",
@@ -72,14 +75,13 @@ def prior_best_outcomes(
         queue_id=CHAT.queue_column,
         trusted="true",
     )
-    queue = ["channel_no", "queue_id"]
-    flags = aggregate(by_queue(responses), queue, **RESPONSE_FLAGS)
+    flags = flags.select(*QUEUE, "has_paid", "has_denied", "has_ptp")
     by_response = f"if({CHAT.rows}, {response_label(CHAT_PROMISE)}, {response_label('PTP')})"
     results = derive(
-        lookup(stack([_call_outcomes(calls, vocabulary.rules, policy), sent]), flags, queue),
+        lookup(stack([_call_outcomes(calls, vocabulary.rules, policy), sent]), flags, QUEUE),
         raw_result=f"coalesce(if(trusted, {by_response}, NULL), by_text)",
     )
-    ranked = project(
+    return project(
         look_up_result(results, vocabulary.labels),
         "loanmstid",
         prior_rank=f"coalesce(entry.rank_val, {literal(UNRANKED)})",
@@ -88,5 +90,3 @@ def prior_best_outcomes(
         ),
         prior_category="coalesce(entry.category, 'Not Categorized')",
     )
-    columns = ["prior_rank", "prior_disposition", "prior_category"]
-    return first_per_key(ranked, ["loanmstid"], [], columns)

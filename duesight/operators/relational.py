@@ -60,11 +60,17 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     Adaptive execution spreads a skewed join partition over many tasks only if both inputs come
     straight from a shuffle and no later step relies on the join's partitioning. A null-safe join
     is partitioned unlike any grouping by the same keys, so both always hold, also where ``table``
-    is an aggregate or the result is grouped again. Null keys still match nothing.
+    is an aggregate or the result is grouped again.
+
+    Null keys match nothing. Where their rows are kept, they stay as spread out as they came.
     """
+    present = all_present(*keys)
+    table = table.where(present)
     if how in ("inner", "left_semi"):
-        facts = facts.where(all_present(*keys))
-    return _null_safe_join(facts, table.where(all_present(*keys)), keys, how)
+        return _null_safe_join(facts.where(present), table, keys, how)
+    facts = derive(facts, null_lane=f"if({present}, -1, spark_partition_id())")
+    table = derive(table, null_lane=f"if({present}, -1, 0)")
+    return _null_safe_join(facts, table, [*keys, "null_lane"], how).drop("null_lane")
 
 
 def same_rows(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
@@ -79,15 +85,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
-def shared(aggregated: DataFrame) -> DataFrame:
-    """An aggregate that several parts of one plan read, kept whole so that it is computed once.
-
-    Spark reuses a shuffle only between identical plans, and pruning each reader's unused columns
-    would make them differ. A condition that reads every column and always holds prevents that.
-    """
-    return aggregated.where(f"(hash({', '.join(aggregated.columns)}) | 1) <> 0")
-
-
 def all_present(*columns: str) -> str:
     """The condition that none of ``columns`` is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)

@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame
 from duesight.functions.ordering import first_by, highest, newest
 from duesight.functions.terms import IS_DENIED, IS_PAID, IS_PROMISE
 from duesight.functions.values import flag, literal
-from duesight.operators.attempts import CHAT, VOICE
-from duesight.operators.relational import Measure, aggregate, derive, lookup, project, shared, stack
+from duesight.operators.attempts import CHAT, VOICE, Channel
+from duesight.operators.relational import Measure, derive, lookup, project, stack, summarise
 
+# Each channel numbers its own queue ids.
+QUEUE = ("channel_no", "queue_id")
 
-# Aggregates: what several valid responses to one queue id say, taken together.
-RESPONSE_FLAGS = {
-    "has_paid": f"max({flag(IS_PAID)})",
-    "has_denied": f"max({flag(IS_DENIED)})",
-    "has_ptp": f"max({flag(IS_PROMISE)})",
-    "promise_time": f"max(if({IS_PROMISE}, promisedatetime, NULL))",
-}
+# What several valid responses to one queue id say, taken together. Without any, all are null.
+RESPONSE_FLAGS = Measure(
+    rows="status IS NOT NULL",
+    aggregates={
+        "has_paid": f"max({flag(IS_PAID)})",
+        "has_denied": f"max({flag(IS_DENIED)})",
+        "has_ptp": f"max({flag(IS_PROMISE)})",
+        "promise_time": f"max(if({IS_PROMISE}, promisedatetime, NULL))",
+        "latest_response_time": "max(responsedatetime)",
+    },
+)
 
 
 def by_queue(responses: DataFrame) -> DataFrame:
@@ -27,42 +33,44 @@ def by_queue(responses: DataFrame) -> DataFrame:
     return rows.where("queue_id IS NOT NULL")
 
 
-def message_flags(responses: DataFrame) -> DataFrame:
-    """The flags of each chat queue id with valid ``responses``, and when the last one came."""
-    return aggregate(
-        responses.where("whatsappqueueid IS NOT NULL"),
-        ["whatsappqueueid AS queue_id"],
-        **RESPONSE_FLAGS,
-        latest_response_time="max(responsedatetime)",
-    )
+def response_flags(responses: DataFrame) -> DataFrame:
+    """The ``RESPONSE_FLAGS`` of each queue id, on either channel, that has valid ``responses``."""
+    return summarise(by_queue(responses), RESPONSE_FLAGS, keys=QUEUE)
 
 
-def with_response_flags(attempts: DataFrame, flags: DataFrame) -> DataFrame:
-    """Add its queue id's flags to each attempt, and whether it was ``responded`` to at all."""
-    return derive(lookup(attempts, flags, ["queue_id"]), responded="has_paid IS NOT NULL")
+def queue_facts(
+    responses: DataFrame, calls: DataFrame, trusted_seconds: float, *call_measures: Measure
+) -> DataFrame:
+    """Per queue id: its ``RESPONSE_FLAGS``, whether they are ``trusted``, and ``call_measures``.
 
+    They are trusted if one of its voice ``calls`` lasted longer than ``trusted_seconds``, an unknown
+    length counting as 0. Without any call, ``trusted`` is null.
+    """
+    trust = Measure({"trusted": f"bool_or(coalesce(duration, 0) > {literal(trusted_seconds)})"})
+    of_calls = (measure.only("status IS NULL") for measure in (trust, *call_measures))
+    rows = stack([by_queue(responses), calls.where("queue_id IS NOT NULL")])
+    return summarise(rows, RESPONSE_FLAGS, *of_calls, keys=QUEUE)
 
-def call_flags(responses: DataFrame, calls: DataFrame, trusted_seconds: float) -> DataFrame:
-    """The flags of each voice queue id with valid ``responses``, and whether they are ``trusted``.
 
-    They are if one of its ``calls`` lasted longer than ``trusted_seconds``, an unknown length
-    counting as 0. Without any call, ``trusted`` is null.
-    """
-    rows = stack([derive(responses, queue_id="voicebotqueueid"), calls.select("queue_id", "duration")])
-    long_enough = f"coalesce(duration, 0) > {literal(trusted_seconds)}"
-    queues = aggregate(
-        rows.where("queue_id IS NOT NULL"),
-        ["queue_id"],
-        **RESPONSE_FLAGS,
-        trusted=f"bool_or({long_enough}) FILTER (WHERE status IS NULL)",
-        responses="count(status)",
-    )
-    return shared(queues).where("responses > 0").drop("responses")
+def of_channel(queues: DataFrame, channel: Channel) -> DataFrame:
+    """One channel's part of a table with a row per queue id."""
+    return queues.where(channel.rows).drop("channel_no")
+
+
+def trusted_call_flags(queues: DataFrame) -> DataFrame:
+    """The flags of the voice queue ids in ``queue_facts`` that have responses and are trusted."""
+    trusted = of_channel(queues, VOICE).where("trusted AND has_paid IS NOT NULL")
+    return trusted.select("queue_id", "has_paid", "has_denied", "has_ptp", "promise_time")
+
+
+def with_response_flags(attempts: DataFrame, flags: DataFrame) -> DataFrame:
+    """Add its queue id's flags to each attempt, and whether it was ``responded`` to at all."""
+    return derive(lookup(attempts, flags, ["queue_id"]), responded="has_paid IS NOT NULL")
 
 
-def without_short_calls(responses: DataFrame, flags: DataFrame) -> DataFrame:
-    """Drop the responses that ``call_flags`` distrusts. Those without a known call stay."""
-    short = project(flags.where("NOT trusted"), voicebotqueueid="queue_id")
+def without_short_calls(responses: DataFrame, queues: DataFrame) -> DataFrame:
+    """Drop the responses that ``queue_facts`` distrusts. Those without a known call stay."""
+    short = project(of_channel(queues, VOICE).where("NOT trusted"), voicebotqueueid="queue_id")
     return lookup(responses, short, ["voicebotqueueid"], "left_anti")
 
 

@@ -21,8 +21,8 @@ logger = logging.getLogger(__name__)
 
 # A key with more rows than this is hot.
 HOT_KEY_ROWS = 20_000
-# Up to this many hot keys are named in the plan. If there are more, every key is sliced.
-MAX_NAMED_HOT_KEYS = 1_000
+# The heaviest so many are sliced. Any other key holds at most one row in as many.
+MAX_NAMED_HOT_KEYS = 5_000
 SLICE_MINUTES = 5
 
 # How the part of an aggregate from a row's own slice combines with the part from other slices.
@@ -37,11 +37,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A condition that holds for all rows of hot keys, or None if no key is hot."""
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = aggregate(rows, [f"{key_hash} AS key_hash"], size="count(*)")
-    oversized = sizes.where(f"size > {HOT_KEY_ROWS}").orderBy("key_hash")
-    hot = oversized.limit(MAX_NAMED_HOT_KEYS + 1).collect()
+    oversized = sizes.where(f"size > {HOT_KEY_ROWS}").orderBy("size", "key_hash", ascending=False)
+    hot = oversized.limit(MAX_NAMED_HOT_KEYS).collect()
     logger.info("found %d hot value(s) of %s", len(hot), ", ".join(keys))
-    if len(hot) > MAX_NAMED_HOT_KEYS:
-        return "true"
     return one_of(key_hash, (row.key_hash for row in hot)) if hot else None
 
 

@@ -11,7 +11,7 @@ from duesight.functions.ordering import first_by, highest, preferring
 from duesight.functions.text import is_blank
 from duesight.functions.values import MONEY_TOTAL, literal, money_sum
 from duesight.operators.attempts import CHANNELS, NEWEST_ATTEMPT
-from duesight.operators.relational import aggregate, derive, lookup, project, stack
+from duesight.operators.relational import Measure, aggregate, derive, lookup, project, stack
 from duesight.request import Period
 
 # English whatever the locale, as the names are part of the report's schema.
@@ -28,37 +28,36 @@ def day_column(day: date) -> str:
     return "day_" + day_heading(day).replace("-", "_").lower()
 
 
-def queue_labels(classified_calls: DataFrame) -> DataFrame:
-    """The ``queue_label`` of each queue id: the greatest label among its calls and redials."""
-    return aggregate(
-        classified_calls.where("queue_id IS NOT NULL"),
-        ["queue_id"],
-        queue_label=f"max(if({is_blank('disposition')}, NULL, disposition))",
-    )
+# Over the classified calls of a queue id: the greatest label among the call and its redials.
+QUEUE_LABEL = Measure({"queue_label": f"max(if({is_blank('disposition')}, NULL, disposition))"})
+
+# Over ``daily_outcomes``: a loan's days as one map, which is far cheaper to join than day columns.
+OUTCOMES_BY_DAY = Measure(
+    rows="call_date IS NOT NULL",
+    aggregates={"called_days": "collect_list(struct(call_date, disposition))"},
+    outputs={"outcome_by_day": "map_from_entries(called_days)"},
+)
 
 
-def daily_outcomes(calls: DataFrame, labels: DataFrame) -> DataFrame:
-    """One outcome per loan and calling day: the label of the last call's queue id."""
+def daily_outcomes(calls: DataFrame, queues: DataFrame) -> DataFrame:
+    """One row per loan and calling day, whose ``disposition`` is the last call's ``QUEUE_LABEL``.
+
+    Of calls at the same time, one without a queue id counts as the last. The other columns of
+    ``queues`` are added for the newest call's highest queue id.
+    """
     order = [NEWEST_ATTEMPT, highest("queue_id", nulls_first=True), preferring("connected")]
     days = aggregate(
         calls,
         ["loanmstid", "attempt_date AS call_date"],
         last_call=first_by([*order, "queue_id", "connected"], []),
+        queue_id=f"{first_by([NEWEST_ATTEMPT, highest('queue_id'), 'queue_id'], [])}.queue_id",
     )
-    last_calls = project(days, "loanmstid", "call_date", "last_call.queue_id", "last_call.connected")
-    return project(
-        lookup(last_calls, labels, ["queue_id"]),
-        "loanmstid",
-        "call_date",
-        voicebotqueueid="queue_id",
-        disposition="coalesce(queue_label, if(connected, 'No Response', 'No Communication'))",
-    )
-
-
-def outcomes_by_day(daily: DataFrame) -> DataFrame:
-    """Each loan's ``daily_outcomes`` as one map, which is far cheaper to join than day columns."""
-    by_day = "map_from_entries(collect_list(struct(call_date, disposition)))"
-    return aggregate(daily, ["loanmstid"], outcome_by_day=by_day)
+    label = "if(last_call.queue_id IS NULL, NULL, queue_label)"
+    return derive(
+        lookup(days, queues, ["queue_id"]),
+        voicebotqueueid="last_call.queue_id",
+        disposition=f"coalesce({label}, if(last_call.connected, 'No Response', 'No Communication'))",
+    ).drop("last_call", "queue_id", "queue_label")
 
 
 def outcome_on(day: date) -> str:

@@ -8,9 +8,12 @@ from duesight.operators import calls, chats, outcomes
 from duesight.operators.attempts import BLAST, CALL_CHANNELS, CHANNELS, CHAT, VOICE, contacts
 from duesight.operators.connections import CONNECTION_FLAGS, LAST_CONNECTION
 from duesight.operators.dispositions import classify
+from duesight.operators.prior import PRIOR_BEST_OUTCOME
 from duesight.operators.relational import derive, enrich, stack, summarise
 from duesight.operators.responses import LATEST_RESPONSES, PROMISE_COUNTS
-from duesight.plans.scope import Scope
+from duesight.operators.timeline import OUTCOMES_BY_DAY
+from duesight.plans.scope import Scope, StagedScope
+from duesight.session import run_together
 
 _ATTEMPT_MEASURES = (
     calls.dial_totals(VOICE),
@@ -35,6 +38,7 @@ _OMITTED = (
     "blast_duration",
     "blast_conclusion",
     "line_count",
+    "outcome_by_day",
     "best_rank",
     "best_connected_flag",
     "prior_rank",
@@ -71,32 +75,49 @@ def attempt_features(scope: Scope) -> DataFrame:
         ]
     )
     promise_dates = [outcomes.PROMISE_DATES] if scope.policy.response_aware else []
-    loans = summarise(log, *_ATTEMPT_MEASURES, *promise_dates)
-    return calls.with_call_responses(loans, scope.voice_flags)
+    return summarise(log, *_ATTEMPT_MEASURES, *promise_dates)
+
+
+def history_features(scope: StagedScope) -> DataFrame:
+    """Each loan's responses, prior outcome and calling days, from one aggregation."""
+    return summarise(
+        stack([scope.period_responses, scope.prior_attempts, scope.daily_outcomes]),
+        LATEST_RESPONSES.only("status IS NOT NULL"),
+        PROMISE_COUNTS,
+        PRIOR_BEST_OUTCOME,
+        calls.NEWEST_CALL_FLAGS,
+        OUTCOMES_BY_DAY,
+    )
 
 
-def account_master(scope: Scope, *extra_features: DataFrame) -> DataFrame:
-    """One row per report account with every channel, response, outcome and payment feature.
+def account_features(scope: Scope, *extra_features: DataFrame) -> DataFrame:
+    """One row per report account with every feature. Spark computes only those that are used.
 
     A feature that the account lacks is null, counts too. ``extra_features`` are further tables
     with one row per loan. The job fails if any input has one of the loans twice.
     """
-    features = [
-        attempt_features(scope),
-        summarise(scope.period_responses, LATEST_RESPONSES, PROMISE_COUNTS),
-        scope.prior_outcomes,
-        chats.transcripts(scope.customer_lines),
-        *extra_features,
-    ]
+    scope = StagedScope.of(scope)
+    features = run_together(
+        scope.sources.spark,
+        lambda: attempt_features(scope),
+        lambda: history_features(scope),
+        lambda: scope.transcripts,
+    )
+    accounts = enrich(scope.accounts_with_payments, "loanmstid", [*features, *extra_features])
     never_rang = "contains(lower(call_code), 'failed') OR contains(lower(call_code), 'congestion')"
     return derive(
-        enrich(scope.accounts_with_payments, "loanmstid", features).drop(*_OMITTED),
+        calls.with_call_responses(accounts),
         calling_date="greatest(voice_date, blast_date)",
         call_code=f"if({never_rang}, 'NO ANSWER', call_code)",
         last_call_duration=f"if(last_connected_channel <> '{CHAT.name}', last_call_duration, NULL)",
     )
 
 
+def account_master(scope: Scope, *extra_features: DataFrame) -> DataFrame:
+    """The ``account_features`` that describe an account's state, without the working columns."""
+    return account_features(scope, *extra_features).drop(*_OMITTED)
+
+
 def communication_summary(scope: Scope) -> DataFrame:
     """Every base account with its best outcome and its activity on each channel."""
     activity = summarise(

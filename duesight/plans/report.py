@@ -14,10 +14,10 @@ from duesight.functions.values import identifier
 from duesight.operators.indicators import CONTACT_TOTALS, with_engagement
 from duesight.operators.payments import RESOLUTION
 from duesight.operators.relational import derive, derive_apart
-from duesight.operators.timeline import day_heading, outcome_on, outcomes_by_day
+from duesight.operators.timeline import day_heading, outcome_on
 from duesight.plans.layout import report_columns, report_schema
-from duesight.plans.master import account_master
-from duesight.plans.scope import Scope
+from duesight.plans.master import account_features
+from duesight.plans.scope import Scope, StagedScope
 from duesight.quality.checks import check_row_count, check_unique
 from duesight.request import DEFAULT_BANK, Period, Policy, ReportRequest
 from duesight.rules.vocabulary import Vocabulary
@@ -65,8 +65,7 @@ _WITH_PROMISE_DATES = {
 
 
 def build_report(scope: Scope) -> DataFrame:
-    """The report's rows with all columns in order, as a lazy plan: neither checked nor sorted."""
-    master = account_master(scope, outcomes_by_day(scope.daily_outcomes))
+    """The report's rows with all columns in order, neither checked nor sorted."""
     shown = {
         "branchcode": in_single_quotes("branchcode"),
         "dnd": "if(dnd_flag = 1, 'Yes', 'No')",
@@ -76,7 +75,7 @@ def build_report(scope: Scope) -> DataFrame:
         **(_WITH_PROMISE_DATES if scope.policy.response_aware else _WITHOUT_PROMISE_DATES),
         **RESOLUTION,
     }
-    accounts = derive(with_engagement(master, scope.vocabulary.rules), **shown)
+    accounts = derive(with_engagement(account_features(scope), scope.vocabulary.rules), **shown)
     days = {day_heading(day): outcome_on(day) for day in scope.period.days}
     names = (identifier(column.name) for column in report_columns(scope.period))
     return derive_apart(accounts, **days).selectExpr(*names)
@@ -84,6 +83,7 @@ def build_report(scope: Scope) -> DataFrame:
 
 def checked_report(scope: Scope) -> DataFrame:
     """The report, computed once and checked: not empty, and each report account exactly once."""
+    scope = StagedScope.of(scope)
     plan = build_report(scope)
     report, accounts = run_together(plan.sparkSession, lambda: checkpoint(plan), scope.report_accounts.count)
     rows = check_unique(report, "disbursementid", "the report")

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from duesight.errors import MissingTableError
 from duesight.functions.terms import IS_VALID_RESPONSE
 from duesight.operators import accounts, chats, dispositions, prior, responses, timeline
-from duesight.operators.attempts import CHANNELS, CHAT, VOICE, Channel, attempts
+from duesight.operators.attempts import BLAST, CHANNELS, CHAT, VOICE, Channel, attempts
 from duesight.operators.payments import account_payments
-from duesight.operators.relational import aggregate, derive, lookup, stack
+from duesight.operators.relational import aggregate, derive, lookup, stack, summarise
 from duesight.request import Period, ReportRequest
 from duesight.rules.vocabulary import Vocabulary
-from duesight.session import checkpoint
+from duesight.session import checkpoint, run_together
 from duesight.sources import schemas
 from duesight.sources.tables import Sources, empty_table
 
@@ -125,19 +125,25 @@ class Scope:
             return empty_table(self.sources.spark, schemas.RESPONSES)
 
     @cached_property
-    def _call_flags(self) -> DataFrame:
+    def response_flags(self) -> DataFrame:
+        """What the responses to each queue id of either channel say."""
+        return responses.response_flags(self.responses)
+
+    @cached_property
+    def queue_facts(self) -> DataFrame:
+        """``response_flags``, and whether the cohort's voice calls give reason to trust them."""
         calls = self.cohort_events(self.attempts(VOICE))
-        return responses.call_flags(self.responses, calls, self.policy.trusted_call_seconds)
+        return responses.queue_facts(self.responses, calls, self.policy.trusted_call_seconds)
 
     @cached_property
     def voice_flags(self) -> DataFrame:
         """The response flags of the voice queue ids whose call was long enough to trust them."""
-        return self._call_flags.where("trusted").drop("trusted")
+        return responses.trusted_call_flags(self.queue_facts)
 
     @cached_property
     def chat_flags(self) -> DataFrame:
         """The response flags of the chat queue ids."""
-        return responses.message_flags(self.responses)
+        return responses.of_channel(self.response_flags, CHAT)
 
     def with_chat_flags(self, messages: DataFrame) -> DataFrame:
         """``messages`` with their response flags, unless they carry them already."""
@@ -149,13 +155,18 @@ class Scope:
     def period_responses(self) -> DataFrame:
         """The trustworthy responses that are dated in the period."""
         dated = self.responses.where(self.period.holds("responsedatetime"))
-        return responses.without_short_calls(dated, self._call_flags)
+        return responses.without_short_calls(dated, self.queue_facts)
 
     @cached_property
     def customer_lines(self) -> DataFrame:
         """The chat lines that customers wrote in the period."""
         return chats.customer_lines(self.rows(schemas.CHAT_LINES))
 
+    @cached_property
+    def transcripts(self) -> DataFrame:
+        """Each cohort loan's lines as one text. The join and the grouping share one shuffle."""
+        return summarise(self.customer_lines.join(self.cohort, "loanmstid", "left_semi"), chats.TRANSCRIPT)
+
     @cached_property
     def account_payments(self) -> DataFrame:
         """What the cohort's loans paid, per account number."""
@@ -176,15 +187,81 @@ class Scope:
         """The prior period's sent messages of the allowed campaigns."""
         return prior.prior_messages(self.rows(schemas.CHAT_SENDS, self.period.prior), self.policy)
 
+    @cached_property
+    def prior_attempts(self) -> DataFrame:
+        """The outcome of each attempt of the prior period."""
+        return prior.ranked_attempts(
+            self.prior_calls, self.prior_messages, self.response_flags, self.vocabulary, self.policy
+        )
+
     @cached_property
     def prior_outcomes(self) -> DataFrame:
         """Each loan's best outcome of the prior period."""
-        return prior.prior_best_outcomes(
-            self.prior_calls, self.prior_messages, self.responses, self.vocabulary, self.policy
-        )
+        return summarise(self.prior_attempts, prior.PRIOR_BEST_OUTCOME)
+
+    @cached_property
+    def queue_labels(self) -> DataFrame:
+        """The label that each of the cohort's voice queue ids shows in the timeline."""
+        calls = self.cohort_events(self.classified(VOICE))
+        return summarise(calls, timeline.QUEUE_LABEL, keys=["queue_id"])
 
     @cached_property
     def daily_outcomes(self) -> DataFrame:
         """One voice outcome per loan and calling day."""
-        labels = timeline.queue_labels(self.cohort_events(self.classified(VOICE)))
-        return timeline.daily_outcomes(self.attempts(VOICE), labels)
+        return timeline.daily_outcomes(self.attempts(VOICE), self.queue_labels)
+
+
+class StagedScope(Scope):
+    """A scope for jobs that use nearly all of it, such as the report.
+
+    Three narrow tables that many parts read are computed once and checkpointed: the accounts, the
+    cohort's labelled calls, and the facts about each queue id.
+    """
+
+    @classmethod
+    def of(cls, scope: Scope) -> StagedScope:
+        """``scope`` with its shared tables computed."""
+        if isinstance(scope, cls):
+            return scope
+        staged = cls(scope.sources, scope.request, scope.vocabulary)
+        staged._rows = scope._rows
+        spark, vocabulary = scope.sources.spark, scope.vocabulary
+        run_together(spark, lambda: staged.cohort, lambda: vocabulary.rules, lambda: vocabulary.labels)
+        # The plans of the other logs are put together while Spark works on the calls.
+        others = (partial(staged.classified_by_text, channel) for channel in (CHAT, BLAST))
+        run_together(spark, lambda: staged.queue_facts, lambda: staged.accounts_with_payments, *others)
+        return staged
+
+    @cached_property
+    def base_accounts(self) -> DataFrame:
+        return checkpoint(accounts.base_accounts(self.reconciled_accounts))
+
+    @cached_property
+    def cohort(self) -> DataFrame:
+        return self.base_accounts.select("loanmstid", "disbursementid")
+
+    @cached_property
+    def cohort_calls(self) -> DataFrame:
+        """The cohort's voice calls, with what the timeline and the trust in responses depend on."""
+        columns = ["loanmstid", *responses.QUEUE, "attempt_date", "age", "connected", "duration"]
+        calls = self.classified_by_text(VOICE).select(*columns, "disposition")
+        return checkpoint(self.cohort_events(calls))
+
+    @cached_property
+    def queue_facts(self) -> DataFrame:
+        seconds = self.policy.trusted_call_seconds
+        facts = responses.queue_facts(self.responses, self.cohort_calls, seconds, timeline.QUEUE_LABEL)
+        return checkpoint(facts)
+
+    @cached_property
+    def response_flags(self) -> DataFrame:
+        return self.queue_facts.where("has_paid IS NOT NULL").drop("trusted", "queue_label")
+
+    @cached_property
+    def daily_outcomes(self) -> DataFrame:
+        """One voice outcome per loan and calling day, with the ``queue_facts`` of its newest call."""
+        queues = responses.of_channel(self.queue_facts, VOICE)
+        if self.policy.response_aware:
+            # These labels depend on the facts, and so could not be computed with them.
+            queues = queues.drop("queue_label").join(self.queue_labels, "queue_id", "left")
+        return timeline.daily_outcomes(self.cohort_calls, queues)

@@ -9,7 +9,7 @@ from duesight.operators.attempts import BLAST, CALL_CHANNELS, CHAT, VOICE
 from duesight.operators.connections import CONNECTION_FLAGS, LAST_CONNECTION
 from duesight.operators.dispositions import match_rules
 from duesight.operators.outcomes import channel_activity
-from duesight.operators.relational import summarise
+from duesight.operators.relational import lookup, summarise
 from duesight.plans.master import activity_log, reach_log
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope
 from duesight.request import ReportRequest
@@ -31,7 +31,8 @@ def latest_call(
     scope = open_scope(spark, data, request)
     coded = calls.with_call_codes(scope.attempts(VOICE), scope.vocabulary.rules)
     loans = scope.in_cohort(summarise(coded, calls.dial_totals(VOICE), calls.LATEST_CALL))
-    return calls.with_call_responses(loans, scope.voice_flags)
+    flags = scope.voice_flags.withColumnRenamed("queue_id", "voice_queue_id")
+    return calls.with_call_responses(lookup(loans, flags, ["voice_queue_id"]))
 
 
 def latest_connected_call(
@@ -99,8 +100,7 @@ def chat_transcript(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """Each loan's customer chat lines as one transcript in time order."""
-    scope = open_scope(spark, data, request)
-    return scope.in_cohort(chats.transcripts(scope.customer_lines))
+    return open_scope(spark, data, request).transcripts
 
 
 def daily_chat_transcripts(
@@ -108,14 +108,15 @@ def daily_chat_transcripts(
 ) -> DataFrame:
     """Each loan's transcript in one piece per day, for chats that are too long for one value."""
     scope = open_scope(spark, data, request)
-    return scope.in_cohort(chats.daily_transcripts(scope.customer_lines))
+    return chats.daily_transcripts(scope.cohort_events(scope.customer_lines))
 
 
 def chat_reply_days(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """The days on which each loan's customer wrote in the chat."""
-    return daily_chat_transcripts(spark, data, request).select("loanmstid", "reply_date")
+    scope = open_scope(spark, data, request)
+    return scope.in_cohort(chats.daily_transcripts(scope.customer_lines).select("loanmstid", "reply_date"))
 
 
 def replied_after_send(

@@ -164,7 +164,7 @@ def engagement_indicators(
 ) -> DataFrame:
     """Each report account's displayed state per channel."""
     scope = open_scope(spark, data, request)
-    return with_engagement(master.account_master(scope), scope.vocabulary.rules).selectExpr(
+    return with_engagement(master.account_features(scope), scope.vocabulary.rules).selectExpr(
         "disbursementid", "loanmstid", "voice_cn_nc", "voice_cn_flag", "voice_latest_dp",
         "voice_ptp_date", "blast_cn_nc", "blast_cn_flag", "blast_latest_dp", "chat_sent_flag",
         "chat_delivered_flag", "chat_read_flag", "chat_latest_dp",
@@ -184,7 +184,7 @@ def daily_timeline(
 ) -> DataFrame:
     """Each report account's voice outcomes, in one column per day of the period."""
     scope = open_scope(spark, data, request)
-    by_day = timeline.outcomes_by_day(scope.daily_outcomes)
+    by_day = summarise(scope.daily_outcomes, timeline.OUTCOMES_BY_DAY)
     days = {timeline.day_column(day): timeline.outcome_on(day) for day in request.period.days}
     accounts = enrich(scope.report_accounts, "loanmstid", [by_day])
     return project(accounts, "loanmstid", "disbursementid", **days)

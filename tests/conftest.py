@@ -30,13 +30,13 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
-@pytest.fixture(params=["no hot key", "named hot keys", "every key sliced"])
+@pytest.fixture(params=["no hot key", "named hot keys", "more hot keys than are named"])
 def hot_keys(request, monkeypatch) -> None:
     """Runs a test once for each way in which ordered work is spread."""
     if request.param != "no hot key":
         monkeypatch.setattr("duesight.operators.sequences.HOT_KEY_ROWS", 8)
-    if request.param == "every key sliced":
-        monkeypatch.setattr("duesight.operators.sequences.MAX_NAMED_HOT_KEYS", 0)
+    if request.param == "more hot keys than are named":
+        monkeypatch.setattr("duesight.operators.sequences.MAX_NAMED_HOT_KEYS", 1)
 
 
 @pytest.fixture

@@ -71,6 +71,13 @@ def test_hot_keys_are_found(spark, monkeypatch):
     assert values(rows.where(find_hot_keys(rows, ["k"])), "k") == [1] * 5
 
 
+def test_only_the_heaviest_of_many_hot_keys_are_sliced(spark, monkeypatch):
+    monkeypatch.setattr("duesight.operators.sequences.HOT_KEY_ROWS", 1)
+    monkeypatch.setattr("duesight.operators.sequences.MAX_NAMED_HOT_KEYS", 2)
+    rows = spark.range(1, 6).selectExpr("id AS k", "explode(sequence(1, id))")
+    assert values(rows.where(find_hot_keys(rows, ["k"])), "k") == [4] * 4 + [5] * 5
+
+
 def test_running_aggregates(spark, hot_keys):
     rows = list({row for row in random_events(1, 150) if None not in row})
     table = spark.createDataFrame(rows, "k INT, t TIMESTAMP_NTZ, n INT")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from duesight.operators.relational import aggregate, lookup
 from duesight.plans.master import account_master
 from duesight.plans.report import build_report
 from duesight.plans.scope import Scope
-from duesight.queries import accounts, channels, outcomes
+from duesight.queries import accounts, channels, outcomes, reports
 from duesight.queries.inputs import DEFAULT_REQUEST, open_scope, open_sources
 from duesight.rules.standard import standard_vocabulary
+from duesight.session import checkpoint
 from tests.comparison import data_folder
+from tests.rows import values
 
 
 @pytest.fixture
@@ -28,11 +31,32 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
-def test_the_report_is_native_and_broadcasts_nothing_by_itself(spark, settings, large):
+def test_the_report_is_native_and_reads_and_shuffles_sparingly(spark, settings, large, monkeypatch):
     settings({"spark.sql.adaptive.enabled": "false"})
-    text = plan(build_report(open_scope(spark, large, DEFAULT_REQUEST)))
+    staged = []
+    monkeypatch.setattr("duesight.plans.scope.checkpoint", lambda rows: staged.append(rows) or checkpoint(rows))
+    report = build_report(open_scope(spark, large, DEFAULT_REQUEST))
+    text = "".join(map(plan, [*staged, report]))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", text)
-    assert text.count("- Exchange") <= 30
+    assert text.count("- Exchange") <= 21
+    details = "".join(plan(rows, "formatted") for rows in [*staged, report])
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", details))
+    assert (scans["voicebot_history"], scans["responses"], scans.total()) == (3, 1, 12)
+
+
+def test_transcripts_are_built_only_where_they_are_returned(spark, large):
+    assert "collect_list" not in plan(reports.engagement_indicators(spark, large), "formatted")
+    text = plan(channels.chat_transcript(spark, large))
+    assert text.rindex("collect_list") < text.index("LeftSemi")
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_null_keys_do_not_meet_in_one_partition(spark, settings, large, how):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(6400, numPartitions=64).selectExpr("if(id < 0, id, NULL) AS k")
+    table = spark.range(10).selectExpr("nullif(id, 0) AS k")
+    sizes = aggregate(lookup(facts, table, ["k"], how), ["spark_partition_id() AS part"], n="count(*)")
+    assert sum(values(sizes, "n")) == 6400 and max(values(sizes, "n")) < 2000
 
 
 @pytest.mark.parametrize("standard", [False, True])
