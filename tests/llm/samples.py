@@ -31,6 +31,12 @@ def prose(seed: int, words: int) -> str:
     )
 
 
+def article(seed: int, lines: int = 6) -> str:
+    """Invented sentences that pass for good prose."""
+    numbers = range(seed + 1, seed + lines + 1)
+    return "\n".join(f"The {prose(n, 6)} of the {prose(10**6 + n, 3)} and a." for n in numbers)
+
+
 def edited(text: str, seed: int, edits: int) -> str:
     """``text`` with some of its words replaced."""
     chance, words = random.Random(seed), text.split(" ")

@@ -15,7 +15,7 @@ from duesight.llm import queries
 from duesight.llm.quality import STANDARD_RULES, LabelModel, QualityRule, fit_label_model, judge_quality
 from duesight.llm.text_statistics import measure_texts
 from tests.comparison import assert_same_rows, data_folder
-from tests.llm.samples import WORD, documents, odd_rows, prose, supplied_rows
+from tests.llm.samples import WORD, article, documents, odd_rows, prose, supplied_rows
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -31,10 +31,6 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
-def article(seed: int) -> str:
-    return "\n".join(f"The {prose(seed + n, 6)} of the {prose(-seed - n, 3)} and a." for n in range(1, 7))
-
-
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("ab \n\r\x1c#|é\U0001f600", max_size=60), min_size=1))
 def test_statistics_match_plain_python(texts):
