@@ -101,6 +101,11 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def followed_by(self, *others: Ragged) -> Ragged:
+        parts = [self, *others]
+        lengths = np.concatenate([part.lengths for part in parts])
+        return Ragged(np.concatenate([part.values for part in parts]), bounds_of(lengths))
+
     def row_at(self, positions: np.ndarray) -> np.ndarray:
         """The row of the values at ``positions``."""
         return np.searchsorted(self.bounds, positions, side="right") - 1

@@ -12,7 +12,6 @@ bounds therefore add up, and certified partitions are within one sequence each o
 
 from __future__ import annotations
 
-import zlib
 from functools import partial
 from math import ceil
 
@@ -46,8 +45,8 @@ def pack_documents(
 
     Only a document of more than ``capacity`` ids is cut: into full pieces, after a first one that may
     be shorter. Returns one row per piece with ``doc_id``, ``piece`` (from 0), ``start`` (the ids of
-    the document before it), ``length``, ``ids``, their ``ids_crc32`` (as little-endian 32-bit
-    integers), and the columns of ``place_pieces``.
+    the document before it), ``length``, ``ids`` (the bytes of little-endian 32-bit integers), their
+    ``ids_crc32``, and the columns of ``place_pieces``.
 
     A null or empty text is one piece, the end id. Every row is packed, also if it repeats another or
     has no id. Other columns are ignored.
@@ -60,10 +59,11 @@ def pack_documents(
     pieces = map_texts(
         project(Carrier(documents, "doc_id", "text").rows, "text", doc_id="cast(doc_id AS bigint)"),
         cut,
-        "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long",
+        "doc_id long, piece int, start long, length long, ids binary",
         ENCODE_BYTES,
     )
-    pieces = Scratch(spark).save(derive(pieces, piece_no="monotonically_increasing_id()"), "pieces")
+    numbered = derive(pieces, ids_crc32="crc32(ids)", piece_no="monotonically_increasing_id()")
+    pieces = Scratch(spark).save(numbered, "pieces")
     places = place_pieces(pieces.select("piece_no", "length"), capacity, partition_pieces, exchanges)
     return pieces.join(places.drop("length"), "piece_no").drop("piece_no")
 
@@ -75,15 +75,14 @@ def _pieces(
     counts = -(-ids.lengths // capacity)
     rows, piece = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
     starts = np.maximum(ids.lengths[rows] - (counts[rows] - piece) * capacity, 0)
-    pieces = Ragged(ids.values, np.append(ids.bounds[rows] + starts, ids.bounds[-1]))
+    pieces = Ragged(ids.values.astype("<u4"), np.append(ids.bounds[rows] + starts, ids.bounds[-1]))
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].take(rows),
             "piece": piece.astype(np.int32),
             "start": starts,
             "length": pieces.lengths,
-            "ids": pieces.to_lists(),
-            "ids_crc32": pa.array([zlib.crc32(row.astype("<u4")) for row in pieces], pa.int64()),
+            "ids": pieces.to_binary(),
         }
     )
 
@@ -169,4 +168,5 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     gathered = aggregate(
         pieces, ["sequence_id"], pieces="array_sort(collect_list(struct(offset, ids)))"
     )
-    return project(gathered, "sequence_id", ids="flatten(pieces.ids)", offsets="pieces.offset")
+    joined = "aggregate(pieces.ids, X'', (so_far, piece) -> concat(so_far, piece))"
+    return project(gathered, "sequence_id", ids=joined, offsets="pieces.offset")

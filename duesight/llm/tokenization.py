@@ -11,12 +11,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable
 from functools import cached_property, lru_cache
-from itertools import islice
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -27,9 +29,12 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Larger batches hold fewer distinct pieces per byte.
 ENCODE_BYTES = 4 << 20
-MEMO_PIECES = 600_000
+MEMO_BYTES = 32 << 20
 
-_MEMO_PIECE_BYTES = 32
+# Byte-level models spell a printable Latin-1 byte as itself, and the others from U+0100 on.
+_PRINTABLE = np.frombuffer(byte_class(rb"[\x21-\x7E\xA1-\xAC\xAE-\xFF]"), dtype=bool)
+_BYTE_ALPHABET = np.where(_PRINTABLE, np.arange(256), 255 + np.cumsum(~_PRINTABLE)).astype("<u2")
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
 _VISIBLE = byte_class(rb"[\x21-\x7E]")
 _LETTER = byte_class(rb"[A-Za-z]")
 _STOP = byte_class(rb"[.,]")
@@ -59,7 +64,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_piece = _encodes_piece_by_piece(json.loads(vocabulary))
-        self._memo: dict[bytes, bytes] = {}
+        self._known_pieces = pa.array([], pa.string())
+        self._known_ids = _id_rows([])
 
     @cached_property
     def highest_id(self) -> int:
@@ -72,34 +78,61 @@ class Encoder:
 
     def _encode_whole(self, column: pa.Array) -> Ragged:
         texts = column.fill_null("").to_pylist()
-        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return Ragged.of_arrays([np.array(each.ids, dtype=np.int32) for each in encoded])
+        return _id_rows(self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Single words go straight to the model, which takes a third of the whole pipeline's time."""
+        data = Ragged.of_bytes(words)
+        spelled = _BYTE_ALPHABET[data.values].tobytes().decode("utf-16-le")
+        tokenize = self._tokenizer.model.tokenize
+        return _id_rows(
+            [token.id for token in tokenize(spelled[start:end])]
+            for start, end in pairwise(data.bounds.tolist())
+        )
 
     def _encode_pieces(self, column: pa.Array) -> Ragged:
         texts = Ragged.of_bytes(column)
         cuts = _safe_cuts(texts)
         pieces = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        known = Ragged.of_bytes(pa.array(self._look_up(pieces.dictionary), pa.binary()))
-        entries = pieces.indices.to_numpy()
-        ids = gather(
-            known.values.view(np.int32), (known.bounds >> 2)[entries], (known.lengths >> 2)[entries]
-        )
+        entries = self._learn(pieces.dictionary.cast(pa.string()))[pieces.indices.to_numpy()]
+        known = self._known_ids
+        ids = gather(known.values, known.bounds[entries], known.lengths[entries])
+        self._forget_excess()
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
-    def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        """The ids of each piece, as the bytes of 32-bit integers."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        found = np.array(list(map(self._memo.get, pieces)), dtype=object)
-        missing = np.flatnonzero(np.equal(found, None))
-        if len(missing):
-            texts = [piece.decode(errors="replace") for piece in pieces[missing]]
-            encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = Ragged.of_rows(np.array(encoded.ids, np.int32), encoded.word_ids, len(texts))
-            found[missing] = ids.to_binary().to_numpy(zero_copy_only=False)
-            learned = zip(pieces[missing], found[missing])
-            short = (entry for entry in learned if len(entry[0]) <= _MEMO_PIECE_BYTES)
-            self._memo.update(islice(short, MEMO_PIECES - len(self._memo)))
-        return found
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Each piece's entry in the memo, after encoding those that it lacks."""
+        places = pc.index_in(self._known_pieces, value_set=distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        missing = np.flatnonzero(entries < 0)
+        is_word = np.asarray(pc.match_substring_regex(distinct.take(missing), _ONE_WORD))
+        words, others = missing[is_word], missing[~is_word]
+
+        learned = np.concatenate([words, others])
+        entries[learned] = len(self._known_pieces) + np.arange(len(learned))
+        self._known_pieces = pa.concat_arrays([self._known_pieces, distinct.take(learned)])
+        self._known_ids = self._known_ids.followed_by(
+            self._encode_words(distinct.take(words)), self._encode_whole(distinct.take(others))
+        )
+        return entries
+
+    def _forget_excess(self) -> None:
+        """Keep the oldest entries: frequent pieces are met early."""
+        size = self._known_pieces.nbytes + self._known_ids.values.nbytes
+        if size > MEMO_BYTES:
+            count = len(self._known_pieces) * MEMO_BYTES // size
+            bounds = self._known_ids.bounds[: count + 1]
+            self._known_pieces = self._known_pieces[:count]
+            self._known_ids = Ragged(self._known_ids.values[: bounds[-1]], bounds)
+
+
+def _id_rows(rows: Iterable[list[int]]) -> Ragged:
+    ids, bounds = [], [0]
+    for row in rows:
+        ids += row
+        bounds.append(len(ids))
+    return Ragged(np.array(ids, dtype=np.int32), np.array(bounds))
 
 
 def _encodes_piece_by_piece(settings: dict) -> bool:

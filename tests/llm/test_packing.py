@@ -76,6 +76,13 @@ def test_encoding_equals_the_library_on_whole_texts(name, texts):
     assert [row.tolist() for row in found] == [library_ids(text, 2, name) for text in texts]
 
 
+def test_a_full_memo_changes_no_ids(monkeypatch):
+    monkeypatch.setattr("duesight.llm.tokenization.MEMO_BYTES", 2000)
+    for seed in range(5):
+        text = prose(seed, 300)
+        assert encoder(DEFAULT_VOCABULARY).encode(pa.array([text]), 2).values.tolist() == library_ids(text, 2)
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins, offsets = best_fit_decreasing(np.array([1, 7, 5, 4]), capacity=10)
     assert (bins.tolist(), offsets.tolist()) == ([1, 0, 1, 1], [9, 0, 0, 5])
@@ -116,7 +123,8 @@ def test_sequences_hold_every_row_whole(spark):
     assert len(sequences) == count_valid_sequences(placed, 64)
     for row in placed:
         sequence = sequences[row.sequence_id]
-        assert checksum(sequence.ids[row.offset : row.offset + row.length]) == row.ids_crc32
+        ids = np.frombuffer(sequence.ids, "<u4")[row.offset : row.offset + row.length]
+        assert checksum(ids.tolist()) == row.ids_crc32
         assert row.offset in sequence.offsets
 
 
