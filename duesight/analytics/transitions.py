@@ -78,7 +78,9 @@ def solve_sparse(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarra
     """
     basis, images = np.empty((2, 0, len(wanted)))
     weights, direction = np.empty(0), wanted
-    while len(basis) < len(wanted) and np.linalg.norm(wanted - weights @ images) > _TOLERANCE:
+    for _ in range(len(wanted)):
+        if np.linalg.norm(wanted - weights @ images) <= _TOLERANCE * np.linalg.norm(weights):
+            break
         for _ in range(2):
             direction = direction - (basis @ direction) @ basis
         if not (length := np.linalg.norm(direction)):
