@@ -3,9 +3,9 @@
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. Each bucket has one centre, and its other members get an edge to the centre only. A bucket of n
    nodes thus gives n - 1 candidates. They are confirmed on the full sets and joined into components.
-3. A star misses the link between two members that are both unlike the centre. So where a bucket still
-   holds several components, the members outside its largest become centres too. Before that, an exact
-   bound removes every node that shares too few shingles with other components to link to any.
+3. A star misses the link between two members that are both unlike the centre. So where those still lie
+   in several components, the ones outside the largest become centres too. Before that, an exact bound
+   removes every node that shares too few shingles with other components to link to any.
 
 The components are therefore those of all similar pairs that share a bucket.
 """
@@ -110,10 +110,11 @@ class _Search:
         """The ``component`` of each linked ``node``."""
         members = self._shared_buckets(nodes)
         sets = self._full_sets(nodes.join(members, "node", "left_semi"))
-        links = self._confirm(_star_edges(members), sets)
+        spokes = self.scratch.save(_spokes(members), "spokes")
+        links = self._confirm(_star_edges(spokes), sets)
         components = self.scratch.save(connected_components(links), "components")
 
-        unsettled = self._in_mixed_buckets(_with_components(members, components))
+        unsettled = self._in_mixed_buckets(_with_components(spokes.drop("centre"), components))
         if unsettled.isEmpty():
             return components
         unsettled = self._in_mixed_buckets(self._able_to_link(unsettled, sets))
@@ -190,8 +191,8 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return derive(rows.join(components, "node", "left"), component="coalesce(component, node)")
 
 
-def _star_edges(members: DataFrame) -> DataFrame:
-    """An edge from each member to its bucket's centre.
+def _spokes(members: DataFrame) -> DataFrame:
+    """The ``members`` that are not their bucket's ``centre``, each with that centre.
 
     The centre is the member whose buckets are the fullest, which in a family of edited copies is the
     one nearest to the original. Buckets therefore tend to agree on it, and their edges coincide.
@@ -201,8 +202,12 @@ def _star_edges(members: DataFrame) -> DataFrame:
         ranked, ["bucket", "weight"], centre="max(struct(reach, node, n_shingles))"
     )
     stars = salted_join(members.drop("weight"), centres, "bucket", weights=centres, salt="node")
+    return stars.where("node <> centre.node")
+
+
+def _star_edges(spokes: DataFrame) -> DataFrame:
     return project(
-        stars.where("node <> centre.node"),
+        spokes,
         a="node",
         b="centre.node",
         sizes="n_shingles + centre.n_shingles",
