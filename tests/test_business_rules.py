@@ -182,4 +182,6 @@ def test_a_deal_from_before_a_short_period_still_holds(spark):
     calls = [call(1, 1, "promised a settlement", createddate=datetime(2026, 5, 30))]
     request = DEFAULT_REQUEST.over("2026-06-01", "2026-06-05")
     found = outcomes.settlement_override(spark, sources(spark, 1, voicebot_history=calls), request)
-    assert values(found, "best_disposition", "deal_status", "final_disposition") == [(None, "active", "Settlement")]
+    assert values(found, "best_disposition", "deal_status", "final_disposition") == [
+        (None, "active", "Settlement")
+    ]

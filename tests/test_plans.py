@@ -34,7 +34,9 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
 def test_the_report_is_native_and_reads_and_shuffles_sparingly(spark, settings, large, monkeypatch):
     settings({"spark.sql.adaptive.enabled": "false"})
     staged = []
-    monkeypatch.setattr("duesight.plans.scope.checkpoint", lambda rows: staged.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(
+        "duesight.plans.scope.checkpoint", lambda rows: staged.append(rows) or checkpoint(rows)
+    )
     report = build_report(open_scope(spark, large, DEFAULT_REQUEST))
     text = "".join(map(plan, [*staged, report]))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", text)

@@ -37,11 +37,15 @@ def assert_rules_agree_with_brute_force(spark, table, rule_sets, texts):
     cases = spark.createDataFrame(list(product(texts, [None, 59.0, 60.0])), "t STRING, d DOUBLE")
     cases = prepare_text(cases.coalesce(1), "t", "d")
     for rule_set in rule_sets:
-        found = JoinedRules(table).with_matches(rules.with_winner(cases, "winner", rule_set), literal(rule_set))
+        found = JoinedRules(table).with_matches(
+            rules.with_winner(cases, "winner", rule_set), literal(rule_set)
+        )
         rows = found.select("t", "d", "winner", "matches.rule_no").collect()
         assert len(rows) == 3 * len(texts)
         for text, duration, winner, numbers in rows:
-            matching = [rule for rule in listed if rule.rule_set == rule_set and matches(rule, text, duration)]
+            matching = [
+                rule for rule in listed if rule.rule_set == rule_set and matches(rule, text, duration)
+            ]
             assert numbers == [rule.rule_no for rule in matching]
             assert winner == (matching[0].disposition if matching else None)
 

@@ -59,7 +59,9 @@ def test_a_feed_must_have_each_required_column_once(spark):
 
 def test_the_default_reader_checks_the_stored_columns(spark, tmp_path):
     calls = frame(spark, schemas.VOICE_CALLS, [call(1, 2, deposition="ptp")])
-    calls.withColumnRenamed("deposition", "Disposition").write.parquet(f"{tmp_path}/a b/voicebot_history.parquet")
+    calls.withColumnRenamed("deposition", "Disposition").write.parquet(
+        f"{tmp_path}/a b/voicebot_history.parquet"
+    )
     calls.drop("recording").write.parquet(f"{tmp_path}/c/voicebot_history.parquet")
     assert ParquetSources(spark, f"{tmp_path}/a b").read(schemas.VOICE_CALLS).collect() == calls.collect()
     with pytest.raises(SourceError, match=r"lacks the required columns \['recording'\]"):

@@ -87,7 +87,9 @@ def test_latest_disposition(run):
         call(2, None, "pay"), call(2, 3, "no"), call(2, 4, "xyz"),
         call(3, 5, "pay"), call(3, 5, "no"),
     ]
-    found = run(outcomes.latest_disposition, 4, voicebot_history=calls, whatsapp_history=[message(1, 1, "pay")])
+    found = run(
+        outcomes.latest_disposition, 4, voicebot_history=calls, whatsapp_history=[message(1, 1, "pay")]
+    )
     assert rows_of(found) == [
         (1, "Denied", "Bad", "VoiceBot", day(10)),
         (2, "Other", "Not Categorized", "VoiceBot", day(10)),
@@ -104,7 +106,9 @@ def test_latest_channel_disposition(run):
     ]
     sends = [message(1, 1, createddate=june(2))]
     found = run(outcomes.latest_channel_disposition, 2, voicebot_history=calls, whatsapp_history=sends)
-    assert rows_of(found) == [(1, "Denied", "Bad", day(10), "No Answer", "Positive", day(2), None, None, None)]
+    assert rows_of(found) == [
+        (1, "Denied", "Bad", day(10), "No Answer", "Positive", day(2), None, None, None)
+    ]
 
 
 def test_latest_blast(run):
@@ -142,7 +146,9 @@ def test_latest_responses(run):
         response(1, "Pending", whatsappqueueid=7),
         response(1, "Broken", whatsappqueueid=7),
     ]
-    found = run(responses.latest_responses, 1, responses=answers, voicebot_history=[call(1, 1, callduration=15.0)])
+    found = run(
+        responses.latest_responses, 1, responses=answers, voicebot_history=[call(1, 1, callduration=15.0)]
+    )
     by_voice = (june(10), "Denied", june(25), 2)
     assert rows_of(found) == [(1, *by_voice, None, *by_voice, june(10), "Broken", None, 7)]
 
@@ -154,7 +160,10 @@ def test_connection_flags(run):
         voicebot_history=[call(1, 1, **UNANSWERED), call(4, 2, callid="")],
         blaster_history=[blast(1, 1)],
         whatsapp_history=[message(2, 1), message(3, 2, isdelivered=True)],
-        responses=[response(9, "Denied", whatsappqueueid=1, responsedatetime=MAY), response(3, "", whatsappqueueid=2)],
+        responses=[
+            response(9, "Denied", whatsappqueueid=1, responsedatetime=MAY),
+            response(3, "", whatsappqueueid=2),
+        ],
     )
     assert rows_of(found) == [(1, 1, 1, 0, 1, None), (2, 1, 1, 0, 0, 1), (3, 1, 0, 0, 0, 0)]
 
@@ -194,7 +203,8 @@ def test_collections_report_short_range(run):
         responses=[response(1, "Pending", whatsappqueueid=1, responsedatetime=june(25))],
     )
     days = [f"day_{number}_jun_26" for number in (15, 16, 17)]
-    assert values(found, "disbursementid", "total_attempts", "prior_disposition", "last_connected_date", *days) == [
+    columns = ["disbursementid", "total_attempts", "prior_disposition", "last_connected_date", *days]
+    assert values(found, *columns) == [
         ("A1", 5, "Refused to Pay", day(25), "Paid", "", "No Communication")
     ]
 
@@ -223,7 +233,9 @@ CHAT_LINES = [
 
 
 def test_chat_reply_days(run):
-    assert rows_of(run(channels.chat_reply_days, 1, whatsapp_messages=CHAT_LINES)) == [(1, day(1)), (1, day(30))]
+    assert rows_of(run(channels.chat_reply_days, 1, whatsapp_messages=CHAT_LINES)) == [
+        (1, day(1)), (1, day(30))
+    ]
 
 
 def test_daily_chat_transcripts(run):
@@ -244,7 +256,9 @@ def test_carrier_failure_codes(run):
 def test_account_day_grid(run):
     paid = [payment(1, "other", "10", collecteddate=june(2)), payment(1, "A1", "-4", collecteddate=june(30))]
     calls = [call(1, 1, createddate=june(2))] * 2
-    found = rows_of(run(accounts.account_day_grid, 1, payments=paid, voicebot_history=calls, whatsapp_messages=CHAT_LINES))
+    found = rows_of(
+        run(accounts.account_day_grid, 1, payments=paid, voicebot_history=calls, whatsapp_messages=CHAT_LINES)
+    )
     assert found == [
         (1, day(1), 0, 0, 0, True, 0, 0),
         (1, day(2), 2, 0, 0, False, 10, 10),
@@ -254,7 +268,9 @@ def test_account_day_grid(run):
 
 
 def test_disposition_lookup(run):
-    aliases = [(2, "paid", "Second", "PTP"), (1, " PAID ", "Settled", "denied"), (3, "lost", "Lost", "nowhere")]
+    aliases = [
+        (2, "paid", "Second", "PTP"), (1, " PAID ", "Settled", "denied"), (3, "lost", "Lost", "nowhere")
+    ]
     ranking = [(1, "Paid", 1.0, "Good"), (2, "Denied", 7.0, "Worse"), (3, "DENIED", 7.0, "Bad")]
     found = run(quality.disposition_lookup, disposition_aliases=aliases, disposition_ranking=ranking)
     assert rows_of(found) == [
@@ -276,8 +292,11 @@ def test_rule_hit_counts(run):
 
 
 def test_unranked_outcome_texts(run):
-    calls = [call(1, 1, " huh:"), call(None, 2, "HUH", createddate=MAY), call(1, 3, "pay"), call(1, 4, "ptp:")]
-    found = run(quality.unranked_outcome_texts, voicebot_history=calls, blaster_history=[blast(1, 1, createddate=None)])
+    calls = [
+        call(1, 1, " huh:"), call(None, 2, "HUH", createddate=MAY), call(1, 3, "pay"), call(1, 4, "ptp:")
+    ]
+    blasts = [blast(1, 1, createddate=None)]
+    found = run(quality.unranked_outcome_texts, voicebot_history=calls, blaster_history=blasts)
     assert rows_of(found) == [("Blaster", "", 1, 1, None, None), ("VoiceBot", "HUH", 2, 1, MAY, june(10))]
 
 
@@ -293,7 +312,9 @@ def test_disposition_movement(run):
 
 
 def test_source_profile(run):
-    found = run(quality.source_profile, whatsapp_messages=[line(1, MAY, ""), line(1, MAY, ""), line(None, None, None)])
+    found = run(
+        quality.source_profile, whatsapp_messages=[line(1, MAY, ""), line(1, MAY, ""), line(None, None, None)]
+    )
     assert rows_of(found.where("column_name IN ('content', 'assignedto', 'collectedamt')")) == [
         ("payments", "collectedamt", 0, 0, 0, 0),
         ("whatsapp_messages", "assignedto", 3, 3, 2, 1),
@@ -303,7 +324,8 @@ def test_source_profile(run):
 
 def test_join_row_count_check(run):
     calls = [call(1, 1, calltried=0)] * 3 + [call(2, 2, createddate=MAY), call(9, 3)]
-    found = run(quality.join_row_count_check, 2, voicebot_history=calls, responses=[response(2, "", responsedatetime=MAY)])
+    answers = [response(2, "", responsedatetime=MAY)]
+    found = run(quality.join_row_count_check, 2, voicebot_history=calls, responses=answers)
     assert rows_of(found.where("table_name IN ('payments', 'responses', 'voicebot_history')")) == [
         ("payments", 2, 2, 2, 0, 0, True),
         ("responses", 2, 2, 1, 0, 1, True),
@@ -318,7 +340,11 @@ def test_filter_funnel(run):
     ]
     found = run(quality.filter_funnel, 1, voicebot_history=calls).where("table_name = 'voicebot_history'")
     assert rows_of(found.drop("table_name")) == [
-        (1, "loaded", 7, 0), (2, "bank", 6, 1), (3, "period", 4, 2), (4, "cohort", 3, 1), (5, "eligible", 2, 1),
+        (1, "loaded", 7, 0),
+        (2, "bank", 6, 1),
+        (3, "period", 4, 2),
+        (4, "cohort", 3, 1),
+        (5, "eligible", 2, 1),
     ]
 
 
@@ -336,7 +362,9 @@ def test_account_key_backfill(run):
 
 
 def test_allocated_loans(run):
-    loans = [loan(1, "A1"), loan(2, "A1", isactive=False), loan(3, "A1", bankmstid=7), loan(4, "A2"), loan(5, None)]
+    loans = [
+        loan(1, "A1"), loan(2, "A1", isactive=False), loan(3, "A1", bankmstid=7), loan(4, "A2"), loan(5, None)
+    ]
     uploads = [upload("A1"), upload("A1"), upload("A2", inserted_date=MAY), upload(None)]
     assert values(run(accounts.allocated_loans, rawfile=uploads, loanmst=loans), "loanmstid") == [1, 2]
 
@@ -350,7 +378,8 @@ def test_branch_scorecard(run):
         upload("A4", mobileno="0", **owing),
     ]
     calls, paid = [call(1, 1), call(2, 2, **UNANSWERED)], [payment(1, "A1", "40"), payment(2, "A2", "39")]
-    assert rows_of(run(accounts.branch_scorecard, 4, rawfile=uploads, voicebot_history=calls, payments=paid)) == [
+    found = run(accounts.branch_scorecard, 4, rawfile=uploads, voicebot_history=calls, payments=paid)
+    assert rows_of(found) == [
         ("branch", None, None, 1, 0, 0, 100, 0, 0, None),
         ("branch", "01", None, 2, 2, 1, 200, 79, 40, 0.5),
         ("branch_pool", None, None, 1, 0, 0, 100, 0, 0, None),
@@ -387,7 +416,8 @@ def test_allocation_history(run):
 
 def test_live_backup_reconciliation(run):
     live = [upload(None), upload(None), upload("A"), upload("B"), upload("B", customername="x")]
-    found = run(accounts.live_backup_reconciliation, rawfile=live, rawfile_backup=[upload(None), upload("a"), upload("B")])
+    archived = [upload(None), upload("a"), upload("B")]
+    found = run(accounts.live_backup_reconciliation, rawfile=live, rawfile_backup=archived)
     assert values(found, "disbursementid", "live_rows", "backup_rows", "verdict") == [
         (None, 2, 1, "same"), ("A", 1, 0, "live_only"), ("B", 2, 1, "different"), ("a", 0, 1, "backup_only"),
     ]
@@ -418,15 +448,21 @@ def test_cumulative_collections(run):
     found = rows_of(run(payments.cumulative_collections, payments=paid).drop("bankmstid"))
     assert len(found) == 61
     assert found[30:35] == [
-        (date(2026, 5, 31), 0, 5, 1), (day(1), 1, 1, 0), (day(2), 0, 1, 0), (day(3), 20, 21, 1), (day(4), 0, 21, 1),
+        (date(2026, 5, 31), 0, 5, 1),
+        (day(1), 1, 1, 0),
+        (day(2), 0, 1, 0),
+        (day(3), 20, 21, 1),
+        (day(4), 0, 21, 1),
     ]
 
 
 def test_promise_fulfilment(run):
-    promises = [response(1, "Pending", promisedatetime=time) for time in (june(9), june(10, 0), june(12), june(12), None)]
+    times = (june(9), june(10, 0), june(12), june(12), None)
+    promises = [response(1, "Pending", promisedatetime=time) for time in times]
     paid = [
         payment(1, "A", "5", collecteddate=june(10, 23)), payment(1, "A", "-5", collecteddate=june(12, 23)),
-        payment(1, "A", "1", collecteddate=june(11), collectedamt=None), payment(1, "A", "9", collecteddate=june(13, 0)),
+        payment(1, "A", "1", collecteddate=june(11), collectedamt=None),
+        payment(1, "A", "9", collecteddate=june(13, 0)),
     ]
     found = run(payments.promise_fulfilment, responses=promises, payments=paid)
     assert values(found, "promisedatetime", "payment_rows", "paid_amount", "verdict") == [
@@ -452,10 +488,15 @@ def test_report_changes(run):
 
 
 def test_campaign_performance(run):
-    calls = [call(1, 1, callduration=1.0), call(1, 1), call(None, 2, **UNANSWERED), call(2, None, **UNANSWERED)]
-    answers = [response(1, "Pending", voicebotqueueid=1, bankmstid=7)] * 2 + [response(1, "Denied", voicebotqueueid=2)]
+    calls = [
+        call(1, 1, callduration=1.0), call(1, 1), call(None, 2, **UNANSWERED), call(2, None, **UNANSWERED)
+    ]
+    answers = [response(1, "Pending", voicebotqueueid=1, bankmstid=7)] * 2
+    answers.append(response(1, "Denied", voicebotqueueid=2))
     sends = [message(1, 1, campaignmstid=4)]
-    found = run(dialling.campaign_performance, voicebot_history=calls, whatsapp_history=sends, responses=answers)
+    found = run(
+        dialling.campaign_performance, voicebot_history=calls, whatsapp_history=sends, responses=answers
+    )
     assert rows_of(found) == [(53, "VoiceBot", None, 4, 2, 2, 1, 0.5), (53, "WhatsApp", 4, 1, 0, 1, 0, 0)]
 
 
@@ -470,7 +511,8 @@ def test_channel_overlap(run):
 
 
 def test_dnd_contacts(run):
-    loans = [loan(1, "A", dnd=True), loan(2, "A"), loan(3, "A", bankmstid=7), loan(4, None, dnd=True), loan(5, None)]
+    loans = [loan(1, "A", dnd=True), loan(2, "A"), loan(3, "A", bankmstid=7)]
+    loans += [loan(4, None, dnd=True), loan(5, None)]
     calls = [call(n, 1) for n in (1, 2, 3, 5)]
     calls += [call(1, 2, createddate=MAY, bankmstid=7, **UNANSWERED), call(4, 3, createddate=None)]
     assert rows_of(run(dialling.dnd_contacts, loanmst=loans, voicebot_history=calls).drop("channel")) == [
@@ -494,5 +536,7 @@ def test_rolling_contact_load(run):
 
 def test_unreached_streaks(run):
     calls = [call(1, 1, createddate=june(number), calltried=2, **UNANSWERED) for number in (1, 1, 5, 6, 9)]
-    found = run(dialling.unreached_streaks, voicebot_history=calls, blaster_history=[blast(1, 1, createddate=june(6))])
+    found = run(
+        dialling.unreached_streaks, voicebot_history=calls, blaster_history=[blast(1, 1, createddate=june(6))]
+    )
     assert rows_of(found) == [(1, day(1), day(5), 2, 6, False), (1, day(9), day(9), 1, 2, True)]
