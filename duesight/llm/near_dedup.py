@@ -3,11 +3,12 @@
 1. Documents with equal shingle sets become one node, so exact copies cost nothing further.
 2. Each bucket has one centre, and its other members get an edge to the centre only. A bucket of n
    nodes thus gives n - 1 candidates. They are confirmed on the full sets and joined into components.
-3. A star misses the link between two members that are both unlike the centre. So where those still lie
-   in several components, the ones outside the largest become centres too. Before that, an exact bound
-   removes every node that shares too few shingles with other components to link to any.
+3. A star misses the link between two spokes that are both unlike its centre. So where its spokes still
+   lie in several components, those outside the largest become centres in turn. Tasks do this on
+   blocks of bounded size, and emit only confirmed links that join two components.
 
-The components are therefore those of all similar pairs that share a bucket.
+No similar pair that shares a bucket is therefore lost. The price is in step 3: a family of many texts
+that are all just too unlike each other needs comparisons that grow with the square of its size.
 """
 
 from __future__ import annotations
@@ -23,9 +24,15 @@ from pyspark.sql import DataFrame
 from duesight.llm.arrays import Ragged
 from duesight.llm.frames import DOCUMENT_KEY, NO_ID, Carrier, key_counts, require, salted_join
 from duesight.llm.minhash import MinHasher
-from duesight.llm.runtime import Scratch, map_texts
+from duesight.llm.runtime import Scratch, map_groups, map_texts
+from duesight.llm.set_index import SetIndex
 from duesight.operators.components import connected_components
 from duesight.operators.relational import aggregate, derive, project, stack
+from duesight.session import run_together
+
+# A task compares blocks of about this many shingles, where each node counts as a few more.
+BLOCK_SHINGLES = 1_000_000
+_NODE_LOAD = 100
 
 _KEY = list(DOCUMENT_KEY)
 _FIRST = f"struct({', '.join(_KEY)})"
@@ -109,16 +116,13 @@ class _Search:
     def _components(self, nodes: DataFrame) -> DataFrame:
         """The ``component`` of each linked ``node``."""
         members = self._shared_buckets(nodes)
-        sets = self._full_sets(nodes.join(members, "node", "left_semi"))
-        spokes = self.scratch.save(_spokes(members), "spokes")
-        links = self._confirm(_star_edges(spokes), sets)
-        components = self.scratch.save(connected_components(links), "components")
-
-        unsettled = self._in_mixed_buckets(_with_components(spokes.drop("centre"), components))
-        if unsettled.isEmpty():
-            return components
-        unsettled = self._in_mixed_buckets(self._able_to_link(unsettled, sets))
-        missed = self._confirm(_stray_edges(unsettled), sets)
+        spokes, sets = run_together(
+            nodes.sparkSession,
+            lambda: self.scratch.save(_spokes(members), "spokes"),
+            lambda: self._full_sets(nodes.join(members, "node", "left_semi")),
+        )
+        components = self.scratch.save(connected_components(self._confirm(spokes, sets)), "components")
+        missed = self._links_between_spokes(_with_components(spokes, components), sets)
         if missed.isEmpty():
             return components
         known = project(components, a="node", b="component")
@@ -126,7 +130,7 @@ class _Search:
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """The members of the buckets that have several, and each bucket's size as ``weight``."""
-        members = project(nodes, "node", "n_shingles", bucket="explode(buckets)")
+        members = project(nodes, "node", "n_shingles", tie="hash(digest)", bucket="explode(buckets)")
         sizes = self.scratch.save(key_counts(members, "bucket").where("weight > 1"), "buckets")
         shared = salted_join(members, sizes, "bucket", weights=sizes, salt="node")
         return self.scratch.save(shared, "members")
@@ -144,40 +148,70 @@ class _Search:
         """Whether two sets are similar, given their intersection and the sum of their sizes."""
         return f"{100 + self.min_percent}L * {common} >= {self.min_percent} * ({sizes})"
 
-    def _confirm(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
-        """The ``candidates`` (``a``, ``b``) that are similar; at ``most`` so many shingles are common."""
-        possible = candidates.where(self._similar("most", "sizes")).drop("most")
-        pairs = edges = self.scratch.save(possible.distinct(), "candidates")
-        for end in "ab":
-            named = sets.toDF(end, f"{end}_set")
-            pairs = salted_join(pairs, named, end, weights=key_counts(edges, end), salt="a, b")
-        links = pairs.where(self._similar("size(array_intersect(a_set, b_set))", "sizes"))
-        return self.scratch.save(links.select("a", "b"), "links")
-
-    def _in_mixed_buckets(self, members: DataFrame) -> DataFrame:
-        """The ``members`` of buckets with several components, and each bucket's ``largest``."""
-        parts = aggregate(members, ["bucket", "component"], size="count(*)")
-        buckets = aggregate(
+    def _confirm(self, spokes: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``spokes`` that are similar to their centres, as links (``a``, ``b``)."""
+        sized = derive(spokes, sizes="n_shingles + centre_shingles")
+        possible = sized.where(self._similar("least(n_shingles, centre_shingles)", "sizes"))
+        pairs = salted_join(
+            possible.join(sets, "node"),
+            sets.toDF("centre", "centre_set"),
+            "centre",
+            weights=key_counts(spokes, "centre"),
+            salt="node",
+        )
+        links = pairs.where(self._similar("size(array_intersect(shingles, centre_set))", "sizes"))
+        return project(links, a="node", b="centre")
+
+    def _links_between_spokes(self, spokes: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links (``a``, ``b``) between components that have similar ``spokes`` in one star."""
+        spokes = self._in_mixed_stars(spokes)
+        if not (crowded := spokes.where("member_blocks > 1")).isEmpty():
+            thinned = self._in_mixed_stars(self._able_to_link(crowded, sets))
+            spokes = stack([spokes.where("member_blocks = 1"), thinned])
+        # Each block of a star's strays meets each block of all its members in one cell.
+        as_member = """transform(sequence(0L, stray_blocks - 1), block ->
+            struct(xxhash64(centre, block, pmod(xxhash64(node), member_blocks)) AS cell, false AS leads))"""
+        as_stray = """transform(sequence(0L, member_blocks - 1), block ->
+            struct(xxhash64(centre, pmod(xxhash64(node), stray_blocks), block) AS cell, true AS leads))"""
+        cells = spokes.join(sets, "node").selectExpr(
+            "component",
+            "shingles",
+            f"inline(concat({as_member}, if(component = largest, array(), {as_stray})))",
+        )
+        links = map_groups(cells, "cell", partial(_link_cell, min_percent=self.min_percent), "a long, b long")
+        return self.scratch.save(links, "links")
+
+    def _in_mixed_stars(self, spokes: DataFrame) -> DataFrame:
+        """The ``spokes`` of stars with several components, each star's ``largest`` and its blocks."""
+        spokes = spokes.select("centre", "node", "n_shingles", "component")
+        parts = aggregate(
+            spokes, ["centre", "component"], weight="count(*)", load=f"sum(n_shingles + {_NODE_LOAD})"
+        )
+        stars = aggregate(
             parts,
-            ["bucket"],
-            weight="sum(size)",
-            largest="max(struct(size, component)).component",
-            mixed="count(*) > 1",
+            ["centre"],
+            weight="sum(weight)",
+            largest="max_by(component, load)",
+            member_blocks=f"ceil(sum(load) / {BLOCK_SHINGLES})",
+            stray_blocks=f"ceil((sum(load) - max(load)) / {BLOCK_SHINGLES})",
         )
-        mixed = self.scratch.save(buckets.where("mixed").drop("mixed"), "mixed-buckets")
-        joined = salted_join(members.drop("weight", "largest"), mixed, "bucket", weights=mixed, salt="node")
+        mixed = self.scratch.save(stars.where("stray_blocks > 0"), "mixed-stars")
+        joined = salted_join(spokes, mixed, "centre", weights=mixed, salt="node")
         return self.scratch.save(joined, "unsettled")
 
-    def _able_to_link(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """The ``members`` with enough ``crossing`` shingles: those that another component has too."""
-        nodes = members.select("node", "component").distinct()
+    def _able_to_link(self, spokes: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``spokes`` with enough shingles that another component has too.
+
+        This exact bound clears the texts that only share a licence or another common passage.
+        """
+        nodes = spokes.select("node", "component").distinct()
         shingles = project(sets.join(nodes, "node"), "node", "component", shingle="explode(shingles)")
         spread = aggregate(
             shingles, ["shingle"], weight="count(*)", crosses="min(component) < max(component)"
         ).where("crosses")
         crossing = salted_join(shingles, spread, "shingle", weights=spread, salt="node", how="left_semi")
         counts = self.scratch.save(aggregate(crossing, ["node"], crossing="count(*)"), "crossing")
-        return members.join(counts, "node").where(self._similar("crossing", "n_shingles + crossing"))
+        return spokes.join(counts, "node").where(self._similar("crossing", "n_shingles + crossing"))
 
     def _first_documents(self, nodes: DataFrame, components: DataFrame) -> DataFrame:
         """For each ``digest``, the ``first`` document of its component."""
@@ -192,45 +226,32 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _spokes(members: DataFrame) -> DataFrame:
-    """The ``members`` that are not their bucket's ``centre``, each with that centre.
+    """The distinct edges from each ``node`` to the ``centre`` of each of its buckets.
 
     The centre is the member whose buckets are the fullest, which in a family of edited copies is the
-    one nearest to the original. Buckets therefore tend to agree on it, and their edges coincide.
+    one nearest to the original. Buckets therefore tend to agree on it, and their stars coincide.
     """
     ranked = derive(members, reach="sum(weight) OVER (PARTITION BY node)")
-    centres = aggregate(
-        ranked, ["bucket", "weight"], centre="max(struct(reach, node, n_shingles))"
-    )
-    stars = salted_join(members.drop("weight"), centres, "bucket", weights=centres, salt="node")
-    return stars.where("node <> centre.node")
-
-
-def _star_edges(spokes: DataFrame) -> DataFrame:
-    return project(
-        spokes,
-        a="node",
-        b="centre.node",
-        sizes="n_shingles + centre.n_shingles",
-        most="least(n_shingles, centre.n_shingles)",
-    )
-
-
-def _stray_edges(members: DataFrame) -> DataFrame:
-    """Stars from each member outside its bucket's largest component to those of other components."""
-    strays = project(
-        members.where("component <> largest"),
-        "bucket",
-        centre="struct(node, component, n_shingles, crossing)",
-    )
+    hubs = aggregate(ranked, ["bucket"], hub="max(struct(reach, tie, node, n_shingles))")
     sizes = members.select("bucket", "weight").distinct()
-    stars = salted_join(members, strays, "bucket", weights=sizes, salt="node")
-    return project(
-        stars.where("component = largest OR component < centre.component"),
-        a="least(node, centre.node)",
-        b="greatest(node, centre.node)",
-        sizes="n_shingles + centre.n_shingles",
-        most="least(crossing, centre.crossing)",
-    )
+    stars = salted_join(members, hubs, "bucket", weights=sizes, salt="node")
+    spokes = project(stars, "node", "n_shingles", centre="hub.node", centre_shingles="hub.n_shingles")
+    return spokes.where("node <> centre").distinct()
+
+
+def _link_cell(cell: pa.Table, min_percent: int) -> pa.Table:
+    """Make each leading set the centre of a star over the others, and merge components as they link."""
+    leads, sets = cell["leads"].to_numpy(), cell["shingles"].combine_chunks()
+    strays, members = (Ragged.of_lists(sets.filter(side)) for side in (leads, ~leads))
+    labels = np.concatenate([cell["component"].to_numpy()[side] for side in (~leads, leads)])
+    index, links = SetIndex(members), []
+    for place, stray in enumerate(strays, start=len(members)):
+        common = index.intersection_sizes(stray)
+        similar = (100 + min_percent) * common >= min_percent * (len(stray) + members.lengths)
+        for other in np.setdiff1d(labels[: len(members)][similar], labels[place]):
+            links.append((labels[place], other))
+            labels[labels == other] = labels[place]
+    return pa.table(dict(zip("ab", np.array(links, dtype=np.int64).reshape(-1, 2).T)))
 
 
 def _sketch(batch: pa.RecordBatch, hasher: MinHasher) -> pa.RecordBatch:

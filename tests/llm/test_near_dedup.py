@@ -7,10 +7,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from duesight.llm import queries
+from duesight.llm.arrays import Ragged
 from duesight.llm.minhash import MinHasher
 from duesight.llm.near_dedup import drop_near_duplicates, group_near_duplicates
+from duesight.llm.set_index import SetIndex
 from tests.comparison import assert_same_rows, data_folder
 from tests.llm.samples import WORD, documents, edited, odd_rows, prose, supplied_rows
 
@@ -90,6 +94,22 @@ def test_links_that_the_first_star_misses_are_found(spark):
     assert sum(row.kept for row in found) == len(twins) > 2
 
 
+@pytest.mark.parametrize("block_shingles", [1_000_000, 5000])
+def test_a_family_on_the_edge_of_the_threshold(spark, monkeypatch, block_shingles):
+    monkeypatch.setattr("duesight.llm.near_dedup.BLOCK_SHINGLES", block_shingles)
+    original = prose(3, 50)
+    rows = [(seed, edited(original, seed, edits=seed % 3 + 1)) for seed in range(200)]
+    found = assert_matches_all_pairs(spark, rows)
+    assert 10 < sum(row.kept for row in found) < 150
+
+
+@given(st.lists(st.sets(st.integers(0, 9)), min_size=2, max_size=8))
+def test_the_index_counts_intersections(sets):
+    first, *others = (np.array(sorted(each), dtype=np.int64) for each in sets)
+    found = SetIndex(Ragged.of_arrays(others)).intersection_sizes(first)
+    assert found.tolist() == [len(sets[0] & other) for other in sets[1:]]
+
+
 def test_dropping_keeps_one_row_per_group(spark):
     text = prose(1, 100)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (7, None), (8, "")]
