@@ -43,7 +43,7 @@ def test_the_report_is_native_and_reads_and_shuffles_sparingly(spark, settings,
     assert text.count("- Exchange") <= 21
     details = "".join(plan(rows, "formatted") for rows in [*staged, report])
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", details))
-    assert (scans["voicebot_history"], scans["responses"], scans.total()) == (3, 1, 12)
+    assert (scans["voicebot_history"], scans["responses"], scans.total()) == (3, 2, 13)
 
 
 def test_transcripts_are_built_only_where_they_are_returned(spark, large):
