@@ -3,6 +3,8 @@
 Every run of three letters in the recognised texts votes for the labels that it occurs with. An
 unknown text takes the label with the most votes among its own runs. Texts are never compared with
 each other, so the work grows with their total length only.
+
+This recovers misspellings well. For a wholly new wording it is often wrong, so review what it proposes.
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def suggest_labels(classified: DataFrame, min_confidence: float = MIN_CONFIDENCE
 
 
 def predict_labels(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Add the likeliest ``label`` to each unknown text, and as ``confidence`` its share of the votes.
+    """Add the likeliest ``label`` to each unknown text, and as ``confidence`` its lead over the next.
 
     Both tables have ``text_key`` and ``context``; ``known`` also has ``label`` and ``attempts``.
     A text that shares no letters with a known one gets its context's usual label, at confidence 0.
@@ -72,12 +74,17 @@ def predict_labels(known: DataFrame, unknown: DataFrame) -> DataFrame:
         "text_id", "share", "total", "inline(votes)"
     )
     tallies = aggregate(cast, ["text_id", "label"], votes="bround(sum(share * weight / total), 12)")
-    winners = aggregate(tallies, ["text_id"], winner=first_by(["-votes"], ["label", "votes"]))
+    winners = aggregate(
+        tallies,
+        ["text_id"],
+        winner=first_by(["-votes"], ["label"]),
+        shares="sort_array(collect_list(votes), false)",
+    )
     return project(
         named.join(winners, "text_id", "left"),
         *unknown.columns,
         label="winner.label",
-        confidence="coalesce(bround(winner.votes, 4), 0)",
+        confidence="coalesce(bround(shares[0] - coalesce(get(shares, 1), 0), 4), 0)",
     )
 
 
