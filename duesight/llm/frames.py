@@ -18,7 +18,7 @@ DOCUMENT_KEY = {"id_order": ID_ORDER, "text_hash": "xxhash64(coalesce(text, ''))
 
 SLICE_ROWS = 256
 MAX_SLICED_KEYS = 20_000
-MAX_BROADCAST_KEYS = 100_000
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def require(condition: bool, message: str) -> None:
@@ -82,6 +82,7 @@ def salted_join(
 
     ``weights`` has each key's number of facts as ``weight``. The facts of a heavy key are dealt into
     slices by the expressions in ``salt``, and every slice gets a copy of the key's ``table`` rows.
+    A salt must not depend on the order of rows, so that a repeated task deals them alike.
     """
     sliced = slice_counts(weights, key)
 
@@ -93,11 +94,14 @@ def salted_join(
     return facts.join(table.hint(hint) if hint else table, [key, "slice_no"], how).drop("slice_no")
 
 
-def join_counts(facts: DataFrame, counts: DataFrame, key: str, *, salt: str, how: str) -> DataFrame:
-    """Join ``facts`` to a stored table of their own ``key_counts``, whose rows have a fixed width.
+def join_counts(
+    facts: DataFrame, counts: DataFrame, key: str, *, salt: str, how: str, row_bytes: str = "32"
+) -> DataFrame:
+    """Join ``facts`` to a table with one row per ``key``, whose ``weight`` counts the key's facts.
 
-    Few keys are broadcast, so that the facts are not shuffled; more go through ``salted_join``.
+    If its ``row_bytes`` add up to little, the table is broadcast and the facts are not shuffled.
+    Otherwise this is a ``salted_join``.
     """
-    if counts.count() <= MAX_BROADCAST_KEYS:
+    if (aggregate(counts, [], size=f"sum({row_bytes})").first().size or 0) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(counts), key, how)
     return salted_join(facts, counts, key, weights=counts, salt=salt, how=how)

@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from duesight.llm.frames import Carrier, salted_join
+from duesight.llm.frames import Carrier, join_counts, salted_join
 from duesight.llm.html_lines import text_lines
 from duesight.llm.runtime import Scratch, map_partitions, text_function
 from duesight.llm.urls import url_host, url_path
 from duesight.operators.relational import aggregate, derive, project, stack
 
-_VERSION = ["host", "path", "version"]
 _ADDRESS = "concat(host, path)"
+_FLAGS = pa.list_(pa.bool_())
 _LINES = pa.list_(pa.struct({"text": pa.string(), "certain": pa.bool_()}))
 
 
@@ -36,7 +36,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
     A page's neighbours are the paths before and after its own among those of its host. The one with
     the longer common prefix is tried first, or on a tie the earlier. A neighbour that shares
     ``copy_share`` of the page's characters is a copy and not a template, and is passed over. Pages
-    with one host and path are never compared; the one whose lines hash lowest stands for the path.
+    with one host and path are never compared; one of them, chosen by its lines, stands for the path.
 
     A page without a host or a neighbour is cleaned by its markup alone. Null, empty and broken HTML
     give what text they have, or ''. Every row is kept, whatever its id.
@@ -49,26 +49,22 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
         html="''",
         host=url_host("url"),
         path=url_path("url"),
-        version="xxhash64(lines)",
     )
-    parsed = Scratch(spark).save(parsed, "page-lines")
+    parsed = scratch.save(derive(parsed, version=f"concat({_ADDRESS}, '#', xxhash64(lines))"), "page-lines")
 
-    versions = project(
-        parsed.where("host <> '' AND size(lines) > 0"),
-        "host",
-        "path",
-        "version",
-        hashes="transform(lines, line -> xxhash64(line.text))",
-        lengths="transform(lines, line -> length(line.text))",
-        certain="lines.certain",
-    )
-    versions = scratch.save(versions.dropDuplicates(_VERSION), "page-versions")
     shared = map_partitions(
-        _with_neighbours(versions, scratch),
+        _with_neighbours(scratch.save(_versions(parsed), "page-versions"), scratch),
         partial(_find_shared_lines, copy_share=copy_share),
-        "host string, path string, version long, shared array<boolean>",
+        "version string, weight long, shared array<boolean>",
+    )
+    marked = join_counts(
+        parsed,
+        scratch.conclude(shared, "shared-lines", keep=parsed),
+        "version",
+        salt="spark_partition_id()",
+        how="left",
+        row_bytes="64 + octet_length(version) + size(shared)",
     )
-    marked = parsed.join(scratch.conclude(shared, "shared-lines"), _VERSION, "left")
     own = "filter(lines.text, (line, place) -> shared IS NULL OR NOT shared[place])"
     return carrier.finish(marked, text=f"array_join({own}, repeat(char(10), 2))").drop("html")
 
@@ -77,13 +73,26 @@ def _parse(html: pa.Array) -> pa.Array:
     return pa.array([text_lines(page or "") for page in html.to_pylist()], _LINES)
 
 
+def _versions(parsed: DataFrame) -> DataFrame:
+    """The outline of each different page at each path, with its number of copies as ``weight``."""
+    outline = {
+        "host": "host",
+        "path": "path",
+        "hashes": "transform(lines, line -> xxhash64(line.text))",
+        "lengths": "transform(lines, line -> length(line.text))",
+        "certain": "lines.certain",
+    }
+    pages = project(parsed.where("host <> '' AND size(lines) > 0"), "version", **outline)
+    return aggregate(pages, ["version"], weight="count(*)", **{name: f"first({name})" for name in outline})
+
+
 def _with_neighbours(versions: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the ``neighbours`` (path and line hashes) before and after each version's path.
 
     Paths are sorted into ranges, so a large host spans many tasks. Each range borrows the pages just
     beyond its two ends.
     """
-    paths = aggregate(versions, ["host", "path"], hashes="min_by(hashes, version)", weight="count(*)")
+    paths = aggregate(versions, ["host", "path"], hashes="min_by(hashes, version)", versions="count(*)")
     ranged = derive(paths.repartitionByRange("host", "path"), range_no="spark_partition_id()")
     ranged = scratch.save(ranged, "paths")
     page = "struct(path, hashes)"
@@ -95,17 +104,17 @@ def _with_neighbours(versions: DataFrame, scratch: Scratch) -> DataFrame:
     by_path = "OVER (PARTITION BY host, range_no ORDER BY path)"
     paired = project(
         stack([ranged, borrowed]),
-        "weight",
+        "versions",
         address=_ADDRESS,
         neighbours=f"array_compact(array(lag({page}) {by_path}, lead({page}) {by_path}))",
     )
     return salted_join(
         derive(versions, address=_ADDRESS),
-        paired.where("weight IS NOT NULL"),
+        paired.where("versions IS NOT NULL"),
         "address",
-        weights=derive(ranged, address=_ADDRESS),
+        weights=project(ranged, address=_ADDRESS, weight="versions"),
         salt="version",
-    ).drop("address", "weight")
+    ).drop("address", "versions")
 
 
 def _find_shared_lines(
@@ -113,7 +122,7 @@ def _find_shared_lines(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shared = [_template_lines(page, copy_share) for page in batch.to_pylist()]
-        flagged = batch.select(_VERSION).append_column("shared", pa.array(shared, pa.list_(pa.bool_())))
+        flagged = batch.select(["version", "weight"]).append_column("shared", pa.array(shared, _FLAGS))
         yield flagged.filter(pa.array([lines.any() for lines in shared], pa.bool_()))
 
 

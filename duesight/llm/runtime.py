@@ -7,7 +7,8 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from weakref import WeakSet
+from threading import Lock
+from weakref import WeakKeyDictionary, WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 import duesight
 from duesight.session import new_work_folder
+from duesight.sources.files import locate
 
 # Kernels get about this much text at a time, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_lock = Lock()
+_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 _supplied_contexts: WeakSet = WeakSet()
 
 
@@ -35,15 +39,15 @@ class Scratch:
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute ``rows`` once. Their shuffle files are freed as soon as the table is written."""
         path = new_work_folder(self._spark, name)
-        with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+        with _freeing_shuffles(self._spark):
             rows.write.parquet(path, compression="zstd")
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
 
-    def conclude(self, rows: DataFrame, name: str) -> DataFrame:
-        """Save ``rows``, and release every table that was saved before."""
-        earlier = list(self._paths)
+    def conclude(self, rows: DataFrame, name: str, keep: DataFrame | None = None) -> DataFrame:
+        """Save ``rows``, and release every table that was saved before, except ``keep``."""
+        earlier = [table for table in self._paths if table is not keep]
         table = self.save(rows, name)
         self.release(*earlier)
         return table
@@ -51,23 +55,22 @@ class Scratch:
     def release(self, *tables: DataFrame) -> None:
         """Delete tables that ``save`` returned and that no later step reads."""
         for table in tables:
-            file_system, path = _hadoop_path(self._spark, self._paths.pop(table))
+            file_system, path = locate(self._spark, self._paths.pop(table))
             file_system.delete(path, True)
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, for as long as any thread is inside."""
+    with _lock:
+        earlier = _earlier_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
-
-
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier.pop())
 
 
 def supply_package(spark: SparkSession) -> None:
@@ -80,7 +83,7 @@ def supply_package(spark: SparkSession) -> None:
         for module in sorted(source.rglob("*.py")):
             archive.write(module, module.relative_to(source.parent))
     location = f"{new_work_folder(spark, source.name)}.zip"
-    file_system, path = _hadoop_path(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(content.getvalue())

@@ -88,9 +88,8 @@ class TokenStore:
         with files.open_output_stream(f"{folder}/dictionary") as stream:
             stream.write(dictionary)
 
-        # The row number lets a range end within the copies of a much repeated row.
-        numbered = derive(rows, row_no="monotonically_increasing_id()")
-        ordered = numbered.repartitionByRange(*DOCUMENT_KEY, "row_no")
+        # A row's origin lets a range end within the copies of a much repeated row.
+        ordered = derive(rows, origin="spark_partition_id()").repartitionByRange(*DOCUMENT_KEY, "origin")
         frames = map_partitions(
             ordered.sortWithinPartitions(*DOCUMENT_KEY).select("doc_id", "text"),
             lambda batches: self._write_shard(batches, serializer),

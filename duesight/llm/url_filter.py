@@ -69,7 +69,7 @@ def filter_urls(
         derive(entries, listed="true"),
         "canonical",
         weights=key_counts(possible, "canonical"),
-        salt="monotonically_increasing_id()",
+        salt="spark_partition_id()",
         how="left",
         hint="shuffle_hash",
     )

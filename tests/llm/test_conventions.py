@@ -12,6 +12,7 @@ from duesight.llm.near_dedup import group_near_duplicates
 from duesight.llm.packing import pack_documents
 from duesight.llm.page_differencing import extract_main_text
 from duesight.llm.quality import judge_quality
+from duesight.llm.runtime import Scratch
 from duesight.llm.sanitisation import sanitise
 from duesight.llm.suffix_array_dedup import remove_repeated_bytes
 from duesight.llm.suffix_tree_dedup import remove_repeated_words
@@ -19,6 +20,7 @@ from duesight.llm.token_store import TokenStore
 from duesight.llm.tokenization import vocabulary_path
 from duesight.llm.url_filter import filter_urls
 from duesight.session import new_work_folder
+from duesight.sources.files import exists
 from tests.llm.samples import prose
 
 # Names that the operators use for their own working columns, and some awkward ones.
@@ -74,13 +76,24 @@ def test_clashing_columns_and_empty_tables(spark, name):
     assert (empty.dtypes, empty.collect()) == (judged.dtypes, [])
 
 
+def test_scratch_removes_only_its_own_tables_and_restores_the_session(spark):
+    scratch, rows = Scratch(spark), spark.range(3)
+    other, dropped, kept = (owner.save(rows, "test") for owner in (Scratch(spark), scratch, scratch))
+    result = scratch.conclude(dropped, "test", keep=kept)
+    stored = [exists(spark, table.inputFiles()[0]) for table in (other, dropped, kept, result)]
+    assert stored == [True, False, True, True]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_columns_may_repeat_or_differ_in_case(spark):
     carrier = Carrier(spark.sql("SELECT 'a' AS TEXT, 1 AS twin, 2 AS twin, 3 AS Kept"), "text")
     result = carrier.finish(carrier.rows, kept="upper(text)")
     assert (result.columns, result.first()) == (["TEXT", "twin", "twin", "kept"], ("a", 1, 2, "A"))
 
 
-@pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_words, group_near_duplicates, sanitise])
+@pytest.mark.parametrize(
+    "operator", [remove_repeated_bytes, remove_repeated_words, group_near_duplicates, sanitise]
+)
 def test_a_senseless_parameter_is_refused(spark, operator):
     with pytest.raises(InvalidRequestError):
         operator(one_row(spark), 0)
@@ -94,6 +107,6 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, setti
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 7500
 
-    for broadcast_keys in (0, 1000):
-        monkeypatch.setattr("duesight.llm.frames.MAX_BROADCAST_KEYS", broadcast_keys)
+    for broadcast_bytes in (0, 1000):
+        monkeypatch.setattr("duesight.llm.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
         assert join_counts(facts, counts.where("k < 5"), "k", salt="id", how="left_anti").count() == 14_940

@@ -35,7 +35,7 @@ SURVIVORS = {
 
 @pytest.fixture
 def folder(spark, tmp_path) -> str:
-    extra = {"n_chars": F.length("text").cast("long"), "kept": F.lit("mine"), "spans": F.lit(None).cast("int")}
+    extra = {"n_chars": F.length("text").cast("long"), "kept": F.lit("mine"), "spans": F.expr("int(NULL)")}
     documents(spark, ROWS).withColumns(extra).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, [(1, QUESTION)]).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)

@@ -17,7 +17,7 @@ from duesight.llm.page_differencing import common_subsequence, extract_main_text
 from tests.comparison import assert_same_rows, data_folder
 from tests.llm.samples import documents, prose, supplied_rows
 
-MARKUP = ["<p>", "</p>", "<div", ">", "</", "<!--", "<![", "]>", "<?", "&", "&#", "x", " ", "<script>", "<nav>"]
+MARKUP = [*"<p> </p> <div > </ <!-- <![ ]> <? & &# x <script> <nav>".split(), " "]
 
 
 def plain_page(template: str, *paragraphs: str) -> str:
@@ -90,7 +90,8 @@ def test_templates_go_and_articles_stay(spark):
     assert_same_rows(extracted(spark, pages), [(url, text) for url, _, text in pages])
 
 
-def test_neighbours_are_found_across_the_ranges_of_a_large_host(spark, settings):
+def test_neighbours_are_found_across_the_ranges_of_a_large_host(spark, settings, monkeypatch):
+    monkeypatch.setattr("duesight.llm.frames.MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
     pages = [
         (f"http://big.test/{folder}/{leaf}", plain_page(f"t{folder}", f"{folder}{leaf}"), f"{folder}{leaf}")

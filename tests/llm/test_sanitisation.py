@@ -53,7 +53,8 @@ def masked(text: str | None) -> str | None:
 
 
 def test_identifiers_match_plain_patterns(spark):
-    fragments = [*"@.-_+ (9a\n\U0001f600\ufeff", "a@b.c", "10.0.255.", "256", "007", "+1 555", "4111 1111 1111 1111"]
+    fragments = [*"@.-_+ (9a\n\U0001f600\ufeff", "a@b.c", "10.0.255.", "256", "007"]
+    fragments += ["+1 555", "4111 1111 1111 1111"]
     chance = random.Random(4)
     texts = [
         *("".join(chance.choices(fragments, k=chance.randrange(25))) for _ in range(1500)),

@@ -30,7 +30,7 @@ CASES = [
     ("https://example.org?/en/1", "example.org", "", None, False, "allow"),
     ("https://ok.org/listed", "ok.org", "/listed", "org/", True, "allow"),
     ("https://a.test/xyz", "a.test", "/xyz", "test/xyz", False, "block"),
-    ("ftp://WWW.bad.test:443//page/?a=1&utm_id=7&b=2#top", "www.bad.test:443", "//page/", None, True, "block"),
+    ("ftp://WWW.bad.test:443//page/?a=1&utm_id=7&b=2#x", "www.bad.test:443", "//page/", None, True, "block"),
     ("http://me@bad.test./folder/index.html", "me@bad.test.", "/folder/index.html", None, True, "block"),
     ("http://bad.test/page?a=1", "bad.test", "/page", None, False, "allow"),
     ("x://É.Test/a\nb://bad.test/", "É.test", "/a\nb://bad.test/", None, False, "allow"),
