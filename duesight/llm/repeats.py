@@ -33,8 +33,11 @@ from duesight.operators.relational import aggregate, derive, project
 
 SPANS = "array<struct<start: int, end: int>>"
 
-# One number for a place in the corpus: its text in the high bits and its position in the low ones.
-_PLACE = "shiftleft(xxhash64(text_no), 31) | first"
+# Facts about an anchor. The place of one of its runs, as the text's hash and then the position:
+HOME = "min(shiftleft(xxhash64(text_no), 31) | first)"
+# Whether all its runs read alike from their first symbol up to the anchor:
+SAME_LEAD = "min(lead) = max(lead)"
+
 _ANCHOR_BLOCK = 1 << 14
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -61,25 +64,27 @@ def distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def recurring_runs(
-    texts: DataFrame, symbols_of: Callable[[pa.Array], Ragged], window: int, scratch: Scratch
+    texts: DataFrame,
+    symbols_of: Callable[[pa.Array], Ragged],
+    window: int,
+    scratch: Scratch,
+    **anchor_facts: str,
 ) -> DataFrame:
     """The windows that may repeat, as runs of neighbours that share one occurrence of an anchor.
 
-    A run's windows start at the symbols ``first`` to ``last`` of text ``text_no``. The other columns
-    describe all runs of its anchor: ``weight`` is their number, ``home`` is the place of one of
-    them, and ``same_lead`` tells whether they all read alike from ``first`` up to the anchor.
+    A run's windows start at the symbols ``first`` to ``last`` of text ``text_no``. Its ``weight``
+    counts all runs of its anchor, and ``anchor_facts`` are further aggregates over those.
     """
     runs = map_texts(
         texts.select("text_no", "text"),
         partial(_anchor_runs, symbols_of=symbols_of, window=window),
         "anchor long, lead long, text_no long, first int, last int",
     )
-    anchors = aggregate(
-        runs, ["anchor"], weight="count(*)", home=f"min({_PLACE})", same_lead="min(lead) = max(lead)"
-    )
+    anchors = aggregate(runs, ["anchor"], weight="count(*)", **anchor_facts)
     recurring = scratch.save(anchors.where("weight > 1"), "anchors")
+    # Most runs match nothing, so they are looked up in a hash table rather than sorted.
     return salted_join(
-        runs.drop("lead"), recurring, "anchor", weights=recurring, salt="text_no, first"
+        runs, recurring, "anchor", weights=recurring, salt="text_no, first", hint="shuffle_hash"
     )
 
 

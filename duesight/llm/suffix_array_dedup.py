@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from duesight.llm.arrays import Ragged, bounds_of, gather, run_ends, run_starts, struct_lists
 from duesight.llm.difference_cover import suffix_array
 from duesight.llm.frames import DOCUMENT_KEY, Carrier, require, salted_join
-from duesight.llm.repeats import SPANS, cut_spans, distinct_texts, recurring_runs, with_spans
+from duesight.llm.repeats import HOME, SPANS, cut_spans, distinct_texts, recurring_runs, with_spans
 from duesight.llm.runtime import Scratch, map_partitions, map_texts, text_function, whole_groups
 from duesight.operators.relational import aggregate, derive, stack
 
@@ -59,7 +59,7 @@ def remove_repeated_bytes(
     require(shard_occurrences > 0, "shard_occurrences must be positive")
     carrier, scratch = Carrier(documents, "doc_id", "text"), Scratch(documents.sparkSession)
     texts = distinct_texts(carrier.rows, scratch)
-    runs = recurring_runs(texts, Ragged.of_bytes, min_bytes, scratch)
+    runs = recurring_runs(texts, Ragged.of_bytes, min_bytes, scratch, home=HOME)
     dealt = scratch.save(_deal_to_shards(runs, shard_occurrences), "runs")
     found = scratch.save(_search_shards(texts.join(dealt, "text_no"), min_bytes), "repeats")
     firsts = scratch.save(texts.drop("text"), "first-copies")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from duesight.llm.arrays import GOLDEN, Ragged, Words, bounds_of, covered, mix, ranges, struct_lists
 from duesight.llm.frames import Carrier, join_counts, key_counts, require
-from duesight.llm.repeats import SPANS, cut_spans, distinct_texts, recurring_runs, with_spans
+from duesight.llm.repeats import SAME_LEAD, SPANS, cut_spans, distinct_texts, recurring_runs, with_spans
 from duesight.llm.runtime import Scratch, map_partitions, map_texts, text_function, whole_groups
 from duesight.operators.relational import aggregate, derive, project, stack
 
@@ -53,7 +53,7 @@ def remove_repeated_words(
     require(group_suffixes > 0, "group_suffixes must be positive")
     carrier, scratch = Carrier(documents, "doc_id", "text"), Scratch(documents.sparkSession)
     texts = distinct_texts(carrier.rows, scratch)
-    runs = recurring_runs(texts, Words.of, min_words, scratch)
+    runs = recurring_runs(texts, Words.of, min_words, scratch, same_lead=SAME_LEAD)
     runs = aggregate(runs, ["text_no"], runs="collect_list(struct(first, last, same_lead))")
     runs = scratch.save(runs, "runs")
     passages = scratch.save(_passages(texts.join(runs, "text_no"), min_words), "passages")
