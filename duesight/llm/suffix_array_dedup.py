@@ -64,8 +64,7 @@ def remove_repeated_bytes(
     found = scratch.save(_search_shards(texts.join(dealt, "text_no"), min_bytes), "repeats")
     firsts = scratch.save(texts.drop("text"), "first-copies")
     scratch.release(texts, dealt)
-    spans = scratch.save(_settle_split_anchors(found), "spans")
-    scratch.release(found)
+    spans = scratch.conclude(_settle_split_anchors(found), "spans", keep=firsts)
 
     cut = text_function(
         documents.sparkSession,

@@ -59,8 +59,8 @@ def remove_repeated_words(
     passages = scratch.save(_passages(texts.join(runs, "text_no"), min_words), "passages")
     firsts = scratch.save(texts.drop("text"), "first-copies")
     scratch.release(texts, runs)
-    spans = scratch.save(_repeats(passages, _Paths(min_words), group_suffixes, scratch), "spans")
-    scratch.release(passages)
+    repeats = _repeats(passages, _Paths(min_words), group_suffixes, scratch)
+    spans = scratch.conclude(repeats, "spans", keep=firsts)
 
     cut = text_function(
         documents.sparkSession,
