@@ -27,9 +27,9 @@ from duesight.llm.arrays import Ragged, bounds_of, byte_class, gather, in_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Larger batches hold fewer distinct pieces per byte.
-ENCODE_BYTES = 4 << 20
-MEMO_BYTES = 32 << 20
+# Larger batches and a larger memo save time, and cost a worker many times their size in memory.
+ENCODE_BYTES = 2 << 20
+MEMO_BYTES = 16 << 20
 
 # Byte-level models spell a printable Latin-1 byte as itself, and the others from U+0100 on.
 _PRINTABLE = np.frombuffer(byte_class(rb"[\x21-\x7E\xA1-\xAC\xAE-\xFF]"), dtype=bool)
@@ -74,6 +74,7 @@ class Encoder:
     def encode(self, column: pa.Array, end_id: int) -> Ragged:
         """Each text's ids, followed by ``end_id``."""
         ids = self._encode_pieces(column) if self._by_piece else self._encode_whole(column)
+        pa.default_memory_pool().release_unused()
         return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), bounds_of(ids.lengths + 1))
 
     def _encode_whole(self, column: pa.Array) -> Ragged:
