@@ -31,35 +31,31 @@ _ENTRY_FIELDS = {
 _ENTRY_TYPE = "STRUCT<" + ", ".join(f"{n}: {kind}" for n, kind in _ENTRY_FIELDS.items()) + ">"
 
 
-def _keyed_lists(aliases: DataFrame, ranking: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both lists with their folded ``label_key``, and each alias with the key that it ranks as."""
-    return (
-        derive(aliases, label_key=folded("raw_disposition"), rank_key=folded("ranking_disposition")),
-        derive(ranking, label_key=folded("disposition")),
+def _keyed_lists(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Both lists in one, with their folded ``label_key`` and the key that each row ranks as."""
+    return derive(
+        stack([aliases, ranking]),
+        label_key=folded("coalesce(raw_disposition, disposition)"),
+        rank_key=folded("coalesce(ranking_disposition, disposition)"),
     )
 
 
-def label_entries(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
+def _label_entries(lists: DataFrame) -> DataFrame:
     """One row per folded label of either list: its ``entry``, and its rows in each list."""
+    best_entry = first_by([], ["rank_val", "category", "entry_no", "disposition"], "entry_no IS NOT NULL")
     per_key = aggregate(
-        stack(_keyed_lists(aliases, ranking)),
+        derive(lists, target=f"{best_entry} OVER (PARTITION BY rank_key)"),
         ["label_key"],
         alias_rows="count(alias_no)",
         ranking_rows="count(entry_no)",
-        alias=first_by(
-            ["alias_no"],
-            ["normalized_disposition", "ranking_disposition", "rank_key"],
-            where="alias_no IS NOT NULL",
-        ),
-        own=first_by([], ["rank_val", "category", "entry_no", "disposition"], "entry_no IS NOT NULL"),
+        alias="min_by(struct(normalized_disposition, ranking_disposition, target), alias_no)",
+        own="min_by(target, entry_no)",
         listed_label="min_by(disposition, entry_no)",
     )
-    targets = project(per_key, rank_key="label_key", target="own")
-    resolved = derive(per_key, rank_key="coalesce(alias.rank_key, label_key)")
     entry = """struct(alias.normalized_disposition, alias.ranking_disposition, target.disposition,
                       target.rank_val, target.category, listed_label, own.rank_val, own.category)"""
     return project(
-        resolved.join(targets, "rank_key", "left"),
+        derive(per_key, target="if(alias IS NULL, own, alias.target)"),
         "label_key",
         "alias_rows",
         "ranking_rows",
@@ -69,7 +65,7 @@ def label_entries(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
 
 def label_overview(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
     """How each listed label is shown and ranked, with its repeats, for whoever keeps the lists."""
-    return label_entries(aliases, ranking).selectExpr(
+    return _label_entries(_keyed_lists(aliases, ranking)).selectExpr(
         "label_key",
         "coalesce(entry.alias_label, entry.ranked_label) AS shown_label",
         "entry.rank_val",
@@ -85,11 +81,15 @@ class Labels:
     def __init__(
         self, aliases: DataFrame, ranking: DataFrame, max_inline: int = MAX_INLINE_LABELS
     ) -> None:
-        self._entries = label_entries(aliases, ranking).select("label_key", "entry")
-        as_json = project(self._entries, "label_key", json="to_json(map(label_key, entry))")
-        rows = as_json.limit(max_inline + 1).collect()
+        self._lists = _keyed_lists(aliases, ranking)
+        # One task resolves the first rows without any shuffle. If those are all, nothing more is needed.
+        first = _label_entries(self._lists.coalesce(1).limit(max_inline + 1))
+        rows = project(
+            first, "label_key", json="to_json(map(label_key, entry))", listed="alias_rows + ranking_rows"
+        ).collect()
         self._inline = None
-        if len(rows) <= max_inline and all(len(row.label_key) <= MAX_INLINE_LABEL_LENGTH for row in rows):
+        is_whole = sum(row.listed for row in rows) <= max_inline
+        if is_whole and all(len(row.label_key) <= MAX_INLINE_LABEL_LENGTH for row in rows):
             text = literal("{" + ",".join(row.json[1:-1] for row in sorted(rows)) + "}")
             self._inline = f"from_json({text}, 'MAP<STRING, {_ENTRY_TYPE}>', map('mode', 'FAILFAST'))"
 
@@ -101,6 +101,6 @@ class Labels:
         """Add the entry whose folded label is exactly ``key``."""
         if self._inline is not None:
             return derive_apart(rows, **{into: f"try_element_at({self._inline}, {key})"})
-        entries = project(self._entries, "label_key", **{into: "entry"})
+        entries = project(_label_entries(self._lists), "label_key", **{into: "entry"})
         keyed = derive(rows, label_key=key).drop(into)
         return lookup(keyed, entries, ["label_key"]).drop("label_key")
