@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from duesight.errors import DuesightError, InvalidRequestError
 from duesight.operators.paging import DEFAULT_PAGE_SIZE, page_of
+from duesight.plans.dialler import DiallingList
 from duesight.plans.extracts import ExtractSources, land_extracts
+from duesight.plans.link_audit import LinkAudit
 from duesight.plans.monthly import MonthlyReport
 from duesight.plans.report import generate_report
 from duesight.plans.scope import Scope
@@ -67,6 +69,14 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--bank", type=int, help="with --month: refresh only this bank and month")
     monthly.add_argument("--month", help="any day of the month, as YYYY-MM-DD")
     monthly.set_defaults(run=_maintain_monthly)
+
+    dial = commands.add_parser("dial", parents=[request], help="write the dialling list of the next day")
+    dial.add_argument("--output", required=True)
+    dial.set_defaults(run=_write_dialling_list)
+
+    audit = commands.add_parser("audit", parents=[source], help="quarantine wrongly linked rows")
+    audit.add_argument("--output", required=True)
+    audit.set_defaults(run=_audit_links)
     return parser
 
 
@@ -132,6 +142,14 @@ def _maintain_monthly(options: argparse.Namespace) -> None:
     print(report.location)
 
 
+def _write_dialling_list(options: argparse.Namespace) -> None:
+    print(DiallingList(_scope(options), options.output).publish())
+
+
+def _audit_links(options: argparse.Namespace) -> None:
+    print(LinkAudit(_sources(options), options.output).run())
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)

@@ -19,3 +19,7 @@ class MissingTableError(SourceError):
 
 class DataCheckError(DuesightError):
     """Data failed a check, such as the uniqueness of a key."""
+
+
+class EmptyReportError(DataCheckError):
+    """No account belongs in the requested report, so none is written."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from duesight.errors import InvalidRequestError
 from duesight.functions.values import identifier
@@ -15,15 +15,13 @@ DEFAULT_PAGE_SIZE = 100
 _POSITION_BITS = 33
 
 
-def number_pages(rows: DataFrame, key: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Add ``row_no``, ``page_no``, ``page_row`` and ``page_count`` in the order of a unique key.
+def number_rows(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
+    """``rows`` in an ``order`` without ties, with ``row_no`` counted from 1; and how many there are.
 
-    Rows are numbered within ranges of the key, and the sizes of the ranges, one number per
+    Rows are numbered within ranges of the order, and the sizes of the ranges, one number per
     partition, give each its offset. The checkpoint pins the ranges, which Spark draws by sampling.
     """
-    if page_size < 1:
-        raise InvalidRequestError(f"the page size must be at least 1, not {page_size}")
-    ranged = rows.repartitionByRange(key).sortWithinPartitions(key)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = checkpoint(derive(ranged, _place="monotonically_increasing_id()"))
     range_no = f"CAST(shiftright(_place, {_POSITION_BITS}) AS INT)"
     sizes = dict(aggregate(placed, [f"{range_no} AS range_no"], size="count(*)").collect())
@@ -33,11 +31,19 @@ def number_pages(rows: DataFrame, key: str, page_size: int = DEFAULT_PAGE_SIZE)
         offsets.append(offsets[-1] + sizes.get(number, 0))
     offset = f"array({', '.join(f'{rows_before}L' for rows_before in offsets)})[{range_no}]"
     numbered = derive(placed, row_no=f"{offset} + (_place & {2**_POSITION_BITS - 1}) + 1")
+    return numbered.drop("_place"), offsets[-1]
+
+
+def number_pages(rows: DataFrame, key: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Add ``row_no``, ``page_no``, ``page_row`` and ``page_count`` in the order of a unique key."""
+    if page_size < 1:
+        raise InvalidRequestError(f"the page size must be at least 1, not {page_size}")
+    numbered, row_count = number_rows(rows, key)
     return derive(
-        numbered.drop("_place"),
+        numbered,
         page_no=f"(row_no - 1) div {page_size} + 1",
         page_row=f"CAST((row_no - 1) % {page_size} + 1 AS INT)",
-        page_count=f"{-(-offsets[-1] // page_size)}L",
+        page_count=f"{-(-row_count // page_size)}L",
     )
 
 

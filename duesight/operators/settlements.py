@@ -6,49 +6,82 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from duesight.functions.ordering import first_by
+from duesight.functions.dates import day_of
+from duesight.functions.ordering import first_by, highest, newest, preferring
 from duesight.functions.values import literal
 from duesight.operators.attempts import NEWEST_ATTEMPT, channel_name
 from duesight.operators.calls import mentions_promise
 from duesight.operators.dispositions import RANKED_AS_DENIED
-from duesight.operators.relational import Measure, derive
+from duesight.operators.relational import aggregate, derive, project
 
-# How a loan under an active deal is shown, and how long a deal holds after it was agreed.
+# How a loan under an active deal is shown, and how long a spoken deal holds after it was agreed.
 SETTLEMENT_LABEL = "Settlement"
 SETTLEMENT_CATEGORY = "Positive"
 DEAL_DAYS = 15
+# The channel shown for a deal from the register.
+REGISTER = "Register"
 
 _AGREES = f"""connected_flag = 1 AND NOT {RANKED_AS_DENIED}
               AND contains(match_folded, 'SETTLEMENT') AND {mentions_promise('match_folded')}"""
 
-# Over classified attempts. A deal is agreed when a customer who was reached promises a settlement,
-# and withdrawn if they refuse to pay afterwards. A later agreement starts a new deal.
-LATEST_DEAL = Measure(
-    aggregates={
-        "deal": first_by([NEWEST_ATTEMPT, "channel_no", "createddate"], [], where=_AGREES),
-        "last_refusal": f"max(if({RANKED_AS_DENIED}, createddate, NULL))",
-    },
-    outputs={
-        "deal_date": "CAST(deal.createddate AS DATE)",
-        "deal_channel": channel_name("deal.channel_no"),
-        "deal_withdrawn": "coalesce(last_refusal > deal.createddate, false)",
-    },
-)
-
-
-def override_outcomes(loans: DataFrame, as_of: date, deal_days: int = DEAL_DAYS) -> DataFrame:
-    """Add each loan's ``deal_status`` on a day, and its outcome once an active deal is applied.
-
-    ``loans`` has a best outcome, and ``deal_date`` and ``deal_withdrawn`` from ``LATEST_DEAL`` or
-    from a register of deals.
+
+def registered_deals(register: DataFrame, loans: DataFrame, as_of: date) -> DataFrame:
+    """Each account's newest active deal on a day, or else its newest, with its ``deal_status``.
+
+    A deal may name any of the account's ``loans``. It is active from the day it was agreed through its
+    last valid day, if it has one, but no longer on the day it was withdrawn.
+    """
+    day = literal(as_of)
+    deals = derive(
+        register.where(f"{day_of('agreeddate')} <= {day}"),
+        status=f"""CASE WHEN {day_of('withdrawndate')} <= {day} THEN 'withdrawn'
+                        WHEN {day_of('validuntildate')} < {day} THEN 'expired' ELSE 'active' END""",
+    )
+    order = [preferring("status = 'active'"), newest("agreeddate"), highest("dealid")]
+    per_loan = aggregate(deals, ["loanmstid"], deal=first_by(order, ["agreeddate", "status"]))
+    return project(
+        aggregate(per_loan.join(loans, "loanmstid"), ["disbursementid"], deal="min(deal)"),
+        "disbursementid",
+        deal_date=day_of("deal.agreeddate"),
+        deal_channel=literal(REGISTER),
+        deal_status="deal.status",
+    )
+
+
+def spoken_deals(classified: DataFrame, as_of: date, deal_days: int = DEAL_DAYS) -> DataFrame:
+    """Each loan's newest deal in the classified attempts up to a day, with its ``deal_status`` then.
+
+    A deal is agreed when a customer who was reached promises a settlement, and withdrawn if they
+    refuse to pay afterwards. A later agreement starts a new deal.
+    """
+    loans = aggregate(
+        classified.where(f"{day_of('createddate')} <= {literal(as_of)}"),
+        ["loanmstid"],
+        deal=first_by([NEWEST_ATTEMPT, "channel_no", "createddate"], [], where=_AGREES),
+        last_refusal=f"max(if({RANKED_AS_DENIED}, createddate, NULL))",
+    )
+    agreed = day_of("deal.createddate")
+    return project(
+        loans.where("deal IS NOT NULL"),
+        "loanmstid",
+        deal_date=agreed,
+        deal_channel=channel_name("deal.channel_no"),
+        deal_status=f"""CASE WHEN last_refusal > deal.createddate THEN 'withdrawn'
+                             WHEN date_add({agreed}, {deal_days}) < {literal(as_of)} THEN 'expired'
+                             ELSE 'active' END""",
+    )
+
+
+def override_outcomes(accounts: DataFrame) -> DataFrame:
+    """Add each account's outcome once an active deal is applied. Without a deal its status is 'none'.
+
+    ``accounts`` has a best outcome, and the ``deal_status`` of ``registered_deals`` or ``spoken_deals``.
     """
-    status = f"""CASE WHEN deal_date IS NULL OR deal_date > {literal(as_of)} THEN 'none'
-                      WHEN deal_withdrawn THEN 'withdrawn'
-                      WHEN date_add(deal_date, {deal_days}) < {literal(as_of)} THEN 'expired'
-                      ELSE 'active' END"""
-    active = "deal_status = 'active'"
+    active = "deal_status <=> 'active'"
     return derive(
-        derive(loans, deal_status=status),
+        accounts,
+        deal_status="coalesce(deal_status, 'none')",
+        overridden=active,
         final_disposition=f"if({active}, {literal(SETTLEMENT_LABEL)}, best_disposition)",
         final_category=f"if({active}, {literal(SETTLEMENT_CATEGORY)}, best_category)",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,11 @@ def day_heading(day: date) -> str:
     return f"{day:%d}-{_MONTHS[day.month - 1]}-{day:%y}"
 
 
+def is_day_heading(name: str) -> bool:
+    """Whether a column's name is a ``day_heading``."""
+    return re.fullmatch(r"\d{1,2}-[A-Z][a-z]{2}-\d{2}", name) is not None
+
+
 def day_column(day: date) -> str:
     """The name of a day's column where it must be an identifier, such as ``day_01_jun_26``."""
     return "day_" + day_heading(day).replace("-", "_").lower()

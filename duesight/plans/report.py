@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duesight.errors import DataCheckError
+from duesight.errors import EmptyReportError
 from duesight.functions.text import in_single_quotes
 from duesight.functions.values import identifier
 from duesight.operators.indicators import CONTACT_TOTALS, with_engagement
@@ -90,7 +90,7 @@ def checked_report(scope: Scope) -> DataFrame:
     check_row_count(rows, accounts, "the report")
     if rows == 0:
         period = f"{scope.period.start} to {scope.period.end}"
-        raise DataCheckError(f"the report of bank {scope.request.bank} for {period} is empty")
+        raise EmptyReportError(f"the report of bank {scope.request.bank} for {period} is empty")
     return report
 
 

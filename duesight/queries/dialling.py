@@ -1,4 +1,4 @@
-"""Queries about contact patterns over all banks and dates."""
+"""Queries about contact patterns over all banks and dates, and about whom to call next."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duesight.analytics import contact_load, contacts, estimates, transitions
 from duesight.operators.attempts import CALL_CHANNELS, VOICE, read_attempts
+from duesight.operators.relational import stack
+from duesight.plans.dialler import DiallingList
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
 from duesight.request import ReportRequest
+from duesight.session import new_work_folder
 from duesight.sources.schemas import LOANS, RESPONSES
 
 
@@ -60,3 +63,10 @@ def approx_duration_quantiles(spark: SparkSession, data: Data) -> DataFrame:
 def approx_overdialled_loans(spark: SparkSession, data: Data) -> DataFrame:
     """The loans that take an outsized share of a channel's attempts."""
     return estimates.overdialled_loans(read_attempts(open_sources(spark, data)))
+
+
+def dialling_list(spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST) -> DataFrame:
+    """Write the dialler's feed for the day after the period, and return every account's decision."""
+    listing = DiallingList(open_scope(spark, data, request), new_work_folder(spark, "dialling"))
+    listing.publish()
+    return stack([listing.calls(), listing.held_back()])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from duesight.operators import outcomes, settlements
 from duesight.operators.attempts import BLAST, CHAT, VOICE
 from duesight.operators.dispositions import SOURCE_PRIORITY, SOURCE_QUEUE_ID
 from duesight.operators.relational import summarise
+from duesight.plans.deals import account_deals
 from duesight.plans.scope import Scope
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
 from duesight.request import ReportRequest
@@ -150,16 +150,12 @@ def settlement_override(
 ) -> DataFrame:
     """Each cohort account's best outcome, replaced if a settlement deal is active at period end.
 
-    Deals are read from what customers agreed to, in the period or early enough before it to hold.
+    Deals come from the register, or from what customers agreed to where the sources have none.
     """
     scope = open_scope(spark, data, request)
-    first_day = min(scope.period.start, scope.period.end - timedelta(settlements.DEAL_DAYS))
-    log = Scope(scope.sources, request.over(first_day, scope.period.end), scope.vocabulary).attempt_log()
-    best = outcomes.BEST_OUTCOME.only(scope.period.holds("createddate"))
-    loans = summarise(log, best, settlements.LATEST_DEAL)
-    accounts = scope.cohort.join(loans, "loanmstid", "left")
-    return settlements.override_outcomes(accounts, as_of=scope.period.end).selectExpr(
+    best = summarise(scope.attempt_log(), outcomes.BEST_OUTCOME)
+    accounts = scope.cohort.join(account_deals(scope), "disbursementid", "left")
+    return settlements.override_outcomes(accounts.join(best, "loanmstid", "left")).select(
         "disbursementid", "loanmstid", "best_disposition", "best_category", "deal_date",
-        "deal_channel", "deal_status", "deal_status = 'active' AS overridden",
-        "final_disposition", "final_category",
+        "deal_channel", "deal_status", "overridden", "final_disposition", "final_category",
     )

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from duesight.analytics import collections
+from duesight.analytics import balances, collections
+from duesight.operators.accounts import all_uploads
 from duesight.operators.attempts import read_attempts
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
-from duesight.request import ReportRequest
-from duesight.sources.schemas import PAYMENTS, RESPONSES
+from duesight.request import ReportRequest, as_date
+from duesight.sources.schemas import ARCHIVED_UPLOADS, LIVE_UPLOADS, PAYMENTS, RESPONSES
+
+LAST_OBSERVED_DAY = date(2026, 7, 5)
 
 
 def account_payments(
@@ -33,3 +38,17 @@ def payment_attribution(spark: SparkSession, data: Data) -> DataFrame:
     """Every payment with the last contact that reached the customer before it."""
     sources = open_sources(spark, data)
     return collections.attribute_payments(sources.read(PAYMENTS), read_attempts(sources))
+
+
+def balance_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """Each change of an account's balance between uploads, against the payments booked meanwhile."""
+    read = open_sources(spark, data).read
+    uploads = all_uploads(read(LIVE_UPLOADS), read(ARCHIVED_UPLOADS))
+    return balances.reconcile_balances(uploads, read(PAYMENTS))
+
+
+def recovery_curves(spark: SparkSession, data: Data, as_of: date | str = LAST_OBSERVED_DAY) -> DataFrame:
+    """How long the accounts of each bank and overdue pool take to make a first payment."""
+    read = open_sources(spark, data).read
+    uploads = all_uploads(read(LIVE_UPLOADS), read(ARCHIVED_UPLOADS))
+    return balances.recovery_curves(uploads, read(PAYMENTS), as_date(as_of))

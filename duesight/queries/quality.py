@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duesight.functions.values import literal
 from duesight.operators.attempts import CALL_CHANNELS, read_attempts
 from duesight.operators.dispositions import read_classified
+from duesight.operators.relational import derive, stack
+from duesight.plans.link_audit import AUDITED_TABLES, LinkAudit
 from duesight.quality import coverage, profiles
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
 from duesight.request import ReportRequest
 from duesight.rules.labels import label_overview
 from duesight.rules.vocabulary import Vocabulary
+from duesight.session import new_work_folder
 from duesight.sources.schemas import ALIASES, RANKING, RULES
 
 
@@ -61,3 +65,16 @@ def carrier_failure_codes(spark: SparkSession, data: Data) -> DataFrame:
     sources = open_sources(spark, data)
     calls = read_attempts(sources, CALL_CHANNELS)
     return coverage.carrier_failures(calls, sources.read(RULES))
+
+
+def source_link_audit(spark: SparkSession, data: Data) -> DataFrame:
+    """Quarantine the responses and payments that would credit the wrong customer, and return them."""
+    audit = LinkAudit(open_sources(spark, data), new_work_folder(spark, "audit"))
+    audit.run()
+    return stack(
+        derive(audit.quarantined(table), table_name=literal(table.name), row_time=table.time)
+        for table in AUDITED_TABLES
+    ).select(
+        "table_name", "loanmstid", "bankmstid", "row_time", "voicebotqueueid", "whatsappqueueid",
+        "status", "disbursementid", "collectedamt", "fault", "proposed_loanmstid",
+    )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.analytics import changes
-from duesight.functions.values import literal
+from duesight.errors import EmptyReportError
+from duesight.functions.values import identifier, literal
 from duesight.operators import paging, timeline
 from duesight.operators.attempts import CALL_CHANNELS
 from duesight.operators.calls import dial_totals
@@ -17,6 +21,7 @@ from duesight.operators.relational import Measure, enrich, project, stack, summa
 from duesight.operators.responses import PROMISE_COUNTS
 from duesight.plans import master
 from duesight.plans.extracts import land_extracts
+from duesight.plans.layout import report_schema
 from duesight.plans.monthly import MonthlyReport
 from duesight.plans.report import (
     WrittenReport,
@@ -28,11 +33,18 @@ from duesight.plans.report import (
 from duesight.plans.scope import Scope
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
 from duesight.request import ReportRequest
-from duesight.session import new_work_folder, run_concurrently
+from duesight.session import checkpoint, new_work_folder, run_concurrently
 from duesight.sources.formats import FORMATS
 
+logger = logging.getLogger(__name__)
+
 MID_MONTH_DAYS = DEFAULT_REQUEST.over("2026-06-15", "2026-06-17")
 FIRST_HALF_OF_MONTH = DEFAULT_REQUEST.over("2026-06-01", "2026-06-15")
+SCHEDULED_RUNS = (
+    DEFAULT_REQUEST,
+    DEFAULT_REQUEST.over("2026-07-01", "2026-07-05"),
+    DEFAULT_REQUEST.over("2026-08-01", "2026-08-31"),
+)
 
 
 def _work_path(spark: SparkSession, request: ReportRequest) -> str:
@@ -44,16 +56,31 @@ def _read_back(spark: SparkSession, written: WrittenReport) -> DataFrame:
     return written.read(spark).withColumnsRenamed(days)
 
 
-def _run_report(spark: SparkSession, data: Data, request: ReportRequest) -> DataFrame:
-    written = generate_report(
+def _publish(spark: SparkSession, data: Data, request: ReportRequest, path: str) -> WrittenReport:
+    return generate_report(
         open_sources(spark, data),
         request.period.start,
         request.period.end,
-        _work_path(spark, request),
+        path,
         bank=request.bank,
         policy=request.policy,
     )
-    return _read_back(spark, written)
+
+
+def _run_report(spark: SparkSession, data: Data, request: ReportRequest) -> DataFrame:
+    return _read_back(spark, _publish(spark, data, request, _work_path(spark, request)))
+
+
+def _as_found(report: DataFrame, run_no: int) -> DataFrame:
+    *_, last_day = filter(timeline.is_day_heading, report.columns)
+    return project(
+        report,
+        f"{run_no} AS run_no", "disbursementid", "overdueamount", "total_attempts",
+        "best_disposition", "prior_disposition", "total_collected",
+        column_count=str(len(report.columns)),
+        last_day_column=literal(last_day),
+        last_day_disposition=identifier(last_day),
+    )
 
 
 def collections_report(
@@ -111,6 +138,27 @@ def report_export(
     return stack(run_concurrently(spark, export, FORMATS))
 
 
+def report_publication(
+    spark: SparkSession, data: Data, requests: Sequence[ReportRequest] = SCHEDULED_RUNS
+) -> DataFrame:
+    """Publish one report after another to one path, and return what a plain reader finds after each.
+
+    An empty report is refused, so the reader then still finds the one before it, if there was one.
+    """
+    path = new_work_folder(spark, "report")
+    found = [_as_found(spark.createDataFrame([], report_schema(DEFAULT_REQUEST.period)).limit(0), 0)]
+    location = None
+    for run_no, request in enumerate(requests, start=1):
+        try:
+            location = _publish(spark, data, request, path).path
+        except EmptyReportError as error:
+            logger.warning("run %d published nothing: %s", run_no, error)
+        if location:
+            # The next run replaces these files, so their rows are read now.
+            found.append(checkpoint(_as_found(spark.read.parquet(location), run_no)))
+    return stack(found)
+
+
 def report_pages(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:

@@ -191,6 +191,21 @@ PAYMENTS = Table(
     time="collecteddate",
 )
 
+SETTLEMENT_DEALS = Table(
+    "settlement_deals",
+    {
+        "dealid": _ID,
+        "loanmstid": _ID,
+        "bankmstid": _ID,
+        "agreeddate": _TIME,
+        "validuntildate": _TIME,
+        "withdrawndate": _TIME,
+        "settlementamt": _MONEY,
+    },
+    time="agreeddate",
+    limited_by_period=False,
+)
+
 RULES = Table(
     "disposition_rules",
     {
@@ -235,3 +250,4 @@ SOURCE_TABLES = (
     PAYMENTS,
 )
 VOCABULARY_TABLES = (RULES, ALIASES, RANKING)
+ALL_TABLES = (*SOURCE_TABLES, SETTLEMENT_DEALS, *VOCABULARY_TABLES)

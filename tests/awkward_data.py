@@ -60,7 +60,7 @@ _FLAGS = (None, True, False)
 
 
 def awkward_tables(seed: int, loans: int = 120) -> dict[str, list[tuple]]:
-    """The rows of all twelve tables. The same seed gives the same rows."""
+    """The rows of all tables. The same seed gives the same rows."""
     rng = random.Random(seed)
     pick = rng.choice
     accounts = [None, "", " A1", "a1", "😀", "～", *(f"A{n}" for n in range(loans * 2 // 3))]
@@ -162,6 +162,10 @@ def awkward_tables(seed: int, loans: int = 120) -> dict[str, list[tuple]]:
         "disposition_ranking": [
             (n, pick(_LABELS), pick(ranks), pick(categories)) for n in rng.sample(range(99), 22)
         ],
+        "settlement_deals": [
+            (n, loan(), bank(), time(), pick([None, time()]), pick([None, None, time()]), pick(_AMOUNTS))
+            for n in range(loans)
+        ],
     }
 
 
@@ -172,8 +176,8 @@ def arrow_table(table: schemas.Table, rows: Iterable[tuple | Mapping]) -> pa.Tab
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple | Mapping]]) -> str:
-    """Write all twelve tables as Parquet; those that are not given are empty."""
+    """Write all tables as Parquet; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in (*schemas.SOURCE_TABLES, *schemas.VOCABULARY_TABLES):
+    for table in schemas.ALL_TABLES:
         pq.write_table(arrow_table(table, tables.get(table.name, [])), folder / f"{table.name}.parquet")
     return str(folder)

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 import duckdb
 from pyspark.sql import DataFrame
 
-from duesight.sources.schemas import SOURCE_TABLES, VOCABULARY_TABLES
+from duesight.sources.schemas import ALL_TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -21,7 +21,7 @@ def data_folder(name: str) -> str:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table in ``folder``."""
     connection = duckdb.connect()
-    for table in (*SOURCE_TABLES, *VOCABULARY_TABLES):
+    for table in ALL_TABLES:
         path = f"{folder}/{table.name}.parquet"
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")

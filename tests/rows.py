@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.rules.standard import standard_tables
-from duesight.sources.schemas import SOURCE_TABLES, Table
+from duesight.sources.schemas import SETTLEMENT_DEALS, SOURCE_TABLES, Table
 from duesight.sources.tables import FrameSources
 from tests.awkward_data import arrow_table
 
@@ -54,6 +54,10 @@ def payment(number: int, account: str, amount: str, **values) -> dict:
     return {"loanmstid": number, "disbursementid": account, **usual, **values}
 
 
+def deal(number: int, deal_id: int, **values) -> dict:
+    return {"dealid": deal_id, "loanmstid": number, "bankmstid": 53, "agreeddate": june(10), **values}
+
+
 def _contact(number: int) -> dict:
     return {"loanmstid": number, "bankmstid": 53, "createddate": june(10)}
 
@@ -68,6 +72,8 @@ def sources(spark: SparkSession, accounts: int = 0, **tables: list[dict]) -> Fra
     tables.setdefault("rawfile", [upload(f"A{number}") for number in numbers])
     tables.setdefault("loanmst", [loan(number, f"A{number}") for number in numbers])
     frames = {table.name: frame(spark, table, tables.get(table.name, [])) for table in SOURCE_TABLES}
+    if SETTLEMENT_DEALS.name in tables:
+        frames[SETTLEMENT_DEALS.name] = frame(spark, SETTLEMENT_DEALS, tables[SETTLEMENT_DEALS.name])
     return FrameSources(spark, {**frames, **standard_tables(spark)})
 
 

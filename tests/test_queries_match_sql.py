@@ -23,6 +23,8 @@ from duesight.queries import (
 from duesight.queries.definitions import definition
 from duesight.queries.inputs import DEFAULT_REQUEST, open_scope
 from duesight.rules.standard import standard_tables
+from duesight.sources.schemas import SOURCE_TABLES, VOCABULARY_TABLES
+from duesight.sources.tables import FrameSources, ParquetSources
 from tests.awkward_data import awkward_tables, write_tables
 from tests.comparison import assert_matches_sql, connect, data_folder
 
@@ -48,7 +50,8 @@ def test_on_awkward_tables(spark, awkward, name):
 @pytest.mark.parametrize(
     "name",
     ["source_profile", "source_extract", "filter_funnel", "join_row_count_check", "report_pages",
-     "borrower_groups", "branch_scorecard", "all_banks_monthly_report", "best_disposition"],
+     "borrower_groups", "branch_scorecard", "all_banks_monthly_report", "best_disposition",
+     "dialling_list", "source_link_audit", "balance_reconciliation", "recovery_curves"],
 )
 def test_on_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path, {})
@@ -56,7 +59,9 @@ def test_on_empty_tables(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["replied_after_send", "payment_attribution", "rolling_contact_load", "allocation_history"]
+    "name",
+    ["replied_after_send", "payment_attribution", "rolling_contact_load", "allocation_history",
+     "balance_reconciliation"],
 )
 def test_ordered_queries_however_keys_are_spread(spark, awkward, hot_keys, name):
     assert_matches_sql(QUERIES[name](spark, awkward), definition(name), awkward)
@@ -69,6 +74,14 @@ def test_the_standard_vocabulary_acts_like_stored_rule_tables(spark, awkward, tm
     assert_matches_sql(best, definition("best_disposition"), folder)
 
 
+def test_settlement_override_without_a_register(spark, awkward):
+    for folder in (awkward, data_folder("sf0.01")):
+        read = ParquetSources(spark, folder).read
+        frames = {table.name: read(table) for table in (*SOURCE_TABLES, *VOCABULARY_TABLES)}
+        found = outcomes.settlement_override(spark, FrameSources(spark, frames))
+        assert assert_matches_sql(found, definition("spoken_deal_override"), folder) > 0
+
+
 def test_all_columns_of_the_master(spark, awkward):
     master = account_master(open_scope(spark, awkward, DEFAULT_REQUEST))
     sql = definition("full_master")
