@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -96,11 +96,19 @@ class Scope:
 
     def classified_by_text(self, channel: Channel) -> DataFrame:
         """A channel's attempts, classified without regard to responses."""
-        if channel not in self._classified:
-            rows = self.attempts(channel)
-            self._classified[channel] = dispositions.classify(rows, channel, self.vocabulary)
+        self._classify([channel])
         return self._classified[channel]
 
+    def _classify(self, channels: Sequence[Channel]) -> None:
+        """Plan the channels that are still missing. Their logs are opened while the vocabulary is read."""
+        if not (missing := [channel for channel in channels if channel not in self._classified]):
+            return
+        spark, vocabulary = self.sources.spark, self.vocabulary
+        openers = (partial(self.attempts, channel) for channel in missing)
+        _, _, *logs = run_together(spark, lambda: vocabulary.labels, lambda: vocabulary.rules, *openers)
+        planners = (partial(dispositions.classify, *pair, vocabulary) for pair in zip(logs, missing))
+        self._classified.update(zip(missing, run_together(spark, *planners)))
+
     def classified(self, channel: Channel) -> DataFrame:
         """A channel's classified attempts, which heed responses if the policy asks."""
         if self.policy.response_aware and channel is VOICE:
@@ -111,8 +119,9 @@ class Scope:
             return dispositions.classify_answered_messages(messages, self.vocabulary)
         return self.classified_by_text(channel)
 
-    def attempt_log(self, channels: Iterable[Channel] = CHANNELS) -> DataFrame:
+    def attempt_log(self, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
         """The classified attempts on ``channels`` in one log."""
+        self._classify(channels)
         return stack(self.classified(channel) for channel in channels)
 
     @cached_property

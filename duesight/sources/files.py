@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from duesight.errors import DuesightError
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of ``location``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -39,13 +45,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise DuesightError(f"cannot move {source} to {target}")
 
 
-def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
-    """The column names in one Parquet file's footer. Unlike schema inference, this starts no job."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
-    parquet = jvm.org.apache.parquet.hadoop
-    reader = parquet.ParquetFileReader.open(
-        parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+def stored_columns(scan: DataFrame) -> list[str] | None:
+    """The column names in the footer of a Parquet scan's first file, or None if it has no file.
+
+    Unlike schema inference this starts no job, and the list of the other files stays in the JVM.
+    """
+    files = scan._jdf.inputFiles()
+    if len(files) == 0:
+        return None
+    java, settings = partial(_java_class, scan.sparkSession), scan.sparkSession._jsc.hadoopConfiguration()
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
+    # Without options, the reader would parse Hadoop's configuration files anew.
+    reader = java("org.apache.parquet.hadoop.ParquetFileReader").open(
+        java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings),
+        java("org.apache.parquet.HadoopReadOptions").builder(settings).build(),
     )
     try:
         schema = reader.getFileMetaData().getSchema()

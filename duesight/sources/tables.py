@@ -12,7 +12,7 @@ from duesight.errors import MissingTableError
 from duesight.functions.values import identifier, literal
 from duesight.request import Period
 from duesight.sources.conform import conform
-from duesight.sources.files import parquet_columns
+from duesight.sources.files import stored_columns
 from duesight.sources.schemas import Table
 
 
@@ -94,8 +94,7 @@ class ParquetSources(LakeSources):
             raise
         # The declared schema spares a job to infer one, but would read an absent column as nulls.
         expected = {name for name in table.columns if name not in table.optional} | {*table.spellings}
-        samples = (parquet_columns(self.spark, file) for file in declared.inputFiles()[:1])
-        if self.drifted or any(expected - {*map(str.lower, names)} for names in samples):
+        if self.drifted or expected - {*map(str.lower, stored_columns(declared) or expected)}:
             return self.spark.read.parquet(path)
         return declared
 
