@@ -20,6 +20,5 @@ WITH entries AS (
            paid, censored
     FROM counted
 )
-SELECT *, list_reduce(list(1 - paid / at_risk) OVER (PARTITION BY bankmstid, pool ORDER BY day_no),
-                      (share, factor) -> share * factor) AS unpaid_share
+SELECT *, product(1 - paid / at_risk) OVER (PARTITION BY bankmstid, pool ORDER BY day_no) AS unpaid_share
 FROM risks
