@@ -17,15 +17,14 @@ from duesight.operators.dispositions import (
     response_label,
     rule_duration,
 )
-from duesight.operators.relational import Measure, derive, lookup, project, stack
-from duesight.operators.responses import QUEUE
+from duesight.operators.relational import Measure, derive, project, stack
 from duesight.request import Policy
+from duesight.rules.labels import Labels
 from duesight.rules.matching import Rules, prepare_text
-from duesight.rules.vocabulary import Vocabulary
 
 _OUTCOME = ["prior_rank", "prior_disposition", "prior_category"]
 
-# Over ``ranked_attempts``: a loan's best-ranked outcome.
+# Over ``with_prior_outcome``: a loan's best-ranked outcome.
 PRIOR_BEST_OUTCOME = Measure(
     rows="prior_rank IS NOT NULL",
     aggregates={"prior_best": first_by([], _OUTCOME)},
@@ -55,36 +54,31 @@ def _call_outcomes(calls: DataFrame, rules: Rules, policy: Policy) -> DataFrame:
         by_text=f"if(match_folded = '', {silence}, coalesce(rule_label, text))",
         channel_no=str(VOICE.number),
         queue_id=VOICE.queue_column,
-        trusted=f"callduration > {literal(policy.trusted_call_seconds)}",
+        heeds_response=f"callduration > {literal(policy.trusted_call_seconds)}",
     )
 
 
-def ranked_attempts(
-    calls: DataFrame,
-    messages: DataFrame,
-    flags: DataFrame,
-    vocabulary: Vocabulary,
-    policy: Policy,
-) -> DataFrame:
-    """The outcome of each of ``prior_calls`` and ``prior_messages``, given ``response_flags``."""
+def text_outcomes(calls: DataFrame, messages: DataFrame, rules: Rules, policy: Policy) -> DataFrame:
+    """Each of ``prior_calls`` and ``prior_messages`` with its queue id and its outcome ``by_text``."""
     sent = project(
         messages,
         "loanmstid",
         by_text="'No Answer'",
         channel_no=str(CHAT.number),
         queue_id=CHAT.queue_column,
-        trusted="true",
+        heeds_response="true",
     )
-    flags = flags.select(*QUEUE, "has_paid", "has_denied", "has_ptp")
+    return stack([_call_outcomes(calls, rules, policy), sent])
+
+
+def with_prior_outcome(rows: DataFrame, labels: Labels) -> DataFrame:
+    """Rank the ``text_outcomes`` among ``rows``, which carry their response flags. Others get no rank."""
     by_response = f"if({CHAT.rows}, {response_label(CHAT_PROMISE)}, {response_label('PTP')})"
-    results = derive(
-        lookup(stack([_call_outcomes(calls, vocabulary.rules, policy), sent]), flags, QUEUE),
-        raw_result=f"coalesce(if(trusted, {by_response}, NULL), by_text)",
-    )
+    results = derive(rows, raw_result=f"coalesce(if(heeds_response, {by_response}, NULL), by_text)")
     return project(
-        look_up_result(results, vocabulary.labels),
-        "loanmstid",
-        prior_rank=f"coalesce(entry.rank_val, {literal(UNRANKED)})",
+        look_up_result(results, labels),
+        *rows.columns,
+        prior_rank=f"if(by_text IS NULL, NULL, coalesce(entry.rank_val, {literal(UNRANKED)}))",
         prior_disposition=(
             f"if({RANKED_AS_DENIED}, 'Refused to Pay', coalesce(entry.alias_label, raw_result))"
         ),

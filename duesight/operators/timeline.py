@@ -44,26 +44,34 @@ OUTCOMES_BY_DAY = Measure(
     outputs={"outcome_by_day": "map_from_entries(called_days)"},
 )
 
+# Over one of ``calling_days`` that has the ``QUEUE_LABEL`` of its ``queue_id``.
+DAY_OUTCOME = """coalesce(if(last_call.queue_id IS NULL, NULL, queue_label),
+                          if(last_call.connected, 'No Response', 'No Communication'))"""
 
-def daily_outcomes(calls: DataFrame, queues: DataFrame) -> DataFrame:
-    """One row per loan and calling day, whose ``disposition`` is the last call's ``QUEUE_LABEL``.
 
-    Of calls at the same time, one without a queue id counts as the last. The other columns of
-    ``queues`` are added for the newest call's highest queue id.
+def calling_days(calls: DataFrame) -> DataFrame:
+    """One row per loan and calling day, with its ``last_call`` and its newest call's highest queue id.
+
+    Of calls at the same time, one without a queue id counts as the last.
     """
     order = [NEWEST_ATTEMPT, highest("queue_id", nulls_first=True), preferring("connected")]
-    days = aggregate(
+    return aggregate(
         calls,
         ["loanmstid", "attempt_date AS call_date"],
         last_call=first_by([*order, "queue_id", "connected"], []),
         queue_id=f"{first_by([NEWEST_ATTEMPT, highest('queue_id'), 'queue_id'], [])}.queue_id",
     )
-    label = "if(last_call.queue_id IS NULL, NULL, queue_label)"
-    return derive(
-        lookup(days, queues, ["queue_id"]),
+
+
+def daily_outcomes(calls: DataFrame, queue_labels: DataFrame) -> DataFrame:
+    """One row per loan and calling day, whose ``disposition`` is the last call's ``QUEUE_LABEL``."""
+    return project(
+        lookup(calling_days(calls), queue_labels, ["queue_id"]),
+        "loanmstid",
+        "call_date",
         voicebotqueueid="last_call.queue_id",
-        disposition=f"coalesce({label}, if(last_call.connected, 'No Response', 'No Communication'))",
-    ).drop("last_call", "queue_id", "queue_label")
+        disposition=DAY_OUTCOME,
+    )
 
 
 def outcome_on(day: date) -> str:

@@ -81,7 +81,7 @@ def attempt_features(scope: Scope) -> DataFrame:
 def history_features(scope: StagedScope) -> DataFrame:
     """Each loan's responses, prior outcome and calling days, from one aggregation."""
     return summarise(
-        stack([scope.period_responses, scope.prior_attempts, scope.daily_outcomes]),
+        scope.history,
         LATEST_RESPONSES.only("status IS NOT NULL"),
         PROMISE_COUNTS,
         PRIOR_BEST_OUTCOME,

@@ -160,11 +160,15 @@ class Scope:
             return messages
         return responses.with_response_flags(messages, self.chat_flags)
 
+    @cached_property
+    def dated_responses(self) -> DataFrame:
+        """The valid responses that are dated in the period."""
+        return self.responses.where(self.period.holds("responsedatetime"))
+
     @cached_property
     def period_responses(self) -> DataFrame:
-        """The trustworthy responses that are dated in the period."""
-        dated = self.responses.where(self.period.holds("responsedatetime"))
-        return responses.without_short_calls(dated, self.queue_facts)
+        """The trustworthy ones of the ``dated_responses``."""
+        return responses.without_short_calls(self.dated_responses, self.queue_facts)
 
     @cached_property
     def customer_lines(self) -> DataFrame:
@@ -198,15 +202,20 @@ class Scope:
 
     @cached_property
     def prior_attempts(self) -> DataFrame:
-        """The outcome of each attempt of the prior period."""
-        return prior.ranked_attempts(
-            self.prior_calls, self.prior_messages, self.response_flags, self.vocabulary, self.policy
-        )
+        """Each attempt of the prior period, with the outcome that its text gives it."""
+        return prior.text_outcomes(self.prior_calls, self.prior_messages, self.vocabulary.rules, self.policy)
 
     @cached_property
     def prior_outcomes(self) -> DataFrame:
         """Each loan's best outcome of the prior period."""
-        return summarise(self.prior_attempts, prior.PRIOR_BEST_OUTCOME)
+        labels, attempted, flags = run_together(
+            self.sources.spark,
+            lambda: self.vocabulary.labels,
+            lambda: self.prior_attempts,
+            lambda: self.response_flags,
+        )
+        ranked = prior.with_prior_outcome(lookup(attempted, flags, responses.QUEUE), labels)
+        return summarise(ranked, prior.PRIOR_BEST_OUTCOME)
 
     @cached_property
     def queue_labels(self) -> DataFrame:
@@ -267,10 +276,18 @@ class StagedScope(Scope):
         return self.queue_facts.where("has_paid IS NOT NULL").drop("trusted", "queue_label")
 
     @cached_property
-    def daily_outcomes(self) -> DataFrame:
-        """One voice outcome per loan and calling day, with the ``queue_facts`` of its newest call."""
-        queues = responses.of_channel(self.queue_facts, VOICE)
+    def history(self) -> DataFrame:
+        """The ``period_responses``, the ranked prior attempts and the ``daily_outcomes`` in one table.
+
+        All three depend on the facts about their queue ids, so they are stacked first and share one join.
+        """
+        voice, facts = str(VOICE.number), self.queue_facts
         if self.policy.response_aware:
             # These labels depend on the facts, and so could not be computed with them.
-            queues = queues.drop("queue_label").join(self.queue_labels, "queue_id", "left")
-        return timeline.daily_outcomes(self.cohort_calls, queues)
+            labels = derive(self.queue_labels, channel_no=voice)
+            facts = facts.drop("queue_label").join(labels, list(responses.QUEUE), "left")
+        answers = derive(self.dated_responses, channel_no=voice, queue_id=VOICE.queue_column)
+        days = derive(timeline.calling_days(self.cohort_calls), channel_no=voice)
+        rows = lookup(stack([answers, self.prior_attempts, days]), facts, responses.QUEUE)
+        rows = derive(rows.where("status IS NULL OR trusted IS NOT FALSE"), disposition=timeline.DAY_OUTCOME)
+        return prior.with_prior_outcome(rows, self.vocabulary.labels)

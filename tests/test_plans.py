@@ -40,7 +40,7 @@ def test_the_report_is_native_and_reads_and_shuffles_sparingly(spark, settings,
     report = build_report(open_scope(spark, large, DEFAULT_REQUEST))
     text = "".join(map(plan, [*staged, report]))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", text)
-    assert text.count("- Exchange") <= 21
+    assert text.count("- Exchange") <= 17
     details = "".join(plan(rows, "formatted") for rows in [*staged, report])
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", details))
     assert (scans["voicebot_history"], scans["responses"], scans.total()) == (3, 2, 13)
