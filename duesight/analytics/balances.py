@@ -54,7 +54,8 @@ def reconcile_balances(uploads: DataFrame, payments: DataFrame) -> DataFrame:
         collected="CAST(amount - opening.amount AS DECIMAL(28, 2))",
         unexplained="CAST(stated - opening.stated + amount - opening.amount AS DECIMAL(28, 2))",
     )
-    verdict = "CASE WHEN unexplained = 0 THEN 'balanced' WHEN unexplained > 0 THEN 'too_high' ELSE 'too_low' END"
+    verdict = """CASE WHEN unexplained = 0 THEN 'balanced'
+                      WHEN unexplained > 0 THEN 'too_high' ELSE 'too_low' END"""
     return derive(changes, verdict=verdict)
 
 
