@@ -9,4 +9,5 @@ The operators share these conventions:
   columns. An input column that has a result's name is replaced.
 - An empty table gives an empty result with the usual columns.
 - Intermediate tables go to the folder under ``spark.checkpoint.dir``, so they outlive any executor.
+  Those made inside ``with Scratch(spark):`` are deleted when it ends.
 """

@@ -14,7 +14,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -172,7 +172,7 @@ def fingerprints(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     content = eight_byte_view(values)
 
     def hash_chunks(offsets: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        chunks = content[offsets] & _LOW_BYTES.take(remaining, mode="clip")
+        chunks = content[offsets] & LOW_BYTES.take(remaining, mode="clip")
         return mix(mix(chunks) + remaining.view(np.uint64))
 
     offsets, sizes = starts * values.itemsize, lengths * values.itemsize
@@ -191,7 +191,7 @@ def window_fingerprints(values: np.ndarray, starts: np.ndarray, length: int) ->
     content, offsets = eight_byte_view(values), starts * values.itemsize
     hashes = np.zeros(len(starts), dtype=np.uint64)
     for offset in range(0, size, 8):
-        chunks = content[offset:][offsets] & _LOW_BYTES[min(size - offset, 8)]
+        chunks = content[offset:][offsets] & LOW_BYTES[min(size - offset, 8)]
         hashes = mix(hashes + chunks + GOLDEN)
     return hashes
 

@@ -40,12 +40,18 @@ class Carrier:
         }
         self.rows = table.toDF(*self._names)
 
+    def name_of(self, column: str) -> str:
+        """What the table's ``column`` is called in ``rows``."""
+        found = [neutral for neutral, name in self._names.items() if name.lower() == column.lower()]
+        require(len(found) == 1, f"the table must have exactly one column {column}")
+        return found[0]
+
     def finish(self, rows: DataFrame, /, **results: str) -> DataFrame:
         """The table's columns from ``rows``, then ``results``, which replace their namesakes."""
         kept = [
             f"{neutral} AS {identifier(name)}"
             for neutral, name in self._names.items()
-            if name.lower() not in results
+            if name.lower() not in map(str.lower, results)
         ]
         return project(rows, *kept, **results)
 

@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from threading import Lock
 from weakref import WeakKeyDictionary, WeakSet
@@ -27,14 +28,31 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _lock = Lock()
 _earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 _supplied_contexts: WeakSet = WeakSet()
+_owner: ContextVar[Scratch | None] = ContextVar("scratch_owner", default=None)
 
 
 class Scratch:
-    """The intermediate tables of one operator call, kept in the cluster's shared folder."""
+    """The intermediate tables of one operator call, kept in the cluster's shared folder.
+
+    A result still reads the last of them. To free those too, call the operators and write their results
+    inside ``with Scratch(spark):``, which on leaving deletes all tables that were saved inside.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._paths: dict[DataFrame, str] = {}
+        self._inner: list[Scratch] = []
+        if owner := _owner.get():
+            owner._inner.append(self)
+
+    def __enter__(self) -> Scratch:
+        self._outside = _owner.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _owner.reset(self._outside)
+        for scratch in (*self._inner, self):
+            scratch.release(*scratch._paths)
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute ``rows`` once. Their shuffle files are freed as soon as the table is written."""
@@ -132,12 +150,12 @@ def map_texts(
 
 
 def text_function(
-    spark: SparkSession, kernel: Callable[..., pa.Array], returns: str
+    spark: SparkSession, kernel: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """``kernel`` as a column function. Its first argument is a text, by which batches are sliced."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        parts = text_slices(columns[0], SLICE_BYTES)
+        parts = text_slices(columns[0], slice_bytes)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
     supply_package(spark)
