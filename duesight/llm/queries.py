@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder of ``documents``, ``pages`` and ``benchmark`` Parquet tables.
+"""Ready-made jobs over a folder of ``documents``, ``pages``, ``benchmark`` and ``labels`` Parquet tables.
 
 Each applies one operator to a whole table and reports counts and digests in place of the bulky
 output, so that two runs can be compared cheaply.
@@ -9,17 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.llm.decontamination import find_contamination
+from duesight.llm.filter_audit import audit_orders, judge_by_filters
+from duesight.llm.frames import Carrier
 from duesight.llm.identifiers import KINDS
 from duesight.llm.near_dedup import group_near_duplicates
 from duesight.llm.packing import pack_documents
 from duesight.llm.page_differencing import extract_main_text
+from duesight.llm.periodic_runs import find_periodic_runs
 from duesight.llm.quality import judge_quality
 from duesight.llm.sanitisation import sanitise
 from duesight.llm.suffix_array_dedup import remove_repeated_bytes
 from duesight.llm.suffix_tree_dedup import remove_repeated_words
 from duesight.llm.token_store import TokenStore
 from duesight.llm.tokenization import vocabulary_path
-from duesight.operators.relational import project
+from duesight.operators.relational import aggregate, derive, lookup, project
 from duesight.session import new_work_folder
 
 PACKED_END_ID = 2
@@ -123,3 +126,38 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         base_sha256=f"sha2({listed(identifiers)}, 256)",
         spans=listed("spans"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the five standard filters remove from each language, at every step of all 120 orders.
+
+    A document with several rows in ``labels`` is good, or toxic, if any of them says so.
+    """
+    documents = Carrier(read_table(spark, folder, "documents"), "doc_id", "text", "lang").rows
+    labels = aggregate(
+        read_table(spark, folder, "labels"), ["doc_id"], good="bool_or(quality = 1)", bad="bool_or(toxic = 1)"
+    )
+    judged = judge_by_filters(documents).select("doc_id", "lang", "failed")
+    losses = {"good_lost": "good", "toxic_lost": "bad"}
+    return audit_orders(lookup(judged, labels, ["doc_id"]), part="lang", losses=losses)
+
+
+def run_summaries(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the run that repeats most often, and two digests.
+
+    Of runs that repeat equally often the first is shown, and without a run its four columns are null.
+    """
+    repeats_more = "run.length * best.period > best.length * run.period"
+    best = f"aggregate(runs, get(runs, 0), (best, run) -> if({repeats_more}, run, best))"
+    line = "run -> concat(concat_ws(',', run.start, run.length, run.period), char(10))"
+    return project(
+        derive(find_periodic_runs(documents.select("doc_id", "text")), best=best),
+        "doc_id",
+        n_runs="cast(size(runs) AS bigint)",
+        start="best.start",
+        length="best.length",
+        period="best.period",
+        exponent_milli="1000 * best.length div best.period",
+        runs_sha256=f"sha2(array_join(transform(runs, {line}), ''), 256)",
+        collapsed_sha256="sha2(collapsed_text, 256)",
+    )

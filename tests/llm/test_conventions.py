@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from duesight import InvalidRequestError
 from duesight.llm.decontamination import find_contamination
+from duesight.llm.filter_audit import audit_orders, judge_by_filters
 from duesight.llm.frames import Carrier, join_counts, key_counts, salted_join
 from duesight.llm.near_dedup import group_near_duplicates
+from duesight.llm.order_minhash import fingerprint_texts
 from duesight.llm.packing import pack_documents
 from duesight.llm.page_differencing import extract_main_text
+from duesight.llm.periodic_runs import find_periodic_runs
 from duesight.llm.quality import judge_quality
 from duesight.llm.runtime import Scratch
 from duesight.llm.sanitisation import sanitise
@@ -27,6 +30,7 @@ from tests.llm.samples import prose
 CLASHING = """
     id_order text_hash text_no copied cut digest first node weight slices slice_no canonical
     possible lines version shared statistics risky row_no piece_no carried_0 a.b `c`
+    symbols kmers numbered ring_0 signature counts first_id fails own found
 """.split()
 
 
@@ -46,6 +50,10 @@ OPERATORS = {
     "quality": (judge_quality, "quality", True),
     "main text": (extract_main_text, "text", True),
     "personal data": (sanitise, "spans", True),
+    "fingerprints": (fingerprint_texts, "fingerprint", True),
+    "filters": (judge_by_filters, "failed", True),
+    "filter audit": (lambda table: audit_orders(judge_by_filters(table), ["A"]), "removed", False),
+    "periodic runs": (find_periodic_runs, "runs", True),
     "packing": (lambda table: pack_documents(table, vocabulary_path(), 2), "length", False),
     "token store": (stored_and_read, "start", False),
 }
@@ -85,6 +93,15 @@ def test_scratch_removes_only_its_own_tables_and_restores_the_session(spark):
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
 
 
+def test_a_caller_can_free_the_tables_that_a_result_reads(spark):
+    outside = Scratch(spark).save(one_row(spark), "test")
+    with Scratch(spark):
+        packed = pack_documents(outside, vocabulary_path(), 2)
+        files = packed.inputFiles()
+        assert files and packed.count() == 1
+    assert not any(exists(spark, file) for file in files) and outside.count() == 1
+
+
 def test_columns_may_repeat_or_differ_in_case(spark):
     carrier = Carrier(spark.sql("SELECT 'a' AS TEXT, 1 AS twin, 2 AS twin, 3 AS Kept"), "text")
     result = carrier.finish(carrier.rows, kept="upper(text)")
