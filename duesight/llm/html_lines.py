@@ -1,122 +1,263 @@
-"""The text lines of one HTML page, without what its markup declares to be page furniture."""
+"""The text lines of one HTML page, and how much each looks like part of the article.
+
+Only what the markup leaves in no doubt is dropped here: unseen elements, landmarks such as ``nav``, and
+elements whose whole name means furniture. Even those stay if the article lies inside them. Weaker signs
+only lower a line's ``Standing``, and leave the decision to the comparison with other pages.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
+from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# HTML elements, by what they mean for a page's text.
+# HTML elements and ARIA roles, by what they mean for a page's text.
 PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th".split())
-FURNITURE_BLOCKS = set("nav menu footer aside form dialog".split())
-UNSEEN_TAGS = set("title script style noscript template svg iframe button select textarea".split())
+LANDMARK_TAGS = set("nav menu footer aside dialog".split())
+LANDMARK_ROLES = set("banner navigation complementary contentinfo search dialog alertdialog".split())
+UNSEEN_TAGS = set("title script style noscript template svg iframe button select textarea label".split())
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 LAYOUT_TAGS = set(
-    """html body main article header div section ul ol dl table tr caption figure figcaption
+    """html body main article header form div section ul ol dl table tr caption figure figcaption
     address details summary fieldset hr""".split()
 )
-BLOCK_TAGS = PROSE_TAGS | FURNITURE_BLOCKS | LAYOUT_TAGS
-
-# How closely an element marks out the article.
-_FOCUS = {"main": 1, "article": 2}
+BLOCK_TAGS = PROSE_TAGS | LANDMARK_TAGS | LAYOUT_TAGS
 
-# Words by which a class, id or role marks furniture, at either end of its name.
-_FURNITURE_WORD = (
-    "ad|ads|advert|advertisement|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
-    "|complementary|footer|contentinfo|masthead|cookies?|consent|notice|popup|newsletter|subscribe"
-    "|share|social|related|comments?"
+# Words of a class or id that mean page furniture, and words that only say where or what shape it is.
+FURNITURE_WORDS = set(
+    """ad ads advert advertisement sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs
+    sidebar footer masthead cookie cookies consent notice popup newsletter subscribe share social related
+    comment comments""".split()
 )
-_FURNITURE_NAME = re.compile(
-    rf"(?:{_FURNITURE_WORD})(?:[-_].*)?|(?!(?:has|with|no)[-_]).*[-_](?:{_FURNITURE_WORD})", re.IGNORECASE
+NEUTRAL_WORDS = set(
+    """site main primary global top bottom left right area bar block box buttons container icons item links
+    list posts reader section slot user widget wrapper""".split()
 )
 
+_SENTENCE_CHARS = 60
 
-class Line(NamedTuple):
-    """The text of one block. It is ``certain`` if it is prose inside a marked-up article."""
 
+class Standing(IntEnum):
+    """How much evidence it takes to call a line part of the template."""
+
+    PLAIN = 0
+    PARAGRAPH = 1
+    # Prose inside a marked-up article, which no evidence removes.
+    CERTAIN = 2
+
+
+class Line(NamedTuple):
     text: str
-    certain: bool
+    standing: int
+
 
+class _Sign(IntEnum):
+    """How clearly an element's own markup calls it furniture."""
 
-class _Element(NamedTuple):
-    tag: str
+    NONE = 0
+    HINT = 1
+    CLEAR = 2
+    LANDMARK = 3
+
+
+@dataclass(eq=False, slots=True)
+class _Element:
+    """``block``, ``unseen`` and the fields that start with ``in_`` take the ancestors into account."""
+
+    tag: str = ""
+    parent: _Element | None = None
+    sign: _Sign = _Sign.NONE
     block: str = ""
-    furniture: bool = False
-    focus: int = 0
+    unseen: bool = False
+    in_main: bool = False
+    in_article: bool = False
+    in_link: bool = False
+    in_sign: _Sign = _Sign.NONE
+    chars: int = 0
+    holds_article: bool = False
+
+    def child(self, tag: str, attrs: dict[str, str | None]) -> _Element:
+        role = attrs.get("role")
+        is_page_header = tag == "header" and not (self.in_main or self.in_article)
+        if tag in LANDMARK_TAGS or role in LANDMARK_ROLES or is_page_header:
+            sign = _Sign.LANDMARK
+        elif tag == "form" or tag == "article" and self.in_article:
+            sign = _Sign.CLEAR
+        elif attrs and tag not in ("html", "body"):
+            sign = _sign_of_names(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+        else:
+            sign = _Sign.NONE
+        return _Element(
+            tag,
+            self,
+            sign,
+            block=tag if tag in BLOCK_TAGS else self.block,
+            unseen=self.unseen or tag in UNSEEN_TAGS or "hidden" in attrs,
+            in_main=self.in_main or "main" in (tag, role),
+            in_article=self.in_article or tag == "article",
+            in_link=self.in_link or tag == "a" and "href" in attrs,
+            holds_article=tag in ("article", "h1"),
+        )
+
+    def clear_ancestors(self) -> None:
+        """Take back the signs of this element and of all around it, because the article is in there."""
+        element = self
+        while element is not None:
+            element.sign, element = _Sign.NONE, element.parent
+
+
+# The pieces of text of one block, each with the element that it stands in.
+_Block = list[tuple[_Element, str]]
+
+
+class _Candidate(NamedTuple):
+    text: str
+    element: _Element
+    doubtful: bool
+
+    @property
+    def is_paragraph(self) -> bool:
+        is_sentence = self.element.block == "p" and self.text[-1] in ".!?"
+        return is_sentence or self.element.block == "h1" or len(self.text) >= _SENTENCE_CHARS
+
+    @property
+    def prose_chars(self) -> int:
+        return len(self.text) * (not self.doubtful and (self.is_paragraph or self.element.block == "p"))
+
+
+@lru_cache(maxsize=4096)
+def _sign_of_names(names: str) -> _Sign:
+    """'ad-slot' clearly is furniture, while 'related-work' and 'layout-sidebar' only hint at it."""
+    signs = [_Sign.NONE]
+    for name in names.lower().split():
+        if (words := set(re.findall("[a-z]+", name))) & FURNITURE_WORDS:
+            signs.append(_Sign.HINT if words - FURNITURE_WORDS - NEUTRAL_WORDS else _Sign.CLEAR)
+    return max(signs)
 
 
 def text_lines(html: str) -> list[Line]:
     """The page's blocks in order, with references decoded and white space collapsed.
 
-    If the page marks an article, or failing that its main part, only the blocks in there count.
+    If the page marks its main part, only the blocks in there count. The same holds for its articles,
+    unless they have no headline and less prose than lies beside them, as teasers do. An article inside
+    another is a reader's comment.
     """
-    reader = _LineReader()
-    reader.feed(html)
-    reader.close()
-    return [line for line, focus in reader.lines if focus == reader.closest_focus]
+    page = _Page()
+    page.feed(html)
+    page.close()
+    lines = page.lines()
+    lines = [line for line in lines if line.element.in_main] or lines
+    in_articles = [line for line in lines if line.element.in_article]
+    has_headline = any(line.element.block == "h1" for line in in_articles)
+    prose_beside = sum(line.prose_chars for line in lines if not line.element.in_article)
+    is_article = has_headline or sum(len(line.text) for line in in_articles) >= prose_beside
+    if is_article := is_article and page.shows_article(within_main=bool(lines) and lines[0].element.in_main):
+        lines = in_articles
 
+    def standing(line: _Candidate) -> int:
+        is_marked = is_article or line.element.in_main and not line.element.in_article
+        own = Standing.CERTAIN if is_marked and line.element.block in PROSE_TAGS else line.is_paragraph
+        return max(own - line.doubtful, Standing.PLAIN)
 
-class _LineReader(HTMLParser):
+    return [Line(line.text, int(standing(line))) for line in lines]
+
+
+class _Page(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.lines: list[tuple[Line, int]] = []
-        self.closest_focus = 0
-        self._open = [_Element("")]
+        self._root = self._current = _Element()
+        self._elements: list[_Element] = []
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
+        self._blocks: list[_Block] = [[]]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
-            self._end_line()
-            enclosing = self._open[-1].block
-            if enclosing == "p" or enclosing == tag and tag in PROSE_TAGS - {"blockquote"}:
+            self._end_block()
+            enclosing = self._current.block
+            if enclosing == "p" or enclosing == tag and tag in PROSE_TAGS and tag != "blockquote":
                 self.handle_endtag(enclosing)
         if tag == "br":
-            self._pieces.append(" ")
-        if tag in VOID_TAGS:
-            return
-        parent = self._open[-1]
-        furniture = parent.furniture or _is_furniture(tag, attrs, parent)
-        focus = max(parent.focus, _FOCUS.get(tag, 0))
-        if not furniture:
-            self.closest_focus = max(self.closest_focus, focus)
-        self._open.append(_Element(tag, tag if tag in BLOCK_TAGS else parent.block, furniture, focus))
-        self._open_tags[tag] += 1
+            self.handle_data(" ")
+        if tag not in VOID_TAGS:
+            self._current = self._current.child(tag, dict(attrs))
+            self._elements.append(self._current)
+            self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self._end_line()
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(remaining, 0):
-            self._open_tags[self._open.pop().tag] -= 1
+            self._end_block()
+        remaining = max(self._open_tags[tag] - 1, 0)
+        while self._open_tags[tag] > remaining:
+            self._open_tags[self._current.tag] -= 1
+            self._current = self._current.parent
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].furniture:
-            self._pieces.append(data)
+        if not self._current.unseen:
+            self._blocks[-1].append((self._current, data))
+            self._current.chars += len(data.strip()) * (self._current.block != "form")
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class fails on most such markup."""
         return self.parse_bogus_comment(i, report)
 
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            element = self._open[-1]
-            certain = element.focus > 0 and element.block in PROSE_TAGS
-            self.lines.append((Line(text, certain), element.focus))
-        self._pieces.clear()
-
-
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], parent: _Element) -> bool:
-    if tag in FURNITURE_BLOCKS or tag in UNSEEN_TAGS or tag == "header" and not parent.focus:
-        return True
-    return tag not in ("html", "body", "main") and any(
-        name == "hidden"
-        or name in ("class", "id", "role")
-        and any(map(_FURNITURE_NAME.fullmatch, (value or "").split()))
-        for name, value in attrs
-    )
+    def _end_block(self) -> None:
+        if self._blocks[-1]:
+            self._blocks.append([])
+
+    def lines(self) -> list[_Candidate]:
+        """The lines outside clear furniture. Where that leaves no prose, the longest article is spared."""
+        self._spare_frames()
+        lines = self._unfurnished()
+        if self.shows_article() or any(line.prose_chars for line in lines):
+            return lines
+        buried = [each for each in self._elements if each.tag == "article" and each.in_sign < _Sign.LANDMARK]
+        if not buried:
+            return lines
+        max(buried, key=lambda article: article.chars).clear_ancestors()
+        return self._unfurnished()
+
+    def shows_article(self, within_main: bool = False) -> bool:
+        return any(
+            each.tag == "article" and each.in_sign < _Sign.CLEAR and each.in_main >= within_main
+            for each in self._elements
+        )
+
+    def _spare_frames(self) -> None:
+        """Clear what encloses the main part or an article's headline, and forms that are a page's frame."""
+        self._elements = [element for element in self._elements if not element.unseen]
+        for element in reversed(self._elements):
+            element.parent.chars += element.chars
+            element.parent.holds_article |= element.holds_article
+        is_marked_up = any(element.in_main or element.in_article for element in self._elements)
+        for element in self._elements:
+            is_most = not is_marked_up and 2 * element.chars > self._root.chars
+            is_frame = element.tag == "form" and (element.holds_article or is_most)
+            is_nested = element.tag == element.parent.tag == "article"
+            if is_frame or is_nested and element.chars == element.parent.chars:
+                element.sign = _Sign.NONE
+        mains = (element for element in self._elements if element.in_main)
+        next(mains, self._root).clear_ancestors()
+        self._inherit_signs()
+        headlines = [each for each in self._elements if each.tag == "h1" and each.in_sign < _Sign.LANDMARK]
+        headline = min(headlines, key=lambda each: each.in_sign, default=self._root)
+        if headline.in_article:
+            headline.clear_ancestors()
+
+    def _inherit_signs(self) -> None:
+        for element in self._elements:
+            element.in_sign = max(element.sign, element.parent.in_sign)
+
+    def _unfurnished(self) -> list[_Candidate]:
+        self._inherit_signs()
+        lines = []
+        for block in self._blocks:
+            pieces = [(element, data) for element, data in block if element.in_sign < _Sign.CLEAR]
+            if holders := [element for element, data in pieces if data.strip()]:
+                doubtful = all(element.in_link or element.in_sign for element in holders)
+                text = " ".join("".join(data for _, data in pieces).split())
+                lines.append(_Candidate(text, holders[0], doubtful))
+        return lines

@@ -4,15 +4,14 @@ Pages of one site that lie close together share a template. So each page is pair
 path is nearest on its host, their text lines are aligned by a longest common subsequence, and the
 shared lines are deleted.
 
-Differencing alone errs in two ways, and the markup corrects both where a page has any. Adverts and
-menus that change from page to page are not shared, so declared furniture goes first (see
-``html_lines``). Two articles may quote the same paragraph, so prose inside a marked-up article stays.
+A neighbour may also share the article, being a copy or another version of it, or quote a paragraph. So
+a paragraph goes only if further neighbours confirm it, and prose inside a marked-up article stays.
+Adverts and menus that change from page to page are not shared, and go by their markup (``html_lines``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from os.path import commonprefix
 
 import numpy as np
@@ -20,30 +19,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duesight.llm.frames import Carrier, join_counts, salted_join
-from duesight.llm.html_lines import text_lines
+from duesight.llm.html_lines import Standing, text_lines
 from duesight.llm.runtime import Scratch, map_partitions, text_function
 from duesight.llm.urls import url_host, url_path
 from duesight.operators.relational import aggregate, derive, project, stack
 
 _ADDRESS = "concat(host, path)"
 _FLAGS = pa.list_(pa.bool_())
-_LINES = pa.list_(pa.struct({"text": pa.string(), "certain": pa.bool_()}))
+_LINES = pa.list_(pa.struct({"text": pa.string(), "standing": pa.int8()}))
 
+# How many paths before and after its own a page is compared with.
+_NEIGHBOURS_EACH_WAY = 2
 
-def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by its main ``text``: its blocks in order, two line feeds apart.
 
-    A page's neighbours are the paths before and after its own among those of its host. The one with
-    the longer common prefix is tried first, or on a tie the earlier. A neighbour that shares
-    ``copy_share`` of the page's characters is a copy and not a template, and is passed over. Pages
-    with one host and path are never compared; one of them, chosen by its lines, stands for the path.
+    A page's neighbours are the two paths before and the two after its own among those of its host. The
+    nearest has the longest common prefix; ties go to the adjacent, then the earlier one. Which lines go
+    is stated at ``template_lines``. Pages with one host and path are never compared; one of them, chosen
+    by its lines, stands for the path.
 
     A page without a host or a neighbour is cleaned by its markup alone. Null, empty and broken HTML
     give what text they have, or ''. Every row is kept, whatever its id.
     """
     spark = pages.sparkSession
     carrier, scratch = Carrier(pages, "url", "html"), Scratch(spark)
-    parse = text_function(spark, _parse, "array<struct<text: string, certain: boolean>>")
+    parse = text_function(spark, _parse, "array<struct<text: string, standing: tinyint>>")
     parsed = derive(
         carrier.rows.withColumn("lines", parse("html")),
         html="''",
@@ -54,7 +56,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.95) -> DataFrame:
 
     shared = map_partitions(
         _with_neighbours(scratch.save(_versions(parsed), "page-versions"), scratch),
-        partial(_find_shared_lines, copy_share=copy_share),
+        _find_shared_lines,
         "version string, weight long, shared array<boolean>",
     )
     marked = join_counts(
@@ -79,8 +81,7 @@ def _versions(parsed: DataFrame) -> DataFrame:
         "host": "host",
         "path": "path",
         "hashes": "transform(lines, line -> xxhash64(line.text))",
-        "lengths": "transform(lines, line -> length(line.text))",
-        "certain": "lines.certain",
+        "standings": "lines.standing",
     }
     pages = project(parsed.where("host <> '' AND size(lines) > 0"), "version", **outline)
     return aggregate(pages, ["version"], weight="count(*)", **{name: f"first({name})" for name in outline})
@@ -89,54 +90,72 @@ def _versions(parsed: DataFrame) -> DataFrame:
 def _with_neighbours(versions: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the ``neighbours`` (path and line hashes) before and after each version's path.
 
-    Paths are sorted into ranges, so a large host spans many tasks. Each range borrows the pages just
-    beyond its two ends.
+    Paths are sorted into ranges, so a large host spans many tasks. The few paths at the ends of a range
+    find the rest of their neighbours among the ends of the host's other ranges.
     """
     paths = aggregate(versions, ["host", "path"], hashes="min_by(hashes, version)", versions="count(*)")
     ranged = derive(paths.repartitionByRange("host", "path"), range_no="spark_partition_id()")
     ranged = scratch.save(ranged, "paths")
-    page = "struct(path, hashes)"
-    ends = aggregate(ranged, ["host", "range_no"], first=f"min({page})", last=f"max({page})")
-    by_range = "OVER (PARTITION BY host ORDER BY range_no)"
-    beyond = derive(ends, pages=f"array_compact(array(lag(last) {by_range}, lead(first) {by_range}))")
-    borrowed = beyond.selectExpr("host", "range_no", "inline(pages)")
-
-    by_path = "OVER (PARTITION BY host, range_no ORDER BY path)"
-    paired = project(
-        stack([ranged, borrowed]),
-        "versions",
-        address=_ADDRESS,
-        neighbours=f"array_compact(array(lag({page}) {by_path}, lead({page}) {by_path}))",
-    )
+
+    def around(partition: str) -> str:
+        steps = (
+            f"{direction}(struct(path, hashes), {distance}) OVER (PARTITION BY {partition} ORDER BY path)"
+            for distance in range(1, _NEIGHBOURS_EACH_WAY + 1)
+            for direction in ("lag", "lead")
+        )
+        return f"array({', '.join(steps)})"
+
+    within = derive(ranged, neighbours=around("host, range_no"))
+    at_an_end = "exists(neighbours, neighbour -> neighbour IS NULL)"
+    ends = derive(within.where(at_an_end), beyond=around("host"))
+    ends = derive(ends, neighbours="zip_with(neighbours, beyond, (near, far) -> coalesce(near, far))")
+    paired = stack([within.where(f"NOT {at_an_end}"), ends])
     return salted_join(
         derive(versions, address=_ADDRESS),
-        paired.where("versions IS NOT NULL"),
+        project(paired, address=_ADDRESS, neighbours="array_compact(neighbours)"),
         "address",
         weights=project(ranged, address=_ADDRESS, weight="versions"),
         salt="version",
-    ).drop("address", "versions")
+    ).drop("address")
 
 
-def _find_shared_lines(
-    batches: Iterator[pa.RecordBatch], copy_share: float
-) -> Iterator[pa.RecordBatch]:
+def _find_shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shared = [_template_lines(page, copy_share) for page in batch.to_pylist()]
+        shared = [_shared_lines(**page) for page in batch.to_pylist()]
         flagged = batch.select(["version", "weight"]).append_column("shared", pa.array(shared, _FLAGS))
         yield flagged.filter(pa.array([lines.any() for lines in shared], pa.bool_()))
 
 
-def _template_lines(page: dict, copy_share: float) -> np.ndarray:
-    hashes, lengths = np.array(page["hashes"]), np.array(page["lengths"])
+def _shared_lines(path: str, hashes: list, standings: list, neighbours: list[dict], **_) -> np.ndarray:
+    nearest_first = sorted(neighbours, key=lambda other: -len(commonprefix([path, other["path"]])))
+    others = [np.array(other["hashes"]) for other in nearest_first]
+    return template_lines(np.array(hashes), np.array(standings), others)
 
-    def distance(neighbour: dict) -> int:
-        return -len(commonprefix([page["path"], neighbour["path"]]))
 
-    for neighbour in sorted(page["neighbours"], key=distance):
-        shared = common_subsequence(hashes, np.array(neighbour["hashes"]))
-        if lengths[shared].sum() < copy_share * lengths.sum():
-            return shared & ~np.array(page["certain"])
-    return np.zeros(len(hashes), dtype=bool)
+def template_lines(lines: np.ndarray, standings: np.ndarray, neighbours: list[np.ndarray]) -> np.ndarray:
+    """Which of a page's ``lines`` are its template, given the lines of its ``neighbours``, nearest first.
+
+    A neighbour is a *witness* if it shares a line and both pages also have lines of their own; otherwise
+    one is a copy or an extension of the other. Plain lines go if the nearest witness has them, and any
+    line goes if most of several witnesses have it. A lone witness removes paragraphs too, unless it has
+    most of them. Without a witness, shared plain lines go only where paragraphs outnumber them.
+    """
+    alignments = [common_subsequence(lines, theirs) for theirs in neighbours]
+    witnesses = [
+        shared
+        for shared, theirs in zip(alignments, neighbours)
+        if 0 < shared.sum() < min(len(lines), len(theirs))
+    ]
+    plain = standings == Standing.PLAIN
+    if not witnesses:
+        framed = plain.sum() < (standings == Standing.PARAGRAPH).sum()
+        return plain & framed & np.any(alignments, axis=0)
+    nearest = witnesses[0]
+    if len(witnesses) > 1:
+        confirmed = 2 * np.sum(witnesses, axis=0) > len(witnesses)
+    else:
+        confirmed = nearest & (2 * (nearest & ~plain).sum() <= (~plain).sum())
+    return (nearest & plain | confirmed) & (standings != Standing.CERTAIN)
 
 
 def common_subsequence(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:

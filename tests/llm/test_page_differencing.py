@@ -15,7 +15,7 @@ from duesight.llm import queries
 from duesight.llm.html_lines import text_lines
 from duesight.llm.page_differencing import common_subsequence, extract_main_text
 from tests.comparison import assert_same_rows, data_folder
-from tests.llm.samples import documents, prose, supplied_rows
+from tests.llm.samples import article, documents, prose, supplied_rows
 
 MARKUP = [*"<p> </p> <div > </ <!-- <![ ]> <? & &# x <script> <nav>".split(), " "]
 
@@ -44,6 +44,19 @@ def extracted(spark, pages: list[tuple]) -> list[tuple]:
         ('<div class="has-sidebar header-shadow">kept</div><div hidden>no</div>', ["kept"]),
         ("<ul><li>one<li>two<ul><li>inner</ul></ul></span>end", ["one", "two", "inner", "end"]),
         ("<article></article><div>elsewhere</div>", []),
+        ('<div>site</div><article class="post category-social"><p>story</p></article>', ["story"]),
+        ('<div>site</div><div class="layout-sidebar"><main><p>story</p></main></div>', ["story"]),
+        ('<div class="sidebar"><nav>unclosed<main><p>story</p><nav>n</nav></main></div>', ["story"]),
+        ('<div>site</div><div class="sidebar"><article><p>story</p></article></div>', ["story"]),
+        ("<form><nav>n</nav><article><p>story</p></article></form>", ["story"]),
+        ("skip<form><p>the whole story</p></form><form>search</form>", ["skip", "the whole story"]),
+        ("<form><p>Sign up for a great deal of mail.</p></form><article>story</article>", ["story"]),
+        ("<main><p>story</p></main><article><h2>a longer teaser</h2></article>", ["story"]),
+        ("<p>The unmarked story.</p><article>teaser</article>", ["The unmarked story.", "teaser"]),
+        ('<article><p>ours</p><section id="related-work"><p>theirs</section></article>', ["ours", "theirs"]),
+        ("<article><p>story</p><article><p>a much longer comment</p></article></article>", ["story"]),
+        ("<article><article><p>story</p></article></article>", ["story"]),
+        ('<p>one <span class="ad-slot">buy</span>two</p>', ["one two"]),
     ],
 )
 def test_text_lines(page, lines):
@@ -90,6 +103,49 @@ def test_templates_go_and_articles_stay(spark):
     assert_same_rows(extracted(spark, pages), [(url, text) for url, _, text in pages])
 
 
+@pytest.mark.parametrize("count", [2, 5])
+def test_a_short_article_loses_a_long_menu(spark, count):
+    menu = [f"menu entry {number}" for number in range(60)]
+    pages = [(f"http://a.test/{n}", plain_page("news", *menu, f"brief {n}"), f"brief {n}") for n in range(count)]
+    assert_same_rows(extracted(spark, pages), [(url, text) for url, _, text in pages])
+
+
+def test_a_story_survives_its_other_versions(spark):
+    story, notice = [prose(number, 20) for number in range(10)], prose(50, 30)
+    versions = {"story": story, "story-updated": [*story, prose(10, 20)]}
+    sites = {
+        "alone": versions,
+        "edited": {"story": story, "story-corrected": [*story[:5], prose(11, 20), *story[6:]]},
+        "busy": {"a": [prose(12, 20)], "b": [prose(13, 20)], **versions, "y": ["short"], "z": [prose(14, 20)]},
+    }
+    pages = [
+        (f"http://{host}/{path}", plain_page("news", *lines, *[notice] * (host == "busy")), "\n\n".join(lines))
+        for host, site in sites.items()
+        for path, lines in site.items()
+    ]
+    assert_same_rows(extracted(spark, pages), [(url, text) for url, _, text in pages])
+
+
+def test_the_query_finds_templates_that_no_markup_shows(spark, tmp_path):
+    sites = {
+        f"http://site{site}.test": {
+            f"/{page}": [f"menu {site}", prose(site, 15), *article(100 * site + 10 * page, page + 1).split("\n")]
+            + [f"{site} small print"]
+            for page in range(3 + site)
+        }
+        for site in range(5)
+    }
+    rows, expected = [], []
+    for host, pages in sites.items():
+        on_every_page = set.intersection(*map(set, pages.values()))
+        for path, lines in pages.items():
+            text = "\n\n".join(line for line in lines if line not in on_every_page)
+            expected.append((len(rows), host + path, text, len(text)))
+            rows.append((len(rows), host + path, "".join(f"<div>{line}</div>" for line in lines)))
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert_same_rows(queries.page_texts(spark, str(tmp_path)).collect(), expected)
+
+
 def test_neighbours_are_found_across_the_ranges_of_a_large_host(spark, settings, monkeypatch):
     monkeypatch.setattr("duesight.llm.frames.MAX_BROADCAST_BYTES", 0)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"})
