@@ -111,3 +111,15 @@ def join_counts(
     if (aggregate(counts, [], size=f"sum({row_bytes})").first().size or 0) <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(counts), key, how)
     return salted_join(facts, counts, key, weights=counts, salt=salt, how=how)
+
+
+def narrowed(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``facts`` whose hashed ``key`` is ``wanted`` and some others, found without shuffling them.
+
+    Only the low bits of the keys are broadcast, as a bitmap of at most ``MAX_BROADCAST_BYTES``.
+    """
+    slot = f"shiftright({key}, 6) & {max(MAX_BROADCAST_BYTES // 16, 1) - 1}"
+    bit = f"shiftleft(1L, CAST({key} & 63 AS INT))"
+    bitmap = aggregate(wanted, [f"{slot} AS slot"], bits=f"bit_or({bit})")
+    passing = derive(facts, slot=slot).join(F.broadcast(bitmap), "slot").where(f"bits & {bit} <> 0")
+    return passing.drop("slot", "bits")

@@ -7,8 +7,16 @@ identifier is a protected entity ``c``, and a term ``t`` discloses the share
     PMI(c, t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
 of its information. Here ``p(c)`` is the share of all documents that mention ``c``, and ``p(c | t)`` is the
-share of the documents with ``t`` in which it stands near ``c``. A term that discloses too much is
-generalised to its first letters if those are safe by the same measure, and is removed otherwise.
+share of the documents with ``t`` in which the two *co-occur*: at any distance, but with no other
+identifier between them.
+
+By that measure alone, every word that the corpus has only once would disclose all of an identifier in its
+document. So the share is scaled by a confidence, ``evidence / (evidence + doubt)``. Each distance ``d`` in
+words at which the two were seen together adds ``1 / d`` to the evidence. One meeting side by side thus
+counts as much as many far apart, and copies of a passage count once.
+
+A term that discloses too much is generalised to its first letters if those are safe by the same measure,
+and is removed otherwise.
 """
 
 from __future__ import annotations
@@ -16,27 +24,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duesight.functions.values import literal
-from duesight.llm.frames import DOCUMENT_KEY, Carrier, join_counts, key_counts, require, salted_join
+from duesight.llm.frames import DOCUMENT_KEY, Carrier, join_counts, key_counts, narrowed, require, salted_join
 from duesight.llm.identifiers import MENTIONS
 from duesight.llm.runtime import Scratch
-from duesight.llm.span_expressions import excerpt, fixed_width, let, matches, replace_spans
+from duesight.llm.span_expressions import excerpt, fixed_width, let, matches, replace_spans, running
 from duesight.operators.relational import aggregate, derive, project
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 STEM_CHARS = 3
 
 _KEY = list(DOCUMENT_KEY)
+# Evidence is summed in whole parts of this, so that the sum does not depend on the order of rows.
+_WHOLE_EVIDENCE = 10**17
 
 
-def sanitise(
-    documents: DataFrame, max_disclosure: float = 0.8, context_chars: int = 100, min_contexts: int = 3
-) -> DataFrame:
+def sanitise(documents: DataFrame, max_disclosure: float = 0.8, doubt: float = 0.075) -> DataFrame:
     """Find the identifiers in each text, and the terms that disclose them.
 
-    A term is *near* an identifier if it lies within ``context_chars`` characters of it. It is sanitised
-    throughout the documents that mention the identifier if it discloses at least ``max_disclosure`` of
-    it, and stood near it in ``min_contexts`` different surroundings; copies of one passage are no
-    evidence. A document without an identifier is never changed.
+    A term is sanitised throughout the documents that mention an identifier if it discloses at least
+    ``max_disclosure`` of it. With the default ``doubt``, a name that is seen only once does so from up to
+    three words away. A document without an identifier is never changed, and at a ``max_disclosure`` of 1
+    only identifiers are masked.
 
     Adds ``spans`` and ``sanitised_text``. A span has ``kind`` (email, ip, card, phone or term, in that
     order), ``start`` and ``end`` in code points, and a ``replacement`` such as ``<EMAIL>``, ``Mar*`` or
@@ -46,15 +54,14 @@ def sanitise(
     another, and its result does not depend on its id.
     """
     require(0 < max_disclosure <= 1, "max_disclosure must be above 0 and at most 1")
-    require(context_chars > 0 and min_contexts > 0, "context sizes must be positive")
+    require(doubt > 0, "doubt must be positive")
     carrier, scratch = Carrier(documents, "doc_id", "text"), Scratch(documents.sparkSession)
     keyed = derive(carrier.rows, **DOCUMENT_KEY)
 
-    mentioning = scratch.save(_mentioning_documents(keyed, context_chars), "mentions")
-    mentions = mentioning.selectExpr("row_no", "inline(mentions)")
-    disclosures = _disclosures(keyed, mentions, min_contexts, scratch)
-    risks = scratch.save(disclosures.where(f"disclosure >= {literal(max_disclosure)}"), "risks")
-    risky = scratch.conclude(_risky_terms(mentioning, mentions, risks), "risky-terms")
+    mentioning = scratch.save(_mentioning_documents(keyed), "mentions")
+    pairs = scratch.save(_attested_pairs(mentioning, max_disclosure, doubt, scratch), "pairs")
+    risks = _disclosures(keyed, pairs, scratch).where(f"disclosure >= {literal(max_disclosure)}")
+    risky = scratch.conclude(_risky_terms(mentioning, scratch.save(risks, "risks")), "risky-terms")
 
     located = derive(keyed.join(risky, _KEY, "left"), spans=f"concat({_masks()}, {_term_spans()})")
     return carrier.finish(located, spans="spans", sanitised_text=replace_spans("text", "spans"))
@@ -65,68 +72,100 @@ def _stem(term: str) -> str:
     return f"if(length({term}) > {STEM_CHARS}, concat(left({term}, {STEM_CHARS}), '*'), {term})"
 
 
-def _terms(text: str) -> str:
-    """A hash for each different lower-cased term of ``text`` and for each of their stems."""
-    return let(
+def _words(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), {literal(TERM)}, 0)"
+
+
+def _as_terms(words: DataFrame) -> DataFrame:
+    """Each row's ``word`` as a hashed ``term``, and once more as its stem if it has one."""
+    whole, stem = "xxhash64(word)", f"xxhash64({_stem('word')})"
+    terms = f"if(length(word) > {STEM_CHARS}, array({whole}, {stem}), array({whole}))"
+    return derive(words, term=f"explode({terms})").drop("word")
+
+
+def _distinct_terms(documents: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each document, once for each different ``term`` and stem of its text."""
+    terms = let(
         f"""array_union(
             transform(words, word -> xxhash64(word)),
             transform(words, word -> xxhash64({_stem("word")}))
         )""",
-        words=f"array_distinct(regexp_extract_all(lower({text}), {literal(TERM)}, 0))",
+        words=f"array_distinct({_words('text')})",
     )
+    return project(documents, *columns, term=f"explode({terms})")
 
 
-def _mentioning_documents(documents: DataFrame, context_chars: int) -> DataFrame:
-    """The rows with an identifier: their ``terms``, and the surroundings of their ``mentions``."""
-    # One character more than the context shows whether the outermost term is cut.
-    reach = context_chars + 1
-    before = excerpt("wide", "mention.start", f"mention.start + {reach}")
-    after = excerpt("wide", f"mention.end + {reach}", f"mention.end + {2 * reach}")
-    cut_terms = literal(rf"\A{TERM}|{TERM}\z")
-    surroundings = let(
-        "struct(mention.entity AS entity, xxhash64(near) AS context, near AS near)",
-        near=_terms(f"regexp_replace(concat({before}, ' ', {after}), {cut_terms}, '')"),
+def _mentioning_documents(documents: DataFrame) -> DataFrame:
+    """The rows with an identifier: its ``entities`` in text order, and the ``stretches`` around those."""
+    ordered = "sort_array(transform(found, mention -> struct(mention.start, mention.end, mention.entity)))"
+    stretches = let(
+        f"zip_with(starts, ends, (start, end) -> {excerpt('wide', 'start', 'greatest(start, end)')})",
+        wide=fixed_width("text"),
+        starts=f"concat(array(0), {running('mentions.end', '(far, stop) -> greatest(far, stop)')})",
+        ends="concat(mentions.start, array(length(text)))",
     )
     # A generator, unlike a filter, is not pushed below the search, which would then run twice.
     found = derive(documents, found=f"explode(filter(array({MENTIONS}), each -> size(each) > 0))")
     return project(
-        found,
+        derive(found, mentions=ordered),
         *_KEY,
+        "text",
         row_no="monotonically_increasing_id()",
-        terms=_terms("text"),
-        mentions=let(
-            f"transform(found, mention -> {surroundings})",
-            wide=fixed_width(f"concat(space({reach}), text, space({reach}))"),
-        ),
+        entities="mentions.entity",
+        stretches=stretches,
     )
 
 
-def _disclosures(
-    documents: DataFrame, mentions: DataFrame, min_contexts: int, scratch: Scratch
-) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term``, whose documents are its ``weight``."""
+def _mentions(mentioning: DataFrame) -> DataFrame:
+    return project(mentioning, "row_no", entity="explode(array_distinct(entities))")
+
+
+def _attested_pairs(mentioning: DataFrame, needed: float, doubt: float, scratch: Scratch) -> DataFrame:
+    """Each ``entity`` and ``term`` with the ``needed`` ``confidence``, and their documents ``together``.
+
+    No other pair can disclose enough, as a disclosure is at most its confidence.
+    """
+
+    def confidence(evidence: str) -> str:
+        return f"1 - {literal(doubt)} / ({evidence} + {literal(doubt)})"
+
+    sides = """transform(entities, (entity, place) -> array(
+        struct(entity AS entity, true AS leads, stretches[place] AS stretch),
+        struct(entity AS entity, false AS leads, stretches[place + 1] AS stretch)))"""
+    sides = mentioning.selectExpr("row_no", f"inline(flatten({sides}))")
+    entities = scratch.save(key_counts(_mentions(mentioning), "entity"), "entities")
+    sides = join_counts(sides, entities, "entity", salt="row_no", how="inner")
+    outwards = let("if(leads, reverse(words), words)", words=_words("stretch"))
+    words = sides.selectExpr("row_no", "entity", "weight", f"posexplode({outwards}) AS (words_between, word)")
+    # An entity of a single document gets all its evidence from one distance.
+    hopeful = words.where(f"weight > 1 OR {confidence('1 / (words_between + 1)')} >= {literal(needed)}")
+    keys = ["entity", "weight", "term"]
+    meetings = aggregate(_as_terms(hopeful), ["row_no", *keys], distance="min(words_between) + 1")
+    pairs = aggregate(
+        meetings,
+        keys,
+        together="count(*)",
+        confidence=confidence(f"sum(DISTINCT {_WHOLE_EVIDENCE} div distance) / {_WHOLE_EVIDENCE}"),
+    )
+    return pairs.where(f"confidence >= {literal(needed)}").withColumnRenamed("weight", "with_entity")
 
-    def well_attested(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
-        counts = {count: "count(DISTINCT row_no)", "contexts": "count(DISTINCT context)"}
-        return aggregate(rows, keys, **counts).where(f"contexts >= {min_contexts}").drop("contexts")
 
-    entities = scratch.save(well_attested(mentions, ["entity"], "weight"), "entities")
-    attested = salted_join(mentions, entities, "entity", weights=entities, salt="row_no")
-    pairs = derive(attested, with_entity="weight", term="explode(near)")
-    together = well_attested(pairs, ["entity", "with_entity", "term"], "together")
-    spread = key_counts(project(documents, term=f"explode({_terms('text')})"), "term")
-    joined = salted_join(together, spread, "term", weights=key_counts(together, "term"), salt="entity")
+def _disclosures(documents: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``disclosure`` of each of ``pairs``, and the number of documents with its term as ``weight``."""
+    wanted = scratch.save(key_counts(pairs, "term"), "terms")
+    spread = key_counts(narrowed(_distinct_terms(documents), wanted, "term"), "term")
+    joined = salted_join(pairs, spread, "term", weights=wanted, salt="entity")
     information = f"ln({documents.count()} / with_entity)"
-    return derive(joined, disclosure=f"1 - try_divide(ln(weight / together), {information})")
+    return derive(joined, disclosure=f"confidence * (1 - try_divide(ln(weight / together), {information}))")
 
 
-def _risky_terms(mentioning: DataFrame, mentions: DataFrame, risks: DataFrame) -> DataFrame:
+def _risky_terms(mentioning: DataFrame, risks: DataFrame) -> DataFrame:
     """For each document, its terms and stems that disclose an entity that it mentions."""
     counts = risks.select("term", "weight").distinct()
-    terms = project(mentioning, *_KEY, "row_no", term="explode(terms)")
+    terms = _distinct_terms(mentioning, *_KEY, "row_no")
     suspect = join_counts(terms, counts, "term", salt="row_no", how="left_semi")
     disclosing = salted_join(suspect, risks, "term", weights=counts, salt="row_no")
-    own = disclosing.join(mentions, ["row_no", "entity"], "left_semi")
+    own = disclosing.join(_mentions(mentioning), ["row_no", "entity"], "left_semi")
     return aggregate(own, _KEY, risky="collect_set(term)")
 
 

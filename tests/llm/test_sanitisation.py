@@ -1,4 +1,4 @@
-"""Identifiers against plain regular expressions, and disclosure by hand.
+"""Identifiers against plain regular expressions, and disclosure by hand and in plain Python.
 
 Every name, address and number here is made up for the tests.
 """
@@ -7,10 +7,15 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
+from math import log
+
+import pytest
+import regex
 
 from duesight.llm import queries
-from duesight.llm.sanitisation import sanitise
+from duesight.llm.sanitisation import TERM, sanitise
 from tests.comparison import assert_same_rows, data_folder
 from tests.llm.samples import documents, executed_plan, odd_rows, prose, supplied_rows
 
@@ -52,6 +57,47 @@ def masked(text: str | None) -> str | None:
     return "".join(pieces) + text[done:]
 
 
+def forms(word: str) -> set[str]:
+    return {word, word[:3] + "*" * (len(word) > 3)}
+
+
+def distances(text: str) -> dict[tuple, int]:
+    """The fewest words from each entity to each term that no other identifier separates from it."""
+    spans, nearest, reach = sorted(identifiers(text), key=lambda span: span[1:]), {}, 0
+    for (kind, start, end), following in zip(spans, [*(span[1] for span in spans[1:]), len(text)]):
+        value = text[start:end].lower()
+        entity = kind, value if kind in ("email", "ip") else tuple(digits(value))
+        before = regex.findall(TERM, text[reach:start].lower())
+        reach = max(reach, end)
+        nearest[entity, None] = 0
+        for side in (reversed(before), regex.findall(TERM, text[reach:following].lower())):
+            for distance, word in enumerate(side, start=1):
+                for term in forms(word):
+                    nearest[entity, term] = min(distance, nearest.get((entity, term), distance))
+    return nearest
+
+
+def term_spans(texts: list[str]) -> list[list[tuple[str, int, int]]]:
+    """Every pair of an entity and a term is measured, with no shortcut."""
+    spread = Counter(term for text in texts for term in set().union(*map(forms, regex.findall(TERM, text.lower()))))
+    per_text, meetings = list(map(distances, texts)), defaultdict(list)
+    for nearest in per_text:
+        for pair, distance in nearest.items():
+            meetings[pair].append(distance)
+    risky = defaultdict(set)
+    for (entity, term), seen in meetings.items():
+        if term is not None:
+            evidence = sum(1 / distance for distance in set(seen))
+            share = 1 - log(spread[term] / len(seen)) / log(len(texts) / len(meetings[entity, None]))
+            if share * evidence / (evidence + 0.075) >= 0.8:
+                risky[entity].add(term)
+    spans = []
+    for text, nearest in zip(texts, per_text):
+        own = set().union(*(risky[entity] for entity, term in nearest if term is None))
+        spans.append([("term", *word.span()) for word in regex.finditer(TERM, text) if word[0].lower() in own])
+    return spans
+
+
 def test_identifiers_match_plain_patterns(spark):
     fragments = [*"@.-_+ (9a\n\U0001f600\ufeff", "a@b.c", "10.0.255.", "256", "007"]
     fragments += ["+1 555", "4111 1111 1111 1111"]
@@ -63,7 +109,7 @@ def test_identifiers_match_plain_patterns(spark):
         f"{'1-' * 30_000} a@{'b.' * 30_000}c",
     ]
     rows = [*enumerate(texts), *odd_rows()]
-    result = sanitise(documents(spark, rows), min_contexts=len(rows) ** 2)
+    result = sanitise(documents(spark, rows), max_disclosure=1)
     assert_same_rows(
         [(row.doc_id, tuple(span[:3] for span in row.spans), row.sanitised_text) for row in result.collect()],
         [(doc_id, identifiers(text), masked(text)) for doc_id, text in rows],
@@ -79,9 +125,10 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         "ask marwenna ZYXT, mz@mail.test",
         f"Zyxt spoke. {far} mz@mail.test",
         "Marwenna has no address here",
-        # Copies of one passage say nothing about the term beside the address.
-        *["Quorl 10.1.2.3"] * 5,
-        *(f"write to the market at {number} {far}" for number in range(100)),
+        # Copies of one passage count as one meeting, which is too little for a term so far away.
+        *["Quorl at the desk of the market 10.1.2.3"] * 5,
+        "Ulbrecht today, ask Ottoline Vesk at ov@mail.test",
+        *(f"ask the desk of the market, write to {number} today at {far}" for number in range(100)),
     ]
     found = {row.doc_id: row for row in sanitise(documents(spark, list(enumerate(texts)))).collect()}
     assert [found[number].sanitised_text for number in range(len(texts))] == [
@@ -90,19 +137,35 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         "ask mar* <TERM>, <EMAIL>",
         f"<TERM> spoke. {far} <EMAIL>",
         texts[4],
-        *["Quorl <IP>"] * 5,
-        *texts[10:],
+        *["Quorl at the desk of the market <IP>"] * 5,
+        "Ulbrecht today, ask <TERM> <TERM> at <EMAIL>",
+        *texts[11:],
     ]
     assert [span[:3] for span in found[0].spans] == [("email", 26, 38), ("term", 9, 17), ("term", 18, 22)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_many_distant_meetings_disclose_like_one_close_one(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("duesight.llm.frames.MAX_BROADCAST_BYTES", broadcast_bytes)
+    texts = [
+        *(f"Often {'and ' * (40 + number)} 10.0.0.1 or +1 555 0100 199 x@y.test" for number in range(20)),
+        *(f"Twice {'and ' * (40 + number)} 10.0.0.2" for number in range(2)),
+        *["and or"] * 200,
+    ]
+    found = sorted(sanitise(documents(spark, list(enumerate(texts)))).collect())
+    spans = [[span[:3] for span in row.spans if span.kind == "term"] for row in found]
+    assert spans == term_spans(texts) == [[("term", 0, 5)]] * 20 + [[]] * 202
+
+
 def test_personal_data_query(spark):
     found = {row.doc_id: row for row in queries.personal_data(spark, data_folder("sf0.01")).collect()}
     rows = supplied_rows("documents", "doc_id", "text")
     assert len(found) == len(rows)
-    for doc_id, text in rows:
+    terms = term_spans([text for _, text in rows])
+    assert any(terms)
+    for (doc_id, text), revealing in zip(rows, terms):
         spans, row = identifiers(text), found[doc_id]
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert [row[f"n_{kind}"] for kind in PATTERNS] == [listed.count(kind) for kind in PATTERNS]
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
-        assert row.spans.startswith(listed) and bool(row.spans) == bool(spans)
+        assert row.spans == ",".join(":".join(map(str, span)) for span in [*spans, *revealing])
