@@ -2,9 +2,10 @@
 
 Pieces are dealt at random into partitions of bounded size, and each partition is packed by best-fit
 decreasing. A partition whose sequence count meets a lower bound is *certified* optimal and is done.
-The others exchange documents: neighbours pool their unfilled sequences, pack those pieces anew, keep
-the result if it needs fewer sequences, and are certified again. Only lengths take part in this; the
-token ids wait in a table until their places are known.
+The others exchange documents: their unfilled sequences are dealt into new partitions of the same size,
+which pack those pieces anew, keep the result if it needs fewer sequences, and are certified again. That
+goes on until a round saves nothing. Only lengths take part in this; the token ids wait in a table until
+their places are known.
 
 All partitions are bounded by the dual feasible function that is strongest on the whole corpus. Their
 bounds therefore add up, and certified partitions are within one sequence each of the best packing.
@@ -12,7 +13,9 @@ bounds therefore add up, and certified partitions are within one sequence each o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from itertools import count, islice
 from math import ceil
 
 import numpy as np
@@ -39,7 +42,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 1024,
     partition_pieces: int = 30_000,
-    exchanges: int = 4,
+    exchanges: int | None = None,
 ) -> DataFrame:
     """Encode each document with the ``vocabulary`` file, add ``end_id``, and pack it.
 
@@ -88,7 +91,7 @@ def _pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int, partition_pieces: int = 30_000, exchanges: int = 4
+    pieces: DataFrame, capacity: int, partition_pieces: int = 30_000, exchanges: int | None = None
 ) -> DataFrame:
     """Pack ``pieces``, which have a unique ``piece_no`` and a ``length`` from 1 to ``capacity``.
 
@@ -96,49 +99,53 @@ def place_pieces(
     that the piece ended in, ``sequence_bound`` is a proven minimum for that partition's sequences,
     and ``certified`` tells whether it is met. Pieces of equal length are taken by their number.
 
-    A partition starts with about ``partition_pieces`` pieces, and each of the ``exchanges`` can at
-    most double it.
+    A partition has about ``partition_pieces`` pieces at most. ``exchanges`` may limit the rounds.
     """
-    require(partition_pieces > 0 and exchanges >= 0, "sizes must be positive")
+    require(partition_pieces > 0 and (exchanges or 0) >= 0, "sizes must be positive")
     scratch = Scratch(pieces.sparkSession)
     histogram = pieces.groupBy("length").count().collect()
     lengths, counts = np.array(histogram, dtype=np.int64).reshape(-1, 2).T
     measure = DualFeasibleFunction.strongest(lengths, counts, capacity)
-    partitions = max(ceil(counts.sum() / partition_pieces), 1)
-    dealt = derive(pieces, group_no=f"pmod(xxhash64(piece_no), {partitions})")
-    schema = f"{_PLACED}, group_no long"
-    packed = map_groups(dealt, "group_no", partial(_pack, measure=measure), schema)
-    packed = scratch.save(packed, "packed")
-
-    finished = []
-    for _ in range(min(exchanges, (partitions - 1).bit_length())):
-        gapped = packed.where("NOT certified")
-        if gapped.isEmpty():
+
+    def in_partitions(rows: DataFrame, size: int, dealt_by: str, kernel: Callable) -> DataFrame:
+        dealt = derive(rows, group_no=f"pmod(xxhash64({dealt_by}), {max(ceil(size / partition_pieces), 1)})")
+        placed = map_groups(dealt, "group_no", partial(kernel, measure=measure), _PLACED)
+        return scratch.save(placed, "packed")
+
+    packed, finished, before = in_partitions(pieces, counts.sum(), "piece_no", _pack), [], None
+    for round_no in islice(count(), exchanges):
+        sequences, open_sequences, open_pieces = packed.selectExpr(
+            "count_if(offset = 0)", "count_if(offset = 0 AND NOT certified)", "count_if(NOT certified)"
+        ).first()
+        if sequences == before or not open_pieces:
             break
         finished.append(packed.where("certified"))
-        paired = derive(gapped, group_no="group_no div 2")
-        repacked = map_groups(paired, "group_no", partial(_exchange, measure=measure), schema)
-        packed = scratch.save(repacked, "repacked")
-    return stack([*finished, packed]).drop("group_no")
+        gapped, before = packed.where("NOT certified"), open_sequences
+        packed = in_partitions(gapped, open_pieces, f"sequence_id, {round_no}", _exchange)
+    return stack([*finished, packed])
 
 
 def _pack(pieces: pa.Table, measure: DualFeasibleFunction) -> pa.Table:
-    return _certify(_best_fit(pieces, measure.capacity), measure)
+    return _settle(_best_fit(pieces, measure.capacity), measure)
 
 
 def _exchange(pooled: pa.Table, measure: DualFeasibleFunction) -> pa.Table:
-    """Repack the unfilled sequences of two partitions. The full ones leave as a partition."""
-    _, sequence = np.unique(pooled["sequence_id"].to_numpy(), return_inverse=True)
-    full = (np.bincount(sequence, pooled["length"].to_numpy()) == measure.capacity)[sequence]
-    unfilled = pooled.filter(~full)
-    best = min(unfilled, _best_fit(unfilled, measure.capacity), key=_sequence_count)
-    parts = [part for part in (pooled.filter(full), best) if len(part)]
+    return _settle(min(pooled, _best_fit(pooled, measure.capacity), key=_sequence_count), measure)
+
+
+def _settle(placed: pa.Table, measure: DualFeasibleFunction) -> pa.Table:
+    """Certify a partition. If it has a gap, its full sequences leave as a partition of their own."""
+    if _sequence_count(placed) == measure.bound(placed["length"].to_numpy()):
+        return _certify(placed, measure)
+    _, sequence = np.unique(placed["sequence_id"].to_numpy(), return_inverse=True)
+    full = (np.bincount(sequence, placed["length"].to_numpy()) == measure.capacity)[sequence]
+    parts = [part for part in (placed.filter(full), placed.filter(~full)) if len(part)]
     return pa.concat_tables([_certify(part, measure) for part in parts])
 
 
 def _best_fit(pieces: pa.Table, capacity: int) -> pa.Table:
     """Place ``pieces``. A sequence is named after its first piece, which is unique everywhere."""
-    pieces = pieces.select(["piece_no", "length", "group_no"]).sort_by("piece_no")
+    pieces = pieces.select(["piece_no", "length"]).sort_by("piece_no")
     bins, offsets = best_fit_decreasing(pieces["length"].to_numpy(), capacity)
     names = np.zeros(len(bins), dtype=np.int64)
     names[bins[offsets == 0]] = pieces["piece_no"].to_numpy()[offsets == 0]
@@ -158,7 +165,6 @@ def _certify(placed: pa.Table, measure: DualFeasibleFunction) -> pa.Table:
             "partition_no": np.full(len(placed), placed["piece_no"].to_numpy().min()),
             "sequence_bound": np.full(len(placed), bound),
             "certified": np.full(len(placed), _sequence_count(placed) == bound),
-            "group_no": placed["group_no"],
         }
     )
 

@@ -103,7 +103,7 @@ def test_exchanges_close_gaps_and_certificates_hold(spark):
     chance = random.Random(3)
     sizes = [(number, chance.randint(1, 100)) for number in range(1200)]
     pieces = spark.createDataFrame(sizes, "piece_no long, length long")
-    alone, exchanged = (place_pieces(pieces, 100, 80, rounds).collect() for rounds in (0, 4))
+    alone, exchanged = (place_pieces(pieces, 100, 80, rounds).collect() for rounds in (0, None))
     assert_same_rows([(row.piece_no, row.length) for row in exchanged], sizes)
     assert count_valid_sequences(exchanged, 100) < count_valid_sequences(alone, 100)
 
