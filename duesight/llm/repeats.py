@@ -1,12 +1,13 @@
 """What both searches for repeated passages do before and after their index of suffixes.
 
-Before: copies of a whole text are folded into one, and windows that cannot repeat are set aside.
+Before: copies of a whole text are folded into one, a long text is cut into chunks that overlap by a
+window, so that no row grows with it, and windows that cannot repeat are set aside.
 Every window is assigned an *anchor*, a stretch of half its length that is chosen by content alone
 (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors, so a window
 whose anchor occurs only once in the corpus is unique. This never hides a repeat: a hash collision
 only sends a few more windows to the index.
 
-After: the spans that the index found are brought back to the documents.
+After: the spans that the index found are merged chunk by chunk and brought back to the documents.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from duesight.functions.values import literal
 from duesight.llm.arrays import (
     GOLDEN,
     Ragged,
@@ -29,10 +31,14 @@ from duesight.llm.arrays import (
 )
 from duesight.llm.frames import DOCUMENT_KEY, ID_ORDER, salted_join
 from duesight.llm.runtime import Scratch, map_texts
+from duesight.llm.span_expressions import let
 from duesight.operators.relational import aggregate, derive, project
 
 SPANS = "array<struct<start: int, end: int>>"
 
+# How many windows start in one chunk of a text.
+CHUNK_WINDOWS = 8192
+
 # Facts about an anchor. The place of one of its runs, as the text's hash and then the position:
 HOME = "min(shiftleft(xxhash64(text_no), 31) | first)"
 # Whether all its runs read alike from their first symbol up to the anchor:
@@ -42,10 +48,24 @@ _ANCHOR_BLOCK = 1 << 14
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
-def distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``text`` once, with a ``text_no`` and the key of the first document that has it.
+def byte_chunks(window: int) -> str:
+    """The ``text`` as an array of binary chunks, of which exactly one holds each window of bytes."""
+    starts = f"sequence(0, greatest(octet_length(data) - {window}, 0), {CHUNK_WINDOWS})"
+    chunks = f"transform({starts}, start -> substring(data, start + 1, {CHUNK_WINDOWS + window - 1}))"
+    return let(chunks, data="CAST(text AS BINARY)")
+
+
+def word_chunks(window: int) -> str:
+    """The ``text`` as an array of chunks, of which exactly one holds each window of words."""
+    word = r"(?:\S++\s*+)"
+    chunk = literal(f"(?=({word}{{1,{CHUNK_WINDOWS + window - 1}}}+)){word}{{1,{CHUNK_WINDOWS}}}+")
+    return f"if(octet_length(text) <= {2 * CHUNK_WINDOWS}, array(text), regexp_extract_all(text, {chunk}, 1))"
+
 
-    ``copied`` tells whether another document has it too.
+def distinct_texts(documents: DataFrame, chunks: str, scratch: Scratch) -> DataFrame:
+    """The ``chunks`` of each different text, as ``text`` with a ``text_no`` and their first ``symbol_no``.
+
+    They have the key of the first document with that text, and ``copied`` if another has it too.
     """
     texts = project(documents, id_order=ID_ORDER, text="coalesce(text, '')")
     folded = aggregate(
@@ -55,10 +75,11 @@ def distinct_texts(documents: DataFrame, scratch: Scratch) -> DataFrame:
         copied="min(id_order) < max(id_order)",
         text="any_value(text)",
     )
+    chunked = derive(folded, text_hash=DOCUMENT_KEY["text_hash"]).selectExpr(
+        *DOCUMENT_KEY, "copied", f"posexplode({chunks}) AS (symbol_no, text)"
+    )
     numbered = derive(
-        folded.drop("digest"),
-        text_hash=DOCUMENT_KEY["text_hash"],
-        text_no="monotonically_increasing_id()",
+        chunked, symbol_no=f"symbol_no * {CHUNK_WINDOWS}", text_no="monotonically_increasing_id()"
     )
     return scratch.save(numbered, "texts")
 
@@ -134,8 +155,19 @@ def with_spans(documents: DataFrame, texts: DataFrame, spans: DataFrame) -> Data
 
     Later documents with the same text get a null flag, so a text with many copies is no hot key.
     """
-    listed = aggregate(spans, ["text_no"], spans="collect_list(struct(start, end))")
-    firsts = texts.join(listed, "text_no", "left").select(*DOCUMENT_KEY, "copied", "spans")
+    edges = aggregate(
+        spans, ["text_no"], starts="sort_array(collect_list(start))", ends="sort_array(collect_list(end))"
+    )
+    # With both edges sorted apart, a gap lies wherever a start comes after the end before it.
+    opening = "filter(starts, (start, place) -> (get(ends, place - 1) >= start) IS NOT TRUE)"
+    closing = "filter(ends, (stop, place) -> (get(starts, place + 1) <= stop) IS NOT TRUE)"
+    merged = project(edges, "text_no", spans=f"CAST(arrays_zip({opening}, {closing}) AS {SPANS})")
+    firsts = aggregate(
+        texts.join(merged, "text_no", "left"),
+        list(DOCUMENT_KEY),
+        copied="bool_or(copied)",
+        spans="flatten(collect_list(spans))",
+    )
     return derive(documents, **DOCUMENT_KEY).join(firsts, list(DOCUMENT_KEY), "left")
 
 

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from duesight.llm.arrays import Ragged, bounds_of, gather, run_ends, run_starts, struct_lists
 from duesight.llm.difference_cover import suffix_array
 from duesight.llm.frames import DOCUMENT_KEY, Carrier, require, salted_join
-from duesight.llm.repeats import HOME, SPANS, cut_spans, distinct_texts, recurring_runs, with_spans
+from duesight.llm.repeats import (
+    HOME,
+    SPANS,
+    byte_chunks,
+    cut_spans,
+    distinct_texts,
+    recurring_runs,
+    with_spans,
+)
 from duesight.llm.runtime import Scratch, map_partitions, map_texts, text_function, whole_groups
 from duesight.operators.relational import aggregate, derive, stack
 
@@ -58,7 +66,7 @@ def remove_repeated_bytes(
     require(min_bytes > 1, "min_bytes must be at least 2")
     require(shard_occurrences > 0, "shard_occurrences must be positive")
     carrier, scratch = Carrier(documents, "doc_id", "text"), Scratch(documents.sparkSession)
-    texts = distinct_texts(carrier.rows, scratch)
+    texts = distinct_texts(carrier.rows, byte_chunks(min_bytes), scratch)
     runs = recurring_runs(texts, Ragged.of_bytes, min_bytes, scratch, home=HOME)
     dealt = scratch.save(_deal_to_shards(runs, shard_occurrences), "runs")
     found = scratch.save(_search_shards(texts.join(dealt, "text_no"), min_bytes), "repeats")
@@ -77,7 +85,7 @@ def remove_repeated_bytes(
 
 
 def _deal_to_shards(runs: DataFrame, shard_occurrences: int) -> DataFrame:
-    """Each text's ``runs``, with the ``shard`` of each and whether its anchor is ``split``."""
+    """Each chunk's ``runs``, with the ``shard`` of each and whether its anchor is ``split``."""
     # With powers of two, neighbouring anchors of about equal weight are split alike.
     parts = f"shiftleft(1L, cast(greatest(ceil(log2(weight / {shard_occurrences})), 0) AS int))"
     part = f"pmod(xxhash64(text_no, first div {_NEIGHBOURHOOD_BYTES}), {parts})"
@@ -114,7 +122,8 @@ def _passages(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     opens[1:] |= first[1:] > last[:-1] + 1
     rows, first, last = rows[opens], first[opens], last[run_ends(opens)]
     content = gather(texts.values, texts.bounds[rows] + first, last - first + window)
-    columns = {"start": first, "shard": shard[opens], "split": split[opens]}
+    start = first + batch["symbol_no"].to_numpy()[rows]
+    columns = {"start": start, "shard": shard[opens], "split": split[opens]}
     return _sourced(batch, rows, **columns, content=content.to_binary())
 
 

@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 
 from duesight.llm.arrays import GOLDEN, Ragged, Words, bounds_of, covered, mix, ranges, struct_lists
 from duesight.llm.frames import Carrier, join_counts, key_counts, require
-from duesight.llm.repeats import SAME_LEAD, SPANS, cut_spans, distinct_texts, recurring_runs, with_spans
+from duesight.llm.repeats import (
+    SAME_LEAD,
+    SPANS,
+    cut_spans,
+    distinct_texts,
+    recurring_runs,
+    with_spans,
+    word_chunks,
+)
 from duesight.llm.runtime import Scratch, map_partitions, map_texts, text_function, whole_groups
 from duesight.operators.relational import aggregate, derive, project, stack
 
@@ -52,7 +60,7 @@ def remove_repeated_words(
     require(min_words > 1, "min_words must be at least 2")
     require(group_suffixes > 0, "group_suffixes must be positive")
     carrier, scratch = Carrier(documents, "doc_id", "text"), Scratch(documents.sparkSession)
-    texts = distinct_texts(carrier.rows, scratch)
+    texts = distinct_texts(carrier.rows, word_chunks(min_words), scratch)
     runs = recurring_runs(texts, Words.of, min_words, scratch, same_lead=SAME_LEAD)
     runs = aggregate(runs, ["text_no"], runs="collect_list(struct(first, last, same_lead))")
     runs = scratch.save(runs, "runs")
@@ -101,7 +109,10 @@ class _Paths:
 
 
 def _passages(texts: DataFrame, window: int) -> DataFrame:
-    """Each ``text`` cut down to the words of its ``runs``, which learn their ``offset`` in it."""
+    """Each chunk cut down to the words of its ``runs``, which learn their ``offset`` in it.
+
+    From here on, their ``first`` and ``last`` count the words of the whole text.
+    """
 
     def cut_down(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"])
@@ -110,6 +121,7 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
         needed = np.flatnonzero(covered(len(words.values), first, last + window))
         kept = Ragged(needed, np.searchsorted(needed, words.bounds))
         runs["offset"] = (np.searchsorted(needed, first) - kept.bounds[rows]).astype(np.int32)
+        runs |= {edge: runs[edge] + batch["symbol_no"].to_numpy()[rows] for edge in ("first", "last")}
         listed = pa.StructArray.from_arrays(list(runs.values()), list(runs))
         return pa.record_batch(
             {

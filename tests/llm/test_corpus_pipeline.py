@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.samples import article, documents, library, prose
+from tests.comparison import assert_same_rows
+from tests.llm.samples import article, documents, library, library_ids, prose
 
 QUESTION = prose(77, 15)
 LONG = article(5000, lines=3000)
@@ -62,6 +63,16 @@ def test_each_stage_acts_and_the_sequences_hold_what_is_left(spark, folder, monk
         assert (library().decode(ids[:-1]), ids[-1]) == (text, 2)
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[1:]])
+def test_null_and_empty_texts_pass_the_later_stages(spark, folder, name):
+    rows = [(1, None), (2, ""), (3, " \n"), (None, None)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), folder)
+    if name == "packing":
+        rows = [(doc_id, len(library_ids(text, 2))) for doc_id, text in rows]
+        result = result.select("doc_id", "length")
+    assert_same_rows(result.collect(), rows)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, []).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -14,6 +14,8 @@ from hypothesis import strategies as st
 from duesight.llm import queries
 from duesight.llm.arrays import Ragged, bounds_of
 from duesight.llm.difference_cover import suffix_array
+from duesight.llm.repeats import CHUNK_WINDOWS
+from duesight.llm.runtime import Scratch
 from duesight.llm.suffix_array_dedup import remove_repeated_bytes
 from duesight.llm.suffix_tree_dedup import SubTree, remove_repeated_words
 from tests.comparison import assert_same_rows, data_folder
@@ -120,6 +122,29 @@ def test_repeated_words_match_brute_force(spark, rows, window, limit):
     )
 
 
+def test_chunks_shorter_than_a_window_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("duesight.llm.repeats.CHUNK_WINDOWS", 5)
+    test_repeated_bytes_match_brute_force(spark, few_symbol_rows, 11, 512)
+    test_repeated_words_match_brute_force(spark, few_symbol_rows, 6, 20_000)
+
+
+@pytest.mark.parametrize(
+    ("remove", "unit", "kept"), [(remove_repeated_bytes, "-", 1), (remove_repeated_words, "0 ", 0)]
+)
+def test_no_row_of_runs_grows_with_a_periodic_text(spark, monkeypatch, remove, unit, kept):
+    save, longest = Scratch.save, []
+
+    def watched(scratch, rows, name):
+        table = save(scratch, rows, name)
+        if "runs" in table.columns:
+            longest.extend(table.selectExpr("max(size(runs))").first())
+        return table
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    assert remove(documents(spark, [(1, unit * 100_000)])).first().removed == [(kept, 100_000)]
+    assert max(longest) == CHUNK_WINDOWS
+
+
 def test_repeated_bytes_query(spark):
     ids, texts = zip(*sorted(supplied_rows("documents", "doc_id", "text", scale="sf0.001")))
     expected = [
