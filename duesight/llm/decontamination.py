@@ -11,6 +11,9 @@ and Kaushik, "A primitive operator for similarity joins", 2006). Hence:
    window, or has no room for it on either side of the match.
 4. The document's words in that item-sized window are compared with the item's.
 
+A window that many items share, such as their instruction, is searched once, and its items are attached
+to the documents afterwards.
+
 Bitmaps of bounded size keep most document shingles out of both joins. They only let too much through.
 """
 
@@ -69,7 +72,9 @@ def find_contamination(
     keyed = derive(carrier.rows, **DOCUMENT_KEY)
     texts = keyed.select(*_KEY, "text")
 
-    windows = scratch.save(_window_shingles(benchmark, window_words), "windows")
+    item_windows = scratch.save(_item_windows(benchmark, window_words), "item-windows")
+    phrases = scratch.save(_distinct_phrases(item_windows), "phrases")
+    windows = phrases.selectExpr("* EXCEPT (shingles, weight)", "posexplode(shingles) AS (offset, shingle)")
     rarity = scratch.save(_shingle_counts(texts, windows), "rarity")
     prefixes = scratch.save(_prefixes(windows, rarity, min_percent), "prefixes")
     matches = salted_join(
@@ -79,7 +84,8 @@ def find_contamination(
         weights=rarity,
         salt=f"{', '.join(_KEY)}, position",
     )
-    hits = scratch.conclude(_hits(_verified(matches)), "contamination")
+    occurrences = scratch.save(_verified(matches).select(*_KEY, "owners", "start", "length"), "occurrences")
+    hits = scratch.conclude(_hits(occurrences, _owning_items(item_windows, phrases)), "contamination")
 
     count_words = text_function(spark, _count_words, "long")
     marked = keyed.withColumn("n_words", count_words("text")).join(hits, _KEY, "left")
@@ -106,8 +112,8 @@ def _phrases(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return words.joined(Ragged(ranges(starts, lengths), bounds_of(lengths)))
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each ``shingle`` of ``width`` words, with its ``offset`` in an item's window (``phrase``)."""
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each different window of each item as a ``phrase``, with its ``shingles`` of ``width`` words."""
 
     def windows_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = _words(batch["text"])
@@ -130,8 +136,20 @@ def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
 
     items = Carrier(benchmark, "item_id", "text").rows.select("item_id", "text")
     schema = f"item_id {items.dtypes[0][1]}, phrase string, length int, width int, shingles array<long>"
-    windows = map_texts(items, windows_of, schema).distinct()
-    return windows.selectExpr("* EXCEPT (shingles)", "posexplode(shingles) AS (offset, shingle)")
+    return map_texts(items, windows_of, schema).distinct()
+
+
+def _distinct_phrases(item_windows: DataFrame) -> DataFrame:
+    """Each phrase once. ``weight`` counts its items, and ``owners`` is a fingerprint of their set."""
+    keys = ["phrase", "length", "width", "shingles"]
+    return aggregate(item_windows, keys, weight="count(*)", owners="bit_xor(xxhash64(item_id))")
+
+
+def _owning_items(item_windows: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each ``item_id`` of each set of ``owners``."""
+    owners = phrases.select("phrase", "owners")
+    owned = salted_join(item_windows, owners, "phrase", weights=phrases, salt="item_id")
+    return owned.select("owners", "item_id").distinct()
 
 
 @dataclass(frozen=True)
@@ -181,10 +199,10 @@ def _shingle_counts(texts: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _prefixes(windows: DataFrame, rarity: DataFrame, min_percent: int) -> DataFrame:
     """The rarest shingles of each window, of which an occurrence with ``needed`` must have one."""
-    counted = salted_join(windows, rarity, "shingle", weights=rarity, salt="item_id, phrase")
+    counted = salted_join(windows, rarity, "shingle", weights=rarity, salt="phrase")
     ranked = derive(
         counted,
-        rank="row_number() OVER (PARTITION BY item_id, phrase ORDER BY weight, offset)",
+        rank="row_number() OVER (PARTITION BY phrase ORDER BY weight, offset)",
         needed=f"((length - width + 1) * {min_percent} + 99) div 100",
     )
     return ranked.where("rank <= (length - width + 1) - needed + 1").drop("rank", "weight")
@@ -236,10 +254,12 @@ def _verified(matches: DataFrame) -> DataFrame:
     return fitting.where(f"{in_place} >= needed")
 
 
-def _hits(occurrences: DataFrame) -> DataFrame:
-    words = project(occurrences, *_KEY, "item_id", word="explode(sequence(start, start + length - 1))")
+def _hits(occurrences: DataFrame, owning_items: DataFrame) -> DataFrame:
+    words = project(occurrences, *_KEY, word="explode(sequence(start, start + length - 1))")
+    met = occurrences.select(*_KEY, "owners").distinct()
+    items = salted_join(met, owning_items, "owners", weights=key_counts(met, "owners"), salt=", ".join(_KEY))
     return aggregate(
-        words,
+        stack([words, items]),
         _KEY,
         hit_words="sort_array(collect_set(word))",
         item_ids="sort_array(collect_set(item_id))",

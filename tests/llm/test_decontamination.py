@@ -7,7 +7,7 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
-from duesight.llm import queries
+from duesight.llm import decontamination, queries
 from duesight.llm.decontamination import find_contamination
 from tests.comparison import assert_same_rows, data_folder
 from tests.llm.samples import documents, odd_rows, prose, supplied_rows
@@ -78,6 +78,15 @@ def test_a_tiny_vocabulary_makes_every_shingle_hot(spark, monkeypatch):
     assert_same_rows(found_in(spark, rows, items), search_everywhere(rows, items))
 
 
+def test_an_instruction_that_all_items_share_is_verified_once(spark, monkeypatch):
+    verify, checked = decontamination._verified, []
+    monkeypatch.setattr(decontamination, "_verified", lambda rows: checked.append(rows.count()) or verify(rows))
+    lead = " ".join(f"lead{number}" for number in range(30))
+    rows, items = ([(number, f"{lead} {kind}{number}") for number in range(40)] for kind in ("doc", "item"))
+    assert_same_rows(found_in(spark, rows, items), search_everywhere(rows, items))
+    assert checked == [40 * 21]
+
+
 def test_a_lower_threshold_forgives_one_changed_word(spark):
     rows = [(1, "a b c d X f g h i j"), (2, "a b X d e f g X i j")]
     found = found_in(spark, rows, [(7, "a b c d e f g h i j")], min_percent=60)
