@@ -7,8 +7,10 @@
    lie in several components, those outside the largest become centres in turn. Tasks do this on
    blocks of bounded size, and emit only confirmed links that join two components.
 
-No similar pair that shares a bucket is therefore lost. The price is in step 3: a family of many texts
-that are all just too unlike each other needs comparisons that grow with the square of its size.
+No similar pair that shares a bucket is therefore lost. Before step 3 compares anything, an exact position
+filter clears the texts whose rarest shingles, those that no other component has, are too many: a family
+that fills one template with different words costs no comparison. One whose members each lack different
+parts of a common text, and are all just too unlike, still needs comparisons that grow with its square.
 """
 
 from __future__ import annotations
@@ -202,7 +204,8 @@ class _Search:
     def _able_to_link(self, spokes: DataFrame, sets: DataFrame) -> DataFrame:
         """The ``spokes`` with enough shingles that another component has too.
 
-        This exact bound clears the texts that only share a licence or another common passage.
+        Two spokes have at most the ``crossing`` shingles of either in common, and their union also has
+        the other's own. This exact bound clears the texts that only share a licence or a template.
         """
         nodes = spokes.select("node", "component").distinct()
         shingles = project(sets.join(nodes, "node"), "node", "component", shingle="explode(shingles)")
@@ -211,7 +214,10 @@ class _Search:
         ).where("crosses")
         crossing = salted_join(shingles, spread, "shingle", weights=spread, salt="node", how="left_semi")
         counts = self.scratch.save(aggregate(crossing, ["node"], crossing="count(*)"), "crossing")
-        return spokes.join(counts, "node").where(self._similar("crossing", "n_shingles + crossing"))
+        counted = spokes.drop("weight").join(counts, "node")
+        stars = aggregate(counted, ["centre"], weight="count(*)", fewest_own="min(n_shingles - crossing)")
+        bounded = salted_join(counted, stars, "centre", weights=stars, salt="node")
+        return bounded.where(self._similar("crossing", "n_shingles + crossing + fewest_own"))
 
     def _first_documents(self, nodes: DataFrame, components: DataFrame) -> DataFrame:
         """For each ``digest``, the ``first`` document of its component."""
@@ -241,7 +247,10 @@ def _spokes(members: DataFrame) -> DataFrame:
 
 def _link_cell(cell: pa.Table, min_percent: int) -> pa.Table:
     """Make each leading set the centre of a star over the others, and merge components as they link."""
+    cell = cell.filter(_within_reach(cell, min_percent))
     leads, sets = cell["leads"].to_numpy(), cell["shingles"].combine_chunks()
+    if leads.all() or not leads.any():
+        return _link_table([])
     strays, members = (Ragged.of_lists(sets.filter(side)) for side in (leads, ~leads))
     labels = np.concatenate([cell["component"].to_numpy()[side] for side in (~leads, leads)])
     index, links = SetIndex(members), []
@@ -251,6 +260,21 @@ def _link_cell(cell: pa.Table, min_percent: int) -> pa.Table:
         for other in np.setdiff1d(labels[: len(members)][similar], labels[place]):
             links.append((labels[place], other))
             labels[labels == other] = labels[place]
+    return _link_table(links)
+
+
+def _within_reach(cell: pa.Table, min_percent: int) -> np.ndarray:
+    """The bound of ``_Search._able_to_link``, among the sets of one cell."""
+    sets = Ragged.of_lists(cell["shingles"].combine_chunks())
+    distinct, shingles = np.unique(sets.values, return_inverse=True)
+    holders, some_holder = cell["component"].to_numpy()[sets.rows], np.empty_like(distinct)
+    some_holder[shingles] = holders
+    crosses = np.bincount(shingles, holders != some_holder[shingles]) > 0
+    crossing = sets.count(crosses[shingles])
+    return 100 * crossing >= min_percent * (sets.lengths + (sets.lengths - crossing).min())
+
+
+def _link_table(links: list[tuple[int, int]]) -> pa.Table:
     return pa.table(dict(zip("ab", np.array(links, dtype=np.int64).reshape(-1, 2).T)))
 
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from duesight.llm import queries
+from duesight.llm import near_dedup, queries
 from duesight.llm.arrays import Ragged
 from duesight.llm.minhash import MinHasher
 from duesight.llm.near_dedup import drop_near_duplicates, group_near_duplicates
@@ -103,6 +103,18 @@ def test_a_family_on_the_edge_of_the_threshold(spark, monkeypatch, block_shingle
     assert 10 < sum(row.kept for row in found) < 150
 
 
+def test_a_template_family_just_under_the_threshold_is_not_compared(spark, monkeypatch):
+    texts = [f"{numbered(0, 104)} {numbered(0, 17, f'own{member}w')}" for member in range(300)]
+    sets = MinHasher().shingle_sets(pa.array(texts * 2))
+    shingle_lists = Ragged(sets.values.view(np.int64), sets.bounds).to_lists()
+    cell = pa.table({"shingles": shingle_lists, "component": np.arange(600) % 300, "leads": np.arange(600) < 299})
+    assert not near_dedup._within_reach(cell, 75).any() and near_dedup._within_reach(cell, 74).all()
+
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 5000)
+    found = assert_matches_all_pairs(spark, list(enumerate([*texts, f"{texts[7]} and more"])))
+    assert sum(row.kept for row in found) == 300
+
+
 @given(st.lists(st.sets(st.integers(0, 9)), min_size=2, max_size=8))
 def test_the_index_counts_intersections(sets):
     first, *others = (np.array(sorted(each), dtype=np.int64) for each in sets)
