@@ -13,8 +13,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesight.llm.runtime import Scratch
 from duesight.operators.relational import aggregate, derive
-from duesight.session import work_table
 
 WORDS = [f"bloom_word_{number}" for number in range(8)]
 BLOCK_BITS = 64 * len(WORDS)
@@ -39,7 +39,7 @@ class BlockedBloomFilter:
         block_count = max(min(wanted, max_bytes * 8 // BLOCK_BITS), 1)
         words = {word: f"bit_or({mask})" for word, mask in _masks().items()}
         blocks = aggregate(_hashed(keys, key, block_count), ["bloom_block"], **words)
-        return cls(work_table(blocks, "bloom-filter"), block_count)
+        return cls(Scratch(keys.sparkSession).save(blocks, "bloom-filter"), block_count)
 
     def probe(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
         """Add the column ``flag``, which is false only if ``key`` is null or not in the filter."""

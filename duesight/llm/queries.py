@@ -22,12 +22,21 @@ from duesight.llm.suffix_array_dedup import remove_repeated_bytes
 from duesight.llm.suffix_tree_dedup import remove_repeated_words
 from duesight.llm.token_store import TokenStore
 from duesight.llm.tokenization import vocabulary_path
+from duesight.llm.url_filter import UrlRule, filter_urls
 from duesight.operators.relational import aggregate, derive, lookup, project
 from duesight.session import new_work_folder
 
 PACKED_END_ID = 2
 STORED_END_ID = 0
 
+SITE_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` in ``folder``."""
@@ -67,6 +76,12 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
+    """Each page's verdict by the ``SITE_RULES`` and, where none fits, by the ``block_list``."""
+    judged = filter_urls(pages, block_list, SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies (five-word shingles, similarity 0.75), and who stays."""
     grouped = group_near_duplicates(read_table(spark, folder, "documents"))

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from duesight.functions.values import literal
 from duesight.llm.bloom import BlockedBloomFilter
 from duesight.llm.frames import Carrier, key_counts, require, salted_join
+from duesight.llm.runtime import Scratch
 from duesight.llm.urls import canonical_url, url_host, url_path
 from duesight.operators.relational import derive, project, stack
-from duesight.session import work_table
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def filter_urls(
     """
     carrier = Carrier(pages, "url")
     entries = project(Carrier(block_list, "url").rows, canonical=canonical_url("url"))
-    entries = work_table(entries.dropna().distinct(), "block-list")
+    entries = Scratch(pages.sparkSession).save(entries.dropna().distinct(), "block-list")
     bloom = BlockedBloomFilter.build(entries, "canonical", max_bytes=max_filter_bytes)
     probed = bloom.probe(derive(carrier.rows, canonical=canonical_url("url")), "canonical", "possible")
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urlsplit
+
 import pytest
 
 from duesight.llm.bloom import BlockedBloomFilter
+from duesight.llm.queries import SITE_RULES, page_verdicts
 from duesight.llm.url_filter import UrlRule, filter_urls
 from tests.comparison import assert_same_rows
-from tests.llm.samples import documents, executed_plan
+from tests.llm.samples import documents, executed_plan, supplied_rows
 
 RULES = [
     UrlRule("allow", "org"),
@@ -64,3 +68,33 @@ def test_the_bloom_filter_passes_all_keys_and_few_others(spark):
     probed = BlockedBloomFilter.build(keys.where("member"), "key").probe(keys, "key", "passed")
     passed = dict(probed.where("passed").groupBy("member").count().collect())
     assert passed[True] == 20_000 and passed[False] < 0.003 * 80_000
+
+
+def page_identity(url: str | None) -> tuple | None:
+    if "://" not in (url or ""):
+        return None
+    parts = urlsplit(url)
+    folders = [name for name in parts.path.split("/") if name not in ("", "index.html")]
+    parameters = sorted(each for each in parts.query.split("&") if each and not each.startswith(("utm_", "ref=")))
+    return parts.hostname.removeprefix("www.").rstrip("."), *folders, "?", *parameters
+
+
+def test_page_verdicts_against_a_search_of_every_rule_and_entry(spark):
+    rows = [*supplied_rows("pages", "page_id", "url", scale="sf0.1"), *((None, case[0]) for case in CASES)]
+    respelt = [
+        f"ftp://me@{parts.hostname.upper()}:443/{parts.path}/?utm_id=1&{parts.query}#end"
+        for parts in (urlsplit(url) for _, url in rows[:900:3])
+    ]
+    entries = [*respelt, *LISTED, *(url.replace("/?", "/gone?") for url in respelt)]
+    assert not set(entries) & {url for _, url in rows if "example" in (url or "")}
+    listed, expected = set(map(page_identity, entries)) - {None}, []
+    for page_id, url in rows:
+        host, path = (re.findall("://([^/?#]*)([^?#]*)", url or "") or [("", "")])[0]
+        host, is_listed = host.encode().lower().decode(), page_identity(url) in listed
+        fitting = [r for r in SITE_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        verdict = rule.verdict if rule else "block" if is_listed else "allow"
+        expected.append((page_id, host, path, rule and rule.name, verdict, is_listed))
+    found = page_verdicts(documents(spark, rows).toDF("page_id", "url"), pages(spark, entries)).collect()
+    assert_same_rows(found, expected)
+    assert sum(row.listed for row in found) >= 300
