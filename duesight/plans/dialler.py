@@ -80,8 +80,11 @@ class DiallingList:
 
     def calls(self) -> DataFrame:
         """The dialler's feed. ``queue_no`` counts from 1, by highest overdue amount, then account."""
-        return self.scope.sources.spark.read.parquet(f"{self.location}/list=calls")
+        return self._read("calls")
 
     def held_back(self) -> DataFrame:
         """The accounts that are not to be called, each with the reason as its ``decision``."""
-        return self.scope.sources.spark.read.parquet(f"{self.location}/list=held_back")
+        return self._read("held_back")
+
+    def _read(self, name: str) -> DataFrame:
+        return self.scope.sources.spark.read.parquet(f"{self._output.current()}/{self._partition}/list={name}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,20 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     """The paths under ``folder`` that match a glob."""
     escaped = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
     files, glob = locate(spark, f"{escaped}/{pattern}")
-    return [status.getPath().toString() for status in files.globStatus(glob) or []]
+    if not (found := files.globStatus(glob)):
+        return []
+    # The paths leave the JVM as one text, and not in several calls each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def list_tree(spark: SparkSession, folder: str) -> list[str]:
+    """All files and folders below ``folder``, relative to it and level by level."""
+    names, depth = [], 1
+    while paths := list_folder(spark, folder, "/".join("*" * depth)):
+        names += ["/".join(path.split("/")[-depth:]) for path in paths]
+        depth += 1
+    return names
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -37,11 +51,27 @@ def touch(spark: SparkSession, location: str) -> None:
     files.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a file where there is none."""
+    files, path = locate(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a file, or None if there is none."""
+    files, path = locate(spark, location)
+    if not files.exists(path):
+        return None
+    with closing(files.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a ``target`` that does not exist."""
-    files, path = locate(spark, target)
-    files.mkdirs(path.getParent())
-    if files.exists(path) or not files.rename(locate(spark, source)[1], path):
+    (files, old), (_, new) = locate(spark, source), locate(spark, target)
+    is_possible = files.exists(old) and not files.exists(new)
+    if not (is_possible and files.mkdirs(new.getParent()) and files.rename(old, new)):
         raise DuesightError(f"cannot move {source} to {target}")
 
 

@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import re
 import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
-from duesight.errors import InvalidRequestError, MissingTableError
-from duesight.sources.files import exists, list_folder, move, touch
+from duesight.errors import DuesightError, InvalidRequestError, MissingTableError
+from duesight.sources.files import exists, list_folder, list_tree, move, read_text, write_text
 
 logger = logging.getLogger(__name__)
 
-_MARKER = "_published"
-_WRITTEN_BY_A_RUN = re.compile(rf"part-.*|.*=.*|_SUCCESS|{_MARKER}")
+# In each folder that a run published: the paths below it that the run wrote.
+_MANIFEST = "_manifest"
 
 
 class Publication:
     """The folder ``current`` under ``path``, which holds the newest complete output as plain files.
 
-    A run writes under ``_runs``. Only when that is done is the earlier output moved there, for a
-    retention policy to expire, and the new one moved into its place. So a run that fails or stops
-    while writing changes nothing. There is one writer at a time.
+    A run writes under ``_runs`` and then records its intent to publish. Until then, a stop changes
+    nothing. From then on the run counts: the earlier output is moved under ``_runs``, for a retention
+    policy to expire, the new one takes its place, and files that no run wrote are put back where they
+    were. If that is interrupted, the next read or write finishes it first. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.location = f"{self.path}/current"
+        self._intent = f"{self.path}/_intent"
 
     def current(self) -> str:
-        """The ``location``, once something has been published."""
-        if not exists(self.spark, f"{self.location}/{_MARKER}"):
+        """The ``location``, once something has been published, with the newest output whole in it."""
+        self.recover()
+        if not exists(self.spark, f"{self.location}/{_MANIFEST}"):
             raise MissingTableError(f"nothing has been published at {self.path}")
         return self.location
 
@@ -43,27 +47,61 @@ class Publication:
 
         With a ``partition``, such as ``bank=7/month=2026-06-01``, only that subfolder is replaced.
         """
+        self.recover()
         is_first = not exists(self.spark, self.location)
-        if not is_first and not exists(self.spark, f"{self.location}/{_MARKER}"):
+        if not is_first and not exists(self.spark, f"{self.location}/{_MANIFEST}"):
             raise InvalidRequestError(f"{self.location} exists, and is not an earlier output")
-        run = f"{self.path}/_runs/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        part = f"/{partition}" if partition else ""
-        write(f"{run}/written{part}")
-        touch(self.spark, f"{run}/written/{_MARKER}")
-
-        swapped = "" if is_first else part
-        self._swap(f"{run}/written{swapped}", f"{self.location}{swapped}", f"{run}/replaced")
+        run = f"_runs/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        written, part = f"{self.path}/{run}/written", f"/{partition}" if partition else ""
+        write(written + part)
+
+        part = "" if is_first else part
+        files = list_tree(self.spark, written + part)
+        write_text(self.spark, f"{written}{part}/{_MANIFEST}", json.dumps(files))
+        # The intent appears by a rename, so it is never seen half written.
+        write_text(self.spark, f"{self.path}/{run}/intent", json.dumps({"run": run, "part": part}))
+        move(self.spark, f"{self.path}/{run}/intent", self._intent)
+        self._swap(run, part)
         logger.info("published %s%s", self.location, part)
         return self.location
 
+    def recover(self) -> None:
+        """Finish the publication that a stopped run had begun, if there is one."""
+        if (intent := read_text(self.spark, self._intent)) is not None:
+            logger.warning("finishing an open publication at %s: %s", self.path, intent)
+            self._swap(**json.loads(intent))
+
     def superseded(self) -> list[str]:
         """The folders of replaced outputs, which no reader needs any more."""
+        self.recover()
         return list_folder(self.spark, self.path, "_runs/*/replaced")
 
-    def _swap(self, written: str, target: str, replaced: str) -> None:
-        if exists(self.spark, target):
-            move(self.spark, target, replaced)
-        move(self.spark, written, target)
-        for path in list_folder(self.spark, replaced):
-            if not _WRITTEN_BY_A_RUN.fullmatch(name := path.rpartition("/")[2]):
-                move(self.spark, path, f"{target}/{name}")
+    def _swap(self, run: str, part: str) -> None:
+        """Take those steps of a publication that are still to do, as the folders themselves show."""
+        folder, target = f"{self.path}/{run}", self.location + part
+        written, replaced = f"{folder}/written{part}", f"{folder}/replaced"
+        if exists(self.spark, target) and exists(self.spark, written):
+            self._move_once(target, replaced)
+        self._move_once(written, target)
+        for name in self._foreign_paths(replaced, part):
+            self._move_once(f"{replaced}/{name}", f"{target}/{name}")
+        self._move_once(self._intent, f"{folder}/published")
+
+    def _move_once(self, source: str, target: str) -> None:
+        """Move ``source`` unless an earlier attempt, or a reader that helps meanwhile, has done so."""
+        try:
+            move(self.spark, source, target)
+        except DuesightError:
+            if not exists(self.spark, target):
+                raise
+
+    def _foreign_paths(self, replaced: str, part: str) -> list[str]:
+        """What no run wrote in the folder that stood at ``part``, each folder before its contents."""
+        names, root = list_tree(self.spark, replaced), PurePosixPath(part or "/")
+        manifests = {folder / _MANIFEST: f"{self.location}{folder / _MANIFEST}" for folder in root.parents}
+        manifests |= {root / name: f"{replaced}/{name}" for name in names if (root / name).name == _MANIFEST}
+        owned = set()
+        for manifest, location in manifests.items():
+            listed = json.loads(read_text(self.spark, location) or "[]")
+            owned.update([manifest, *manifest.parents], (manifest.parent / name for name in listed))
+        return [name for name in names if root / name not in owned]
