@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -28,6 +29,11 @@ def literal(value: str | int | float | date) -> str:
     raise TypeError(f"no SQL literal for {value!r}")
 
 
+def constant(value: list | dict, sql_type: str) -> str:
+    """Nested lists and dicts as a value of ``sql_type``, which Spark builds once while it plans."""
+    return f"from_json({literal(json.dumps(value))}, '{sql_type}', map('mode', 'FAILFAST'))"
+
+
 def one_of(value: str, choices: Iterable[str | int | date]) -> str:
     """Whether ``value`` is among ``choices``; false if there are none."""
     listed = ", ".join(literal(choice) for choice in choices)

@@ -8,7 +8,7 @@ from duesight.functions.ordering import first_by, highest
 from duesight.functions.text import cleaned, with_standard_busy
 from duesight.functions.values import flag, literal
 from duesight.operators.attempts import BLAST, CHAT, NEWEST_ATTEMPT, VOICE, Channel
-from duesight.operators.relational import Measure, derive
+from duesight.operators.relational import Measure, derive, leading_rows
 from duesight.rules.matching import Rules, prepare_text
 
 # Words by which a text counts as a promise to pay.
@@ -18,7 +18,7 @@ _CODE_KINDS = ("code", "category")
 _NEWEST_CALL = [NEWEST_ATTEMPT, highest("queue_id")]
 # A one-byte recording is neither a connection nor this.
 _NO_RECORDING = "coalesce(recording, '') = ''"
-_NEWEST_VOICE_CALL = [*_NEWEST_CALL, "connected", f"{_NO_RECORDING} AS no_recording"]
+_NEWEST_VOICE_CALL = [*_NEWEST_CALL, "connected", _NO_RECORDING]
 
 
 def mentions_promise(folded_text: str) -> str:
@@ -38,6 +38,11 @@ def dial_totals(channel: Channel) -> Measure:
     )
 
 
+def newest_calls(calls: DataFrame) -> DataFrame:
+    """The voice calls of each loan between which only their codes and reasons can still decide."""
+    return leading_rows(calls, "loanmstid", _NEWEST_VOICE_CALL)
+
+
 def with_call_codes(calls: DataFrame, rules: Rules) -> DataFrame:
     """Add each voice call's code and category, as they read without and with a promised time."""
     calls = prepare_text(calls, "outcome_text", "duration")
@@ -52,25 +57,30 @@ def with_call_codes(calls: DataFrame, rules: Rules) -> DataFrame:
     return derive(calls, **codes)
 
 
-# Needs ``with_call_codes``. Calls that tie share a queue id, and so a promised time, which is only
-# looked up afterwards. The codes are therefore picked both ways; ``with_call_responses`` keeps one.
 LATEST_CALL = Measure(
     rows=VOICE.rows,
     aggregates={
-        "voice_call": first_by([*_NEWEST_VOICE_CALL, "attempt_date", "queue_id"], []),
-        "plain_codes": first_by(_NEWEST_VOICE_CALL, ["plain_code", "plain_category", "reason"]),
-        "dated_codes": first_by(_NEWEST_VOICE_CALL, ["dated_code", "dated_category", "reason"]),
+        "voice_call": first_by(
+            [*_NEWEST_CALL, "connected", f"{_NO_RECORDING} AS no_recording", "attempt_date", "queue_id"], []
+        )
     },
     outputs={
         "voice_date": "voice_call.attempt_date",
         "voice_queue_id": "voice_call.queue_id",
         "voice_connected_latest": "voice_call.connected",
         "voice_not_connected_latest": "voice_call.no_recording",
-        "plain_codes": "plain_codes",
-        "dated_codes": "dated_codes",
     },
 )
 
+# Needs ``with_call_codes``. Calls that tie share a queue id, and so a promised time, which is only
+# looked up afterwards. The codes are therefore picked both ways; ``with_call_responses`` keeps one.
+LATEST_CALL_CODES = Measure(
+    rows=VOICE.rows,
+    aggregates={
+        "plain_codes": first_by(_NEWEST_VOICE_CALL, ["plain_code", "plain_category", "reason"]),
+        "dated_codes": first_by(_NEWEST_VOICE_CALL, ["dated_code", "dated_category", "reason"]),
+    },
+)
 
 _FLAGS = ("has_paid", "has_denied", "has_ptp")
 
@@ -82,15 +92,18 @@ NEWEST_CALL_FLAGS = Measure(
 
 
 def with_call_responses(loans: DataFrame) -> DataFrame:
-    """Complete ``LATEST_CALL``, given the trusted response flags of each loan's newest call."""
+    """Complete ``LATEST_CALL`` and any ``LATEST_CALL_CODES``, given that call's trusted response flags."""
     undated = "promise_time IS NULL"
+    codes = {
+        "call_code": f"if({undated}, plain_codes.plain_code, dated_codes.dated_code)",
+        "call_category": f"if({undated}, plain_codes.plain_category, dated_codes.dated_category)",
+        "call_reason": f"if({undated}, plain_codes.reason, dated_codes.reason)",
+    }
     return derive(
         loans,
         **{f"call_{name}": f"if(voice_date IS NULL, NULL, coalesce({name}, 0))" for name in _FLAGS},
         call_promise_time="promise_time",
-        call_code=f"if({undated}, plain_codes.plain_code, dated_codes.dated_code)",
-        call_category=f"if({undated}, plain_codes.plain_category, dated_codes.dated_category)",
-        call_reason=f"if({undated}, plain_codes.reason, dated_codes.reason)",
+        **(codes if "plain_codes" in loans.columns else {}),
     ).drop("plain_codes", "dated_codes", "promise_time", *_FLAGS)
 
 

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
 from duesight.functions.ordering import first_by, highest, preferring
 from duesight.functions.terms import IS_CUSTOMER_LINE
 from duesight.functions.text import cleaned, is_blank
-from duesight.functions.values import flag, literal
+from duesight.functions.values import flag
 from duesight.operators.attempts import CHAT, NEWEST_ATTEMPT
+from duesight.operators.concatenation import concatenate
 from duesight.operators.dispositions import CHAT_PROMISE, chat_text_result, response_label
-from duesight.operators.relational import Measure, all_present, derive, project, summarise
+from duesight.operators.relational import Measure, all_present, derive, leading_rows, project
 from duesight.operators.sequences import first_after
 from duesight.rules.labels import Labels
 
-_SEPARATOR = literal(" | ")
+_SEPARATOR = " | "
 
 # Needs response flags. A response proves that the message was read, and reading that it arrived.
 CHAT_FUNNEL = Measure(
@@ -29,22 +32,6 @@ CHAT_FUNNEL = Measure(
 )
 
 
-def with_chat_labels(messages: DataFrame, labels: Labels) -> DataFrame:
-    """Add what ``REPRESENTATIVE_CHAT`` needs to messages with response flags and a rule label.
-
-    The ``chat_label`` takes the ranking list's spelling where it is listed, but no alias.
-    """
-    by_text = chat_text_result(answered="responded OR replied")
-    labelled = derive(
-        messages,
-        chat_label=cleaned(f"coalesce({response_label(CHAT_PROMISE)}, {by_text})"),
-        silent=is_blank("outcome_text"),
-        seen="coalesce(connected OR isdelivered, false)",
-    )
-    listed = labels.look_up_key(labelled, "upper(chat_label)", into="listing")
-    return derive(listed, chat_label="coalesce(listing.listed_label, chat_label)")
-
-
 _MOST_TELLING_MESSAGE = [
     "CASE WHEN responded THEN 0 WHEN seen AND silent THEN 1 WHEN NOT silent THEN 2 ELSE 3 END",
     NEWEST_ATTEMPT,
@@ -53,53 +40,73 @@ _MOST_TELLING_MESSAGE = [
     highest("queue_id"),
 ]
 
-# Needs ``with_chat_labels``. The message that says most about the loan, rather than the newest.
+
+def with_chat_state(messages: DataFrame) -> DataFrame:
+    """Add whether each message is ``silent``, having no outcome text, and whether it was ``seen``."""
+    return derive(messages, silent=is_blank("outcome_text"), seen="coalesce(connected OR isdelivered, false)")
+
+
+def most_telling_messages(messages: DataFrame) -> DataFrame:
+    """Of messages with response flags, those of each loan that tie for ``REPRESENTATIVE_CHAT``."""
+    return leading_rows(with_chat_state(messages), "loanmstid", _MOST_TELLING_MESSAGE)
+
+
+def with_chat_labels(messages: DataFrame, labels: Labels) -> DataFrame:
+    """Add the ``chat_label`` of messages with response flags and a rule label.
+
+    It takes the ranking list's spelling where it is listed, but no alias.
+    """
+    by_text = chat_text_result(answered="responded OR replied")
+    labelled = derive(messages, chat_result=cleaned(f"coalesce({response_label(CHAT_PROMISE)}, {by_text})"))
+    listed = labels.look_up_key(labelled, "upper(chat_result)", into="listing")
+    return derive(listed, chat_label="coalesce(listing.listed_label, chat_result)")
+
+
+# Needs response flags and ``with_chat_state``. The message that says most about the loan, not the newest.
 REPRESENTATIVE_CHAT = Measure(
     rows=CHAT.rows,
     aggregates={
-        "chat": first_by(
-            [*_MOST_TELLING_MESSAGE, "attempt_date", "queue_id"], ["isread", "isdelivered"]
-        ),
-        "chat_details": first_by(
-            _MOST_TELLING_MESSAGE, ["isread", "isdelivered", "chat_label", "reason"]
-        ),
+        "chat": first_by([*_MOST_TELLING_MESSAGE, "attempt_date", "queue_id"], ["isread", "isdelivered"])
     },
     outputs={
         "chat_date": "chat.attempt_date",
         "chat_queue_id": "chat.queue_id",
         "chat_isread": "chat.isread",
         "chat_isdelivered": "chat.isdelivered",
-        "chat_label": "chat_details.chat_label",
-        "chat_reason": "chat_details.reason",
     },
 )
 
+# Also needs ``with_chat_labels``.
+REPRESENTATIVE_CHAT_LABEL = Measure(
+    rows=CHAT.rows,
+    aggregates={"labelled": first_by(_MOST_TELLING_MESSAGE, ["isread", "isdelivered", "chat_label", "reason"])},
+    outputs={"chat_label": "labelled.chat_label", "chat_reason": "labelled.reason"},
+)
+
 
 def customer_lines(lines: DataFrame) -> DataFrame:
     """The chat lines that a customer wrote, with a loan and a time."""
     return lines.where(f"{IS_CUSTOMER_LINE} AND {all_present('loanmstid', 'messagedate')}")
 
 
-# Over ``customer_lines``: one text, in time order and then by content. It is assembled by one task,
-# so limit the lines to the loans whose transcript is wanted first.
-TRANSCRIPT = Measure(
-    rows="messagedate IS NOT NULL",
-    aggregates={
-        "lines": "collect_list(struct(messagedate, coalesce(content, '') AS text))",
-        "line_count": "sum(1)",
-    },
-    outputs={
-        "all_messages": f"if(line_count > 0, array_join(sort_array(lines).text, {_SEPARATOR}), NULL)",
-        "line_count": "line_count",
-    },
-)
+def transcripts(lines: DataFrame, keys: Sequence[str] = ("loanmstid",)) -> DataFrame:
+    """Each loan's ``customer_lines`` as one text, in time order and then by content.
+
+    A text is one value and so comes from one task: limit the lines to the wanted loans first.
+    """
+    joined = concatenate(lines, list(keys), ["messagedate"], "content", _SEPARATOR)
+    return joined.toDF(*keys, "all_messages", "line_count")
 
 
 def daily_transcripts(lines: DataFrame) -> DataFrame:
-    """The ``TRANSCRIPT`` of each loan and day."""
+    """The ``transcripts`` of each loan and day."""
     days = derive(lines, reply_date=day_of("messagedate"))
-    transcripts = summarise(days, TRANSCRIPT, keys=["loanmstid", "reply_date"])
-    return transcripts.withColumnRenamed("all_messages", "messages")
+    return transcripts(days, ["loanmstid", "reply_date"]).withColumnRenamed("all_messages", "messages")
+
+
+def reply_days(lines: DataFrame) -> DataFrame:
+    """Each loan and day with ``customer_lines``."""
+    return project(lines, "loanmstid", reply_date=day_of("messagedate")).distinct()
 
 
 def with_first_replies(messages: DataFrame, lines: DataFrame) -> DataFrame:

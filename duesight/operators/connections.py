@@ -1,12 +1,15 @@
 """Whether and when each loan's customer was reached.
 
-Both measures need an attempt log whose chat rows carry their response flags.
+The first two measures need an attempt log whose chat rows carry their response flags. A job that reads
+the responses apart gives them ``NO_RESPONSES`` instead, and ends with ``with_response_connections``.
 """
 
+from pyspark.sql import DataFrame
+
 from duesight.functions.dates import day_of
-from duesight.functions.values import flag
+from duesight.functions.values import flag, literal
 from duesight.operators.attempts import BLAST, CHAT, VOICE, channel_name
-from duesight.operators.relational import Measure
+from duesight.operators.relational import Measure, derive
 
 _REACHED = flag("connected OR responded")
 
@@ -32,3 +35,24 @@ LAST_CONNECTION = Measure(
         "last_connected_channel": channel_name("3 - (connection & 3)"),
     },
 )
+
+NO_RESPONSES = {"responded": "false", "latest_response_time": "CAST(NULL AS TIMESTAMP_NTZ)"}
+
+# Over sent messages with their response flags.
+CHAT_RESPONSES = Measure(
+    rows="responded",
+    aggregates={"chat_responded": "max(1)", "chat_responded_on": f"max({day_of('latest_response_time')})"},
+)
+
+
+def with_response_connections(loans: DataFrame) -> DataFrame:
+    """Count each loan's ``CHAT_RESPONSES`` into connections that were measured with ``NO_RESPONSES``."""
+    is_last = f"""chat_responded_on >= last_connected_date AND last_connected_channel <> {literal(VOICE.name)}
+                  OR coalesce(chat_responded_on > last_connected_date, chat_responded_on IS NOT NULL)"""
+    return derive(
+        loans,
+        any_connected="greatest(any_connected, chat_responded)",
+        chat_connected="greatest(chat_connected, chat_responded)",
+        last_connected_date="greatest(last_connected_date, chat_responded_on)",
+        last_connected_channel=f"if({is_last}, {literal(CHAT.name)}, last_connected_channel)",
+    ).drop(*CHAT_RESPONSES.columns)

@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
-from duesight.functions.text import cleaned
 from duesight.functions.values import flag, literal, one_of
 from duesight.operators.attempts import CHANNELS, CHAT, VOICE, Channel, read_attempts
 from duesight.operators.relational import derive, lookup, stack
@@ -59,25 +58,22 @@ def response_label(promise_label: str) -> str:
                     WHEN has_ptp = 1 THEN {literal(promise_label)} END"""
 
 
+def _prepared(attempts: DataFrame, channel: Channel) -> DataFrame:
+    return prepare_text(attempts, "outcome_text", "NULL" if channel is CHAT else rule_duration("duration"))
+
+
 def match_rules(attempts: DataFrame, channel: Channel, rules: Rules) -> DataFrame:
     """Add ``rule_label``: the disposition of the rule that wins each attempt, or null."""
-    duration = "NULL" if channel is CHAT else rule_duration("duration")
-    prepared = prepare_text(attempts, "outcome_text", duration)
-    return rules.with_winner(prepared, "rule_label", *channel.rule_sets)
+    return rules.with_winner(_prepared(attempts, channel), "rule_label", *channel.rule_sets)
 
 
 def classify(attempts: DataFrame, channel: Channel, vocabulary: Vocabulary) -> DataFrame:
     """Classify one channel's attempts by their text alone."""
-    matched = match_rules(attempts, channel, vocabulary.rules)
+    unmatched = _unmatched_chat_text(answered="false") if channel is CHAT else "coalesce(outcome_text, '')"
+    results = vocabulary.with_result(_prepared(attempts, channel), channel.rule_sets, unmatched)
     if channel is not CHAT:
-        return _label_calls(matched, channel, vocabulary.labels)
-    outcomes = derive(
-        matched,
-        raw_result=chat_text_result(answered="false"),
-        connected_flag=flag("match_folded <> ''"),
-        ptp_date="CAST(NULL AS DATE)",
-    )
-    return _label_messages(outcomes, vocabulary.labels)
+        return _label_calls(results, channel)
+    return _label_messages(results, connected="match_folded <> ''", ptp_date="CAST(NULL AS DATE)")
 
 
 def read_classified(
@@ -89,19 +85,16 @@ def read_classified(
     )
 
 
-def chat_text_result(answered: str) -> str:
-    """What a message's text says: the rule's label, else the text, else whether it was answered."""
-    silent = f"if({answered}, 'Not Categorized', 'No Answer')"
-    return f"coalesce(rule_label, if(match_folded = '', {silent}, outcome_text))"
+def _unmatched_chat_text(answered: str) -> str:
+    return f"if(match_folded = '', if({answered}, 'Not Categorized', 'No Answer'), outcome_text)"
 
 
-def look_up_result(outcomes: DataFrame, labels: Labels) -> DataFrame:
-    """Add ``result``, which is ``raw_result`` cleaned, and its ``entry`` in the label lists."""
-    return labels.look_up(derive(outcomes, result=cleaned("raw_result")), "result")
+def chat_text_result(answered: str) -> str:
+    """What a message's text says: the rule's label, else the text, else whether it was answered."""
+    return f"coalesce(rule_label, {_unmatched_chat_text(answered)})"
 
 
-def _label_calls(matched: DataFrame, channel: Channel, labels: Labels) -> DataFrame:
-    outcomes = derive(matched, raw_result="coalesce(rule_label, outcome_text, '')")
+def _label_calls(results: DataFrame, channel: Channel) -> DataFrame:
     label = "coalesce(entry.alias_label, entry.ranked_label, if(connected, 'Other', 'No Answer'))"
     if channel is VOICE:
         is_ptp_source = flag(one_of("result", VOICE_PROMISE_RESULTS))
@@ -110,7 +103,7 @@ def _label_calls(matched: DataFrame, channel: Channel, labels: Labels) -> DataFr
         is_promise = f"startswith(result, 'PTP - ') AND result <> {literal(CHAT_PROMISE)}"
         label = f"if({is_promise}, 'PTP', {label})"
     return derive(
-        look_up_result(outcomes, labels),
+        results,
         connected_flag=flag("connected"),
         disposition=label,
         rank_val=f"coalesce(entry.rank_val, {literal(UNRANKED)})",
@@ -120,20 +113,22 @@ def _label_calls(matched: DataFrame, channel: Channel, labels: Labels) -> DataFr
     )
 
 
-def _label_messages(outcomes: DataFrame, labels: Labels) -> DataFrame:
+def _label_messages(results: DataFrame, connected: str, ptp_date: str) -> DataFrame:
     promised = one_of("result", CHAT_PROMISE_RESULTS)
     return derive(
-        look_up_result(outcomes, labels),
+        results,
+        connected_flag=flag(connected),
         disposition=f"""CASE WHEN {RANKED_AS_DENIED} THEN 'Refused to Pay'
                              WHEN {promised} THEN result
                              ELSE coalesce(entry.alias_label, raw_result) END""",
         rank_val=f"""CASE WHEN {RANKED_AS_DENIED} THEN 7D
                           WHEN {promised} THEN 1D
-                          ELSE coalesce(entry.rank_val, if(connected_flag = 1, 9D, 10.9D)) END""",
+                          ELSE coalesce(entry.rank_val, if({connected}, 9D, 10.9D)) END""",
         category=f"""CASE WHEN {RANKED_AS_DENIED} OR {promised} THEN 'Positive'
                           WHEN entry.category IS NOT NULL THEN entry.category
-                          ELSE if(connected_flag = 1, 'Not Categorized', 'Positive') END""",
+                          ELSE if({connected}, 'Not Categorized', 'Positive') END""",
         is_ptp_source="0",
+        ptp_date=ptp_date,
     )
 
 
@@ -157,7 +152,9 @@ def classify_answered_messages(flagged: DataFrame, vocabulary: Vocabulary) -> Da
     outcomes = derive(
         match_rules(flagged, CHAT, vocabulary.rules),
         raw_result=f"coalesce({by_response}, {chat_text_result(answered='responded')})",
-        connected_flag=flag("responded OR match_folded <> ''"),
+    )
+    return _label_messages(
+        vocabulary.labels.with_entry(outcomes),
+        connected="responded OR match_folded <> ''",
         ptp_date=f"if({by_response} = {literal(CHAT_PROMISE)}, {day_of('promise_time')}, NULL)",
     )
-    return _label_messages(outcomes, vocabulary.labels)

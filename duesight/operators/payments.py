@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from duesight.functions.dates import day_of
 from duesight.functions.ordering import first_by, newest
-from duesight.functions.values import money_sum
-from duesight.operators.relational import aggregate
+from duesight.functions.values import MONEY_TOTAL
+from duesight.operators.relational import Measure
 
 # Of payments at the same time, the lowest amount counts as the last.
-LAST_AMOUNT = first_by([newest("collecteddate")], ["collectedamt"]) + ".collectedamt"
+_LAST_PAYMENT = first_by([newest("collecteddate")], ["collectedamt"])
+LAST_AMOUNT = f"{_LAST_PAYMENT}.collectedamt"
+
+# Over dated payments: the newest one and the total, which is null only without any payment.
+PAYMENT_TOTALS = Measure(
+    aggregates={"last_payment": _LAST_PAYMENT, "paid_at": "max(collecteddate)", "paid": "sum(collectedamt)"},
+    outputs={
+        "last_collected_amount": "last_payment.collectedamt",
+        "last_collection_date": day_of("paid_at"),
+        "total_collected": f"CAST(if(paid_at IS NULL, NULL, coalesce(paid, 0)) AS {MONEY_TOTAL})",
+    },
+)
 
 _COVERS_INSTALMENT = "coalesce(total_collected, 0) >= emiamount"
 
@@ -19,14 +28,3 @@ RESOLUTION = {
     "collection_ge_emi": f"if({_COVERS_INSTALMENT}, coalesce(total_collected, 0), 0)",
     "resolve_pos": f"if({_COVERS_INSTALMENT}, emiamount, 0)",
 }
-
-
-def account_payments(payments: DataFrame) -> DataFrame:
-    """The newest payment and the total per account number, as it is written on the payments."""
-    return aggregate(
-        payments,
-        ["disbursementid"],
-        last_collected_amount=LAST_AMOUNT,
-        last_collection_date=day_of("max(collecteddate)"),
-        total_collected=money_sum("collectedamt"),
-    )

@@ -13,7 +13,6 @@ from duesight.operators.dispositions import (
     CHAT_PROMISE,
     RANKED_AS_DENIED,
     UNRANKED,
-    look_up_result,
     response_label,
     rule_duration,
 )
@@ -76,7 +75,7 @@ def with_prior_outcome(rows: DataFrame, labels: Labels) -> DataFrame:
     by_response = f"if({CHAT.rows}, {response_label(CHAT_PROMISE)}, {response_label('PTP')})"
     results = derive(rows, raw_result=f"coalesce(if(heeds_response, {by_response}, NULL), by_text)")
     return project(
-        look_up_result(results, labels),
+        labels.with_entry(results),
         *rows.columns,
         prior_rank=f"if(by_text IS NULL, NULL, coalesce(entry.rank_val, {literal(UNRANKED)}))",
         prior_disposition=(

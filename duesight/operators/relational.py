@@ -24,6 +24,9 @@ def project(rows: DataFrame, /, *columns: str, **expressions: str) -> DataFrame:
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace the named columns. Every expression sees the input's columns."""
+    if {*map(str.lower, rows.columns)}.isdisjoint(map(str.lower, expressions)):
+        # This takes far fewer calls into the JVM.
+        return project(rows, "*", **expressions)
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
@@ -54,6 +57,16 @@ def first_per_key(
     return project(picked, *keys, **{column: f"picked.{column}" for column in columns})
 
 
+def leading_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The rows that tie for first place of their ``key`` in ``order``.
+
+    Costly columns that only break those ties can then be worked out for these few rows. Each task passes
+    on just its own leaders, so a hot key does not reach the shuffle.
+    """
+    place = f"rank() OVER (PARTITION BY {key} ORDER BY {', '.join(order)})"
+    return derive(rows, _place=place).where("_place = 1").drop("_place")
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts``, in which a key may be hot or null, to a ``table`` with one row per key.
 
@@ -90,14 +103,14 @@ def all_present(*columns: str) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
-def one_row_per(rows: DataFrame, key: str, problem: str) -> DataFrame:
-    """``rows`` unchanged, except that the job fails with ``problem`` if ``key`` repeats.
+def _unless_repeated(rows: DataFrame, key: str, copies: str) -> DataFrame:
+    """``rows`` unchanged, except that the job fails where an enrichment makes several ``copies`` of one.
 
     The check runs inside the job, so it costs no second pass.
     """
-    counted = derive(rows, _copies=f"count(*) OVER (PARTITION BY {key})")
-    message = f"concat_ws(' ', {literal(f'{problem}: {key}')}, {key}, 'has', _copies, 'rows')"
-    return counted.where(f"if(_copies = 1, true, raise_error({message}))").drop("_copies")
+    problem = literal(f"enrichment changed the row count, as an input repeats a key: {key}")
+    message = f"concat_ws(' ', {problem}, {key}, 'has', {copies}, 'rows')"
+    return rows.where(f"if({copies} <= 1, true, raise_error({message}))")
 
 
 def enrich(base: DataFrame, key: str, features: Iterable[DataFrame]) -> DataFrame:
@@ -109,7 +122,27 @@ def enrich(base: DataFrame, key: str, features: Iterable[DataFrame]) -> DataFram
     for feature in features:
         # A feature leaves its aggregation partitioned by the key, so merging needs no new shuffle.
         joined = joined.join(feature.hint("merge"), key, "left")
-    return one_row_per(joined, key, "enrichment changed the row count, as an input repeats a key")
+    counted = derive(joined, _copies=f"count(*) OVER (PARTITION BY {key})")
+    return _unless_repeated(counted, key, "_copies").drop("_copies")
+
+
+def assemble(base: DataFrame, key: str, features: Sequence[DataFrame]) -> DataFrame:
+    """``enrich`` for stored tables, which have no partitioning to reuse: all meet in one shuffle."""
+    tables = {f"_table_{number}": table for number, table in enumerate([base, *features])}
+    rows = stack(_packed(table, key, name) for name, table in tables.items()).repartition(key)
+    own, *others = (f"count({name})" for name in tables)
+    gathered = aggregate(
+        rows,
+        [key],
+        _copies=" * ".join([own, *(f"greatest({count}, 1)" for count in others)]),
+        **{name: f"any_value({name}, true)" for name in tables},
+    )
+    checked = _unless_repeated(gathered.where("_copies > 0"), key, "_copies")
+    return checked.selectExpr(key, *(f"{name}.*" for name in tables))
+
+
+def _packed(table: DataFrame, key: str, name: str) -> DataFrame:
+    return project(table, key, **{name: f"struct(* EXCEPT ({key}))"})
 
 
 @dataclass(frozen=True)
@@ -145,3 +178,14 @@ def summarise(
     }
     outputs = {name: sql for measure in measures for name, sql in measure.columns.items()}
     return project(aggregate(seen, keys, **aggregates), *keys, **outputs)
+
+
+def attach(base: DataFrame, key: str, rows: DataFrame, *measures: Measure) -> DataFrame:
+    """``base``, which has one row per ``key``, with the ``measures`` of that key's ``rows``.
+
+    It joins the rows' own aggregation, so there is one shuffle and no join.
+    """
+    own = Measure({"_base": "any_value(_base)"}, rows="_base IS NOT NULL")
+    of_rows = (measure.only("_base IS NULL") for measure in measures)
+    summary = summarise(stack([_packed(base, key, "_base"), rows]), own, *of_rows, keys=[key])
+    return summary.where(own.rows).selectExpr(key, "_base.*", f"* EXCEPT ({key}, _base)")

@@ -8,6 +8,7 @@ from duesight.functions.ordering import first_by, highest, newest
 from duesight.functions.terms import IS_DENIED, IS_PAID, IS_PROMISE
 from duesight.functions.values import flag, literal
 from duesight.operators.attempts import CHAT, VOICE, Channel
+from duesight.operators.lanes import Lanes
 from duesight.operators.relational import Measure, derive, lookup, project, stack, summarise
 
 # Each channel numbers its own queue ids.
@@ -38,18 +39,30 @@ def response_flags(responses: DataFrame) -> DataFrame:
     return summarise(by_queue(responses), RESPONSE_FLAGS, keys=QUEUE)
 
 
-def queue_facts(
-    responses: DataFrame, calls: DataFrame, trusted_seconds: float, *call_measures: Measure
-) -> DataFrame:
-    """Per queue id: its ``RESPONSE_FLAGS``, whether they are ``trusted``, and ``call_measures``.
+def trust(seconds: float) -> Measure:
+    """Over a queue id's voice calls: whether one lasted longer than ``seconds``, an unknown length as 0."""
+    return Measure({"trusted": f"bool_or(coalesce(duration, 0) > {literal(seconds)})"})
 
-    They are trusted if one of its voice ``calls`` lasted longer than ``trusted_seconds``, an unknown
-    length counting as 0. Without any call, ``trusted`` is null.
-    """
-    trust = Measure({"trusted": f"bool_or(coalesce(duration, 0) > {literal(trusted_seconds)})"})
-    of_calls = (measure.only("status IS NULL") for measure in (trust, *call_measures))
-    rows = stack([by_queue(responses), calls.where("queue_id IS NOT NULL")])
-    return summarise(rows, RESPONSE_FLAGS, *of_calls, keys=QUEUE)
+
+def queue_facts(responses: DataFrame, calls: DataFrame, trusted_seconds: float) -> DataFrame:
+    """Per voice queue id with responses: its ``RESPONSE_FLAGS`` and ``trust``, null without any call."""
+    rows = stack([derive(responses, queue_id=VOICE.queue_column), calls.select("queue_id", "duration")])
+    of_calls = trust(trusted_seconds).only("status IS NULL")
+    facts = summarise(rows.where("queue_id IS NOT NULL"), RESPONSE_FLAGS, of_calls, keys=["queue_id"])
+    return facts.where("has_paid IS NOT NULL")
+
+
+def calls_and_answers(calls: DataFrame, responses: DataFrame) -> DataFrame:
+    """The voice ``calls`` with a queue id, and a bare row that ``is_answer`` for each response to one."""
+    answers = project(responses, "responsedatetime", queue_id=VOICE.queue_column, is_answer="true")
+    return stack([calls, answers]).where("queue_id IS NOT NULL")
+
+
+def answered_calls(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    """Of ``calls_and_answers``, the calls whose queue id has an answer, and all calls of hot queue ids."""
+    marked = derive(lanes.assign(rows), answered="bool_or(is_answer) OVER (PARTITION BY queue_id, lane)")
+    kept = marked.where(f"is_answer IS NULL AND (answered OR {lanes.is_hot})")
+    return kept.drop("responsedatetime", "is_answer", "answered", "lane")
 
 
 def of_channel(queues: DataFrame, channel: Channel) -> DataFrame:
@@ -58,9 +71,8 @@ def of_channel(queues: DataFrame, channel: Channel) -> DataFrame:
 
 
 def trusted_call_flags(queues: DataFrame) -> DataFrame:
-    """The flags of the voice queue ids in ``queue_facts`` that have responses and are trusted."""
-    trusted = of_channel(queues, VOICE).where("trusted AND has_paid IS NOT NULL")
-    return trusted.select("queue_id", "has_paid", "has_denied", "has_ptp", "promise_time")
+    """The flags of the voice queue ids in ``queue_facts`` that are trusted."""
+    return queues.where("trusted").select("queue_id", "has_paid", "has_denied", "has_ptp", "promise_time")
 
 
 def with_response_flags(attempts: DataFrame, flags: DataFrame) -> DataFrame:
@@ -68,10 +80,15 @@ def with_response_flags(attempts: DataFrame, flags: DataFrame) -> DataFrame:
     return derive(lookup(attempts, flags, ["queue_id"]), responded="has_paid IS NOT NULL")
 
 
-def without_short_calls(responses: DataFrame, queues: DataFrame) -> DataFrame:
-    """Drop the responses that ``queue_facts`` distrusts. Those without a known call stay."""
-    short = project(of_channel(queues, VOICE).where("NOT trusted"), voicebotqueueid="queue_id")
-    return lookup(responses, short, ["voicebotqueueid"], "left_anti")
+def without_short_calls(responses: DataFrame, queues: DataFrame, lanes: Lanes | None = None) -> DataFrame:
+    """Drop the responses that ``queue_facts`` distrusts. Those without a known call stay.
+
+    Where the ``lanes`` of the queue ids are known, the facts are joined as they lie.
+    """
+    short = queues.where("NOT trusted").select("queue_id")
+    rows = derive(responses, queue_id=VOICE.queue_column)
+    kept = lanes.outside(rows, short) if lanes else lookup(rows, short, ["queue_id"], "left_anti")
+    return kept.drop("queue_id")
 
 
 PROMISE_COUNTS = Measure(

@@ -33,11 +33,12 @@ _COMBINE = {
 }
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition that holds for all rows of hot keys, or None if no key is hot."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> str | None:
+    """A condition that holds for all rows of hot keys, or None if a ``share`` of the rows shows none."""
     key_hash = f"xxhash64({', '.join(keys)})"
-    sizes = aggregate(rows, [f"{key_hash} AS key_hash"], size="count(*)")
-    oversized = sizes.where(f"size > {HOT_KEY_ROWS}").orderBy("size", "key_hash", ascending=False)
+    seen = rows.sample(share, seed=0) if share < 1 else rows
+    sizes = aggregate(seen, [f"{key_hash} AS key_hash"], size="count(*)")
+    oversized = sizes.where(f"size > {int(HOT_KEY_ROWS * share)}").orderBy("size", "key_hash", ascending=False)
     hot = oversized.limit(MAX_NAMED_HOT_KEYS).collect()
     logger.info("found %d hot value(s) of %s", len(hot), ", ".join(keys))
     return one_of(key_hash, (row.key_hash for row in hot)) if hot else None

@@ -16,6 +16,7 @@ from duesight.operators.relational import aggregate, derive, project
 
 # How a loan under an active deal is shown, and how long a spoken deal holds after it was agreed.
 SETTLEMENT_LABEL = "Settlement"
+SETTLEMENT_RANK = 2.0
 SETTLEMENT_CATEGORY = "Positive"
 DEAL_DAYS = 15
 # The channel shown for a deal from the register.
@@ -38,10 +39,11 @@ def registered_deals(register: DataFrame, loans: DataFrame, as_of: date) -> Data
                         WHEN {day_of('validuntildate')} < {day} THEN 'expired' ELSE 'active' END""",
     )
     order = [preferring("status = 'active'"), newest("agreeddate"), highest("dealid")]
-    per_loan = aggregate(deals, ["loanmstid"], deal=first_by(order, ["agreeddate", "status"]))
+    per_loan = aggregate(deals, ["loanmstid"], deal=first_by(order, ["dealid", "agreeddate", "status"]))
     return project(
         aggregate(per_loan.join(loans, "loanmstid"), ["disbursementid"], deal="min(deal)"),
         "disbursementid",
+        "deal.dealid",
         deal_date=day_of("deal.agreeddate"),
         deal_channel=literal(REGISTER),
         deal_status="deal.status",
@@ -64,6 +66,7 @@ def spoken_deals(classified: DataFrame, as_of: date, deal_days: int = DEAL_DAYS)
     return project(
         loans.where("deal IS NOT NULL"),
         "loanmstid",
+        dealid="CAST(NULL AS BIGINT)",
         deal_date=agreed,
         deal_channel=channel_name("deal.channel_no"),
         deal_status=f"""CASE WHEN last_refusal > deal.createddate THEN 'withdrawn'
@@ -83,5 +86,6 @@ def override_outcomes(accounts: DataFrame) -> DataFrame:
         deal_status="coalesce(deal_status, 'none')",
         overridden=active,
         final_disposition=f"if({active}, {literal(SETTLEMENT_LABEL)}, best_disposition)",
+        final_rank=f"if({active}, {literal(SETTLEMENT_RANK)}, best_rank)",
         final_category=f"if({active}, {literal(SETTLEMENT_CATEGORY)}, best_category)",
     )

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from duesight.functions.dates import day_of
-from duesight.functions.ordering import first_by, highest, preferring
 from duesight.functions.text import is_blank
 from duesight.functions.values import MONEY_TOTAL, literal, money_sum
-from duesight.operators.attempts import CHANNELS, NEWEST_ATTEMPT
-from duesight.operators.relational import Measure, aggregate, derive, lookup, project, stack
+from duesight.operators.attempts import CHANNELS
+from duesight.operators.relational import Measure, aggregate, derive, lookup, project, stack, summarise
 from duesight.request import Period
+from duesight.session import checkpoint
 
 # English whatever the locale, as the names are part of the report's schema.
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -34,8 +34,16 @@ def day_column(day: date) -> str:
     return "day_" + day_heading(day).replace("-", "_").lower()
 
 
-# Over the classified calls of a queue id: the greatest label among the call and its redials.
-QUEUE_LABEL = Measure({"queue_label": f"max(if({is_blank('disposition')}, NULL, disposition))"})
+# What ``call_groups`` are keyed by: a loan and a day, or a queue id and no day.
+CALL_GROUP = ("subject", "call_date")
+
+# Over ``call_groups``. Of a day's calls at the same time, one without a queue id counts as the last.
+# A queue id's calls have no time, so theirs is the one with the greatest label.
+LAST_CALL = Measure(
+    {"last_call": "max(struct(time, isnull(queue_id), queue_id, connected, label))", "calls": "count(*)"}
+)
+# Most queue ids have a single call, whose label its day knows, so they need not be kept.
+IS_DAY_OR_REDIALLED = "call_date IS NOT NULL OR calls > 1"
 
 # Over ``daily_outcomes``: a loan's days as one map, which is far cheaper to join than day columns.
 OUTCOMES_BY_DAY = Measure(
@@ -44,32 +52,40 @@ OUTCOMES_BY_DAY = Measure(
     outputs={"outcome_by_day": "map_from_entries(called_days)"},
 )
 
-# Over one of ``calling_days`` that has the ``QUEUE_LABEL`` of its ``queue_id``.
-DAY_OUTCOME = """coalesce(if(last_call.queue_id IS NULL, NULL, queue_label),
+# Over a day's ``LAST_CALL``, with the ``queue_label`` of its queue id if that was redialled.
+DAY_OUTCOME = """coalesce(if(last_call.queue_id IS NULL, NULL, coalesce(queue_label, last_call.label)),
                           if(last_call.connected, 'No Response', 'No Communication'))"""
 
 
-def calling_days(calls: DataFrame) -> DataFrame:
-    """One row per loan and calling day, with its ``last_call`` and its newest call's highest queue id.
+def call_groups(calls: DataFrame) -> DataFrame:
+    """Each classified call under its loan and day, and under its queue id, so one shuffle serves both."""
+    both = "stack(2, loanmstid, attempt_date, createddate, connected, queue_id, NULL, NULL, NULL)"
+    labelled = derive(calls, label=f"if({is_blank('disposition')}, NULL, disposition)")
+    return labelled.selectExpr(
+        "channel_no", "queue_id", "duration", "label", f"{both} AS (subject, call_date, time, connected)"
+    ).where("subject IS NOT NULL")
 
-    Of calls at the same time, one without a queue id counts as the last.
-    """
-    order = [NEWEST_ATTEMPT, highest("queue_id", nulls_first=True), preferring("connected")]
-    return aggregate(
-        calls,
-        ["loanmstid", "attempt_date AS call_date"],
-        last_call=first_by([*order, "queue_id", "connected"], []),
-        queue_id=f"{first_by([NEWEST_ATTEMPT, highest('queue_id'), 'queue_id'], [])}.queue_id",
-    )
+
+def calling_days(groups: DataFrame, *columns: str) -> DataFrame:
+    """The loans and days among summarised ``call_groups``, with their ``last_call``."""
+    days = groups.where("call_date IS NOT NULL")
+    return project(days, "call_date", "last_call", *columns, loanmstid="subject")
+
+
+def queue_labels(groups: DataFrame, *columns: str) -> DataFrame:
+    """The queue ids among summarised ``call_groups``, with the greatest label of their calls."""
+    queues = groups.where("call_date IS NULL")
+    return project(queues, *columns, queue_id="subject", queue_label="last_call.label")
 
 
-def daily_outcomes(calls: DataFrame, queue_labels: DataFrame) -> DataFrame:
-    """One row per loan and calling day, whose ``disposition`` is the last call's ``QUEUE_LABEL``."""
+def daily_outcomes(calls: DataFrame) -> DataFrame:
+    """One row per loan and calling day: the greatest label of all ``calls`` with its last call's queue id."""
+    groups = checkpoint(summarise(call_groups(calls), LAST_CALL, keys=CALL_GROUP).where(IS_DAY_OR_REDIALLED))
     return project(
-        lookup(calling_days(calls), queue_labels, ["queue_id"]),
+        lookup(calling_days(groups, "last_call.queue_id"), queue_labels(groups), ["queue_id"]),
         "loanmstid",
         "call_date",
-        voicebotqueueid="last_call.queue_id",
+        voicebotqueueid="queue_id",
         disposition=DAY_OUTCOME,
     )
 

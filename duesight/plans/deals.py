@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 
 def account_deals(scope: Scope) -> DataFrame:
-    """Per ``disbursementid`` with a deal: ``deal_date``, ``deal_channel`` and ``deal_status``.
+    """Per ``disbursementid`` with a deal: ``dealid``, ``deal_date``, ``deal_channel`` and ``deal_status``.
 
     The register of deals decides. Where the sources have none, deals are read from what customers
     agreed to, in the period or early enough before it to hold.

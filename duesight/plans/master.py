@@ -2,43 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from duesight.operators import calls, chats, outcomes
-from duesight.operators.attempts import BLAST, CALL_CHANNELS, CHANNELS, CHAT, VOICE, contacts
-from duesight.operators.connections import CONNECTION_FLAGS, LAST_CONNECTION
-from duesight.operators.dispositions import classify
-from duesight.operators.prior import PRIOR_BEST_OUTCOME
-from duesight.operators.relational import derive, enrich, stack, summarise
-from duesight.operators.responses import LATEST_RESPONSES, PROMISE_COUNTS
-from duesight.operators.timeline import OUTCOMES_BY_DAY
-from duesight.plans.scope import Scope, StagedScope
-from duesight.session import run_together
+from duesight.operators import calls, chats, connections, outcomes, prior, responses, timeline
+from duesight.operators.attempts import BLAST, CALL_CHANNELS, CHANNELS, CHAT, VOICE, Channel, contacts
+from duesight.operators.dispositions import classify, match_rules
+from duesight.operators.relational import aggregate, assemble, derive, enrich, lookup, stack, summarise
+from duesight.plans.scope import Scope
+from duesight.plans.staging import StagedScope
+from duesight.session import checkpoint, run_together
 
 _ATTEMPT_MEASURES = (
     calls.dial_totals(VOICE),
     calls.LATEST_CALL,
-    calls.LATEST_CONNECTED_CALL,
     calls.dial_totals(BLAST),
     calls.LATEST_BLAST,
-    chats.REPRESENTATIVE_CHAT,
-    chats.CHAT_FUNNEL,
-    CONNECTION_FLAGS,
-    LAST_CONNECTION,
+    connections.CONNECTION_FLAGS,
+    connections.LAST_CONNECTION,
     calls.CALL_DURATIONS,
     outcomes.BEST_OUTCOME,
     outcomes.LATEST_OUTCOME,
     *outcomes.LAST_DAY_OUTCOMES,
 )
+_MESSAGE_MEASURES = (chats.REPRESENTATIVE_CHAT, chats.CHAT_FUNNEL, connections.CHAT_RESPONSES)
 
-# Columns of the features that the master leaves out.
-_OMITTED = (
+# Columns of the measures that no table of accounts shows.
+_UNUSED = (
     "bankmstid",
     "createddate",
     "blast_duration",
     "blast_conclusion",
-    "line_count",
-    "outcome_by_day",
     "best_rank",
     "best_connected_flag",
     "prior_rank",
@@ -58,71 +54,112 @@ def reach_log(scope: Scope) -> DataFrame:
 
 def activity_log(scope: Scope) -> DataFrame:
     """All rows of the three logs, attempts or not, classified by their text."""
-    return stack(
-        classify(contacts(scope.log(channel), channel), channel, scope.vocabulary)
-        for channel in CHANNELS
-    )
 
+    def classified(channel: Channel) -> DataFrame:
+        return classify(contacts(scope.log(channel), channel), channel, scope.vocabulary)
+
+    return stack(scope.classifying(*(partial(classified, channel) for channel in CHANNELS)))
+
+
+def attempt_features(scope: Scope, details: bool) -> DataFrame:
+    """All that the three logs say about each loan by themselves, from one aggregation."""
 
-def attempt_features(scope: Scope) -> DataFrame:
-    """All that the three logs say about each loan, from one aggregation."""
-    rules, labels = scope.vocabulary.rules, scope.vocabulary.labels
-    log = stack(
-        [
-            calls.with_call_codes(scope.classified(VOICE), rules),
-            chats.with_chat_labels(scope.with_chat_flags(scope.classified(CHAT)), labels),
-            calls.with_blast_codes(scope.classified(BLAST), rules, scope.policy.brief_call_seconds),
-        ]
+    def voice() -> DataFrame:
+        rows = scope.classified(VOICE)
+        return calls.with_call_codes(rows, scope.vocabulary.rules) if details else rows
+
+    def blasts() -> DataFrame:
+        rows = scope.classified(BLAST)
+        return calls.with_blast_codes(rows, scope.vocabulary.rules, scope.policy.brief_call_seconds)
+
+    log = stack(run_together(scope.sources.spark, voice, partial(scope.classified, CHAT), blasts))
+    return summarise(
+        derive(log, **connections.NO_RESPONSES),
+        *_ATTEMPT_MEASURES,
+        *([calls.LATEST_CALL_CODES, calls.LATEST_CONNECTED_CALL] if details else []),
+        *([outcomes.PROMISE_DATES] if scope.policy.response_aware else []),
     )
-    promise_dates = [outcomes.PROMISE_DATES] if scope.policy.response_aware else []
-    return summarise(log, *_ATTEMPT_MEASURES, *promise_dates)
 
 
-def history_features(scope: StagedScope) -> DataFrame:
-    """Each loan's responses, prior outcome and calling days, from one aggregation."""
+def response_features(scope: StagedScope, details: bool) -> DataFrame:
+    """All about each loan that depends on what is known of a queue id, from one aggregation.
+
+    That is its responses, its sent messages, its prior attempts and its calling days. They are stacked
+    first, so that they also share one join.
+    """
+
+    def events() -> DataFrame:
+        answers = derive(scope.dated_responses, channel_no=str(VOICE.number), queue_id=VOICE.queue_column)
+        messages = chats.with_chat_state(scope.attempts(CHAT))
+        messages = match_rules(messages, CHAT, scope.vocabulary.rules) if details else messages
+        return stack([answers, messages, scope.prior_attempts])
+
+    rows = lookup(stack(scope.together(events, lambda: scope.calling_days)), scope.queues, responses.QUEUE)
+    rows = derive(rows, responded="has_paid IS NOT NULL", disposition=timeline.DAY_OUTCOME)
+    rows = prior.with_prior_outcome(rows, scope.vocabulary.labels)
+    of_messages = (*_MESSAGE_MEASURES, *([chats.REPRESENTATIVE_CHAT_LABEL] if details else []))
+    is_trusted_response = "status IS NOT NULL AND trusted IS NOT FALSE"
     return summarise(
-        scope.history,
-        LATEST_RESPONSES.only("status IS NOT NULL"),
-        PROMISE_COUNTS,
-        PRIOR_BEST_OUTCOME,
+        chats.with_chat_labels(rows, scope.vocabulary.labels) if details else rows,
+        *(measure.only("is_attempt") for measure in of_messages),
+        responses.LATEST_RESPONSES.only(is_trusted_response),
+        responses.PROMISE_COUNTS.only(is_trusted_response),
+        prior.PRIOR_BEST_OUTCOME,
         calls.NEWEST_CALL_FLAGS,
-        OUTCOMES_BY_DAY,
+        timeline.OUTCOMES_BY_DAY,
     )
 
 
-def account_features(scope: Scope, *extra_features: DataFrame) -> DataFrame:
-    """One row per report account with every feature. Spark computes only those that are used.
+def account_features(
+    scope: Scope, *extra_features: DataFrame, transcripts: bool = True, details: bool = True
+) -> DataFrame:
+    """One row per report account with its features. A feature that it lacks is null, counts too.
 
-    A feature that the account lacks is null, counts too. ``extra_features`` are further tables
-    with one row per loan. The job fails if any input has one of the loans twice.
+    The four families of features are computed by jobs that run side by side, each into a checkpoint
+    with one row per loan. ``extra_features`` are further tables of that shape. The job fails if any
+    of them has one of the loans twice.
+
+    Without ``transcripts``, chat lines are only counted. ``details`` are the codes of the newest call,
+    the summary of the newest connected one, and the label of the representative message.
     """
     scope = StagedScope.of(scope)
-    features = run_together(
-        scope.sources.spark,
-        lambda: attempt_features(scope),
-        lambda: history_features(scope),
-        lambda: scope.transcripts,
+
+    def chat_lines() -> DataFrame:
+        if transcripts:
+            return scope.transcripts
+        return aggregate(scope.customer_lines, ["loanmstid"], line_count="count(*)")
+
+    def staged(plan: Callable[[], DataFrame]) -> DataFrame:
+        return checkpoint(plan().drop(*_UNUSED))
+
+    plans = (
+        lambda: scope.accounts_with_payments,
+        partial(response_features, scope, details),
+        partial(attempt_features, scope, details),
+        chat_lines,
     )
-    accounts = enrich(scope.accounts_with_payments, "loanmstid", [*features, *extra_features])
-    never_rang = "contains(lower(call_code), 'failed') OR contains(lower(call_code), 'congestion')"
+    accounts, *features = scope.classifying(*(partial(staged, plan) for plan in plans))
+    accounts = assemble(accounts, "loanmstid", [*features, *extra_features])
     return derive(
-        calls.with_call_responses(accounts),
+        connections.with_response_connections(calls.with_call_responses(accounts)),
         calling_date="greatest(voice_date, blast_date)",
-        call_code=f"if({never_rang}, 'NO ANSWER', call_code)",
         last_call_duration=f"if(last_connected_channel <> '{CHAT.name}', last_call_duration, NULL)",
     )
 
 
 def account_master(scope: Scope, *extra_features: DataFrame) -> DataFrame:
     """The ``account_features`` that describe an account's state, without the working columns."""
-    return account_features(scope, *extra_features).drop(*_OMITTED)
+    never_rang = "contains(lower(call_code), 'failed') OR contains(lower(call_code), 'congestion')"
+    features = account_features(scope, *extra_features).drop("line_count", "outcome_by_day")
+    return derive(features, call_code=f"if({never_rang}, 'NO ANSWER', call_code)")
 
 
 def communication_summary(scope: Scope) -> DataFrame:
     """Every base account with its best outcome and its activity on each channel."""
+    log, accounts = run_together(scope.sources.spark, partial(activity_log, scope), lambda: scope.base_accounts)
     activity = summarise(
-        activity_log(scope),
+        log,
         outcomes.BEST_OUTCOME.only("is_attempt"),
         *(outcomes.channel_activity(channel) for channel in CHANNELS),
     )
-    return enrich(scope.base_accounts, "loanmstid", [activity])
+    return enrich(accounts, "loanmstid", [activity])

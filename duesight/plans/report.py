@@ -17,11 +17,12 @@ from duesight.operators.relational import derive, derive_apart
 from duesight.operators.timeline import day_heading, outcome_on
 from duesight.plans.layout import report_columns, report_schema
 from duesight.plans.master import account_features
-from duesight.plans.scope import Scope, StagedScope
-from duesight.quality.checks import check_row_count, check_unique
+from duesight.plans.scope import Scope
+from duesight.plans.staging import StagedScope
+from duesight.quality.checks import check_same_keys, key_tally
 from duesight.request import DEFAULT_BANK, Period, Policy, ReportRequest
 from duesight.rules.vocabulary import Vocabulary
-from duesight.session import checkpoint, run_together
+from duesight.session import observed_checkpoint
 from duesight.sources.formats import check_format, read_files, write_files
 from duesight.sources.publication import Publication
 from duesight.sources.tables import Sources
@@ -75,7 +76,8 @@ def build_report(scope: Scope) -> DataFrame:
         **(_WITH_PROMISE_DATES if scope.policy.response_aware else _WITHOUT_PROMISE_DATES),
         **RESOLUTION,
     }
-    accounts = derive(with_engagement(account_features(scope), scope.vocabulary.rules), **shown)
+    features = account_features(scope, details=False)
+    accounts = derive(with_engagement(features, scope.vocabulary.rules), **shown)
     days = {day_heading(day): outcome_on(day) for day in scope.period.days}
     names = (identifier(column.name) for column in report_columns(scope.period))
     return derive_apart(accounts, **days).selectExpr(*names)
@@ -84,11 +86,9 @@ def build_report(scope: Scope) -> DataFrame:
 def checked_report(scope: Scope) -> DataFrame:
     """The report, computed once and checked: not empty, and each report account exactly once."""
     scope = StagedScope.of(scope)
-    plan = build_report(scope)
-    report, accounts = run_together(plan.sparkSession, lambda: checkpoint(plan), scope.report_accounts.count)
-    rows = check_unique(report, "disbursementid", "the report")
-    check_row_count(rows, accounts, "the report")
-    if rows == 0:
+    report, tally = observed_checkpoint(build_report(scope), **key_tally("disbursementid"))
+    check_same_keys(report, "disbursementid", tally, scope.report_tally, "the report")
+    if tally["rows"] == 0:
         period = f"{scope.period.start} to {scope.period.end}"
         raise EmptyReportError(f"the report of bank {scope.request.bank} for {period} is empty")
     return report
@@ -111,6 +111,7 @@ class WrittenReport:
     def read(self, spark: SparkSession) -> DataFrame:
         """The written rows, with their types restored."""
         schema = report_schema(self.period, self.headings)
+        Publication(spark, self.path.rpartition("/")[0]).recover()
         return read_files(spark, self.path, self.file_format, schema)
 
 

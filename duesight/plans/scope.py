@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from duesight.errors import MissingTableError
 from duesight.functions.terms import IS_VALID_RESPONSE
 from duesight.operators import accounts, chats, dispositions, prior, responses, timeline
-from duesight.operators.attempts import BLAST, CHANNELS, CHAT, VOICE, Channel, attempts
-from duesight.operators.payments import account_payments
+from duesight.operators.attempts import CHANNELS, CHAT, VOICE, Channel, attempts
+from duesight.operators.lanes import Lanes, has_few_rows
+from duesight.operators.payments import PAYMENT_TOTALS
 from duesight.operators.relational import aggregate, derive, lookup, stack, summarise
 from duesight.request import Period, ReportRequest
 from duesight.rules.vocabulary import Vocabulary
-from duesight.session import checkpoint, run_together
+from duesight.session import checkpoint, computed_once, run_together, shared_property
 from duesight.sources import schemas
 from duesight.sources.tables import Sources, empty_table
 
@@ -24,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 
 class Scope:
-    """One request's view of the sources. Every table is a lazy DataFrame.
+    """One request's view of the sources. Every table is a lazy DataFrame, planned once for all threads.
 
     Logs are limited to the bank and period here, but not yet to the cohort. Per-loan results
     aggregate first and meet the cohort afterwards, with one row per loan, so the rows of a loan
@@ -39,42 +40,61 @@ class Scope:
         self.period = request.period
         self.policy = request.policy
         self.vocabulary = vocabulary or Vocabulary(sources)
-        self._rows: dict[tuple[schemas.Table, Period], DataFrame] = {}
-        self._classified: dict[Channel, DataFrame] = {}
 
     def rows(self, table: schemas.Table, period: Period | None = None) -> DataFrame:
         """A table's rows for the request's bank and period, or for another ``period``."""
-        period = period or self.period
-        if (table, period) not in self._rows:
-            rows = self.sources.read_scope(table, self.request.bank, period)
-            self._rows[table, period] = checkpoint(rows) if self.sources.read_once else rows
-        return self._rows[table, period]
+        return self._read(table, period or self.period)
 
-    @cached_property
+    @computed_once
+    def _read(self, table: schemas.Table, period: Period) -> DataFrame:
+        rows = self.sources.read_scope(table, self.request.bank, period)
+        return checkpoint(rows) if self.sources.read_once else rows
+
+    def together(self, *plans: Callable[[], object]) -> list:
+        """The results of ``plans``, which are put together side by side while the cohort is."""
+        return run_together(self.sources.spark, *plans, lambda: self.cohort)[: len(plans)]
+
+    def classifying(self, *plans: Callable[[], DataFrame]) -> list[DataFrame]:
+        """``together`` for plans that need the vocabulary, which is read while they open their logs."""
+        readers = (lambda: self.vocabulary.labels, lambda: self.vocabulary.rules)
+        return self.together(*readers, *plans)[len(readers) :]
+
+    @shared_property
     def cohort(self) -> DataFrame:
         """The one loan of each account that has a live upload in the period."""
         return accounts.cohort(self.rows(schemas.LIVE_UPLOADS), self.rows(schemas.LOANS))
 
+    @shared_property
+    def cohort_is_small(self) -> bool:
+        """Whether the cohort may be broadcast. It has at most all of the bank's loans."""
+        return has_few_rows(self.rows(schemas.LOANS))
+
     def in_cohort(self, loans: DataFrame) -> DataFrame:
         """The cohort's part of a table that has a bounded number of rows per loan."""
         return loans.join(self.cohort, "loanmstid", "left_semi")
 
-    def cohort_events(self, events: DataFrame) -> DataFrame:
-        """The cohort's part of a log, in which a loan may have any share of the rows."""
-        return lookup(events, self.cohort, ["loanmstid"], "left_semi")
+    def cohort_events(self, events: DataFrame, log: DataFrame | None = None) -> DataFrame:
+        """The cohort's part of a log, in which a loan may have any share of the rows.
 
-    @cached_property
+        A small cohort filters the rows before any shuffle; a large one is joined in ``Lanes``. Where
+        ``events`` are costly to compute, name the ``log`` that they come from, to find the hot loans there.
+        """
+        if self.cohort_is_small:
+            return events.join(self.cohort.hint("broadcast"), "loanmstid", "left_semi")
+        return Lanes.of(events if log is None else log, "loanmstid").among(events, self.cohort)
+
+    @shared_property
     def reconciled_accounts(self) -> DataFrame:
         """Every uploaded account with its newest snapshot and its loan, in the cohort or not."""
         tables = (schemas.LIVE_UPLOADS, schemas.ARCHIVED_UPLOADS, schemas.LOANS)
         return accounts.reconcile_accounts(*map(self.rows, tables))
 
-    @cached_property
+    @shared_property
     def base_accounts(self) -> DataFrame:
         """One current row per cohort account."""
         return accounts.base_accounts(self.reconciled_accounts)
 
-    @cached_property
+    @shared_property
     def report_accounts(self) -> DataFrame:
         """The base accounts with a usable mobile number."""
         return accounts.contactable(self.base_accounts)
@@ -90,41 +110,27 @@ class Scope:
             received_after_send="received_after_send OR last_line > createddate",
         )
 
+    @computed_once
     def attempts(self, *channels: Channel) -> DataFrame:
         """The attempts on ``channels`` in one log, not yet classified."""
         return stack(attempts(self.log(channel), channel) for channel in channels)
 
-    def classified_by_text(self, channel: Channel) -> DataFrame:
-        """A channel's attempts, classified without regard to responses."""
-        self._classify([channel])
-        return self._classified[channel]
-
-    def _classify(self, channels: Sequence[Channel]) -> None:
-        """Plan the channels that are still missing. Their logs are opened while the vocabulary is read."""
-        if not (missing := [channel for channel in channels if channel not in self._classified]):
-            return
-        spark, vocabulary = self.sources.spark, self.vocabulary
-        openers = (partial(self.attempts, channel) for channel in missing)
-        _, _, *logs = run_together(spark, lambda: vocabulary.labels, lambda: vocabulary.rules, *openers)
-        planners = (partial(dispositions.classify, *pair, vocabulary) for pair in zip(logs, missing))
-        self._classified.update(zip(missing, run_together(spark, *planners)))
-
+    @computed_once
     def classified(self, channel: Channel) -> DataFrame:
         """A channel's classified attempts, which heed responses if the policy asks."""
-        if self.policy.response_aware and channel is VOICE:
-            calls, labels = self.classified_by_text(VOICE), self.vocabulary.labels
-            return dispositions.date_voice_promises(calls, self.voice_flags, labels)
         if self.policy.response_aware and channel is CHAT:
             messages = self.with_chat_flags(self.attempts(CHAT))
             return dispositions.classify_answered_messages(messages, self.vocabulary)
-        return self.classified_by_text(channel)
+        by_text = dispositions.classify(self.attempts(channel), channel, self.vocabulary)
+        if self.policy.response_aware and channel is VOICE:
+            return dispositions.date_voice_promises(by_text, self.voice_flags, self.vocabulary.labels)
+        return by_text
 
     def attempt_log(self, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
         """The classified attempts on ``channels`` in one log."""
-        self._classify(channels)
-        return stack(self.classified(channel) for channel in channels)
+        return stack(self.classifying(*(partial(self.classified, channel) for channel in channels)))
 
-    @cached_property
+    @shared_property
     def responses(self) -> DataFrame:
         """The bank's valid responses of any date. A missing table has none."""
         try:
@@ -133,161 +139,109 @@ class Scope:
             logger.warning("going on without responses, so no promise is counted: %s", error)
             return empty_table(self.sources.spark, schemas.RESPONSES)
 
-    @cached_property
+    @shared_property
     def response_flags(self) -> DataFrame:
         """What the responses to each queue id of either channel say."""
         return responses.response_flags(self.responses)
 
-    @cached_property
+    @shared_property
+    def _calls_and_answers(self) -> DataFrame:
+        return responses.calls_and_answers(self.attempts(VOICE), self.responses)
+
+    @shared_property
+    def _queue_lanes(self) -> Lanes | None:
+        return None if self.cohort_is_small else Lanes.of(self._calls_and_answers, "queue_id")
+
+    @shared_property
     def queue_facts(self) -> DataFrame:
-        """``response_flags``, and whether the cohort's voice calls give reason to trust them."""
-        calls = self.cohort_events(self.attempts(VOICE))
-        return responses.queue_facts(self.responses, calls, self.policy.trusted_call_seconds)
+        """What the responses to each voice queue id say, and whether the cohort's calls bear them out.
+
+        If calls must be shuffled to meet the cohort, only those that have a response are.
+        """
+        log, answers = self.together(lambda: self.attempts(VOICE), lambda: self.responses)
+        lanes = self._queue_lanes
+        calls = responses.answered_calls(self._calls_and_answers, lanes) if lanes else log
+        return responses.queue_facts(answers, self.cohort_events(calls, log), self.policy.trusted_call_seconds)
 
-    @cached_property
+    @shared_property
     def voice_flags(self) -> DataFrame:
         """The response flags of the voice queue ids whose call was long enough to trust them."""
         return responses.trusted_call_flags(self.queue_facts)
 
-    @cached_property
+    @shared_property
     def chat_flags(self) -> DataFrame:
         """The response flags of the chat queue ids."""
         return responses.of_channel(self.response_flags, CHAT)
 
     def with_chat_flags(self, messages: DataFrame) -> DataFrame:
-        """``messages`` with their response flags, unless they carry them already."""
-        if "responded" in messages.columns:
-            return messages
+        """``messages`` with their response flags."""
         return responses.with_response_flags(messages, self.chat_flags)
 
-    @cached_property
+    @shared_property
     def dated_responses(self) -> DataFrame:
         """The valid responses that are dated in the period."""
         return self.responses.where(self.period.holds("responsedatetime"))
 
-    @cached_property
+    @shared_property
     def period_responses(self) -> DataFrame:
         """The trustworthy ones of the ``dated_responses``."""
-        return responses.without_short_calls(self.dated_responses, self.queue_facts)
+        return responses.without_short_calls(self.dated_responses, self.queue_facts, self._queue_lanes)
 
-    @cached_property
+    @shared_property
     def customer_lines(self) -> DataFrame:
         """The chat lines that customers wrote in the period."""
         return chats.customer_lines(self.rows(schemas.CHAT_LINES))
 
-    @cached_property
+    @shared_property
     def transcripts(self) -> DataFrame:
-        """Each cohort loan's lines as one text. The join and the grouping share one shuffle."""
-        return summarise(self.customer_lines.join(self.cohort, "loanmstid", "left_semi"), chats.TRANSCRIPT)
+        """Each cohort loan's lines as one text."""
+        (lines,) = self.together(lambda: self.customer_lines)
+        return chats.transcripts(self.cohort_events(lines))
 
-    @cached_property
+    @shared_property
+    def cohort_payments(self) -> DataFrame:
+        """The period's payments on the cohort's loans."""
+        (payments,) = self.together(lambda: self.rows(schemas.PAYMENTS))
+        return self.cohort_events(payments)
+
+    @shared_property
     def account_payments(self) -> DataFrame:
-        """What the cohort's loans paid, per account number."""
-        return account_payments(self.cohort_events(self.rows(schemas.PAYMENTS)))
+        """What the cohort's loans paid, per account number as it is written on the payments."""
+        return summarise(self.cohort_payments, PAYMENT_TOTALS, keys=["disbursementid"])
 
-    @cached_property
+    @shared_property
     def accounts_with_payments(self) -> DataFrame:
         """Joined while both sides are still partitioned by account; all else joins by loan."""
         return self.report_accounts.join(self.account_payments.hint("merge"), "disbursementid", "left")
 
-    @cached_property
+    @shared_property
     def prior_calls(self) -> DataFrame:
         """The prior period's voice calls of the allowed campaigns."""
         return prior.prior_calls(self.rows(schemas.VOICE_CALLS, self.period.prior), self.policy)
 
-    @cached_property
+    @shared_property
     def prior_messages(self) -> DataFrame:
         """The prior period's sent messages of the allowed campaigns."""
         return prior.prior_messages(self.rows(schemas.CHAT_SENDS, self.period.prior), self.policy)
 
-    @cached_property
+    @shared_property
     def prior_attempts(self) -> DataFrame:
         """Each attempt of the prior period, with the outcome that its text gives it."""
         return prior.text_outcomes(self.prior_calls, self.prior_messages, self.vocabulary.rules, self.policy)
 
-    @cached_property
+    @shared_property
     def prior_outcomes(self) -> DataFrame:
         """Each loan's best outcome of the prior period."""
-        labels, attempted, flags = run_together(
-            self.sources.spark,
-            lambda: self.vocabulary.labels,
-            lambda: self.prior_attempts,
-            lambda: self.response_flags,
-        )
-        ranked = prior.with_prior_outcome(lookup(attempted, flags, responses.QUEUE), labels)
+        attempted, flags = self.classifying(lambda: self.prior_attempts, lambda: self.response_flags)
+        ranked = prior.with_prior_outcome(lookup(attempted, flags, responses.QUEUE), self.vocabulary.labels)
         return summarise(ranked, prior.PRIOR_BEST_OUTCOME)
 
-    @cached_property
-    def queue_labels(self) -> DataFrame:
-        """The label that each of the cohort's voice queue ids shows in the timeline."""
-        calls = self.cohort_events(self.classified(VOICE))
-        return summarise(calls, timeline.QUEUE_LABEL, keys=["queue_id"])
-
-    @cached_property
-    def daily_outcomes(self) -> DataFrame:
-        """One voice outcome per loan and calling day."""
-        return timeline.daily_outcomes(self.attempts(VOICE), self.queue_labels)
-
-
-class StagedScope(Scope):
-    """A scope for jobs that use nearly all of it, such as the report.
-
-    Three narrow tables that many parts read are computed once and checkpointed: the accounts, the
-    cohort's labelled calls, and the facts about each queue id.
-    """
-
-    @classmethod
-    def of(cls, scope: Scope) -> StagedScope:
-        """``scope`` with its shared tables computed."""
-        if isinstance(scope, cls):
-            return scope
-        staged = cls(scope.sources, scope.request, scope.vocabulary)
-        staged._rows = scope._rows
-        spark, vocabulary = scope.sources.spark, scope.vocabulary
-        run_together(spark, lambda: staged.cohort, lambda: vocabulary.rules, lambda: vocabulary.labels)
-        # The plans of the other logs are put together while Spark works on the calls.
-        others = (partial(staged.classified_by_text, channel) for channel in (CHAT, BLAST))
-        run_together(spark, lambda: staged.queue_facts, lambda: staged.accounts_with_payments, *others)
-        return staged
-
-    @cached_property
-    def base_accounts(self) -> DataFrame:
-        return checkpoint(accounts.base_accounts(self.reconciled_accounts))
-
-    @cached_property
-    def cohort(self) -> DataFrame:
-        return self.base_accounts.select("loanmstid", "disbursementid")
-
-    @cached_property
+    @shared_property
     def cohort_calls(self) -> DataFrame:
-        """The cohort's voice calls, with what the timeline and the trust in responses depend on."""
-        columns = ["loanmstid", *responses.QUEUE, "attempt_date", "age", "connected", "duration"]
-        calls = self.classified_by_text(VOICE).select(*columns, "disposition")
-        return checkpoint(self.cohort_events(calls))
-
-    @cached_property
-    def queue_facts(self) -> DataFrame:
-        seconds = self.policy.trusted_call_seconds
-        facts = responses.queue_facts(self.responses, self.cohort_calls, seconds, timeline.QUEUE_LABEL)
-        return checkpoint(facts)
-
-    @cached_property
-    def response_flags(self) -> DataFrame:
-        return self.queue_facts.where("has_paid IS NOT NULL").drop("trusted", "queue_label")
-
-    @cached_property
-    def history(self) -> DataFrame:
-        """The ``period_responses``, the ranked prior attempts and the ``daily_outcomes`` in one table.
+        """The cohort's classified voice calls."""
+        return self.cohort_events(self.attempt_log([VOICE]), self.attempts(VOICE))
 
-        All three depend on the facts about their queue ids, so they are stacked first and share one join.
-        """
-        voice, facts = str(VOICE.number), self.queue_facts
-        if self.policy.response_aware:
-            # These labels depend on the facts, and so could not be computed with them.
-            labels = derive(self.queue_labels, channel_no=voice)
-            facts = facts.drop("queue_label").join(labels, list(responses.QUEUE), "left")
-        answers = derive(self.dated_responses, channel_no=voice, queue_id=VOICE.queue_column)
-        days = derive(timeline.calling_days(self.cohort_calls), channel_no=voice)
-        rows = lookup(stack([answers, self.prior_attempts, days]), facts, responses.QUEUE)
-        rows = derive(rows.where("status IS NULL OR trusted IS NOT FALSE"), disposition=timeline.DAY_OUTCOME)
-        return prior.with_prior_outcome(rows, self.vocabulary.labels)
+    @shared_property
+    def daily_outcomes(self) -> DataFrame:
+        """One voice outcome per cohort loan and calling day."""
+        return timeline.daily_outcomes(self.cohort_calls)

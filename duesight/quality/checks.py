@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from duesight.errors import DataCheckError
@@ -28,3 +30,21 @@ def check_row_count(found: int, expected: int, what: str) -> None:
     """Fail if enrichment added or lost rows."""
     if found != expected:
         raise DataCheckError(f"{what} has {found} rows, but {expected} went in")
+
+
+def key_tally(key: str, where: str = "true") -> dict[str, str]:
+    """Aggregates that differ between two tables unless they have the same values of ``key``."""
+    return {"rows": f"count_if({where})", "checksum": f"coalesce(bit_xor(if({where}, xxhash64({key}), 0)), 0)"}
+
+
+def check_same_keys(
+    rows: DataFrame, key: str, found: Mapping[str, int], expected: Mapping[str, int], what: str
+) -> None:
+    """Fail unless the ``key_tally`` of ``rows`` is that of the table, unique in ``key``, they came from.
+
+    The rows are read only to tell what went wrong.
+    """
+    if any(found[name] != expected[name] for name in key_tally(key)):
+        check_unique(rows, key, what)
+        check_row_count(found["rows"], expected["rows"], what)
+        raise DataCheckError(f"{what} has other values of {key} than went in")

@@ -29,9 +29,16 @@ def latest_call(
 ) -> DataFrame:
     """Each loan's dial totals and its newest voice call, with response flags and promised time."""
     scope = open_scope(spark, data, request)
-    coded = calls.with_call_codes(scope.attempts(VOICE), scope.vocabulary.rules)
-    loans = scope.in_cohort(summarise(coded, calls.dial_totals(VOICE), calls.LATEST_CALL))
-    flags = scope.voice_flags.withColumnRenamed("queue_id", "voice_queue_id")
+
+    def newest() -> DataFrame:
+        log = scope.attempts(VOICE)
+        coded = calls.with_call_codes(calls.newest_calls(log), scope.vocabulary.rules)
+        state = summarise(coded, calls.LATEST_CALL, calls.LATEST_CALL_CODES)
+        # Both sides are partitioned by loan already, so merging them needs no shuffle.
+        return scope.in_cohort(summarise(log, calls.dial_totals(VOICE)).join(state.hint("merge"), "loanmstid"))
+
+    loans, flags, _ = scope.together(newest, lambda: scope.voice_flags, lambda: scope.vocabulary.rules)
+    flags = flags.withColumnRenamed("queue_id", "voice_queue_id")
     return calls.with_call_responses(lookup(loans, flags, ["voice_queue_id"]))
 
 
@@ -82,9 +89,10 @@ def representative_chat(
 ) -> DataFrame:
     """The one sent message that best shows each loan's chat state, labelled using responses."""
     scope = open_scope(spark, data, request)
-    messages = match_rules(scope.with_chat_flags(scope.attempts(CHAT)), CHAT, scope.vocabulary.rules)
-    labelled = chats.with_chat_labels(messages, scope.vocabulary.labels)
-    return scope.in_cohort(summarise(labelled, chats.REPRESENTATIVE_CHAT))
+    sent, _ = scope.classifying(lambda: scope.attempts(CHAT), lambda: scope.chat_flags)
+    picked = chats.most_telling_messages(scope.with_chat_flags(sent))
+    labelled = chats.with_chat_labels(match_rules(picked, CHAT, scope.vocabulary.rules), scope.vocabulary.labels)
+    return scope.in_cohort(summarise(labelled, chats.REPRESENTATIVE_CHAT, chats.REPRESENTATIVE_CHAT_LABEL))
 
 
 def chat_funnel(
@@ -116,7 +124,7 @@ def chat_reply_days(
 ) -> DataFrame:
     """The days on which each loan's customer wrote in the chat."""
     scope = open_scope(spark, data, request)
-    return scope.in_cohort(chats.daily_transcripts(scope.customer_lines).select("loanmstid", "reply_date"))
+    return scope.in_cohort(chats.reply_days(scope.customer_lines))
 
 
 def replied_after_send(
@@ -125,4 +133,4 @@ def replied_after_send(
     """For every sent message, whether and when the customer wrote back afterwards."""
     scope = open_scope(spark, data, request)
     sent = scope.attempts(CHAT).selectExpr("loanmstid", "queue_id AS whatsappqueueid", "createddate")
-    return scope.cohort_events(chats.with_first_replies(sent, scope.customer_lines))
+    return scope.cohort_events(chats.with_first_replies(sent, scope.customer_lines), sent)

@@ -27,8 +27,7 @@ def voice_dispositions(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """Every voice attempt with the standard label, rank and category of its free text."""
-    scope = open_scope(spark, data, request)
-    return scope.cohort_events(scope.classified(VOICE)).selectExpr(
+    return open_scope(spark, data, request).cohort_calls.selectExpr(
         "loanmstid", "queue_id AS voicebotqueueid", "createddate", "source_text", *_OUTCOME,
         "is_ptp_source",
     )
@@ -71,7 +70,7 @@ def response_aware_dispositions(
 ) -> DataFrame:
     """Voice and chat attempts relabelled by the customer's responses, with promise dates."""
     scope = open_scope(spark, data, _heeding_responses(request))
-    return scope.cohort_events(scope.attempt_log([VOICE, CHAT])).selectExpr(
+    return scope.cohort_events(scope.attempt_log([VOICE, CHAT]), scope.attempts(VOICE, CHAT)).selectExpr(
         "loanmstid", "channel", "queue_id", "createddate", *_OUTCOME, "ptp_date"
     )
 
@@ -141,8 +140,13 @@ def daily_dispositions(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """One voice outcome per loan and calling day, from the day's last call."""
-    scope = open_scope(spark, data, request)
-    return scope.in_cohort(scope.daily_outcomes)
+    return open_scope(spark, data, request).daily_outcomes
+
+
+def _under_deals(scope: Scope) -> DataFrame:
+    best = summarise(scope.attempt_log(), outcomes.BEST_OUTCOME)
+    accounts = scope.cohort.join(account_deals(scope), "disbursementid", "left")
+    return settlements.override_outcomes(accounts.join(best, "loanmstid", "left"))
 
 
 def settlement_override(
@@ -150,12 +154,20 @@ def settlement_override(
 ) -> DataFrame:
     """Each cohort account's best outcome, replaced if a settlement deal is active at period end.
 
-    Deals come from the register, or from what customers agreed to where the sources have none.
+    Deals come from the register. Where the sources have none, they are what customers agreed to, and
+    have no ``dealid``.
     """
-    scope = open_scope(spark, data, request)
-    best = summarise(scope.attempt_log(), outcomes.BEST_OUTCOME)
-    accounts = scope.cohort.join(account_deals(scope), "disbursementid", "left")
-    return settlements.override_outcomes(accounts.join(best, "loanmstid", "left")).select(
+    return _under_deals(open_scope(spark, data, request)).selectExpr(
+        "disbursementid", "loanmstid", "if(overridden, dealid, NULL) AS dealid",
+        "best_disposition AS contact_disposition", "final_disposition", "final_rank", "final_category",
+    )
+
+
+def settlement_states(
+    spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
+) -> DataFrame:
+    """Why each account's outcome is replaced or not: its deal is active, expired, withdrawn or none."""
+    return _under_deals(open_scope(spark, data, request)).select(
         "disbursementid", "loanmstid", "best_disposition", "best_category", "deal_date",
         "deal_channel", "deal_status", "overridden", "final_disposition", "final_category",
     )

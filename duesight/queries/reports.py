@@ -17,7 +17,7 @@ from duesight.operators.chats import CHAT_FUNNEL
 from duesight.operators.indicators import CONTACT_TOTALS, with_engagement
 from duesight.operators.outcomes import BEST_OUTCOME
 from duesight.operators.payments import RESOLUTION
-from duesight.operators.relational import Measure, enrich, project, stack, summarise
+from duesight.operators.relational import Measure, attach, enrich, project, stack, summarise
 from duesight.operators.responses import PROMISE_COUNTS
 from duesight.plans import master
 from duesight.plans.extracts import land_extracts
@@ -31,6 +31,7 @@ from duesight.plans.report import (
     write_report,
 )
 from duesight.plans.scope import Scope
+from duesight.plans.staging import StagedScope
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
 from duesight.request import ReportRequest
 from duesight.session import checkpoint, new_work_folder, run_concurrently
@@ -212,7 +213,8 @@ def engagement_indicators(
 ) -> DataFrame:
     """Each report account's displayed state per channel."""
     scope = open_scope(spark, data, request)
-    return with_engagement(master.account_features(scope), scope.vocabulary.rules).selectExpr(
+    features = master.account_features(scope, transcripts=False, details=False)
+    return with_engagement(features, scope.vocabulary.rules).selectExpr(
         "disbursementid", "loanmstid", "voice_cn_nc", "voice_cn_flag", "voice_latest_dp",
         "voice_ptp_date", "blast_cn_nc", "blast_cn_flag", "blast_latest_dp", "chat_sent_flag",
         "chat_delivered_flag", "chat_read_flag", "chat_latest_dp",
@@ -231,10 +233,11 @@ def daily_timeline(
     spark: SparkSession, data: Data, request: ReportRequest = DEFAULT_REQUEST
 ) -> DataFrame:
     """Each report account's voice outcomes, in one column per day of the period."""
-    scope = open_scope(spark, data, request)
-    by_day = summarise(scope.daily_outcomes, timeline.OUTCOMES_BY_DAY)
+    scope = StagedScope.of(open_scope(spark, data, request))
+    outcomes = scope.daily_outcomes
+    accounts = scope.report_accounts.select("loanmstid", "disbursementid")
+    accounts = attach(accounts, "loanmstid", outcomes, timeline.OUTCOMES_BY_DAY)
     days = {timeline.day_column(day): timeline.outcome_on(day) for day in request.period.days}
-    accounts = enrich(scope.report_accounts, "loanmstid", [by_day])
     return project(accounts, "loanmstid", "disbursementid", **days)
 
 

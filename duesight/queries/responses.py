@@ -34,7 +34,7 @@ def period_responses(
 ) -> DataFrame:
     """The period's trustworthy responses: all but those to calls that were too short."""
     scope = open_scope(spark, data, request)
-    return scope.cohort_events(scope.period_responses).drop("bankmstid")
+    return scope.cohort_events(scope.period_responses, scope.dated_responses).drop("bankmstid")
 
 
 def promise_counts(

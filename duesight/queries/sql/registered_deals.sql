@@ -1,4 +1,4 @@
-SELECT l.disbursementid, agreeddate::DATE AS deal_date, 'Register' AS deal_channel,
+SELECT l.disbursementid, dealid, agreeddate::DATE AS deal_date, 'Register' AS deal_channel,
        CASE WHEN withdrawndate::DATE <= {end} THEN 'withdrawn'
             WHEN validuntildate::DATE < {end} THEN 'expired' ELSE 'active' END AS state
 FROM settlement_deals d JOIN loanmst l USING (loanmstid)

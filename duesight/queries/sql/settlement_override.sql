@@ -1,6 +1,7 @@
 -- uses: cohort best_disposition registered_deals
-SELECT disbursementid, loanmstid, best_disposition, best_category, deal_date, deal_channel,
-       coalesce(state, 'none') AS deal_status, deal_status = 'active' AS overridden,
-       if(overridden, 'Settlement', best_disposition) AS final_disposition,
-       if(overridden, 'Positive', best_category) AS final_category
-FROM cohort LEFT JOIN best_disposition USING (loanmstid) LEFT JOIN registered_deals USING (disbursementid)
+SELECT disbursementid, loanmstid, dealid, best_disposition AS contact_disposition,
+       if(dealid IS NULL, best_disposition, 'Settlement') AS final_disposition,
+       if(dealid IS NULL, best_rank, 2) AS final_rank,
+       if(dealid IS NULL, best_category, 'Positive') AS final_category
+FROM cohort LEFT JOIN best_disposition USING (loanmstid)
+     LEFT JOIN (FROM registered_deals WHERE state = 'active') USING (disbursementid)

@@ -6,11 +6,11 @@ aliases the first listed wins; of repeated ranking entries the lowest rank, then
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from duesight.functions.ordering import first_by
-from duesight.functions.text import folded
-from duesight.functions.values import literal
+from duesight.functions.ordering import first_by, lowest
+from duesight.functions.text import cleaned, folded
+from duesight.functions.values import constant
 from duesight.operators.relational import aggregate, derive, derive_apart, lookup, project, stack
 
 # Lists up to this many labels, each up to this long, travel inside the query plan. Others are joined.
@@ -28,7 +28,9 @@ _ENTRY_FIELDS = {
     "own_rank": "DOUBLE",  # its own rank entry, ignoring aliases
     "own_category": "STRING",
 }
-_ENTRY_TYPE = "STRUCT<" + ", ".join(f"{n}: {kind}" for n, kind in _ENTRY_FIELDS.items()) + ">"
+ENTRY_TYPE = "STRUCT<" + ", ".join(f"{n}: {kind}" for n, kind in _ENTRY_FIELDS.items()) + ">"
+
+_RANKING_ORDER = ("rank_val", "category", "entry_no")
 
 
 def _keyed_lists(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def _keyed_lists(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
 
 def _label_entries(lists: DataFrame) -> DataFrame:
     """One row per folded label of either list: its ``entry``, and its rows in each list."""
-    best_entry = first_by([], ["rank_val", "category", "entry_no", "disposition"], "entry_no IS NOT NULL")
+    best_entry = first_by([], [*_RANKING_ORDER, "disposition"], "entry_no IS NOT NULL")
     per_key = aggregate(
         derive(lists, target=f"{best_entry} OVER (PARTITION BY rank_key)"),
         ["label_key"],
@@ -59,10 +61,28 @@ def _label_entries(lists: DataFrame) -> DataFrame:
         "label_key",
         "alias_rows",
         "ranking_rows",
-        entry=f"CAST({entry} AS {_ENTRY_TYPE})",
+        entry=f"CAST({entry} AS {ENTRY_TYPE})",
     )
 
 
+def _collected_entries(rows: list[Row]) -> dict[str, dict]:
+    """``_label_entries`` for short lists, whose ``rows`` come in their order of precedence."""
+    ranking = [row for row in rows if row.entry_no is not None]
+    aliases = {row.label_key: row for row in reversed(rows) if row.alias_no is not None}
+    ranked = {row.label_key: row for row in reversed(ranking)}
+    entries = {row.label_key: {} for row in rows}
+    for row in sorted(ranking, key=lambda row: row.entry_no):
+        entries[row.label_key].setdefault("listed_label", row.disposition)
+    for key, entry in entries.items():
+        if own := ranked.get(key):
+            entry.update(own_rank=own.rank_val, own_category=own.category)
+        if alias := aliases.get(key):
+            entry.update(alias_label=alias.normalized_disposition, rank_name=alias.ranking_disposition)
+        if target := ranked.get(alias.rank_key if alias else key):
+            entry.update(ranked_label=target.disposition, rank_val=target.rank_val, category=target.category)
+    return entries
+
+
 def label_overview(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
     """How each listed label is shown and ranked, with its repeats, for whoever keeps the lists."""
     return _label_entries(_keyed_lists(aliases, ranking)).selectExpr(
@@ -76,22 +96,35 @@ def label_overview(aliases: DataFrame, ranking: DataFrame) -> DataFrame:
 
 
 class Labels:
-    """The alias and ranking lists, ready to be applied to any table."""
+    """The alias and ranking lists, ready to be applied to any table.
+
+    Short lists become a hash table inside the plan, and ``entries`` then has them by folded label.
+    """
 
     def __init__(
         self, aliases: DataFrame, ranking: DataFrame, max_inline: int = MAX_INLINE_LABELS
     ) -> None:
         self._lists = _keyed_lists(aliases, ranking)
-        # One task resolves the first rows without any shuffle. If those are all, nothing more is needed.
-        first = _label_entries(self._lists.coalesce(1).limit(max_inline + 1))
-        rows = project(
-            first, "label_key", json="to_json(map(label_key, entry))", listed="alias_rows + ranking_rows"
-        ).collect()
-        self._inline = None
-        is_whole = sum(row.listed for row in rows) <= max_inline
-        if is_whole and all(len(row.label_key) <= MAX_INLINE_LABEL_LENGTH for row in rows):
-            text = literal("{" + ",".join(row.json[1:-1] for row in sorted(rows)) + "}")
-            self._inline = f"from_json({text}, 'MAP<STRING, {_ENTRY_TYPE}>', map('mode', 'FAILFAST'))"
+        precedence = ", ".join(map(lowest, ("alias_no", *_RANKING_ORDER)))
+        listed = derive(self._lists, key_hash="hash(label_key)", precedence=f"struct({precedence})")
+        rows = listed.orderBy("precedence").limit(max_inline + 1).collect()
+        self.entries = None
+        if len(rows) <= max_inline and all(len(row.label_key) <= MAX_INLINE_LABEL_LENGTH for row in rows):
+            self.entries = _collected_entries(rows)
+            self._buckets = [{} for _ in range(len(self.entries) + 1)]
+            for row in rows:
+                self._buckets[row.key_hash % len(self._buckets)][row.label_key] = self.entries[row.label_key]
+
+    def probe(self, key: str) -> str:
+        """The entry of the column ``key`` in short lists. Only the labels of one bucket are compared."""
+        keys = constant([[*bucket] for bucket in self._buckets], "ARRAY<ARRAY<STRING>>")
+        entries = constant([[*bucket.values()] for bucket in self._buckets], f"ARRAY<ARRAY<{ENTRY_TYPE}>>")
+        bucket = f"pmod(hash({key}), {len(self._buckets)})"
+        return f"get(get({entries}, {bucket}), CAST(array_position(get({keys}, {bucket}), {key}) AS INT) - 1)"
+
+    def with_entry(self, outcomes: DataFrame) -> DataFrame:
+        """Add ``result``, which is ``raw_result`` cleaned, and its ``entry``."""
+        return self.look_up(derive(outcomes, result=cleaned("raw_result")), "result")
 
     def look_up(self, rows: DataFrame, label: str, into: str = "entry") -> DataFrame:
         """Add the entry of ``label``, null if neither list has it."""
@@ -99,8 +132,8 @@ class Labels:
 
     def look_up_key(self, rows: DataFrame, key: str, into: str = "entry") -> DataFrame:
         """Add the entry whose folded label is exactly ``key``."""
-        if self._inline is not None:
-            return derive_apart(rows, **{into: f"try_element_at({self._inline}, {key})"})
+        keyed = derive(rows, label_key=key)
+        if self.entries is not None:
+            return derive_apart(keyed, **{into: self.probe("label_key")}).drop("label_key")
         entries = project(_label_entries(self._lists), "label_key", **{into: "entry"})
-        keyed = derive(rows, label_key=key).drop(into)
-        return lookup(keyed, entries, ["label_key"]).drop("label_key")
+        return lookup(keyed.drop(into), entries, ["label_key"]).drop("label_key")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from duesight.functions.text import carrier_code, folded
+from duesight.functions.text import carrier_code, cleaned, folded
 from duesight.functions.values import literal
 from duesight.operators.relational import aggregate, derive, derive_apart, lookup, project
 
@@ -68,6 +68,14 @@ class Rule(NamedTuple):
         return _COMPARED_FORMS.get(self.match_kind) if is_plain else None
 
 
+class Outcome(NamedTuple):
+    """A rule's disposition as its ``label``, cleaned as its ``result``, and that folded as its ``key``."""
+
+    label: str
+    result: str
+    key: str
+
+
 def prepare_text(rows: DataFrame, text: str, duration: str = "NULL") -> DataFrame:
     """Add the forms of ``text`` that rules test, so each is computed once per row."""
     return derive(
@@ -84,10 +92,11 @@ class Rules(ABC):
     @staticmethod
     def load(table: DataFrame) -> Rules:
         """The rules of a rule table of any size."""
-        rows = table.limit(MAX_COMPILED_RULES + 1).collect()
+        spelt = project(table, *Rule._fields, result=cleaned("disposition"), key=folded("result"))
+        rows = spelt.limit(MAX_COMPILED_RULES + 1).collect()
         if len(rows) > MAX_COMPILED_RULES:
             return JoinedRules(table)
-        return CompiledRules(Rule(*(row[field] for field in Rule._fields)) for row in rows)
+        return CompiledRules({Rule(*row[:-2]): Outcome(row.disposition, row.result, row.key) for row in rows})
 
     @abstractmethod
     def with_winner(
@@ -102,20 +111,33 @@ class Rules(ABC):
 class CompiledRules(Rules):
     """Rules as expressions, which run in the scan stage and need no shuffle."""
 
-    def __init__(self, rules: Iterable[Rule]) -> None:
-        self._rules = sorted(rules, key=lambda rule: rule.rule_no)
+    def __init__(self, outcomes: Mapping[Rule, Outcome]) -> None:
+        self._outcomes = outcomes
+        self._rules = sorted(outcomes, key=lambda rule: rule.rule_no)
 
     def with_winner(
         self, rows: DataFrame, into: str, rule_set: str, unconnected: str | None = None
     ) -> DataFrame:
-        winner = _by_connection(self._winner(rule_set), self._winner(unconnected or rule_set))
-        return derive_apart(rows, **{into: winner})
+        winner = self._winner(lambda rule: literal(rule.disposition), rule_set, unconnected)
+        return derive_apart(rows, **{into: f"CAST({winner} AS STRING)"})
+
+    def numbered_outcomes(self, rule_set: str, unconnected: str | None = None) -> tuple[list[Outcome], str]:
+        """The different outcomes of these sets, and an expression for the place of the winning one."""
+        rules = (rule for rule in self._rules if rule.rule_set in (rule_set, unconnected))
+        outcomes = sorted({self._outcomes[rule] for rule in rules})
+        winner = self._winner(lambda rule: str(outcomes.index(self._outcomes[rule])), rule_set, unconnected)
+        return outcomes, f"CAST({winner} AS INT)"
+
+    def _winner(self, value: Callable[[Rule], str], rule_set: str, unconnected: str | None) -> str:
+        """The ``value`` of the winning rule, null if no rule matches."""
+
+        def of_set(name: str) -> str:
+            rules = (rule for rule in self._rules if rule.rule_set == name)
+            runs = groupby(rules, key=lambda rule: rule.compared_form)
+            winners = [_winner_of_run(form, list(run), value) for form, run in runs]
+            return f"coalesce({', '.join(winners)})" if winners else "NULL"
 
-    def _winner(self, rule_set: str) -> str:
-        rules = (rule for rule in self._rules if rule.rule_set == rule_set)
-        runs = groupby(rules, key=lambda rule: rule.compared_form)
-        winners = [_winner_of_run(form, list(run)) for form, run in runs]
-        return f"coalesce({', '.join(winners)})" if winners else "CAST(NULL AS STRING)"
+        return _by_connection(of_set(rule_set), of_set(unconnected or rule_set))
 
 
 class JoinedRules(Rules):
@@ -164,11 +186,10 @@ def _by_connection(connected: str, unconnected: str) -> str:
     return connected if connected == unconnected else f"if(connected, {connected}, {unconnected})"
 
 
-def _winner_of_run(form: str | None, rules: list[Rule]) -> str:
+def _winner_of_run(form: str | None, rules: list[Rule], value: Callable[[Rule], str]) -> str:
     """Successive rules that compare the same form become one lookup; others are tried in turn."""
     if form is None or len(rules) == 1:
-        branches = (f"WHEN {rule.condition} THEN {literal(rule.disposition)}" for rule in rules)
-        return f"CASE {' '.join(branches)} END"
-    labels = {rule.keyword: rule.disposition for rule in reversed(rules)}
-    entries = ", ".join(f"{literal(keyword)}, {literal(label)}" for keyword, label in labels.items())
+        return f"CASE {' '.join(f'WHEN {rule.condition} THEN {value(rule)}' for rule in rules)} END"
+    values = {rule.keyword: value(rule) for rule in reversed(rules)}
+    entries = ", ".join(f"{literal(keyword)}, {found}" for keyword, found in values.items())
     return f"try_element_at(map({entries}), {form})"

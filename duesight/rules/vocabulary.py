@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
 
-from duesight.rules.labels import Labels
-from duesight.rules.matching import Rules
+from pyspark.sql import DataFrame
+
+from duesight.functions.text import cleaned, folded
+from duesight.functions.values import constant
+from duesight.operators.relational import derive, derive_apart
+from duesight.rules.labels import ENTRY_TYPE, Labels
+from duesight.rules.matching import CompiledRules, Rules
+from duesight.session import shared_property
 from duesight.sources.schemas import ALIASES, RANKING, RULES
 from duesight.sources.tables import Sources
 
@@ -16,10 +22,36 @@ class Vocabulary:
     def __init__(self, sources: Sources) -> None:
         self.sources = sources
 
-    @cached_property
+    @shared_property
     def rules(self) -> Rules:
         return Rules.load(self.sources.read(RULES))
 
-    @cached_property
+    @shared_property
     def labels(self) -> Labels:
         return Labels(self.sources.read(ALIASES), self.sources.read(RANKING))
+
+    def with_result(self, prepared: DataFrame, rule_sets: Sequence[str], unmatched: str) -> DataFrame:
+        """Apply the rules to rows that went through ``prepare_text``, and look the outcome up.
+
+        Adds ``rule_label`` (null if no rule matches), ``raw_result`` (that label, or else ``unmatched``)
+        and what ``Labels.with_entry`` makes of it. Where the whole vocabulary is inside the plan, each
+        rule leads straight to its entry, and only unmatched text is cleaned and looked up.
+        """
+        rules, labels = self.rules, self.labels
+        if not isinstance(rules, CompiledRules) or labels.entries is None:
+            matched = rules.with_winner(prepared, "rule_label", *rule_sets)
+            return labels.with_entry(derive(matched, raw_result=f"coalesce(rule_label, {unmatched})"))
+
+        outcomes, winner = rules.numbered_outcomes(*rule_sets)
+        resolved = constant(
+            [{**outcome._asdict(), "entry": labels.entries.get(outcome.key)} for outcome in outcomes],
+            f"ARRAY<STRUCT<label: STRING, result: STRING, entry: {ENTRY_TYPE}>>",
+        )
+        results = derive(
+            derive_apart(prepared, ruled=f"get({resolved}, {winner})", unruled=unmatched),
+            rule_label="ruled.label",
+            raw_result="coalesce(ruled.label, unruled)",
+            result=f"coalesce(ruled.result, {cleaned('unruled')})",
+        )
+        keyed = derive(results, result_key=f"if(rule_label IS NULL, {folded('result')}, NULL)")
+        return derive_apart(keyed, entry=f"if(result_key IS NULL, ruled.entry, {labels.probe('result_key')})")

@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from duesight.errors import DuesightError
 
@@ -25,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The report alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stage is then compiled once, whatever number adaptive execution gives it in each run.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -69,6 +74,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``checkpoint``, and the named ``aggregates`` of its rows, which cost no job of their own."""
+    observation = Observation()
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return checkpoint(observed), observation.get
+
+
 def work_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but through a written table, whose true size Spark then knows.
 
@@ -92,3 +104,22 @@ def run_concurrently(
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """``run_concurrently`` for jobs that differ."""
     return run_concurrently(spark, lambda job: job(), jobs)
+
+
+def computed_once(method: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember a method's result per object and arguments. A thread that asks meanwhile waits for it."""
+
+    @wraps(method)
+    def remembered(self, *arguments) -> Result:
+        lock, results = vars(self).setdefault("_computed", {}).setdefault((method, arguments), (Lock(), []))
+        with lock:
+            if not results:
+                results.append(method(self, *arguments))
+        return results[0]
+
+    return remembered
+
+
+def shared_property(method: Callable[[Any], Any]) -> property:
+    """A property that is ``computed_once``."""
+    return property(computed_once(method))

@@ -167,7 +167,7 @@ def test_only_an_active_settlement_overrides_the_outcome(spark):
         call(4, 5, "refused", createddate=june(19)), call(4, 6, deal, createddate=june(20)),
         call(5, 7, deal, createddate=june(20), recording=None),
     ]
-    found = outcomes.settlement_override(spark, sources(spark, 6, voicebot_history=calls))
+    found = outcomes.settlement_states(spark, sources(spark, 6, voicebot_history=calls))
     assert values(found, "loanmstid", "deal_status", "final_disposition") == [
         (1, "active", "Settlement"),
         (2, "expired", "Follow-up Required"),
@@ -181,7 +181,7 @@ def test_only_an_active_settlement_overrides_the_outcome(spark):
 def test_a_deal_from_before_a_short_period_still_holds(spark):
     calls = [call(1, 1, "promised a settlement", createddate=datetime(2026, 5, 30))]
     request = DEFAULT_REQUEST.over("2026-06-01", "2026-06-05")
-    found = outcomes.settlement_override(spark, sources(spark, 1, voicebot_history=calls), request)
+    found = outcomes.settlement_states(spark, sources(spark, 1, voicebot_history=calls), request)
     assert values(found, "best_disposition", "deal_status", "final_disposition") == [
         (None, "active", "Settlement")
     ]

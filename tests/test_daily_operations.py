@@ -33,7 +33,7 @@ def test_a_registered_deal_is_active_from_its_first_through_its_last_day(spark):
         deal(0, 7),
     ]
     loans = [loan(0, "A5"), *(loan(number, f"A{number}") for number in range(1, 6))]
-    found = outcomes.settlement_override(spark, sources(spark, 5, loanmst=loans, settlement_deals=register))
+    found = outcomes.settlement_states(spark, sources(spark, 5, loanmst=loans, settlement_deals=register))
     assert values(found, "disbursementid", "deal_status", "deal_date", "final_disposition") == [
         ("A1", "active", date(2026, 6, 30), "Settlement"),
         ("A2", "expired", date(2026, 6, 10), None),

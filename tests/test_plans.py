@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 
 from duesight.operators.relational import aggregate, lookup
 from duesight.plans.master import account_master
-from duesight.plans.report import build_report
+from duesight.plans.report import build_report, checked_report
 from duesight.plans.scope import Scope
-from duesight.queries import accounts, channels, outcomes, reports
+from duesight.queries import accounts, channels, outcomes, reports, responses
 from duesight.queries.inputs import DEFAULT_REQUEST, open_scope, open_sources
 from duesight.rules.standard import standard_vocabulary
-from duesight.session import checkpoint
 from tests.comparison import data_folder
-from tests.rows import values
+from tests.rows import sources, values
 
 
 @pytest.fixture
@@ -31,25 +30,95 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
-def test_the_report_is_native_and_reads_and_shuffles_sparingly(spark, settings, large, monkeypatch):
+@pytest.fixture
+def jobs(spark, settings, monkeypatch) -> list[DataFrame]:
+    """Turns adaptive execution off, and records every table that is checkpointed."""
     settings({"spark.sql.adaptive.enabled": "false"})
-    staged = []
-    monkeypatch.setattr(
-        "duesight.plans.scope.checkpoint", lambda rows: staged.append(rows) or checkpoint(rows)
-    )
-    report = build_report(open_scope(spark, large, DEFAULT_REQUEST))
-    text = "".join(map(plan, [*staged, report]))
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|Broadcast|SinglePartition", text)
-    assert text.count("- Exchange") <= 17
-    details = "".join(plan(rows, "formatted") for rows in [*staged, report])
-    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", details))
-    assert (scans["voicebot_history"], scans["responses"], scans.total()) == (3, 2, 13)
+    frames, staged = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: staged.append(rows) or checkpoint(rows))
+    return staged
+
+
+def shuffles(jobs: list[DataFrame]) -> int:
+    return sum(plan(rows).count("- Exchange") for rows in jobs)
+
+
+def scans(jobs: list[DataFrame]) -> Counter:
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", "".join(plan(rows, "formatted") for rows in jobs)))
+
+
+def below(rows: DataFrame, operator: str) -> str:
+    """The part of the optimised plan that feeds the last ``operator`` in it."""
+    lines = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    top = max(number for number, line in enumerate(lines) if operator in line)
+    end = next((number for number in range(top + 1, len(lines)) if depths[number] <= depths[top]), None)
+    return "\n".join(lines[top + 1 : end])
+
+
+@pytest.mark.parametrize("table", [checked_report, account_master])
+def test_the_report_reads_and_shuffles_sparingly(spark, large, jobs, monkeypatch, table):
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail("a job only to count rows"))
+    jobs.append(table(open_scope(spark, large, DEFAULT_REQUEST)))
+    text = "".join(map(plan, jobs))
+    assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", text)
+    # Only the transcripts leave the JVM.
+    assert text.count("Arrow") == 1 and shuffles(jobs) <= 14
+    read = scans(jobs)
+    assert (read["voicebot_history"], read["responses"], read.total()) == (3, 2, 14)
+
+
+@pytest.mark.parametrize("query", [outcomes.daily_dispositions, reports.daily_timeline])
+def test_the_timeline_reads_the_calls_once(spark, large, jobs, query):
+    jobs.append(query(spark, large))
+    assert scans(jobs)["voicebot_history"] == 1 and shuffles(jobs) <= 7
+
 
+def test_only_answered_calls_meet_a_large_cohort(spark, large, jobs):
+    latest = responses.latest_responses(spark, large)
+    assert shuffles([*jobs, latest]) <= 7
+    flags = responses.voice_response_flags(spark, large)
+    assert re.search("Filter.*answered", below(flags, "Join LeftSemi"))
 
-def test_transcripts_are_built_only_where_they_are_returned(spark, large):
-    assert "collect_list" not in plan(reports.engagement_indicators(spark, large), "formatted")
-    text = plan(channels.chat_transcript(spark, large))
-    assert text.rindex("collect_list") < text.index("LeftSemi")
+
+@pytest.mark.parametrize("query", [channels.latest_call, channels.representative_chat])
+def test_rules_and_labels_run_only_after_the_pick(spark, large, query):
+    rows = query(spark, large)
+    assert "Contains(" in plan(rows) and re.search("WindowGroupLimit.*Partial", plan(rows))
+    assert not re.search(r"Contains\(|upper\(|array_position", below(rows, "WindowGroupLimit"))
+
+
+def test_only_unmatched_text_is_looked_up_and_by_its_hash(spark, large):
+    text = plan(outcomes.attempt_log(spark, large), "formatted")
+    assert len(re.findall(r"if \(isnull\(result_key.*pmod\(hash\(result_key", text)) == 3
+
+
+@pytest.fixture
+def stuck_loan(spark) -> DataFrame:
+    """A made-up log of loans 1 to 300, in which loan 1 has a third of the rows."""
+    time = "TIMESTAMP_NTZ'2026-06-01' + INTERVAL '1' SECOND * id AS createddate"
+    return spark.range(90_000, numPartitions=1).selectExpr("if(id % 3 = 0, 1, id % 300 + 1) AS loanmstid", time)
+
+
+def test_a_stuck_loan_is_spread_without_adaptive_execution(spark, large, jobs, stuck_loan):
+    kept = Scope(sources(spark, 150), DEFAULT_REQUEST).cohort_events(stuck_loan)
+    sizes = aggregate(kept, ["spark_partition_id() AS part"], n="count(*)", stuck="count_if(loanmstid = 1)")
+    assert sum(values(sizes, "n")) == 60_000 and max(values(sizes, "stuck")) < 10_000
+
+
+def test_a_cohort_is_broadcast_only_if_it_fits(spark, settings, stuck_loan):
+    for capacity, is_broadcast in ((150, True), (149, False)):
+        settings({"spark.sql.autoBroadcastJoinThreshold": str(8 * capacity)})
+        text = plan(Scope(sources(spark, 150), DEFAULT_REQUEST).cohort_events(stuck_loan))
+        assert ("BroadcastHashJoin" in text, "lane" in text) == (is_broadcast, not is_broadcast)
+
+
+def test_transcripts_are_built_only_where_they_are_returned(spark, large, jobs):
+    jobs += [reports.engagement_indicators(spark, large), channels.chat_reply_days(spark, large)]
+    assert "Arrow" not in "".join(map(plan, jobs))
+    transcripts = channels.chat_transcript(spark, large)
+    assert "LeftSemi" in below(transcripts, "MapInArrow") and "collect_list" not in plan(transcripts)
 
 
 @pytest.mark.parametrize("how", ["left", "left_anti"])
@@ -63,10 +132,10 @@ def test_null_keys_do_not_meet_in_one_partition(spark, settings, large, how):
 
 @pytest.mark.parametrize("standard", [False, True])
 @pytest.mark.parametrize("table", [build_report, account_master])
-def test_generated_methods_are_small_enough_to_be_compiled(spark, settings, large, table, standard):
-    settings({"spark.sql.adaptive.enabled": "false"})
+def test_generated_methods_are_small_enough_to_be_compiled(spark, large, jobs, table, standard):
     vocabulary = standard_vocabulary(spark) if standard else None
-    text = plan(table(Scope(open_sources(spark, large), DEFAULT_REQUEST, vocabulary)), "codegen")
+    jobs.append(table(Scope(open_sources(spark, large), DEFAULT_REQUEST, vocabulary)))
+    text = "".join(plan(rows, "codegen") for rows in jobs)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < 8000
 
 

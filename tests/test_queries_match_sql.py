@@ -51,7 +51,8 @@ def test_on_awkward_tables(spark, awkward, name):
     "name",
     ["source_profile", "source_extract", "filter_funnel", "join_row_count_check", "report_pages",
      "borrower_groups", "branch_scorecard", "all_banks_monthly_report", "best_disposition",
-     "dialling_list", "source_link_audit", "balance_reconciliation", "recovery_curves"],
+     "dialling_list", "source_link_audit", "balance_reconciliation", "recovery_curves", "dialler_line_load",
+     "daily_timeline", "chat_transcript"],
 )
 def test_on_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path, {})
@@ -67,6 +68,13 @@ def test_ordered_queries_however_keys_are_spread(spark, awkward, hot_keys, name)
     assert_matches_sql(QUERIES[name](spark, awkward), definition(name), awkward)
 
 
+@pytest.mark.parametrize("name", ["attempt_log", "period_responses", "latest_call", "daily_timeline"])
+def test_a_cohort_too_large_to_broadcast(spark, settings, awkward, hot_keys, monkeypatch, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("duesight.operators.lanes.HOT_KEY_SAMPLE", 1)
+    assert_matches_sql(QUERIES[name](spark, awkward), definition(name), awkward)
+
+
 def test_the_standard_vocabulary_acts_like_stored_rule_tables(spark, awkward, tmp_path):
     vocabulary = {name: map(tuple, rows.collect()) for name, rows in standard_tables(spark).items()}
     folder = write_tables(tmp_path, {**awkward_tables(seed=1), **vocabulary})
@@ -74,11 +82,11 @@ def test_the_standard_vocabulary_acts_like_stored_rule_tables(spark, awkward, tm
     assert_matches_sql(best, definition("best_disposition"), folder)
 
 
-def test_settlement_override_without_a_register(spark, awkward):
+def test_settlement_states_without_a_register(spark, awkward):
     for folder in (awkward, data_folder("sf0.01")):
         read = ParquetSources(spark, folder).read
         frames = {table.name: read(table) for table in (*SOURCE_TABLES, *VOCABULARY_TABLES)}
-        found = outcomes.settlement_override(spark, FrameSources(spark, frames))
+        found = outcomes.settlement_states(spark, FrameSources(spark, frames))
         assert assert_matches_sql(found, definition("spoken_deal_override"), folder) > 0
 
 

@@ -20,6 +20,7 @@ from duesight import (
     generate_report,
 )
 from duesight.cli import main
+from duesight.operators.relational import derive
 from duesight.plans import report as report_plan
 from duesight.plans.extracts import land_extracts
 from duesight.plans.layout import report_schema
@@ -102,7 +103,11 @@ def test_input_order_and_other_banks_change_nothing(spark, report, tmp_path):
 
 @pytest.mark.parametrize(
     ("damage", "complaint"),
-    [(lambda rows: rows.union(rows.limit(1)), "repeats 1 value"), (lambda rows: rows.limit(3), "has 3 rows")],
+    [
+        (lambda rows: rows.union(rows.limit(1)), "repeats 1 value"),
+        (lambda rows: rows.limit(3), "has 3 rows"),
+        (lambda rows: derive(rows, disbursementid="concat(disbursementid, '?')"), "other values"),
+    ],
 )
 def test_a_damaged_report_is_not_written(spark, awkward, report, tmp_path, monkeypatch, damage, complaint):
     monkeypatch.setattr(report_plan, "build_report", lambda scope: damage(report))
