@@ -12,6 +12,7 @@ from duesight.errors import DuesightError, InvalidRequestError
 from duesight.operators.paging import DEFAULT_PAGE_SIZE, page_of
 from duesight.plans.dialler import DiallingList
 from duesight.plans.extracts import ExtractSources, land_extracts
+from duesight.plans.ledger import PaymentLedger
 from duesight.plans.link_audit import LinkAudit
 from duesight.plans.monthly import MonthlyReport
 from duesight.plans.report import generate_report
@@ -77,6 +78,14 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", parents=[source], help="quarantine wrongly linked rows")
     audit.add_argument("--output", required=True)
     audit.set_defaults(run=_audit_links)
+
+    ledger = commands.add_parser("ledger", parents=[source], help="write the payments that stand")
+    ledger.add_argument("--output", required=True)
+    ledger.set_defaults(run=_write_ledger)
+
+    recover = commands.add_parser("recover", help="finish a publication that was stopped, print its path")
+    recover.add_argument("--output", required=True, help="the --output of the command that was stopped")
+    recover.set_defaults(run=_recover)
     return parser
 
 
@@ -150,6 +159,14 @@ def _audit_links(options: argparse.Namespace) -> None:
     print(LinkAudit(_sources(options), options.output).run())
 
 
+def _write_ledger(options: argparse.Namespace) -> None:
+    print(PaymentLedger(_sources(options), options.output).publish())
+
+
+def _recover(options: argparse.Namespace) -> None:
+    print(Publication(_session(), options.output).current())
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duesight.analytics import contact_load, contacts, estimates, transitions
+from duesight.analytics import contact_load, contacts, estimates, line_load, transitions
 from duesight.operators.attempts import CALL_CHANNELS, VOICE, read_attempts
 from duesight.operators.relational import stack
 from duesight.plans.dialler import DiallingList
@@ -37,6 +37,11 @@ def rolling_contact_load(spark: SparkSession, data: Data) -> DataFrame:
     return contact_load.rolling_contact_load(read_attempts(open_sources(spark, data)))
 
 
+def dialler_line_load(spark: SparkSession, data: Data) -> DataFrame:
+    """The most calls in progress at once per bank, channel and hour, to size the dialler's lines."""
+    return line_load.hourly_line_load(read_attempts(open_sources(spark, data), CALL_CHANNELS))
+
+
 def unreached_streaks(spark: SparkSession, data: Data) -> DataFrame:
     """The runs of calling days on which a loan was never reached."""
     return contacts.unreached_streaks(read_attempts(open_sources(spark, data), CALL_CHANNELS))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from duesight.analytics import balances, collections
 from duesight.operators.accounts import all_uploads
 from duesight.operators.attempts import read_attempts
+from duesight.plans.ledger import PaymentLedger
 from duesight.queries.inputs import DEFAULT_REQUEST, Data, open_scope, open_sources
 from duesight.request import ReportRequest, as_date
+from duesight.session import new_work_folder
 from duesight.sources.schemas import ARCHIVED_UPLOADS, LIVE_UPLOADS, PAYMENTS, RESPONSES
 
 LAST_OBSERVED_DAY = date(2026, 7, 5)
@@ -52,3 +54,10 @@ def recovery_curves(spark: SparkSession, data: Data, as_of: date | str = LAST_OB
     read = open_sources(spark, data).read
     uploads = all_uploads(read(LIVE_UPLOADS), read(ARCHIVED_UPLOADS))
     return balances.recovery_curves(uploads, read(PAYMENTS), as_date(as_of))
+
+
+def net_payment_ledger(spark: SparkSession, data: Data) -> DataFrame:
+    """Pair each reversal with the payment it undoes, write the ledger, and return every payment's state."""
+    ledger = PaymentLedger(open_sources(spark, data), new_work_folder(spark, "ledger"))
+    ledger.publish()
+    return ledger.read()
