@@ -80,7 +80,12 @@ def test_a_tiny_vocabulary_makes_every_shingle_hot(spark, monkeypatch):
 
 def test_an_instruction_that_all_items_share_is_verified_once(spark, monkeypatch):
     verify, checked = decontamination._verified, []
-    monkeypatch.setattr(decontamination, "_verified", lambda rows: checked.append(rows.count()) or verify(rows))
+
+    def counting(matches):
+        checked.append(matches.count())
+        return verify(matches)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
     lead = " ".join(f"lead{number}" for number in range(30))
     rows, items = ([(number, f"{lead} {kind}{number}") for number in range(40)] for kind in ("doc", "item"))
     assert_same_rows(found_in(spark, rows, items), search_everywhere(rows, items))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import replace
 from itertools import permutations
+from math import inf
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,7 +32,7 @@ def counts(text: str) -> tuple[int, ...]:
 
 
 def brute_force_audit(rows: list[tuple], labels: list[tuple]) -> list[tuple]:
-    rows = [(float("inf") if doc_id is None else doc_id, text or "", lang or "") for doc_id, text, lang in rows]
+    rows = [(inf if doc_id is None else doc_id, text or "", lang or "") for doc_id, text, lang in rows]
     first_ids = {text: doc_id for doc_id, text, _ in sorted(rows, reverse=True)}
     good, toxic = ({label[0] for label in labels if label[place] == 1} for place in (1, 2))
     parts = {}
@@ -87,20 +88,22 @@ def test_the_audit_of_odd_rows(spark, tmp_path, monkeypatch, broadcast_bytes):
     rows = [(*row, ["en", None, "", "fr"][n % 4]) for n, row in enumerate([*enumerate(texts), *odd_rows()])]
     labels = [(1, 1, 0), (1, 1, 1), (2, 1, None), (None, 1, 1), (3, 0, 1), (9005, 1, 0), (77, 1, 1)]
     for name, table, columns in (("documents", rows, "text lang"), ("labels", labels, "quality toxic")):
-        pq.write_table(pa.table(list(zip(*table)), ["doc_id", *columns.split()]), tmp_path / f"{name}.parquet")
-    assert_same_rows(queries.filter_interactions(spark, str(tmp_path)).collect(), brute_force_audit(rows, labels))
+        stored = pa.table(list(zip(*table)), ["doc_id", *columns.split()])
+        pq.write_table(stored, tmp_path / f"{name}.parquet")
+    found = queries.filter_interactions(spark, str(tmp_path)).collect()
+    assert_same_rows(found, brute_force_audit(rows, labels))
 
 
 def test_filter_interactions_query(spark):
-    expected = brute_force_audit(
-        supplied_rows("documents", "doc_id", "text", "lang"), supplied_rows("labels", "doc_id", "quality", "toxic")
-    )
+    labels = supplied_rows("labels", "doc_id", "quality", "toxic")
+    expected = brute_force_audit(supplied_rows("documents", "doc_id", "text", "lang"), labels)
     assert_same_rows(queries.filter_interactions(spark, data_folder("sf0.01")).collect(), expected)
 
 
 def test_filters_of_the_callers_own(spark):
     filters = {"<asks>": "n_symbols > 0", "<terse>": "n_words < 2"}
-    judged = judge_by_filters(documents(spark, [(1, "why?"), (2, "why not?"), (3, "no")]), filters, symbols="?")
+    texts = documents(spark, [(1, "why?"), (2, "why not?"), (3, "no")])
+    judged = judge_by_filters(texts, filters, symbols="?")
     audit = audit_orders(judged, list(filters)).where("filter_order = '<terse><asks>'")
     assert_same_rows(audit.drop("part", "filter_order").collect(), [(1, 1, 2, 0, 1, 3), (2, 0, 1, 1, 1, 3)])
     for names in ([], ["a", "aa"], list("abcdefgh")):

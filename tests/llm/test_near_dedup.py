@@ -107,7 +107,8 @@ def test_a_template_family_just_under_the_threshold_is_not_compared(spark, monke
     texts = [f"{numbered(0, 104)} {numbered(0, 17, f'own{member}w')}" for member in range(300)]
     sets = MinHasher().shingle_sets(pa.array(texts * 2))
     shingle_lists = Ragged(sets.values.view(np.int64), sets.bounds).to_lists()
-    cell = pa.table({"shingles": shingle_lists, "component": np.arange(600) % 300, "leads": np.arange(600) < 299})
+    places = np.arange(600)
+    cell = pa.table({"shingles": shingle_lists, "component": places % 300, "leads": places < 299})
     assert not near_dedup._within_reach(cell, 75).any() and near_dedup._within_reach(cell, 74).all()
 
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 5000)

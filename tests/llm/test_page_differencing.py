@@ -106,7 +106,8 @@ def test_templates_go_and_articles_stay(spark):
 @pytest.mark.parametrize("count", [2, 5])
 def test_a_short_article_loses_a_long_menu(spark, count):
     menu = [f"menu entry {number}" for number in range(60)]
-    pages = [(f"http://a.test/{n}", plain_page("news", *menu, f"brief {n}"), f"brief {n}") for n in range(count)]
+    briefs = [f"brief{number}" for number in range(count)]
+    pages = [(f"http://a.test/{brief}", plain_page("news", *menu, brief), brief) for brief in briefs]
     assert_same_rows(extracted(spark, pages), [(url, text) for url, _, text in pages])
 
 
@@ -116,33 +117,31 @@ def test_a_story_survives_its_other_versions(spark):
     sites = {
         "alone": versions,
         "edited": {"story": story, "story-corrected": [*story[:5], prose(11, 20), *story[6:]]},
-        "busy": {"a": [prose(12, 20)], "b": [prose(13, 20)], **versions, "y": ["short"], "z": [prose(14, 20)]},
+        "busy": {"a": [prose(12, 20)], "b": [prose(13, 20)], **versions, "y": ["short"], "z": ["brief"]},
     }
     pages = [
-        (f"http://{host}/{path}", plain_page("news", *lines, *[notice] * (host == "busy")), "\n\n".join(lines))
+        (f"http://{host}/{path}", plain_page("news", *own, *[notice] * (host == "busy")), "\n\n".join(own))
         for host, site in sites.items()
-        for path, lines in site.items()
+        for path, own in site.items()
     ]
     assert_same_rows(extracted(spark, pages), [(url, text) for url, _, text in pages])
 
 
 def test_the_query_finds_templates_that_no_markup_shows(spark, tmp_path):
-    sites = {
-        f"http://site{site}.test": {
-            f"/{page}": [f"menu {site}", prose(site, 15), *article(100 * site + 10 * page, page + 1).split("\n")]
-            + [f"{site} small print"]
-            for page in range(3 + site)
-        }
-        for site in range(5)
-    }
+    def page_lines(site: int, page: int) -> list[str]:
+        story = article(100 * site + 10 * page, page + 1).split("\n")
+        return [f"menu {site}", prose(site, 15), *story, f"{site} small print"]
+
     rows, expected = [], []
-    for host, pages in sites.items():
+    for site in range(5):
+        host = f"http://site{site}.test"
+        pages = {f"/{page}": page_lines(site, page) for page in range(3 + site)}
         on_every_page = set.intersection(*map(set, pages.values()))
         for path, lines in pages.items():
             text = "\n\n".join(line for line in lines if line not in on_every_page)
             expected.append((len(rows), host + path, text, len(text)))
             rows.append((len(rows), host + path, "".join(f"<div>{line}</div>" for line in lines)))
-    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(rows, ["page_id", "url", "html"]).write.parquet(f"{tmp_path}/pages.parquet")
     assert_same_rows(queries.page_texts(spark, str(tmp_path)).collect(), expected)
 
 

@@ -21,7 +21,9 @@ from tests.llm.samples import WORD, documents, maximal_runs, odd_rows, prose, su
 # Short stretches, repeated and joined at several levels.
 NESTED_REPEATS = st.recursive(
     st.lists(st.integers(0, 2), max_size=4),
-    lambda parts: st.builds(lambda some, n: (sum(some, []) * n)[:300], st.lists(parts, max_size=3), st.integers(1, 6)),
+    lambda parts: st.builds(
+        lambda some, times: (sum(some, []) * times)[:300], st.lists(parts, max_size=3), st.integers(1, 6)
+    ),
 )
 
 
@@ -97,7 +99,10 @@ def test_the_operator_on_odd_and_supplied_texts(spark):
         runs = brute_force_runs(words)
         expected.append((doc_id, len(words), tuple(runs), collapsed(words, runs)))
     found = find_periodic_runs(documents(spark, rows)).collect()
-    assert_same_rows([(r.doc_id, r.n_words, tuple(map(tuple, r.runs)), r.collapsed_text) for r in found], expected)
+    assert_same_rows(
+        [(row.doc_id, row.n_words, tuple(map(tuple, row.runs)), row.collapsed_text) for row in found],
+        expected,
+    )
 
 
 def test_a_very_long_loop_is_one_run(spark):

@@ -79,7 +79,9 @@ def distances(text: str) -> dict[tuple, int]:
 
 def term_spans(texts: list[str]) -> list[list[tuple[str, int, int]]]:
     """Every pair of an entity and a term is measured, with no shortcut."""
-    spread = Counter(term for text in texts for term in set().union(*map(forms, regex.findall(TERM, text.lower()))))
+    spread = Counter()
+    for text in texts:
+        spread.update(set().union(*map(forms, regex.findall(TERM, text.lower()))))
     per_text, meetings = list(map(distances, texts)), defaultdict(list)
     for nearest in per_text:
         for pair, distance in nearest.items():
@@ -94,7 +96,8 @@ def term_spans(texts: list[str]) -> list[list[tuple[str, int, int]]]:
     spans = []
     for text, nearest in zip(texts, per_text):
         own = set().union(*(risky[entity] for entity, term in nearest if term is None))
-        spans.append([("term", *word.span()) for word in regex.finditer(TERM, text) if word[0].lower() in own])
+        words = regex.finditer(TERM, text)
+        spans.append([("term", *word.span()) for word in words if word[0].lower() in own])
     return spans
 
 

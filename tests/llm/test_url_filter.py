@@ -75,7 +75,7 @@ def page_identity(url: str | None) -> tuple | None:
         return None
     parts = urlsplit(url)
     folders = [name for name in parts.path.split("/") if name not in ("", "index.html")]
-    parameters = sorted(each for each in parts.query.split("&") if each and not each.startswith(("utm_", "ref=")))
+    parameters = sorted(each for each in parts.query.split("&") if not re.match("utm_|ref=|$", each))
     return parts.hostname.removeprefix("www.").rstrip("."), *folders, "?", *parameters
 
 
