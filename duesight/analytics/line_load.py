@@ -10,6 +10,7 @@ from duesight.operators.sequences import TimeOrder
 from duesight.session import checkpoint
 
 _LINES = ["bankmstid", "channel"]
+_CALL = [*_LINES, "loanmstid", "queue_id", "createddate", "duration"]
 # A call of ten thousand years outlasts every other's start, and its end is still a valid time.
 _LONGEST_SECONDS = 10_000 * 366 * 24 * 3600
 
@@ -25,7 +26,7 @@ def hourly_line_load(calls: DataFrame) -> DataFrame:
     sum of these changes, computed in slices of time, is the load.
     """
     usable = f"{all_present('bankmstid', 'createddate')} AND duration >= 0 AND duration < double('inf')"
-    distinct = calls.where(usable).select(*_LINES, "loanmstid", "queue_id", "createddate", "duration").distinct()
+    distinct = calls.where(usable).select(_CALL).distinct()
     end = f"createddate + INTERVAL '1' SECOND * greatest(ceil(least(duration, {_LONGEST_SECONDS})), 1)"
     changes = distinct.selectExpr(*_LINES, f"stack(2, createddate, 1, {end}, -1) AS (time, change)")
     instants = aggregate(changes, [*_LINES, "time"], change="sum(change)", starts="count_if(change > 0)")

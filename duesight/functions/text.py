@@ -47,7 +47,7 @@ def cleaned(text: str) -> str:
 
 def carrier_code(folded_text: str) -> str:
     """A carrier's message reduced to its code: '24-NO SIGNAL:' becomes 'NOSIGNAL'."""
-    return f"regexp_replace({folded_text}, '^[0-9]+[^A-Z0-9]*|[^A-Z0-9]+', '')"
+    return f"regexp_replace(trim(LEADING '0123456789' FROM {folded_text}), '[^A-Z0-9]+', '')"
 
 
 def with_standard_busy(text: str) -> str:

@@ -79,7 +79,9 @@ REPRESENTATIVE_CHAT = Measure(
 # Also needs ``with_chat_labels``.
 REPRESENTATIVE_CHAT_LABEL = Measure(
     rows=CHAT.rows,
-    aggregates={"labelled": first_by(_MOST_TELLING_MESSAGE, ["isread", "isdelivered", "chat_label", "reason"])},
+    aggregates={
+        "labelled": first_by(_MOST_TELLING_MESSAGE, ["isread", "isdelivered", "chat_label", "reason"])
+    },
     outputs={"chat_label": "labelled.chat_label", "chat_reason": "labelled.reason"},
 )
 

@@ -73,8 +73,8 @@ class Lanes:
         return homed.join(project(keys, _key=self.key), is_listed, "left_anti").drop("_home")
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        lanes = f"explode(sequence(0L, if({self.hot}, {self.count - 1}L, 0L)))"
-        return self.assign(rows).join(project(keys, self.key, lane=lanes), [self.key, "lane"], how).drop("lane")
+        copies = project(keys, self.key, lane=f"explode(sequence(0L, if({self.hot}, {self.count - 1}L, 0L)))")
+        return self.assign(rows).join(copies, [self.key, "lane"], how).drop("lane")
 
 
 def _scatter(rows: DataFrame) -> str:

@@ -126,25 +126,6 @@ def enrich(base: DataFrame, key: str, features: Iterable[DataFrame]) -> DataFram
     return _unless_repeated(counted, key, "_copies").drop("_copies")
 
 
-def assemble(base: DataFrame, key: str, features: Sequence[DataFrame]) -> DataFrame:
-    """``enrich`` for stored tables, which have no partitioning to reuse: all meet in one shuffle."""
-    tables = {f"_table_{number}": table for number, table in enumerate([base, *features])}
-    rows = stack(_packed(table, key, name) for name, table in tables.items()).repartition(key)
-    own, *others = (f"count({name})" for name in tables)
-    gathered = aggregate(
-        rows,
-        [key],
-        _copies=" * ".join([own, *(f"greatest({count}, 1)" for count in others)]),
-        **{name: f"any_value({name}, true)" for name in tables},
-    )
-    checked = _unless_repeated(gathered.where("_copies > 0"), key, "_copies")
-    return checked.selectExpr(key, *(f"{name}.*" for name in tables))
-
-
-def _packed(table: DataFrame, key: str, name: str) -> DataFrame:
-    return project(table, key, **{name: f"struct(* EXCEPT ({key}))"})
-
-
 @dataclass(frozen=True)
 class Measure:
     """Columns that describe a group of rows.
@@ -180,12 +161,24 @@ def summarise(
     return project(aggregate(seen, keys, **aggregates), *keys, **outputs)
 
 
-def attach(base: DataFrame, key: str, rows: DataFrame, *measures: Measure) -> DataFrame:
-    """``base``, which has one row per ``key``, with the ``measures`` of that key's ``rows``.
+def attach(
+    base: DataFrame, key: str, rows: DataFrame, *measures: Measure, features: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """``enrich`` of ``base`` by the ``measures`` of each key's ``rows``, and by further ``features``.
 
-    It joins the rows' own aggregation, so there is one shuffle and no join.
+    All tables ride along in the aggregation of the rows, so there is one shuffle and no join. That suits
+    stored tables, which have no partitioning for a join to reuse.
     """
-    own = Measure({"_base": "any_value(_base)"}, rows="_base IS NOT NULL")
-    of_rows = (measure.only("_base IS NULL") for measure in measures)
-    summary = summarise(stack([_packed(base, key, "_base"), rows]), own, *of_rows, keys=[key])
-    return summary.where(own.rows).selectExpr(key, "_base.*", f"* EXCEPT ({key}, _base)")
+    tables = {f"_table_{number}": table for number, table in enumerate([base, *features])}
+    packed = (
+        project(table, key, _packed="true", **{name: f"struct(* EXCEPT ({key}))"})
+        for name, table in tables.items()
+    )
+    own_rows, *other_rows = counts = {f"{name}_rows": f"count({name})" for name in tables}
+    carried = Measure({**{name: f"any_value({name}, true)" for name in tables}, **counts})
+    of_rows = (measure.only("_packed IS NULL") for measure in measures)
+    summary = summarise(stack([*packed, rows]), carried, *of_rows, keys=[key])
+    copies = " * ".join([own_rows, *(f"greatest({count}, 1)" for count in other_rows)])
+    return _unless_repeated(summary.where(f"{own_rows} > 0"), key, copies).selectExpr(
+        key, *(f"{name}.*" for name in tables), *(name for measure in measures for name in measure.columns)
+    )

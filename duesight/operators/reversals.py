@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from duesight.functions.ordering import lowest
 from duesight.operators.relational import all_present, derive, project, stack
 from duesight.operators.sequences import TimeOrder, find_hot_keys
 from duesight.session import checkpoint
@@ -27,8 +28,8 @@ def pair_reversals(payments: DataFrame) -> DataFrame:
     """
     usable = derive(payments.where(_IS_USABLE), amount="abs(collectedamt)", is_reversal="collectedamt < 0")
     hot = find_hot_keys(usable, _GROUP)
-    ties = ["is_reversal", "isnull(disbursementid)", "disbursementid"]
-    counted = TimeOrder(_GROUP, "collecteddate", hot, ties).before(usable, open=("sum", "if(is_reversal, -1, 1)"))
+    order = TimeOrder(_GROUP, "collecteddate", hot, ["is_reversal", lowest("disbursementid")])
+    counted = order.before(usable, open=("sum", "if(is_reversal, -1, 1)"))
     levelled = derive(counted, level="if(is_reversal, open, open + 1)")
 
     # Slicing reads its input twice at every step.

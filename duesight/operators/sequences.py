@@ -38,8 +38,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> s
     key_hash = f"xxhash64({', '.join(keys)})"
     seen = rows.sample(share, seed=0) if share < 1 else rows
     sizes = aggregate(seen, [f"{key_hash} AS key_hash"], size="count(*)")
-    oversized = sizes.where(f"size > {int(HOT_KEY_ROWS * share)}").orderBy("size", "key_hash", ascending=False)
-    hot = oversized.limit(MAX_NAMED_HOT_KEYS).collect()
+    oversized = sizes.where(f"size > {int(HOT_KEY_ROWS * share)}")
+    hot = oversized.orderBy("size", "key_hash", ascending=False).limit(MAX_NAMED_HOT_KEYS).collect()
     logger.info("found %d hot value(s) of %s", len(hot), ", ".join(keys))
     return one_of(key_hash, (row.key_hash for row in hot)) if hot else None
 

@@ -87,4 +87,5 @@ class DiallingList:
         return self._read("held_back")
 
     def _read(self, name: str) -> DataFrame:
-        return self.scope.sources.spark.read.parquet(f"{self._output.current()}/{self._partition}/list={name}")
+        folder = f"{self._output.current()}/{self._partition}"
+        return self.scope.sources.spark.read.parquet(f"{folder}/list={name}")

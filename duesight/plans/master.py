@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from duesight.operators import calls, chats, connections, outcomes, prior, responses, timeline
 from duesight.operators.attempts import BLAST, CALL_CHANNELS, CHANNELS, CHAT, VOICE, Channel, contacts
 from duesight.operators.dispositions import classify, match_rules
-from duesight.operators.relational import aggregate, assemble, derive, enrich, lookup, stack, summarise
+from duesight.operators.relational import aggregate, attach, derive, enrich, lookup, stack, summarise
 from duesight.plans.scope import Scope
 from duesight.plans.staging import StagedScope
 from duesight.session import checkpoint, run_together
@@ -27,7 +27,18 @@ _ATTEMPT_MEASURES = (
     outcomes.LATEST_OUTCOME,
     *outcomes.LAST_DAY_OUTCOMES,
 )
-_MESSAGE_MEASURES = (chats.REPRESENTATIVE_CHAT, chats.CHAT_FUNNEL, connections.CHAT_RESPONSES)
+_TRUSTED_RESPONSE = "status IS NOT NULL AND trusted IS NOT FALSE"
+_SENT_MESSAGE = "is_attempt"
+_QUEUE_EVENT_MEASURES = (
+    responses.LATEST_RESPONSES.only(_TRUSTED_RESPONSE),
+    responses.PROMISE_COUNTS.only(_TRUSTED_RESPONSE),
+    chats.REPRESENTATIVE_CHAT.only(_SENT_MESSAGE),
+    chats.CHAT_FUNNEL.only(_SENT_MESSAGE),
+    connections.CHAT_RESPONSES.only(_SENT_MESSAGE),
+    prior.PRIOR_BEST_OUTCOME,
+    calls.NEWEST_CALL_FLAGS,
+    timeline.OUTCOMES_BY_DAY,
+)
 
 # Columns of the measures that no table of accounts shows.
 _UNUSED = (
@@ -81,11 +92,11 @@ def attempt_features(scope: Scope, details: bool) -> DataFrame:
     )
 
 
-def response_features(scope: StagedScope, details: bool) -> DataFrame:
-    """All about each loan that depends on what is known of a queue id, from one aggregation.
+def queue_events(scope: StagedScope, details: bool) -> DataFrame:
+    """All rows whose meaning depends on what is known of their queue id, with that knowledge.
 
-    That is its responses, its sent messages, its prior attempts and its calling days. They are stacked
-    first, so that they also share one join.
+    Those are responses, sent messages, prior attempts and calling days. They are stacked first, so that
+    they share one join.
     """
 
     def events() -> DataFrame:
@@ -97,17 +108,7 @@ def response_features(scope: StagedScope, details: bool) -> DataFrame:
     rows = lookup(stack(scope.together(events, lambda: scope.calling_days)), scope.queues, responses.QUEUE)
     rows = derive(rows, responded="has_paid IS NOT NULL", disposition=timeline.DAY_OUTCOME)
     rows = prior.with_prior_outcome(rows, scope.vocabulary.labels)
-    of_messages = (*_MESSAGE_MEASURES, *([chats.REPRESENTATIVE_CHAT_LABEL] if details else []))
-    is_trusted_response = "status IS NOT NULL AND trusted IS NOT FALSE"
-    return summarise(
-        chats.with_chat_labels(rows, scope.vocabulary.labels) if details else rows,
-        *(measure.only("is_attempt") for measure in of_messages),
-        responses.LATEST_RESPONSES.only(is_trusted_response),
-        responses.PROMISE_COUNTS.only(is_trusted_response),
-        prior.PRIOR_BEST_OUTCOME,
-        calls.NEWEST_CALL_FLAGS,
-        timeline.OUTCOMES_BY_DAY,
-    )
+    return chats.with_chat_labels(rows, scope.vocabulary.labels) if details else rows
 
 
 def account_features(
@@ -115,9 +116,9 @@ def account_features(
 ) -> DataFrame:
     """One row per report account with its features. A feature that it lacks is null, counts too.
 
-    The four families of features are computed by jobs that run side by side, each into a checkpoint
-    with one row per loan. ``extra_features`` are further tables of that shape. The job fails if any
-    of them has one of the loans twice.
+    Payments, attempts, chat lines and the facts about queue ids are reduced by jobs that run side by
+    side, each into a checkpoint. They meet in the aggregation of the ``queue_events``, and so do the
+    ``extra_features``, which have one row per loan. The job fails if any has one of the loans twice.
 
     Without ``transcripts``, chat lines are only counted. ``details`` are the codes of the newest call,
     the summary of the newest connected one, and the label of the representative message.
@@ -132,14 +133,16 @@ def account_features(
     def staged(plan: Callable[[], DataFrame]) -> DataFrame:
         return checkpoint(plan().drop(*_UNUSED))
 
-    plans = (
-        lambda: scope.accounts_with_payments,
-        partial(response_features, scope, details),
-        partial(attempt_features, scope, details),
-        chat_lines,
+    events, accounts, *features = scope.classifying(
+        partial(queue_events, scope, details),
+        partial(staged, lambda: scope.accounts_with_payments),
+        partial(staged, lambda: attempt_features(scope, details)),
+        partial(staged, chat_lines),
+    )
+    labels = [chats.REPRESENTATIVE_CHAT_LABEL.only(_SENT_MESSAGE)] if details else []
+    accounts = attach(
+        accounts, "loanmstid", events, *_QUEUE_EVENT_MEASURES, *labels, features=[*features, *extra_features]
     )
-    accounts, *features = scope.classifying(*(partial(staged, plan) for plan in plans))
-    accounts = assemble(accounts, "loanmstid", [*features, *extra_features])
     return derive(
         connections.with_response_connections(calls.with_call_responses(accounts)),
         calling_date="greatest(voice_date, blast_date)",
@@ -150,13 +153,13 @@ def account_features(
 def account_master(scope: Scope, *extra_features: DataFrame) -> DataFrame:
     """The ``account_features`` that describe an account's state, without the working columns."""
     never_rang = "contains(lower(call_code), 'failed') OR contains(lower(call_code), 'congestion')"
-    features = account_features(scope, *extra_features).drop("line_count", "outcome_by_day")
+    features = account_features(scope, *extra_features).drop(*_UNUSED, "line_count", "outcome_by_day")
     return derive(features, call_code=f"if({never_rang}, 'NO ANSWER', call_code)")
 
 
 def communication_summary(scope: Scope) -> DataFrame:
     """Every base account with its best outcome and its activity on each channel."""
-    log, accounts = run_together(scope.sources.spark, partial(activity_log, scope), lambda: scope.base_accounts)
+    log, accounts = scope.together(partial(activity_log, scope), lambda: scope.base_accounts)
     activity = summarise(
         log,
         outcomes.BEST_OUTCOME.only("is_attempt"),

@@ -161,7 +161,8 @@ class Scope:
         log, answers = self.together(lambda: self.attempts(VOICE), lambda: self.responses)
         lanes = self._queue_lanes
         calls = responses.answered_calls(self._calls_and_answers, lanes) if lanes else log
-        return responses.queue_facts(answers, self.cohort_events(calls, log), self.policy.trusted_call_seconds)
+        calls = self.cohort_events(calls, log)
+        return responses.queue_facts(answers, calls, self.policy.trusted_call_seconds)
 
     @shared_property
     def voice_flags(self) -> DataFrame:

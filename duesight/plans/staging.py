@@ -32,7 +32,8 @@ class StagedScope(Scope):
     @shared_property
     def _observed_accounts(self) -> tuple[DataFrame, dict[str, int]]:
         tally = key_tally("disbursementid", where=HAS_USABLE_MOBILE)
-        return observed_checkpoint(accounts.base_accounts(self.reconciled_accounts), loans="count(*)", **tally)
+        rows = accounts.base_accounts(self.reconciled_accounts)
+        return observed_checkpoint(rows, loans="count(*)", **tally)
 
     @property
     def base_accounts(self) -> DataFrame:

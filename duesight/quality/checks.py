@@ -34,7 +34,8 @@ def check_row_count(found: int, expected: int, what: str) -> None:
 
 def key_tally(key: str, where: str = "true") -> dict[str, str]:
     """Aggregates that differ between two tables unless they have the same values of ``key``."""
-    return {"rows": f"count_if({where})", "checksum": f"coalesce(bit_xor(if({where}, xxhash64({key}), 0)), 0)"}
+    checksum = f"coalesce(bit_xor(if({where}, xxhash64({key}), 0)), 0)"
+    return {"rows": f"count_if({where})", "checksum": checksum}
 
 
 def check_same_keys(

@@ -34,8 +34,9 @@ def latest_call(
         log = scope.attempts(VOICE)
         coded = calls.with_call_codes(calls.newest_calls(log), scope.vocabulary.rules)
         state = summarise(coded, calls.LATEST_CALL, calls.LATEST_CALL_CODES)
+        totals = summarise(log, calls.dial_totals(VOICE))
         # Both sides are partitioned by loan already, so merging them needs no shuffle.
-        return scope.in_cohort(summarise(log, calls.dial_totals(VOICE)).join(state.hint("merge"), "loanmstid"))
+        return scope.in_cohort(totals.join(state.hint("merge"), "loanmstid"))
 
     loans, flags, _ = scope.together(newest, lambda: scope.voice_flags, lambda: scope.vocabulary.rules)
     flags = flags.withColumnRenamed("queue_id", "voice_queue_id")
@@ -91,7 +92,8 @@ def representative_chat(
     scope = open_scope(spark, data, request)
     sent, _ = scope.classifying(lambda: scope.attempts(CHAT), lambda: scope.chat_flags)
     picked = chats.most_telling_messages(scope.with_chat_flags(sent))
-    labelled = chats.with_chat_labels(match_rules(picked, CHAT, scope.vocabulary.rules), scope.vocabulary.labels)
+    matched = match_rules(picked, CHAT, scope.vocabulary.rules)
+    labelled = chats.with_chat_labels(matched, scope.vocabulary.labels)
     return scope.in_cohort(summarise(labelled, chats.REPRESENTATIVE_CHAT, chats.REPRESENTATIVE_CHAT_LABEL))
 
 

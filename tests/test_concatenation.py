@@ -33,7 +33,8 @@ def test_groups_are_joined_in_order_across_batches(spark, settings, batch_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     choose = random.Random(1).choice
     texts = [None, "", "a", "B", " | ", "é\n\U0001f600"]
-    rows = [(choose([0] * 9 + [*range(20)]), choose("xy"), choose(range(4)), choose(texts)) for _ in range(150)]
+    numbers = [0] * 9 + [*range(20)]
+    rows = [(choose(numbers), choose("xy"), choose(range(4)), choose(texts)) for _ in range(150)]
     groups = defaultdict(list)
     for number, letter, _, text in sorted((*row[:3], row[3] or "") for row in rows):
         groups[number, letter].append(text)
@@ -43,5 +44,6 @@ def test_groups_are_joined_in_order_across_batches(spark, settings, batch_rows):
 
 
 def test_a_transcript_of_200_megabytes_needs_no_large_heap():
-    printed = subprocess.check_output([sys.executable, "-c", LONG_CHAT], cwd=Path(__file__).parents[1], text=True)
+    root = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", LONG_CHAT], cwd=root, text=True, timeout=600)
     assert printed.split()[-4:] == ["4000000", "199999997", "3999999", ".0"]

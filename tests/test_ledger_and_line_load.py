@@ -43,9 +43,9 @@ def paired_one_by_one(payments: list) -> list[tuple]:
 
 
 def test_reversals_nest_however_keys_are_spread(spark, hot_keys):
-    choose = random.Random(5).choice
+    choose, amounts = random.Random(5).choice, ["5", "-5", "5", "-5", "7", "-7", "0"]
     rows = [
-        payment(choose([1, 1, 2, None]), choose(["A", "b", None]), choose(["5", "-5", "5", "-5", "7", "-7", "0"]))
+        payment(choose([1, 1, 2, None]), choose(["A", "b", None]), choose(amounts))
         | {"collecteddate": june(choose([1, 2]), 10, choose([0, 1, 7, 30])), "bankmstid": choose([53, 53, 7])}
         for _ in range(400)
     ]
@@ -65,7 +65,7 @@ def test_a_rerun_replaces_the_ledger_unless_money_went_missing(spark, awkward, t
     written = ledger.PaymentLedger(sources(spark, payments=payments), str(tmp_path))
     written.publish()
     monkeypatch.setattr(ledger, "pair_reversals", lambda rows: pair_reversals(rows.distinct()))
-    with pytest.raises(DataCheckError, match="holds 4 rows of -3.00 in all, but the payments are 5 rows of 2.00"):
+    with pytest.raises(DataCheckError, match="holds 4 rows of -3.00 in all, but .* 5 rows of 2.00"):
         written.publish()
     assert {part: values(written.read(part), "collectedamt") for part in ledger.PARTS} == {
         "standing": [5],

@@ -45,7 +45,8 @@ def shuffles(jobs: list[DataFrame]) -> int:
 
 
 def scans(jobs: list[DataFrame]) -> Counter:
-    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", "".join(plan(rows, "formatted") for rows in jobs)))
+    details = "".join(plan(rows, "formatted") for rows in jobs)
+    return Counter(re.findall(r"Location: .*/(\w+)\.parquet", details))
 
 
 def below(rows: DataFrame, operator: str) -> str:
@@ -64,7 +65,7 @@ def test_the_report_reads_and_shuffles_sparingly(spark, large, jobs, monkeypatch
     text = "".join(map(plan, jobs))
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast|SinglePartition", text)
     # Only the transcripts leave the JVM.
-    assert text.count("Arrow") == 1 and shuffles(jobs) <= 14
+    assert text.count("Arrow") == 1 and shuffles(jobs) <= 13
     read = scans(jobs)
     assert (read["voicebot_history"], read["responses"], read.total()) == (3, 2, 14)
 
@@ -98,7 +99,8 @@ def test_only_unmatched_text_is_looked_up_and_by_its_hash(spark, large):
 def stuck_loan(spark) -> DataFrame:
     """A made-up log of loans 1 to 300, in which loan 1 has a third of the rows."""
     time = "TIMESTAMP_NTZ'2026-06-01' + INTERVAL '1' SECOND * id AS createddate"
-    return spark.range(90_000, numPartitions=1).selectExpr("if(id % 3 = 0, 1, id % 300 + 1) AS loanmstid", time)
+    loan = "if(id % 3 = 0, 1, id % 300 + 1) AS loanmstid"
+    return spark.range(90_000, numPartitions=1).selectExpr(loan, time)
 
 
 def test_a_stuck_loan_is_spread_without_adaptive_execution(spark, large, jobs, stuck_loan):
