@@ -26,7 +26,10 @@ class Publication:
     A run writes under ``_runs`` and then records its intent to publish. Until then, a stop changes
     nothing. From then on the run counts: the earlier output is moved under ``_runs``, for a retention
     policy to expire, the new one takes its place, and files that no run wrote are put back where they
-    were. If that is interrupted, the next read or write finishes it first. There is one writer at a time.
+    were. If that is interrupted, the next read or write finishes it first.
+
+    There is one writer at a time. Readers may run beside it, except on object stores, which rename a
+    folder file by file; an interrupted rename is completed there too.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -58,6 +61,7 @@ class Publication:
         part = "" if is_first else part
         files = list_tree(self.spark, written + part)
         write_text(self.spark, f"{written}{part}/{_MANIFEST}", json.dumps(files))
+        write_text(self.spark, f"{self.path}/{run}/clearing", "")
         # The intent appears by a rename, so it is never seen half written.
         write_text(self.spark, f"{self.path}/{run}/intent", json.dumps({"run": run, "part": part}))
         move(self.spark, f"{self.path}/{run}/intent", self._intent)
@@ -74,19 +78,28 @@ class Publication:
     def superseded(self) -> list[str]:
         """The folders of replaced outputs, which no reader needs any more."""
         self.recover()
-        return list_folder(self.spark, self.path, "_runs/*/replaced")
+        return list_folder(self.spark, self.path, "_runs/*/replaced*")
 
     def _swap(self, run: str, part: str) -> None:
         """Take those steps of a publication that are still to do, as the folders themselves show."""
         folder, target = f"{self.path}/{run}", self.location + part
-        written, replaced = f"{folder}/written{part}", f"{folder}/replaced"
-        if exists(self.spark, target) and exists(self.spark, written):
-            self._move_once(target, replaced)
+        self._clear(target, folder)
+        written = f"{folder}/written{part}"
         self._move_once(written, target)
-        for name in self._foreign_paths(replaced, part):
+        for name in list_tree(self.spark, written):
+            self._move_once(f"{written}/{name}", f"{target}/{name}")
+        for replaced, name in self._foreign_paths(folder, part):
             self._move_once(f"{replaced}/{name}", f"{target}/{name}")
         self._move_once(self._intent, f"{folder}/published")
 
+    def _clear(self, target: str, folder: str) -> None:
+        """Move the earlier output into the run's ``folder``, unless that is marked as done."""
+        # The mark is read last, so a target that someone else has just filled is never taken for the old.
+        attempts = len(list_folder(self.spark, folder, "replaced*"))
+        if exists(self.spark, target) and not exists(self.spark, f"{folder}/cleared"):
+            self._move_once(target, f"{folder}/replaced{attempts or ''}")
+        self._move_once(f"{folder}/clearing", f"{folder}/cleared")
+
     def _move_once(self, source: str, target: str) -> None:
         """Move ``source`` unless an earlier attempt, or a reader that helps meanwhile, has done so."""
         try:
@@ -95,13 +108,18 @@ class Publication:
             if not exists(self.spark, target):
                 raise
 
-    def _foreign_paths(self, replaced: str, part: str) -> list[str]:
-        """What no run wrote in the folder that stood at ``part``, each folder before its contents."""
-        names, root = list_tree(self.spark, replaced), PurePosixPath(part or "/")
-        manifests = {folder / _MANIFEST: f"{self.location}{folder / _MANIFEST}" for folder in root.parents}
-        manifests |= {root / name: f"{replaced}/{name}" for name in names if (root / name).name == _MANIFEST}
+    def _foreign_paths(self, folder: str, part: str) -> list[tuple[str, str]]:
+        """What no run wrote among all that was cleared from ``part``, each folder before its contents."""
+        root = PurePosixPath(part or "/")
+        cleared = [
+            (replaced, name)
+            for replaced in list_folder(self.spark, folder, "replaced*")
+            for name in list_tree(self.spark, replaced)
+        ]
+        places = {above / _MANIFEST: f"{self.location}{above / _MANIFEST}" for above in root.parents}
+        places |= {root / name: f"{replaced}/{name}" for replaced, name in cleared}
         owned = set()
-        for manifest, location in manifests.items():
-            listed = json.loads(read_text(self.spark, location) or "[]")
+        for manifest in (path for path in places if path.name == _MANIFEST):
+            listed = json.loads(read_text(self.spark, places[manifest]) or "[]")
             owned.update([manifest, *manifest.parents], (manifest.parent / name for name in listed))
-        return [name for name in names if root / name not in owned]
+        return [(replaced, name) for replaced, name in cleared if root / name not in owned]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Callable
 from itertools import count
 from pathlib import Path
@@ -85,9 +86,35 @@ def test_a_stop_after_any_rename_loses_nothing(spark, tmp_path, stopped, partiti
     assert renames > 5
 
 
+@pytest.mark.parametrize("partition", [None, JUNE])
+def test_a_store_that_renames_file_by_file_may_stop_half_way(spark, tmp_path, monkeypatch, partition):
+    prefix = "" if partition else f"{JUNE}/"
+    write = writing(f"{prefix}part-a", f"{prefix}part-b")
+    expected = {f"{JUNE}/part-a", f"{JUNE}/part-b", *FOREIGN, *["bank=7/month=5/part-may"] * bool(partition)}
+    move = publication.move
+
+    def copy_then_delete(spark, source: str, target: str) -> None:
+        if not Path(source).is_dir():
+            return move(spark, source, target)
+        for file in sorted(path for path in Path(source).rglob("[!.]*") if path.is_file()):
+            (copy := Path(target, file.relative_to(source))).parent.mkdir(parents=True, exist_ok=True)
+            shutil.copy(file, copy)
+            if next(copied) == limit:
+                raise InterruptedError
+            file.unlink()
+        shutil.rmtree(source)
+
+    for limit in range(1, 6 if partition else 12):
+        output, copied = published(spark, tmp_path / str(limit)), count(1)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(publication, "move", copy_then_delete)
+            output.replace(write, partition)
+        assert visible_files(output.current()) == expected
+
+
 def test_a_reader_may_finish_the_swap_of_a_running_writer(spark, tmp_path, monkeypatch):
     move = publication.move
-    for renames in range(1, 6):
+    for renames in range(1, 7):
         output, made = published(spark, tmp_path / str(renames)), count(1)
 
         def move_and_read(*arguments) -> None:
