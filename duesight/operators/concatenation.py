@@ -31,7 +31,7 @@ def concatenate(
 
     def join_groups(batches):
         unfinished = []
-        for groups in map(collapse, batches):
+        for groups in map(collapse, filter(len, batches)):
             last = groups[-1:]
             if not (unfinished or [groups[:1]])[0].select(keys).equals(last.select(keys)):
                 yield collapse(pa.concat_batches([*unfinished, groups[:-1]]))

@@ -80,22 +80,23 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     present = all_present(*keys)
     table = table.where(present)
     if how in ("inner", "left_semi"):
-        return _null_safe_join(facts.where(present), table, keys, how)
-    facts = derive(facts, null_lane=f"if({present}, -1, spark_partition_id())")
-    table = derive(table, null_lane=f"if({present}, -1, 0)")
-    return _null_safe_join(facts, table, [*keys, "null_lane"], how).drop("null_lane")
+        return _null_safe_join(facts.where(present), table, {key: key for key in keys}, how)
+    facts = project(facts, "*", _lane=f"if({present}, -1, spark_partition_id())")
+    keys_and_lane = {**{key: key for key in keys}, "_lane": f"if({present}, -1, 0)"}
+    return _null_safe_join(facts, table, keys_and_lane, how)
 
 
 def same_rows(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``others``, in which null equals null."""
-    return _null_safe_join(rows, others, others.columns, how)
+    return _null_safe_join(rows, others, {key: key for key in others.columns}, how)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_{key}" for key in keys}
-    same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(same_key), how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
+    """Join columns of ``left`` to expressions over ``right``, whose namesakes are left out."""
+    others = (identifier(column) for column in right.columns if column not in keys)
+    keyed = project(right, *others, **{f"_{key}": value for key, value in keys.items()})
+    same_key = " AND ".join(f"{key} <=> _{key}" for key in keys)
+    return left.join(keyed, F.expr(same_key), how).drop("_lane", *(f"_{key}" for key in keys))
 
 
 def all_present(*columns: str) -> str:
@@ -151,7 +152,8 @@ def summarise(
     rows: DataFrame, *measures: Measure, keys: Sequence[str] = ("loanmstid",)
 ) -> DataFrame:
     """Any number of measures in one aggregation: one row per key that any of them sees."""
-    seen = rows.where(" OR ".join(f"({measure.rows})" for measure in measures))
+    conditions = dict.fromkeys(f"({measure.rows})" for measure in measures)
+    seen = rows if "(true)" in conditions else rows.where(" OR ".join(conditions))
     aggregates = {
         name: f"{sql} FILTER (WHERE {measure.rows})"
         for measure in measures

@@ -90,8 +90,11 @@ def representative_chat(
 ) -> DataFrame:
     """The one sent message that best shows each loan's chat state, labelled using responses."""
     scope = open_scope(spark, data, request)
-    sent, _ = scope.classifying(lambda: scope.attempts(CHAT), lambda: scope.chat_flags)
-    picked = chats.most_telling_messages(scope.with_chat_flags(sent))
+
+    def pick() -> DataFrame:
+        return chats.most_telling_messages(scope.with_chat_flags(scope.attempts(CHAT)))
+
+    picked, _ = scope.classifying(pick, lambda: scope.chat_flags)
     matched = match_rules(picked, CHAT, scope.vocabulary.rules)
     labelled = chats.with_chat_labels(matched, scope.vocabulary.labels)
     return scope.in_cohort(summarise(labelled, chats.REPRESENTATIVE_CHAT, chats.REPRESENTATIVE_CHAT_LABEL))

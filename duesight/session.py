@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Picks cost far more per byte than Spark assumes, so even small shuffles are read by several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The report alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A stage is then compiled once, whatever number adaptive execution gives it in each run.
