@@ -18,7 +18,7 @@ ROWS = [
     (3, f"{article(100)} And so on."),
     *[(4, article(200))] * 2,
     (5, f"{article(300)}\nThe {QUESTION}."),
-    (6, f"{article(400)}\nWrite to ann@mail.test for the rest."),
+    (6, f"{article(400)}\nThe Annabel of ann@mail.test and a."),
     (7, article(500).upper().replace(" ", "!! ")),
     (8, None),
     (9, ""),
@@ -28,7 +28,7 @@ ROWS = [
 SURVIVORS = {
     1: article(100),
     4: article(200),
-    6: f"{article(400)}\nWrite to <EMAIL> for the rest.",
+    6: f"{article(400)}\nThe <TERM> of <EMAIL> and a.",
     10: LONG,
     None: article(600),
 }
