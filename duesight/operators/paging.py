@@ -10,6 +10,8 @@ from duesight.operators.relational import aggregate, derive
 from duesight.session import checkpoint
 
 DEFAULT_PAGE_SIZE = 100
+# A page that ends within so many rows is found from each partition's first keys, with no full sort.
+MAX_LEADING_KEYS = 10_000
 
 # monotonically_increasing_id keeps the partition above these bits and the position below them.
 _POSITION_BITS = 33
@@ -52,10 +54,21 @@ def page_of(
 ) -> DataFrame:
     """One page, counted from 1, in the order of a unique key. A page beyond the last is empty.
 
-    Only the keys are ranked. The page is then read by their range, which sorted files can skip to.
+    Only the keys are ranked, a null first, and for a late page by ``number_rows``, so that no task holds
+    all the keys before it. The page is then read by its range of keys, which sorted files can skip to.
     """
     if page < 1 or page_size < 1:
         raise InvalidRequestError(f"there is no page {page} of {page_size} rows; both count from 1")
     column = rows[identifier(key)]
-    keys = rows.select(column).orderBy(column).offset((page - 1) * page_size).limit(page_size).collect()
-    return rows.where(column.between(keys[0][0], keys[-1][0])).orderBy(column) if keys else rows.limit(0)
+    keys = _keys_after(rows.select(column.alias("key")), (page - 1) * page_size, page_size)
+    ends = aggregate(keys, [], low="min(key)", high="max(key)", has_null="bool_or(key IS NULL)").first()
+    in_range = column.between(ends.low, ends.high)
+    return rows.where(in_range | column.isNull() if ends.has_null else in_range).orderBy(column)
+
+
+def _keys_after(keys: DataFrame, skipped: int, wanted: int) -> DataFrame:
+    """The ``wanted`` values of ``key`` that follow the ``skipped`` lowest."""
+    if skipped + wanted <= MAX_LEADING_KEYS:
+        return keys.orderBy("key").offset(skipped).limit(wanted)
+    numbered, _ = number_rows(keys, "key")
+    return numbered.where(f"row_no BETWEEN {skipped + 1} AND {skipped + wanted}")

@@ -149,7 +149,14 @@ def test_pages_are_numbered_across_partitions(spark):
     assert values(pages, "row_no", "k", "page_no", "page_row", "page_count") == expected
 
 
-def test_one_page_on_request(spark, settings):
+@pytest.fixture(params=["leading keys", "numbered keys"])
+def page_search(request, monkeypatch) -> None:
+    """Runs a test once for each way in which a page is found."""
+    if request.param == "numbered keys":
+        monkeypatch.setattr(paging, "MAX_LEADING_KEYS", 0)
+
+
+def test_one_page_on_request(spark, settings, page_search):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(250)
     assert [row.id for row in paging.page_of(rows, "id").collect()] == list(range(100))
@@ -158,3 +165,17 @@ def test_one_page_on_request(spark, settings):
     for page, size in [(0, 100), (1, 0)]:
         with pytest.raises(InvalidRequestError):
             paging.page_of(rows, "id", page, size)
+
+
+def test_a_null_key_opens_the_first_page(spark, page_search):
+    rows = spark.createDataFrame([("b",), (None,), ("a",)], "`Account No.` STRING")
+    for page, size, expected in [(1, 1, [None]), (1, 2, [None, "a"]), (2, 2, ["b"])]:
+        assert [key for (key,) in paging.page_of(rows, "Account No.", page, size).collect()] == expected
+    assert paging.page_of(rows.limit(0), "Account No.").collect() == []
+
+
+def test_a_late_page_does_not_gather_the_keys_before_it(spark, monkeypatch):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("id * 7 % 300000 AS k")
+    monkeypatch.setattr(type(rows), "offset", lambda *_: pytest.fail("an offset is skipped in one place"))
+    assert [row.k for row in paging.page_of(rows, "k", 2_500).collect()] == list(range(249_900, 250_000))
+    assert paging.page_of(rows, "k", 2**31).collect() == []
