@@ -15,26 +15,29 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from duesight.operators.relational import aggregate, derive, lookup, project
-from duesight.session import work_table
+from duesight.scratch import Scratch
 
 EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The ``component`` of each ``node`` that shares one of the edges (``a``, ``b``) with another.
 
-    Nodes are numbers or texts. A component is named by an arbitrary one of its nodes.
+    Nodes are numbers or texts. A component is named by an arbitrary one of its nodes. The edges of a pass
+    are deleted once the next has been written. Only the result remains, as a table of ``scratch``.
     """
-    edges = edges.where("a <> b").select("a", "b")
+    scratch = scratch or Scratch(edges.sparkSession)
+    edges = scratch.save(edges.where("a <> b").select("a", "b"), "edges")
     merges = []
     for seed in count():
-        edges = work_table(edges, "edges")
         tasks = max(ceil(edges.count() / EDGES_PER_TASK), 1)
-        stars = work_table(_local_stars(edges.repartition(tasks), seed), "stars")
+        stars = scratch.save(_local_stars(edges.repartition(tasks), seed), "stars")
+        scratch.release(edges)
         if tasks == 1:
             break
-        merges.append(work_table(_lowest_neighbours(stars, seed), "merges"))
-        edges = _contract(stars, merges[-1])
+        merges.append(scratch.save(_lowest_neighbours(stars, seed), "merges"))
+        edges = scratch.save(_contract(stars, merges[-1]), "edges")
+        scratch.release(stars)
 
     # Each pass merged the survivors of the one before, so the names resolve from last to first.
     components = stars.selectExpr("stack(2, a, b, b, b) AS (node, component)").distinct()
@@ -42,6 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = project(components, component="node", renamed="component")
         renamed = lookup(merged, later, ["component"])
         components = project(renamed, "node", component="coalesce(renamed, component)")
+    components = scratch.save(components, "components")
+    scratch.release(stars, *merges)
     return components
 
 

@@ -83,17 +83,6 @@ def observed_checkpoint(rows: DataFrame, /, **aggregates: str) -> tuple[DataFram
     return checkpoint(observed), observation.get
 
 
-def work_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but through a written table, whose true size Spark then knows.
-
-    Loops need this. A checkpoint inherits its plan's size estimate, and joins multiply that from
-    pass to pass until the arithmetic alone stalls the planner.
-    """
-    path = new_work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
