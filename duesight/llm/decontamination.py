@@ -39,8 +39,9 @@ from duesight.llm.arrays import (
     word_spans,
 )
 from duesight.llm.frames import DOCUMENT_KEY, Carrier, key_counts, require, salted_join
-from duesight.llm.runtime import Scratch, map_texts, text_function
+from duesight.llm.runtime import map_texts, text_function
 from duesight.operators.relational import aggregate, derive, project, stack
+from duesight.scratch import Scratch
 
 WORD_BYTES = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 SHINGLE_WORDS = 3

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame
 from duesight.llm.arrays import Ragged
 from duesight.llm.frames import DOCUMENT_KEY, NO_ID, Carrier, key_counts, require, salted_join
 from duesight.llm.minhash import MinHasher
-from duesight.llm.runtime import Scratch, map_groups, map_texts
+from duesight.llm.runtime import map_groups, map_texts
 from duesight.llm.set_index import SetIndex
 from duesight.operators.components import connected_components
 from duesight.operators.relational import aggregate, derive, project, stack
+from duesight.scratch import Scratch
 from duesight.session import run_together
 
 # A task compares blocks of about this many shingles, where each node counts as a few more.
@@ -123,12 +124,12 @@ class _Search:
             lambda: self.scratch.save(_spokes(members), "spokes"),
             lambda: self._full_sets(nodes.join(members, "node", "left_semi")),
         )
-        components = self.scratch.save(connected_components(self._confirm(spokes, sets)), "components")
+        components = connected_components(self._confirm(spokes, sets), self.scratch)
         missed = self._links_between_spokes(_with_components(spokes, components), sets)
         if missed.isEmpty():
             return components
         known = project(components, a="node", b="component")
-        return self.scratch.save(connected_components(stack([known, missed])), "components")
+        return connected_components(stack([known, missed]), self.scratch)
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """The members of the buckets that have several, and each bucket's size as ``weight``."""

@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from duesight.llm.arrays import Ragged, ranges
 from duesight.llm.bin_packing import DualFeasibleFunction, best_fit_decreasing
 from duesight.llm.frames import Carrier, require
-from duesight.llm.runtime import Scratch, map_groups, map_texts
+from duesight.llm.runtime import map_groups, map_texts
 from duesight.llm.tokenization import ENCODE_BYTES, encoder_for, share_vocabulary
 from duesight.operators.relational import aggregate, derive, project, stack
+from duesight.scratch import Scratch
 
 _PLACED = (
     "piece_no long, length long, sequence_id long, offset long, "

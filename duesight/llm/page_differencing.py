@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 
 from duesight.llm.frames import Carrier, join_counts, salted_join
 from duesight.llm.html_lines import Standing, text_lines
-from duesight.llm.runtime import Scratch, map_partitions, text_function
+from duesight.llm.runtime import map_partitions, text_function
 from duesight.llm.urls import url_host, url_path
 from duesight.operators.relational import aggregate, derive, project, stack
+from duesight.scratch import Scratch
 
 _ADDRESS = "concat(host, path)"
 _FLAGS = pa.list_(pa.bool_())

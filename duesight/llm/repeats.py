@@ -30,9 +30,10 @@ from duesight.llm.arrays import (
     window_fingerprints,
 )
 from duesight.llm.frames import DOCUMENT_KEY, ID_ORDER, salted_join
-from duesight.llm.runtime import Scratch, map_texts
+from duesight.llm.runtime import map_texts
 from duesight.llm.span_expressions import let
 from duesight.operators.relational import aggregate, derive, project
+from duesight.scratch import Scratch
 
 SPANS = "array<struct<start: int, end: int>>"
 

@@ -1,15 +1,12 @@
-"""Running an operator's steps on a cluster: scratch tables, and Arrow functions in tasks."""
+"""Running an operator's Arrow functions in the tasks of a cluster."""
 
 from __future__ import annotations
 
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 from pathlib import Path
-from threading import Lock
-from weakref import WeakKeyDictionary, WeakSet
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -24,71 +21,7 @@ from duesight.sources.files import locate
 # Kernels get about this much text at a time, so that their arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_lock = Lock()
-_earlier_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 _supplied_contexts: WeakSet = WeakSet()
-_owner: ContextVar[Scratch | None] = ContextVar("scratch_owner", default=None)
-
-
-class Scratch:
-    """The intermediate tables of one operator call, kept in the cluster's shared folder.
-
-    A result still reads the last of them. To free those too, call the operators and write their results
-    inside ``with Scratch(spark):``, which on leaving deletes all tables that were saved inside.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._paths: dict[DataFrame, str] = {}
-        self._inner: list[Scratch] = []
-        if owner := _owner.get():
-            owner._inner.append(self)
-
-    def __enter__(self) -> Scratch:
-        self._outside = _owner.set(self)
-        return self
-
-    def __exit__(self, *failure) -> None:
-        _owner.reset(self._outside)
-        for scratch in (*self._inner, self):
-            scratch.release(*scratch._paths)
-
-    def save(self, rows: DataFrame, name: str) -> DataFrame:
-        """Compute ``rows`` once. Their shuffle files are freed as soon as the table is written."""
-        path = new_work_folder(self._spark, name)
-        with _freeing_shuffles(self._spark):
-            rows.write.parquet(path, compression="zstd")
-        table = self._spark.read.schema(rows.schema).parquet(path)
-        self._paths[table] = path
-        return table
-
-    def conclude(self, rows: DataFrame, name: str, keep: DataFrame | None = None) -> DataFrame:
-        """Save ``rows``, and release every table that was saved before, except ``keep``."""
-        earlier = [table for table in self._paths if table is not keep]
-        table = self.save(rows, name)
-        self.release(*earlier)
-        return table
-
-    def release(self, *tables: DataFrame) -> None:
-        """Delete tables that ``save`` returned and that no later step reads."""
-        for table in tables:
-            file_system, path = locate(self._spark, self._paths.pop(table))
-            file_system.delete(path, True)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, for as long as any thread is inside."""
-    with _lock:
-        earlier = _earlier_settings.setdefault(spark, [])
-        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _lock:
-            spark.conf.set(_SHUFFLE_CLEANUP, earlier.pop())
 
 
 def supply_package(spark: SparkSession) -> None:

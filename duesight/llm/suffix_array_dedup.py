@@ -34,8 +34,9 @@ from duesight.llm.repeats import (
     recurring_runs,
     with_spans,
 )
-from duesight.llm.runtime import Scratch, map_partitions, map_texts, text_function, whole_groups
+from duesight.llm.runtime import map_partitions, map_texts, text_function, whole_groups
 from duesight.operators.relational import aggregate, derive, stack
+from duesight.scratch import Scratch
 
 _NEIGHBOURHOOD_BYTES = 2048
 _SORT_BYTES = 48_000

@@ -33,8 +33,9 @@ from duesight.llm.repeats import (
     with_spans,
     word_chunks,
 )
-from duesight.llm.runtime import Scratch, map_partitions, map_texts, text_function, whole_groups
+from duesight.llm.runtime import map_partitions, map_texts, text_function, whole_groups
 from duesight.operators.relational import aggregate, derive, project, stack
+from duesight.scratch import Scratch
 
 _TREE_BYTES = 2 << 20
 _SUFFIX = ["text_no", "start"]

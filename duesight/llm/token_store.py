@@ -37,9 +37,10 @@ from pyspark.sql import DataFrame, SparkSession
 from duesight.errors import DataCheckError
 from duesight.llm.arrays import Ragged, bounds_of, run_starts
 from duesight.llm.frames import DOCUMENT_KEY, Carrier, require
-from duesight.llm.runtime import Scratch, map_partitions, map_texts, text_slices
+from duesight.llm.runtime import map_partitions, map_texts, text_slices
 from duesight.llm.tokenization import ENCODE_BYTES, encoder_for, share_vocabulary
 from duesight.operators.relational import aggregate, derive, project
+from duesight.scratch import Scratch
 
 MAGIC = b"DUETOK01"
 HEADER = struct.Struct("<8sB32s")
