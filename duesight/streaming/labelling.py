@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from duesight.errors import MissingTableError
 from duesight.operators.attempts import VOICE, Channel, attempts
 from duesight.operators.dispositions import classify
+from duesight.operators.lanes import Lanes
 from duesight.plans.scope import Scope
 from duesight.session import checkpoint
-from duesight.sources.tables import scope_condition
+from duesight.sources.tables import empty_table, scope_condition
 from duesight.streaming.runner import start_restartable
 
 
@@ -22,7 +24,9 @@ def classify_stream(log: DataFrame, channel: Channel, scope: Scope) -> DataFrame
 class LabelledCalls:
     """A table of the cohort's classified voice calls, appended to exactly once per call.
 
-    The cohort and the vocabulary of ``scope`` are read once and then held fixed.
+    The cohort and the vocabulary of ``scope`` are read once and then held fixed. A small cohort filters
+    the calls where they are read. A large one is joined in ``Lanes``, for the loans that are hot in the
+    stored call log of ``scope``, if it has one.
     """
 
     def __init__(self, scope: Scope, folder: str) -> None:
@@ -33,7 +37,7 @@ class LabelledCalls:
     def start(self, voice_log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, the job on a stream of the call log."""
         calls = classify_stream(voice_log, VOICE, self.scope)
-        labelled = calls.join(self.cohort, "loanmstid", "left_semi").selectExpr(
+        labelled = self._of_cohort(calls).selectExpr(
             "loanmstid",
             "queue_id AS voicebotqueueid",
             "createddate",
@@ -50,3 +54,13 @@ class LabelledCalls:
 
     def read(self) -> DataFrame:
         return self.scope.sources.spark.read.parquet(f"{self.folder}/table")
+
+    def _of_cohort(self, calls: DataFrame) -> DataFrame:
+        if self.scope.cohort_is_small:
+            return calls.join(self.cohort.hint("broadcast"), "loanmstid", "left_semi")
+        # A stream's plan is fixed before its rows arrive, so earlier calls stand in for them.
+        try:
+            earlier = self.scope.log(VOICE)
+        except MissingTableError:
+            earlier = empty_table(calls.sparkSession, VOICE.table)
+        return Lanes.of(earlier, "loanmstid").among(calls, self.cohort)

@@ -14,7 +14,9 @@ from duesight.operators.accounts import all_uploads
 from duesight.operators.attempts import CHAT, VOICE, attempts
 from duesight.plans.scope import Scope
 from duesight.queries.inputs import DEFAULT_REQUEST
+from duesight.rules.standard import standard_vocabulary
 from duesight.sources import schemas
+from duesight.sources.tables import FrameSources
 from duesight.streaming.aggregates import BestOutcomes, HourlyDiallerStats, PaymentTotals
 from duesight.streaming.deduplication import DistinctSends
 from duesight.streaming.labelling import LabelledCalls
@@ -23,7 +25,7 @@ from duesight.streaming.response_gate import ResponseGate
 from duesight.streaming.runner import read_stream
 from duesight.streaming.sessions import ChatSessions
 from tests.awkward_data import arrow_table
-from tests.rows import call, frame, june, line, message, payment, response, sources, upload, values
+from tests.rows import call, frame, june, line, loan, message, payment, response, sources, upload, values
 
 MAY = june(20).replace(month=5)
 
@@ -55,6 +57,33 @@ def test_calls_are_labelled_once_each(spark, tmp_path, feed, monkeypatch, compil
     assert values(job.read(), "disposition") == ["Denied", "Denied", "Follow-up Required"]
 
 
+def test_a_stuck_loan_is_spread_in_the_stream_of_a_large_cohort(spark, tmp_path, feed, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr("duesight.operators.sequences.HOT_KEY_ROWS", 100)
+    monkeypatch.setattr("duesight.operators.lanes.HOT_KEY_SAMPLE", 1.0)
+    loans = [1 if n % 3 == 0 else n % 30 + 1 for n in range(900)]
+    calls = [call(number, n, createddate=june(1) + timedelta(minutes=n)) for n, number in enumerate(loans)]
+    scope = Scope(sources(spark, 15, voicebot_history=calls), DEFAULT_REQUEST)
+    job = LabelledCalls(scope, f"{tmp_path}/job")
+    job.start(feed(schemas.VOICE_CALLS, calls)).awaitTermination()
+
+    assert values(job.read(), "voicebotqueueid") == [n for n, number in enumerate(loans) if number <= 15]
+    per_task = job.read().where("loanmstid = 1").groupBy("_metadata.file_name").count()
+    assert max(values(per_task, "count")) < 100
+
+
+def test_a_large_cohort_needs_no_stored_call_log(spark, tmp_path, feed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = {
+        "rawfile": frame(spark, schemas.LIVE_UPLOADS, [upload("A1")]),
+        "loanmst": frame(spark, schemas.LOANS, [loan(1, "A1")]),
+    }
+    scope = Scope(FrameSources(spark, tables), DEFAULT_REQUEST, standard_vocabulary(spark))
+    job = LabelledCalls(scope, f"{tmp_path}/job")
+    job.start(feed(schemas.VOICE_CALLS, [call(1, 1), call(2, 2), call(None, 3)])).awaitTermination()
+    assert values(job.read(), "voicebotqueueid") == [1]
+
+
 def test_the_best_outcome_never_worsens(spark, tmp_path, feed):
     job = BestOutcomes(Scope(sources(spark, 1), DEFAULT_REQUEST), f"{tmp_path}/job")
     ranks = []
