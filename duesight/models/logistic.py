@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.functions.values import literal
 from duesight.operators.relational import derive, project, stack
-from duesight.session import checkpoint
+from duesight.session import checkpoint, new_work_folder
+from duesight.sources.files import locate
 
 MAX_ITERATIONS = 50
 TOLERANCE = 1e-4
@@ -49,9 +50,24 @@ def score(model: LogisticRegressionModel, *values: str) -> str:
 
 def with_score(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the same probability as ``score`` to rows with a long ``features`` vector."""
-    scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+    predicted = _without_summary(rows.sparkSession, model).transform(rows)
+    scored = predicted.withColumn("score", vector_to_array("probability")[1])
     return derive(scored, score=_bounded("score"))
 
 
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A copy of ``model`` that can be sent to executors.
+
+    A fitted model's training summary holds the session, which Spark cannot serialise once it has
+    observed metrics. Saving leaves the summary out, whereas ``copy`` keeps it.
+    """
+    folder = new_work_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    loaded = LogisticRegressionModel.read().session(spark).load(folder)
+    file_system, path = locate(spark, folder)
+    file_system.delete(path, True)
+    return loaded
+
+
 def _bounded(probability: str) -> str:
     return f"least(greatest({probability}, {_MARGIN}), 1 - {_MARGIN})"

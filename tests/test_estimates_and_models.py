@@ -14,6 +14,7 @@ from duesight.analytics.transitions import solve_sparse
 from duesight.models.suggestions import MIN_CONFIDENCE, predict_labels
 from duesight.queries import dialling, models
 from duesight.queries.definitions import definition, statement
+from duesight.session import observed_checkpoint
 from duesight.sources.schemas import SOURCE_TABLES
 from tests.awkward_data import awkward_tables, write_tables
 from tests.comparison import assert_matches_sql, connect, data_folder
@@ -218,6 +219,21 @@ def test_the_text_model_never_learns_from_a_scored_label(spark):
     assert math.isclose(score(1), score(1, 3))
 
 
+def test_the_text_model_scores_in_a_session_that_has_observed_metrics(spark):
+    observed_checkpoint(spark.range(1), rows="count(*)")
+    # The call summaries are made up for the test.
+    calls = [
+        call(1, 1, conclusion="will pay"),
+        call(1, 2, conclusion="hung up"),
+        call(1, 3, conclusion="will pay", createddate=june(20)),
+        call(1, 4, conclusion="hung up", createddate=june(20)),
+    ]
+    tables = sources(spark, voicebot_history=calls, responses=[response(1, "Pending", voicebotqueueid=1)])
+    scores = dict(values(models.promise_text_model(spark, tables), "voicebotqueueid", "score"))
+    assert list(scores) == [3, 4]
+    assert scores[3] > 0.5 > scores[4]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, scale):
     loans = models.loan_segments(spark, data_folder(scale)).toPandas()
